@@ -14,6 +14,7 @@ from tabulark.filesystem import PathLike
 from tabulark.functions.columns import column
 from tabulark.functions.numbers import flag
 from tabulark.sources.tables import current_path, publish
+from tabulark.storage import in_worthwhile_partitions
 
 log = logging.getLogger(__name__)
 
@@ -39,23 +40,27 @@ def fit_encoder(encoder: Estimator | Transformer, rows: DataFrame) -> Transforme
 
 def fit_encoded(classifier: Estimator, encoded: DataFrame) -> Transformer:
     """Fit a classifier to one or more rows with ``features`` and, if collapsed, a weight."""
+    # Asked for probabilities alone, the model gets there without a column of raw scores.
+    settings = {classifier.rawPredictionCol: "", classifier.predictionCol: ""}
     if WEIGHT in encoded.columns:
-        classifier = classifier.copy({classifier.weightCol: WEIGHT})
+        settings[classifier.weightCol] = WEIGHT
     if classifier.hasParam("maxBins"):
         # A tree needs a bin for each category of its widest feature.
         nominal = encoded.schema["features"].metadata["ml_attr"]["attrs"].get("nominal", [])
-        bins = max([classifier.getMaxBins(), *(len(feature["vals"]) for feature in nominal)])
-        classifier = classifier.copy({classifier.maxBins: bins})
-    return classifier.fit(encoded.withMetadata("label", _TWO_CLASSES))
+        widths = [len(feature["vals"]) for feature in nominal]
+        settings[classifier.maxBins] = max([classifier.getMaxBins(), *widths])
+    return classifier.fit(encoded.withMetadata("label", _TWO_CLASSES), settings)
 
 
 def fit_classifier(
     rows: DataFrame, encoder: Estimator | Transformer, classifier: Estimator
 ) -> PipelineModel:
     """Learn the encoding and then the classifier from ``rows`` alone."""
-    if rows.isEmpty():
+    count = rows.count()
+    if count == 0:
         log.warning("There are no training rows; every row will get probability 0.5")
         return PipelineModel([])
+    rows = in_worthwhile_partitions(rows, count)
     encoding = fit_encoder(encoder, rows)
     return PipelineModel([encoding, fit_encoded(classifier, encoding.transform(rows))])
 

@@ -80,8 +80,6 @@ def late_arrival_model(
     ``test_auc`` is the ROC area on the other part. The table's shape before and after dropping
     incomplete flights is logged.
     """
-    for shape in late_arrival_table_shape(spark, data_dir).collect():
-        log.info("Flights %s dropping incomplete ones: %d rows, %d columns", *shape)
     flights = with_holdout(_complete_flights(spark, data_dir), _KEY, train_share, seed)
     training = collapse_equal_rows(training_part(flights), [*FEATURES, "label"])
     scored = score(fit_classifier(materialize(training), _encoder(), LogisticRegression()), flights)
@@ -107,7 +105,7 @@ def late_arrival_grid_search(
     flights = with_holdout(_complete_flights(spark, data_dir), _KEY, train_share, seed)
     training = with_folds(training_part(flights), _KEY, folds, seed)
     tuned = cross_validate(
-        collapse_equal_rows(training, [*FEATURES, "label", "fold"]),
+        materialize(collapse_equal_rows(training, [*FEATURES, "label", "fold"])),
         _encoder(),
         LogisticRegression(),
         settings_grid(regParam=penalties, elasticNetParam=[0, 1]),
@@ -137,8 +135,15 @@ def late_arrival_grid_search(
 
 def _complete_flights(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """The flights fit for modelling, stored so that the join and the parsing happen once."""
-    complete = flights_and_planes(spark, data_dir).where(all_present(*_REQUIRED))
-    return materialize(complete.select("record_id", "label", *FEATURES))
+    joined = flights_and_planes(spark, data_dir)
+    complete = materialize(
+        joined.where(all_present(*_REQUIRED)).select("record_id", "label", *FEATURES)
+    )
+    # The join keeps every flight, so both counts come from Parquet footers.
+    before = FLIGHTS.load(spark, data_dir).count(), len(joined.columns)
+    after = complete.count(), len(complete.columns)
+    log.info("Rows and columns: %s joined, %s complete and used", before, after)
+    return complete
 
 
 def _encoder() -> FeatureEncoder:

@@ -14,20 +14,23 @@ class LineFormat:
     """What a valid line looks like.
 
     Attributes:
-        pattern: A regular expression with one group for each field.
-        fields: The name and type of each field, in the order of the groups.
+        pattern: A regular expression that only valid lines match.
+        delimiter: A regular expression for what stands between the fields of a valid line.
+        fields: The name and type of each field, in order. Any further fields are ignored.
     """
 
     pattern: str
+    delimiter: str
     fields: Mapping[str, str]
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """``line_id`` and the typed fields of each valid line."""
+        valid = lines.where(F.col("line").rlike(self.pattern))
         values = [
-            F.regexp_extract("line", self.pattern, group).try_cast(kind).alias(name)
-            for group, (name, kind) in enumerate(self.fields.items(), start=1)
+            F.get("parts", position).try_cast(kind).alias(name)
+            for position, (name, kind) in enumerate(self.fields.items())
         ]
-        return lines.where(F.col("line").rlike(self.pattern)).select("line_id", *values)
+        return valid.withColumn("parts", F.split("line", self.delimiter)).select("line_id", *values)
 
     def rejects(self, lines: DataFrame) -> DataFrame:
         """``line_id`` and the raw ``line`` of each line that ``parse`` leaves out."""
@@ -36,15 +39,21 @@ class LineFormat:
 
 # user,item,rating and optionally more fields. Eighteen digits always fit 64 bits.
 RATING = LineFormat(
-    r"\A([0-9]{1,18}),([0-9]{1,18}),([0-9](?:\.[0-9]+)?)(?:,|\z)",
-    {"user_id": "bigint", "item_id": "bigint", "rating": "double"},
+    pattern=r"\A[0-9]{1,18},[0-9]{1,18},[0-9](?:\.[0-9]+)?(?:,|\z)",
+    delimiter=",",
+    fields={"user_id": "bigint", "item_id": "bigint", "rating": "double"},
 )
 
 # Two tab-separated integers and optionally more fields.
-POINT = LineFormat(r"\A(-?[0-9]{1,9})\t(-?[0-9]{1,9})(?:\t|\z)", {"col1": "int", "col2": "int"})
+POINT = LineFormat(
+    pattern=r"\A-?[0-9]{1,9}\t-?[0-9]{1,9}(?:\t|\z)",
+    delimiter="\t",
+    fields={"col1": "int", "col2": "int"},
+)
 
-# id;text;label, where text that holds a semicolon is enclosed in double quotes.
+# id;text;label. Quoted text may hold semicolons, so only the first and the last one separate.
 LABELLED_SMS = LineFormat(
-    r'\A([0-9]{1,9});"?((?<=")[^"]++(?=")|(?<=;)[^;"]++(?=;))"?;([01])\z',
-    {"id": "int", "text": "string", "label": "int"},
+    pattern=r'\A[0-9]{1,9};(?:[^;"]++|"[^"]++");[01]\z',
+    delimiter=r';(?<=\A[0-9]{1,9};)"?|"?;(?=[01]\z)',
+    fields={"id": "int", "text": "string", "label": "int"},
 )

@@ -18,6 +18,7 @@ from tabulark import filesystem
 from tabulark.filesystem import PathLike
 
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
+_FEWEST_ROWS_PER_PASS = 2**17
 
 
 class TimedCount(NamedTuple):
@@ -66,6 +67,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def in_worthwhile_partitions(rows: DataFrame, count: int) -> DataFrame:
+    """Merge the partitions of ``count`` rows until a pass over each outweighs starting its task."""
+    return rows.coalesce(count // _FEWEST_ROWS_PER_PASS + 1)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of the block, then release them.
