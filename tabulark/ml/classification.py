@@ -38,8 +38,14 @@ def fit_encoder(encoder: Estimator | Transformer, rows: DataFrame) -> Transforme
     return encoder.fit(rows) if isinstance(encoder, Estimator) else encoder
 
 
+def encode(encoding: Transformer, rows: DataFrame) -> DataFrame:
+    """What a learner needs of the rows: ``features``, the label and, if collapsed, the weight."""
+    carried = [name for name in ("label", WEIGHT) if name in rows.columns]
+    return encoding.transform(rows).select("features", *carried)
+
+
 def fit_encoded(classifier: Estimator, encoded: DataFrame) -> Transformer:
-    """Fit a classifier to one or more rows with ``features`` and, if collapsed, a weight."""
+    """Fit a classifier to one or more encoded rows."""
     # Asked for probabilities alone, the model gets there without a column of raw scores.
     settings = {classifier.rawPredictionCol: "", classifier.predictionCol: ""}
     if WEIGHT in encoded.columns:
@@ -60,9 +66,9 @@ def fit_classifier(
     if count == 0:
         log.warning("There are no training rows; every row will get probability 0.5")
         return PipelineModel([])
-    rows = in_worthwhile_partitions(rows, count)
     encoding = fit_encoder(encoder, rows)
-    return PipelineModel([encoding, fit_encoded(classifier, encoding.transform(rows))])
+    encoded = encode(encoding, in_worthwhile_partitions(rows, count))
+    return PipelineModel([encoding, fit_encoded(classifier, encoded)])
 
 
 def score(model: Transformer, rows: DataFrame) -> DataFrame:

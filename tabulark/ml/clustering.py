@@ -1,80 +1,157 @@
-"""K-means by Euclidean distance. A model is its list of centres, numbered from 0."""
+"""K-means by Euclidean distance, on numeric columns without nulls. Clusters count from 0."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.sources.literal import from_rows
 
-Centres = list[tuple[float, ...]]
+Point = tuple[float, ...]
 
+# Spark's solver stops only once centres stand still, which on many points can take until its last
+# iteration. After this many, iterations go on only while they lower the cost noticeably.
+_SOLVER_ITERATIONS = 20
 
-def fit_centres(
-    points: DataFrame, axes: Sequence[str], k: int, *, seed: int, max_iterations: int = 100
-) -> Centres:
-    """Find up to ``k`` centres from a seeded k-means|| start, in order of their coordinates."""
+
+class Cluster(NamedTuple):
+    """A centre and the points nearest to it: their number, summed squared distance and mean."""
+
+    centre: Point
+    n_points: int
+    cost: float
+    mean: Point
+
+
+def fit_clusters(
+    points: DataFrame,
+    axes: Sequence[str],
+    k: int,
+    *,
+    seed: int,
+    max_iterations: int = 100,
+    min_gain: float = 0.001,
+) -> list[Cluster]:
+    """Find ``k`` clusters from a seeded k-means|| start; fewer only if different points are fewer.
+
+    Args:
+        min_gain: The share of the cost that a further iteration must save to be carried out.
+    """
     if points.isEmpty():
         return []
-    vectors = VectorAssembler(inputCols=list(axes), outputCol="features").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=max_iterations).fit(vectors.select("features"))
-    return sorted(tuple(centre.tolist()) for centre in model.clusterCenters())
+    vectors = points.select(array_to_vector(F.array(*axes)).alias("features"))
+    model = KMeans(k=k, seed=seed, maxIter=min(max_iterations, _SOLVER_ITERATIONS)).fit(vectors)
+    centres = sorted(tuple(centre.tolist()) for centre in model.clusterCenters())
+    remaining = max_iterations - model.summary.numIter
+    for _ in range(k):
+        refined = refine_clusters(points, axes, centres, remaining, min_gain)
+        clusters = [cluster for cluster in refined if cluster.n_points]
+        if len(clusters) == k or total_cost(clusters) == 0:
+            break
+        # The random start overlooks points if a few outliers make up nearly all of the cost.
+        centres = [cluster.centre for cluster in clusters]
+        centres.append(_farthest_point(points, axes, centres))
+    return clusters
 
 
-def first_distinct_points(points: DataFrame, axes: Sequence[str], order_by: str, k: int) -> Centres:
+def first_distinct_points(
+    points: DataFrame, axes: Sequence[str], order_by: str, k: int
+) -> list[Point]:
     """The first ``k`` different points in an order: a start that needs no random numbers."""
     firsts = points.groupBy(*axes).agg(F.min(order_by).alias(order_by)).orderBy(order_by).limit(k)
     return [tuple(float(row[axis]) for axis in axes) for row in firsts.collect()]
 
 
-def refine_centres(
-    points: DataFrame, axes: Sequence[str], centres: Centres, iterations: int
-) -> Centres:
+def refine_clusters(
+    points: DataFrame,
+    axes: Sequence[str],
+    centres: Sequence[Point],
+    iterations: int,
+    min_gain: float = 0.0,
+) -> list[Cluster]:
     """Repeatedly move each centre to the mean of the points nearest to it (Lloyd's algorithm).
 
-    A centre without points stays. Once nothing moves, the remaining iterations are skipped.
+    A centre without points stays. Once moving would save no more than the share ``min_gain`` of
+    the cost, the remaining iterations are skipped.
     """
+    if not centres:
+        return []
+    clusters = _measure(points, axes, centres)
     for _ in range(iterations):
-        means = assign(points, axes, centres).groupBy("cluster").agg(*map(F.avg, axes))
-        moved = {cluster: tuple(mean) for cluster, *mean in means.collect()}
-        before, centres = centres, [moved.get(n, centre) for n, centre in enumerate(centres)]
-        if centres == before:
+        gain = sum(each.n_points * math.dist(each.centre, each.mean) ** 2 for each in clusters)
+        if gain <= min_gain * total_cost(clusters):
             break
-    return centres
+        clusters = _measure(points, axes, [each.mean for each in clusters])
+    return clusters
+
 
+def total_cost(clusters: Sequence[Cluster]) -> float:
+    """The within-set sum of squared errors."""
+    return math.fsum(cluster.cost for cluster in clusters)
 
-def assign(points: DataFrame, axes: Sequence[str], centres: Centres) -> DataFrame:
+
+def assign(points: DataFrame, axes: Sequence[str], centres: Sequence[Point]) -> DataFrame:
     """Add each point's nearest ``cluster``, ties to the lowest, and its ``squared_distance``."""
-    squares = (
-        " + ".join(f"(`{axis}` - {at!r}D) * (`{axis}` - {at!r}D)" for axis, at in zip(axes, centre))
-        for centre in centres
-    )
+    if not centres:
+        return points.selectExpr("*", "int(NULL) AS cluster", "double(NULL) AS squared_distance")
+    # Coordinates that cannot be null keep the generated code small enough for the JIT compiler.
+    coordinates = [f"coalesce(double(`{axis}`), 0D) AS _x{n}" for n, axis in enumerate(axes)]
+    squares = {
+        f"_d{number}": " + ".join(f"(_x{n} - {x!r}D) * (_x{n} - {x!r}D)" for n, x in enumerate(at))
+        for number, at in enumerate(centres)
+    }
+    nearest = " ".join(f"WHEN {name} THEN {number}" for number, name in enumerate(squares))
     return (
-        points.withColumn("_squares", F.expr(f"array({', '.join(squares)})").cast("array<double>"))
-        .withColumn("squared_distance", F.array_min("_squares"))
-        .withColumn(
-            "cluster", (F.array_position("_squares", F.col("squared_distance")) - 1).cast("int")
+        points.selectExpr("*", *coordinates)
+        .selectExpr("*", *(f"{square} AS {name}" for name, square in squares.items()))
+        .selectExpr("*", f"least({', '.join(squares)}, double('inf')) AS squared_distance")
+        .selectExpr(
+            *(f"`{name}`" for name in points.columns),
+            f"CASE squared_distance {nearest} END AS cluster",
+            "squared_distance",
         )
-        .drop("_squares")
     )
 
 
-def centre_table(spark: SparkSession, axes: Sequence[str], centres: Centres) -> DataFrame:
-    """One row for each centre: ``cluster`` and, for each axis ``a``, ``centre_a``."""
-    schema = ", ".join(["cluster int", *(f"`centre_{axis}` double" for axis in axes)])
-    return from_rows(spark, [(n, *centre) for n, centre in enumerate(centres)], schema)
+def with_centres(points: DataFrame, axes: Sequence[str], centres: Sequence[Point]) -> DataFrame:
+    """Add each point's ``cluster``, its ``centre_a`` for each axis ``a``, and the ``distance``."""
+    cluster = F.col("cluster")
+    coordinates = [
+        F.lit([centre[n] for centre in centres]).cast("array<double>")[cluster].alias(f"centre_{a}")
+        for n, a in enumerate(axes)
+    ]
+    distance = F.sqrt("squared_distance").alias("distance")
+    assigned = assign(points, axes, centres)
+    return assigned.select("*", *coordinates, distance).drop("squared_distance")
+
+
+def cluster_table(spark: SparkSession, axes: Sequence[str], clusters: Sequence[Cluster]) -> DataFrame:
+    """One row for each ``cluster``: ``centre_a`` for each axis, ``n_points`` and ``cluster_cost``."""
+    centre = ", ".join(f"`centre_{axis}` double" for axis in axes)
+    return from_rows(
+        spark,
+        [(n, *each.centre, each.n_points, each.cost) for n, each in enumerate(clusters)],
+        f"cluster int, {centre}, n_points bigint, cluster_cost double",
+    )
 
 
-def cluster_summary(points: DataFrame, axes: Sequence[str], centres: Centres) -> DataFrame:
-    """The centre table with ``n_points`` and ``cluster_cost``, their summed squared distances."""
-    members = (
+def _measure(points: DataFrame, axes: Sequence[str], centres: Sequence[Point]) -> list[Cluster]:
+    """The clusters around some centres, from one pass that returns a row for each."""
+    totals = (
         assign(points, axes, centres)
         .groupBy("cluster")
-        .agg(F.count("*").alias("n_points"), F.sum("squared_distance").alias("cluster_cost"))
+        .agg(F.count("*"), F.sum("squared_distance"), *map(F.avg, axes))
     )
-    table = centre_table(points.sparkSession, axes, centres)
-    return table.join(members, "cluster", "left").fillna(0, ["n_points", "cluster_cost"])
+    found = {number: (count, cost, tuple(mean)) for number, count, cost, *mean in totals.collect()}
+    return [Cluster(centre, *found.get(n, (0, 0.0, centre))) for n, centre in enumerate(centres)]
+
+
+def _farthest_point(points: DataFrame, axes: Sequence[str], centres: Sequence[Point]) -> Point:
+    farthest = assign(points, axes, centres).orderBy(F.desc("squared_distance"), *axes).first()
+    return tuple(float(farthest[axis]) for axis in axes)

@@ -8,13 +8,12 @@ from enum import Enum
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import (
-    CountVectorizerModel,
+    HashingTF,
     OneHotEncoder,
     SQLTransformer,
     StringIndexerModel,
     VectorAssembler,
 )
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -114,28 +113,35 @@ def category_labels(rows: DataFrame, columns: Sequence[str], at_most: int) -> di
 def word_hasher(text: str, buckets: int = WORD_BUCKETS) -> PipelineModel:
     """A model that counts the space-separated words of a text in hash buckets.
 
-    It adds ``word_buckets``, each word's bucket in word order, and the counts as ``features``.
+    It adds ``word_ids``, a 64-bit hash of each word in order, and the counts as ``features``.
     Nothing is learned, so the vocabulary can grow without limit.
     """
-    bucket_of_each = f"transform(split(`{text}`, ' '), w -> string(pmod(xxhash64(w), {buckets})))"
+    ids = f"transform(split(`{text}`, ' '), word -> xxhash64(word))"
     return PipelineModel(
         [
-            SQLTransformer(statement=f"SELECT *, {bucket_of_each} AS word_buckets FROM __THIS__"),
-            CountVectorizerModel.from_vocabulary(
-                [str(bucket) for bucket in range(buckets)], "word_buckets", "features"
-            ),
+            SQLTransformer(statement=f"SELECT *, {ids} AS word_ids FROM __THIS__"),
+            HashingTF(numFeatures=buckets, inputCol="word_ids", outputCol="features"),
         ]
     )
 
 
+def word_buckets(buckets: int = WORD_BUCKETS) -> Column:
+    """The bucket in which ``word_hasher`` has counted each word, in word order.
+
+    ``HashingTF`` and SQL's ``hash`` agree on numbers though not on text, hence the word ids.
+    """
+    return F.transform("word_ids", lambda word_id: F.pmod(F.hash(word_id), F.lit(buckets)))
+
+
 def index_and_dummy(encoded: DataFrame, name: str) -> tuple[Column, Column]:
     """A ``DUMMY``-encoded column's number and slots as plain integers, also if it has no slots."""
     index, dummy = f"{name}_idx", f"{name}_dummy"
-    has_slots = index in encoded.columns
-    return (
-        (F.col(index) if has_slots else F.lit(0)).cast("int").alias(index),
-        (vector_to_array(dummy) if has_slots else F.array()).cast("array<int>").alias(dummy),
-    )
+    width = vector_size(encoded, dummy) if dummy in encoded.columns else 0
+    number = F.col(index).cast("int") if width else F.lit(0)
+    # Each row's slots are a stretch of one constant array, which is far cheaper than a vector.
+    zeros = F.array_repeat(F.lit(0), width)
+    slots = F.slice(F.concat(zeros, F.lit([1]), zeros), width + 1 - number, width)
+    return number.alias(index), slots.alias(dummy)
 
 
 def nonzero_slots(vector: ColumnOrName) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulark.functions.numbers import dot_product
+from tabulark.ml.least_squares import alternate
 from tabulark.operators.dense_products import largest_dense_products
 from tabulark.operators.joins import lookup_join
 from tabulark.operators.ordering import with_position
@@ -19,10 +20,11 @@ from tabulark.sources.literal import from_rows
 from tabulark.storage import materialize
 
 _FACTORS = "id bigint, n_ratings bigint, vector array<double>"
+_SIDES = ("user", "item")
 _SMALLEST_INT = -(2**31)
 
 # A block of ratings is held in one task's memory; too many blocks copy the factors too often.
-_MOST_RATINGS_PER_BLOCK = 10_000_000
+RATINGS_PER_BLOCK = 5_000_000
 _FEWEST_RATINGS_PER_BLOCK = 50_000
 
 
@@ -61,22 +63,27 @@ def factorize(
     rank: int = 10,
     iterations: int = 10,
     regularization: float = 0.01,
+    ratings_per_block: int = RATINGS_PER_BLOCK,
 ) -> Factors:
     """Fit explicit ratings by alternating least squares, the penalty scaled by rating counts.
 
     Spark's solver takes 32-bit ids, so users and items are numbered for it and get their own ids
-    back afterwards. Unlike hashing, numbering never merges two of them.
+    back afterwards; unlike hashing, that never merges two of them. It also holds all ratings of an
+    id in one task. If an id has more than ``ratings_per_block``, or the numbers run out, the same
+    model is fitted by joins and aggregates, which have neither limit.
     """
     spark = ratings.sparkSession
     total = ratings.count()
     if total == 0:
         return Factors(from_rows(spark, [], _FACTORS), from_rows(spark, [], _FACTORS))
-    users, items = run_together(spark, [partial(_numbered, ratings, s) for s in ("user", "item")])
+    if total > ratings_per_block and not _fits_in_blocks(ratings, ratings_per_block):
+        return Factors(*alternate(ratings, rank, iterations, regularization, seed))
+
+    users, items = run_together(spark, [partial(_numbered, ratings, side) for side in _SIDES])
     numbered = lookup_join(ratings, users.drop("n_ratings"), "user_id")
     numbered = lookup_join(numbered, items.drop("n_ratings"), "item_id")
-
     busy = min(spark.sparkContext.defaultParallelism, math.ceil(total / _FEWEST_RATINGS_PER_BLOCK))
-    blocks = max(busy, math.ceil(total / _MOST_RATINGS_PER_BLOCK))
+    blocks = max(busy, math.ceil(total / ratings_per_block))
     model = ALS(
         rank=rank,
         maxIter=iterations,
@@ -89,11 +96,18 @@ def factorize(
     return Factors(*run_together(spark, [partial(_with_own_ids, *side) for side in sides]))
 
 
+def _counts(ratings: DataFrame, side: str) -> DataFrame:
+    return ratings.groupBy(f"{side}_id").agg(F.count("*").alias("n_ratings"))
+
+
+def _fits_in_blocks(ratings: DataFrame, ratings_per_block: int) -> bool:
+    fits = (F.count("*") <= 2**32) & (F.max("n_ratings") <= ratings_per_block)
+    return all(_counts(ratings, side).agg(fits).first()[0] for side in _SIDES)
+
+
 def _numbered(ratings: DataFrame, side: str) -> DataFrame:
-    counts = ratings.groupBy(f"{side}_id").agg(F.count("*").alias("n_ratings"))
-    placed = with_position(counts, [f"{side}_id"], side, start=_SMALLEST_INT)
-    too_many = F.raise_error(F.lit(f"The solver takes at most 2^32 different {side}s"))
-    return materialize(placed.withColumn(side, F.coalesce(F.col(side).try_cast("int"), too_many)))
+    placed = with_position(_counts(ratings, side), [f"{side}_id"], side, start=_SMALLEST_INT)
+    return materialize(placed.withColumn(side, F.col(side).cast("int")))
 
 
 def _with_own_ids(side: str, numbering: DataFrame, fitted: DataFrame) -> DataFrame:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import sys
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # These functions travel with the tasks, so executors do not need the package installed.
@@ -14,40 +17,81 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _CELLS_IN_CACHE = 2**16
 
 
+class _Lists(NamedTuple):
+    """Packed lists laid end to end. An entry's code is the place of its key in ``keys``."""
+
+    starts: np.ndarray
+    sizes: np.ndarray
+    codes: np.ndarray
+    weights: np.ndarray
+    keys: np.ndarray
+
+    def entries_of(self, chosen: np.ndarray) -> np.ndarray:
+        """The places of all entries of the chosen lists, one list after the other."""
+        sizes = self.sizes[chosen]
+        ends = np.cumsum(sizes)
+        return np.arange(ends[-1]) + np.repeat(self.starts[chosen] - (ends - sizes), sizes)
+
+
 def sparse_block(probes: pa.Table, lists: pa.Table, decimals: int) -> pa.Table:
     """Multiply the probe entries of a block with the lists of target entries that they touch.
 
     Args:
         probes: ``id``, ``dim``, ``segment``, ``weight`` and ``keep``: the number of best partners
             to return for that id, or 0 for all.
-        lists: ``dim``, ``segment`` and ``entries``, an array of ``id`` and ``weight``.
+        lists: ``dim``, ``segment``, and the ids and weights of its targets as ``keys``, ``weights``.
     """
-    members = lists["entries"].combine_chunks()
-    sizes = members.value_lengths().to_numpy().astype(np.int64)
-    starts = np.cumsum(sizes) - sizes
-    target_ids, target_weights = (field.to_numpy() for field in members.flatten().flatten())
-
+    targets = _unpacked(lists)
     places = lists.select(["dim", "segment"]).append_column("list", [np.arange(len(lists))])
     probes = probes.join(places, ["dim", "segment"], join_type="inner", use_threads=False)
     probes = probes.sort_by([("id", "ascending"), ("dim", "ascending")])
     ids, weights, keeps, touched = (probes[n].to_numpy() for n in ("id", "weight", "keep", "list"))
 
     found = []
-    _, firsts, counts = np.unique(ids, return_index=True, return_counts=True)
-    for first, count in zip(firsts, counts):
-        own = slice(first, first + count)
-        lengths = sizes[touched[own]]
-        reached = _concatenated_ranges(starts[touched[own]], lengths)
-        partners, slots = np.unique(target_ids[reached], return_inverse=True)
-        dots = np.bincount(slots, target_weights[reached] * np.repeat(weights[own], lengths))
-        chosen = np.flatnonzero(partners != ids[first])
-        if 0 < keeps[first] < len(chosen):
-            chosen = chosen[_largest(np.round(dots[chosen], decimals), keeps[first])]
-        shared = np.bincount(slots)[chosen]
-        found.append((np.full(len(chosen), ids[first]), partners[chosen], dots[chosen], shared))
+    slot_of = np.empty(len(targets.keys), np.intp)
+    for own in _runs(ids):
+        probe, keep = ids[own.start], keeps[own.start]
+        reached = targets.entries_of(touched[own])
+        terms = targets.weights[reached] * np.repeat(weights[own], targets.sizes[touched[own]])
+        # All terms of a partner are summed in the slot of one of them, which needs no sorting.
+        codes = targets.codes[reached]
+        slot_of[codes] = np.arange(len(codes))
+        slots = slot_of[codes]
+        dots, shared = (np.bincount(slots, summed, len(slots)) for summed in (terms, None))
+        partners = targets.keys[codes]
+        chosen = np.flatnonzero((shared > 0) & (partners != probe))
+        if 0 < keep < len(chosen):
+            chosen = chosen[_largest(np.round(dots[chosen], decimals), partners[chosen], keep)]
+        found.append((np.full(len(chosen), probe), partners[chosen], dots[chosen], shared[chosen]))
     return _table(found, id=np.int64, other=np.int64, dot=np.float64, n_common=np.int64)
 
 
+def pair_block(pairs: pa.Table, packed: pa.Table) -> pa.Table:
+    """The ``dot`` of each of a block's pairs that share a dimension.
+
+    Args:
+        pairs: The ids ``shorter`` and ``longer``, and ``swapped``, which is passed on.
+        packed: Each of those vectors as ``id``, its dimensions as ``keys``, and ``weights``.
+    """
+    vectors = _unpacked(packed)
+    pairs = pairs.select(["shorter", "longer", "swapped"]).sort_by("longer")
+    shorter, longer = (pc.index_in(ids, packed["id"]).to_numpy() for ids in pairs.columns[:2])
+
+    dots, overlap = np.zeros(len(pairs)), np.zeros(len(pairs), bool)
+    weight_in, written_by = np.zeros(len(vectors.keys)), np.full(len(vectors.keys), -1)
+    for own in _runs(longer):
+        held = vectors.entries_of(longer[own][:1])
+        weight_in[vectors.codes[held]] = vectors.weights[held]
+        written_by[vectors.codes[held]] = own.start
+
+        reached, sizes = vectors.entries_of(shorter[own]), vectors.sizes[shorter[own]]
+        codes, firsts = vectors.codes[reached], np.cumsum(sizes) - sizes
+        shared = written_by[codes] == own.start
+        dots[own] = np.add.reduceat(shared * weight_in[codes] * vectors.weights[reached], firsts)
+        overlap[own] = np.logical_or.reduceat(shared, firsts)
+    return pairs.append_column("dot", [dots]).filter(overlap)
+
+
 def dense_block(queries: pa.Table, targets: pa.Table, keep: int, decimals: int) -> pa.Table:
     """The ``keep`` largest dot products of each query with a block's targets, ties to the lower id.
 
@@ -81,15 +125,24 @@ def dense_block(queries: pa.Table, targets: pa.Table, keep: int, decimals: int)
     return _table(found, id=np.int64, other=np.int64, dot=np.float64)
 
 
-def _concatenated_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    ends = np.cumsum(lengths)
-    return np.arange(ends[-1]) + np.repeat(starts - (ends - lengths), lengths)
+def _unpacked(lists: pa.Table) -> _Lists:
+    sizes = pc.list_value_length(lists["keys"]).to_numpy().astype(np.intp)
+    keys = pc.list_flatten(lists["keys"]).combine_chunks().dictionary_encode()
+    codes, weights = keys.indices.to_numpy().astype(np.intp), pc.list_flatten(lists["weights"])
+    starts = np.cumsum(sizes) - sizes
+    return _Lists(starts, sizes, codes, weights.to_numpy(), keys.dictionary.to_numpy())
+
+
+def _runs(values: np.ndarray) -> list[slice]:
+    """The stretches of equal values in an array that is not empty."""
+    edges = [0, *np.flatnonzero(values[1:] != values[:-1]) + 1, len(values)]
+    return [slice(start, stop) for start, stop in pairwise(edges)]
 
 
-def _largest(values: np.ndarray, count: int) -> np.ndarray:
-    """The positions of the ``count`` largest values, ties to the earlier position."""
+def _largest(values: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
+    """The positions of the ``count`` largest values, ties to the lower id."""
     contenders = np.flatnonzero(values >= np.partition(values, -count)[-count])
-    return contenders[np.argsort(-values[contenders], kind="stable")[:count]]
+    return contenders[np.lexsort((ids[contenders], -values[contenders]))[:count]]
 
 
 def _matrix(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray]:

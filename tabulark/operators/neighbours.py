@@ -57,20 +57,31 @@ def nearest_neighbours(vectors: DataFrame, count: int, *, crowded_work: float =
 
 
 def approximate_neighbours(
-    vectors: DataFrame, count: int, *, quality: float = 0.87, depth: int = 64, audited: int = 128
+    vectors: DataFrame, count: int, *, quality: float = 0.87, depth: int = 512, audited: int = 128
 ) -> DataFrame:
     """Up to ``count`` similar others for each unit vector, at a cost linear in the entries.
 
     A vector is compared only with the ``depth`` strongest entries of each of its dimensions, and
     its most promising partners then get their exact similarity. The result is audited against an
     exact search for ``audited`` random vectors. The depth grows until their similarities sum to
-    ``quality`` times the best possible, at worst up to a complete search.
+    ``quality`` times the best possible, at worst up to a complete search. That is made at once
+    where it costs no more than the first depth would.
 
     Returns:
         ``id``, ``other``, ``similarity`` and ``rank``, counted from 1.
     """
-    spark = vectors.sparkSession
     vectors = vectors.where(F.col("weight") != 0)
+    size = F.col("count").cast("double")
+    longest, products, entries = (
+        vectors.groupBy("dim").count().agg(F.max(size), F.sum(size * size), F.sum(size)).first()
+    )
+
+    def exact(probes: DataFrame) -> DataFrame:
+        found = largest_sparse_products(probes, vectors, count, decimals=DECIMALS)
+        return _best(found.drop("n_common"), count)
+
+    if not entries or products <= depth * entries:
+        return exact(vectors)
     audit = materialize(vectors.select("id").distinct().orderBy(F.xxhash64("id")).limit(audited))
 
     def of_audit(rows: DataFrame) -> DataFrame:
@@ -79,17 +90,11 @@ def approximate_neighbours(
     def total(neighbours: DataFrame) -> float:
         return of_audit(neighbours).agg(F.sum("similarity")).first()[0] or 0.0
 
-    def best_possible() -> float:
-        exact = largest_sparse_products(of_audit(vectors), vectors, count, decimals=DECIMALS)
-        return total(_best(exact, count))
-
-    def longest_list() -> int:
-        return vectors.groupBy("dim").count().agg(F.max("count")).first()[0] or 0
-
-    found, possible, complete_depth = run_together(
-        spark, [lambda: _search_to_depth(vectors, count, depth), best_possible, longest_list]
+    found, possible = run_together(
+        vectors.sparkSession,
+        [lambda: _search_to_depth(vectors, count, depth), lambda: total(exact(of_audit(vectors)))],
     )
-    while (reached := total(found)) < quality * possible and depth < complete_depth:
+    while (reached := total(found)) < quality * possible and depth < longest:
         depth *= 4
         found = _search_to_depth(vectors, count, depth)
     log.info("At depth %d the audited similarities sum to %.3f of %.3f", depth, reached, possible)

@@ -1,17 +1,25 @@
-"""Dot products of sparse vectors, held as *entries*: one row of ``id``, ``dim`` and ``weight``."""
+"""Dot products of sparse vectors, held as *entries*: one row of ``id``, ``dim`` and ``weight``.
+
+Spark deals the work into blocks of equal size and delivers to each block, packed in arrays, the
+entries that it needs. A task then multiplies arrays, so pairs of entries never become rows.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulark.operators.joins import lookup_join, tiled_join
-from tabulark.operators.kernels import sparse_block
+from tabulark.operators.kernels import pair_block, sparse_block
 from tabulark.session import shuffle_partitions
 from tabulark.storage import materialize
 
+# A block receives at most about one 16-byte entry for each product: 128 MB.
+PRODUCTS_PER_BLOCK = 2**23
+
 
 def largest_sparse_products(
     probes: DataFrame,
@@ -19,13 +27,12 @@ def largest_sparse_products(
     keep: Column | int,
     *,
     decimals: int,
-    products_per_block: int = 2**23,
+    products_per_block: int = PRODUCTS_PER_BLOCK,
 ) -> DataFrame:
     """For each probe vector, the other target vectors with the largest dot products.
 
-    Probes are dealt into blocks of equal work. A block receives, as packed lists, the target
-    entries in the dimensions that its probes touch, and returns only each probe's best partners:
-    pairs of entries never become rows. A probe that is too much work for one block is split over
+    A block holds some probes and the target entries in the dimensions that they touch, and returns
+    only each probe's best partners. A probe that is too much work for one block is split over
     several, whose partial sums are then added up.
 
     Args:
@@ -36,79 +43,126 @@ def largest_sparse_products(
         ``id``, ``other``, their exact ``dot`` and ``n_common``, the dimensions that both have.
         A split probe can have more than ``keep`` rows.
     """
-    tasks = shuffle_partitions(probes.sparkSession)
-    products_per_shard = max(products_per_block // 4, 1)
-    entries_per_segment = max(products_per_block // 128, 1)
-    segments = F.ceil(F.col("size") / entries_per_segment)
-
     sizes = materialize(targets.groupBy("dim").agg(F.count("*").alias("size")))
-    probes = lookup_join(probes, sizes, "dim")
-    work = materialize(probes.groupBy("id").agg(F.sum("size").alias("products")))
-    total, most = (n or 0 for n in work.agg(F.sum("products"), F.max("products")).first())
-    blocks = tasks * max(math.ceil(total / products_per_block / tasks), 1)
+    segments = F.ceil(F.col("size") / max(products_per_block // 128, 1))
+    segment = F.pmod(F.xxhash64("id"), segments)
+    segmented = lookup_join(targets, sizes, "dim").withColumn("segment", segment)
+    lists = _packed(segmented, ["dim", "segment"], "id")
 
-    shards = F.ceil(F.col("products") / products_per_shard)
-    shard = F.pmod(F.xxhash64("dim", "segment"), shards)
-    placed = (
-        lookup_join(probes, work, "id")
-        .withColumn("segment", F.explode(F.sequence(F.lit(0), segments - 1)))
-        .select(
-            F.pmod(F.xxhash64("id", shard), F.lit(blocks)).cast("int").alias("block"),
-            "id",
-            "dim",
-            "segment",
-            "weight",
-            F.when(shards == 1, keep).otherwise(0).alias("keep"),
-        )
-    )
-    lists = (
-        lookup_join(targets, sizes, "dim")
-        .groupBy("dim", F.pmod(F.xxhash64("id"), segments).alias("segment"))
-        .agg(F.collect_list(F.struct("id", "weight")).alias("entries"))
+    probes = lookup_join(probes, sizes, "dim")
+    placed, any_split = _dealt_into_blocks(
+        probes.withColumn("segment", F.explode(F.sequence(F.lit(0), segments - 1))),
+        work=probes.groupBy("id").agg(F.sum("size").alias("products")),
+        split_by=["dim", "segment"],
+        products_per_block=products_per_block,
     )
-    # Named anew, the columns that both sides derive from the probes are told apart in the cogroup.
-    orders = placed.select(*(F.col(name).alias(name) for name in ("block", "dim", "segment")))
-    delivered = orders.distinct().join(lists, ["dim", "segment"])
-
-    left, right = (s.repartitionById(tasks, "block").groupBy("block") for s in (placed, delivered))
-    products = left.cogroup(right).applyInArrow(
+    keep = F.when(F.col("shards") == 1, keep).otherwise(0).alias("keep")
+    products = _on_each_block(
+        placed.select("block", "id", "dim", "segment", "weight", keep),
+        placed.select("block", "dim", "segment").distinct().join(lists, ["dim", "segment"]),
         lambda its_probes, its_lists: sparse_block(its_probes, its_lists, decimals),
         "id bigint, other bigint, dot double, n_common bigint",
     )
-    if most <= products_per_shard:
+    if not any_split:
         return products
     return products.groupBy("id", "other").agg(
         F.sum("dot").alias("dot"), F.sum("n_common").alias("n_common")
     )
 
 
-def products_of_pairs(pairs: DataFrame, entries: DataFrame) -> DataFrame:
+def products_of_pairs(
+    pairs: DataFrame, entries: DataFrame, *, products_per_block: int = PRODUCTS_PER_BLOCK
+) -> DataFrame:
     """The exact ``dot`` of given distinct pairs of ``id`` and ``other`` that share a dimension.
 
     The entries of a pair's shorter vector are looked up in its longer one, so a vector that holds
-    a large share of all entries costs no more than its partners are long.
+    a large share of all entries costs no more than its partners are long. Such a vector is never
+    packed: it stays spread over the cluster, and the lookups in it are a join.
     """
+    entries = entries.select("id", "dim", "weight")
     lengths = materialize(entries.groupBy("id").agg(F.count("*").alias("length")))
-    measured = lookup_join(
-        lookup_join(pairs.select("id", "other"), lengths, "id"),
-        lengths.toDF("other", "other_length"),
-        "other",
+    pairs = materialize(_shorter_first(pairs, lengths))
+
+    fits = F.col("length") <= products_per_block // 32
+    packable, long = (lookup_join(entries, lengths.where(side), "id") for side in (fits, ~fits))
+    products = _products_in_blocks(pairs.where(fits), packable, products_per_block)
+    if not lengths.where(~fits).isEmpty():
+        products = products.unionByName(_products_by_join(pairs.where(~fits), entries, long))
+    return products.select(
+        F.when(F.col("swapped"), F.col("longer")).otherwise(F.col("shorter")).alias("id"),
+        F.when(F.col("swapped"), F.col("shorter")).otherwise(F.col("longer")).alias("other"),
+        "dot",
     )
-    swapped = F.col("length") > F.col("other_length")
-    oriented = measured.select(
+
+
+def _shorter_first(pairs: DataFrame, lengths: DataFrame) -> DataFrame:
+    """Pairs as ``shorter`` and ``longer``, with the ``lookups`` needed and the longer ``length``."""
+    measured = pairs.select("id", "other")
+    for side in measured.columns:
+        measured = lookup_join(measured, lengths.toDF(side, f"{side}_length"), side)
+    swapped = F.col("id_length") > F.col("other_length")
+    return measured.select(
         F.when(swapped, F.col("other")).otherwise(F.col("id")).alias("shorter"),
         F.when(swapped, F.col("id")).otherwise(F.col("other")).alias("longer"),
         swapped.alias("swapped"),
+        F.least("id_length", "other_length").alias("lookups"),
+        F.greatest("id_length", "other_length").alias("length"),
     )
 
-    entries = entries.select("id", "dim", "weight")
-    wanted = tiled_join(materialize(oriented), entries.toDF("shorter", "dim", "left"), "shorter")
-    terms = lookup_join(wanted, entries.toDF("longer", "dim", "right"), ["longer", "dim"])
-    sums = terms.groupBy("shorter", "longer", "swapped").agg(
-        F.sum(F.col("left") * F.col("right")).alias("dot")
+
+def _products_in_blocks(pairs: DataFrame, entries: DataFrame, products_per_block: int) -> DataFrame:
+    placed, _ = _dealt_into_blocks(
+        pairs,
+        work=pairs.groupBy("longer").agg((F.sum("lookups") + F.max("length")).alias("products")),
+        split_by=["shorter"],
+        products_per_block=products_per_block,
     )
-    return sums.select(
-        F.when(F.col("swapped"), F.col("longer")).otherwise(F.col("shorter")).alias("id"),
-        F.when(F.col("swapped"), F.col("shorter")).otherwise(F.col("longer")).alias("other"),
-        "dot",
+    needed = placed.select("block", F.explode(F.array("shorter", "longer")).alias("id")).distinct()
+    return _on_each_block(
+        placed.select("block", "shorter", "longer", "swapped"),
+        needed.join(_packed(entries, ["id"], "dim"), "id"),
+        pair_block,
+        "shorter bigint, longer bigint, swapped boolean, dot double",
+    )
+
+
+def _products_by_join(pairs: DataFrame, entries: DataFrame, long_entries: DataFrame) -> DataFrame:
+    wanted = tiled_join(pairs, entries.toDF("shorter", "dim", "left"), "shorter")
+    offered = long_entries.select("id", "dim", "weight").toDF("longer", "dim", "right")
+    return (
+        lookup_join(wanted, offered, ["longer", "dim"])
+        .groupBy("shorter", "longer", "swapped")
+        .agg(F.sum(F.col("left") * F.col("right")).alias("dot"))
     )
+
+
+def _packed(entries: DataFrame, by: Sequence[str], key: str) -> DataFrame:
+    """The entries of each group, which must be of bounded size, as arrays ``keys`` and ``weights``."""
+    members = F.collect_list(F.struct(key, "weight"))
+    return entries.groupBy(*by).agg(members[key].alias("keys"), members["weight"].alias("weights"))
+
+
+def _dealt_into_blocks(
+    rows: DataFrame, *, work: DataFrame, split_by: Sequence[str], products_per_block: int
+) -> tuple[DataFrame, bool]:
+    """Add each row's ``block``, and tell whether the rows of any owner had to be split.
+
+    Args:
+        work: Each owner, a column of ``rows``, and the ``products`` that its rows cost.
+        split_by: The columns that cut an owner of over a quarter of a block into ``shards``.
+    """
+    tasks, owner = shuffle_partitions(rows.sparkSession), work.columns[0]
+    work = materialize(work.withColumn("shards", F.ceil(F.col("products") * 4 / products_per_block)))
+    total, most_shards = (n or 0 for n in work.agg(F.sum("products"), F.max("shards")).first())
+    blocks = tasks * max(math.ceil(total / products_per_block / tasks), 1)
+    shard = F.pmod(F.xxhash64(*split_by), F.col("shards"))
+    block = F.pmod(F.xxhash64(owner, shard), F.lit(blocks)).cast("int")
+    return lookup_join(rows, work.drop("products"), owner).withColumn("block", block), most_shards > 1
+
+
+def _on_each_block(work: DataFrame, packed: DataFrame, kernel: Callable, schema: str) -> DataFrame:
+    tasks = shuffle_partitions(work.sparkSession)
+    # Named anew, the columns that both sides derive from one table are told apart in the cogroup.
+    sides = (side.toDF(*side.columns) for side in (work, packed))
+    left, right = (side.repartitionById(tasks, "block").groupBy("block") for side in sides)
+    return left.cogroup(right).applyInArrow(kernel, schema)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tabulark.filesystem import PathLike
 from tabulark.functions.text import words
-from tabulark.ml.encoding import WORD_BUCKETS, word_hasher
+from tabulark.ml.encoding import WORD_BUCKETS, word_buckets, word_hasher
 from tabulark.operators.frequencies import frequent_values
 from tabulark.sources.datasets import NON_SPAM_LINES, SPAM_LINES
 
@@ -59,8 +59,8 @@ def mail_hashed_features(
     return hashed.select(
         "label",
         "line_id",
-        F.size("word_buckets").alias("n_words"),
-        F.col("word_buckets").cast("array<int>").alias("word_buckets"),
+        F.size("word_ids").alias("n_words"),
+        word_buckets(buckets).alias("word_buckets"),
         vector_to_array("features").cast("array<int>").alias("features"),
     )
 

@@ -3,23 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.filesystem import PathLike
 from tabulark.ml.clustering import (
-    assign,
-    centre_table,
-    cluster_summary,
+    cluster_table,
     first_distinct_points,
-    fit_centres,
-    refine_centres,
+    fit_clusters,
+    refine_clusters,
+    total_cost,
+    with_centres,
 )
 from tabulark.session import run_together
 from tabulark.sources.datasets import POINT_LINES
-from tabulark.sources.literal import from_rows
 from tabulark.sources.records import POINT
 from tabulark.sources.tables import write_tables
 from tabulark.storage import materialize
@@ -42,18 +41,16 @@ def points_kmeans_sweep(
     """The clusters for each k, with their total squared error ``wssse``, to choose k from."""
     points = _stored_points(spark, data_dir)
 
-    def clusters_for(k: int) -> list[tuple]:
-        clusters = cluster_summary(points, AXES, fit_centres(points, AXES, k, seed=seed)).collect()
-        totals = sum(row.cluster_cost for row in clusters), sum(row.n_points for row in clusters)
-        return [(k, *row, *totals) for row in clusters]
+    def table_for(k: int) -> DataFrame:
+        clusters = fit_clusters(points, AXES, k, seed=seed)
+        return cluster_table(spark, AXES, clusters).select(
+            F.lit(k).alias("k"),
+            "*",
+            F.lit(total_cost(clusters)).alias("wssse"),
+            F.lit(sum(each.n_points for each in clusters)).cast("bigint").alias("total_points"),
+        )
 
-    sweep = run_together(spark, [partial(clusters_for, k) for k in ks])
-    return from_rows(
-        spark,
-        [row for clusters in sweep for row in clusters],
-        "k int, cluster int, centre_col1 double, centre_col2 double, n_points bigint,"
-        " cluster_cost double, wssse double, total_points bigint",
-    )
+    return reduce(DataFrame.union, run_together(spark, [partial(table_for, k) for k in ks]))
 
 
 def points_kmeans_overlay(
@@ -66,13 +63,9 @@ def points_kmeans_overlay(
 ) -> DataFrame:
     """Every point beside the centre of its cluster; the centres go to ``output/centres``."""
     points = _stored_points(spark, data_dir)
-    centres = fit_centres(points, AXES, k, seed=seed)
-    [k_centres] = write_tables(output, centres=centre_table(spark, AXES, centres))
-    return (
-        assign(points, AXES, centres)
-        .join(F.broadcast(k_centres), "cluster")
-        .select("line_id", *AXES, *k_centres.columns, F.sqrt("squared_distance").alias("distance"))
-    )
+    clusters = fit_clusters(points, AXES, k, seed=seed)
+    write_tables(output, centres=cluster_table(spark, AXES, clusters))
+    return with_centres(points, AXES, [cluster.centre for cluster in clusters])
 
 
 def points_kmeans_fixed_start(
@@ -81,7 +74,7 @@ def points_kmeans_fixed_start(
     """Clusters that anyone can reproduce: refined from the first k different points to arrive."""
     points = _stored_points(spark, data_dir)
     start = first_distinct_points(points, AXES, "line_id", k)
-    return cluster_summary(points, AXES, refine_centres(points, AXES, start, iterations))
+    return cluster_table(spark, AXES, refine_clusters(points, AXES, start, iterations))
 
 
 def _stored_points(spark: SparkSession, data_dir: PathLike) -> DataFrame:

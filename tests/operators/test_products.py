@@ -63,13 +63,16 @@ def test_sparse_products_are_exact_however_probes_and_lists_are_split(spark, pro
 
 
 @pytest.mark.usefixtures("no_broadcast")
-def test_products_of_given_pairs(spark):
+@pytest.mark.parametrize("products_per_block", [2**23, 160], ids=["all packed", "some too long"])
+def test_products_of_given_pairs(spark, products_per_block):
     matrix = sparse_matrix(2)[:, 1:]
     dots, common = np.nan_to_num(matrix) @ np.nan_to_num(matrix).T, common_dimensions(matrix)
     wanted = [(i, j) for i in range(70) for j in range(70) if (i + j) % 3 == 0]
     pairs = from_rows(spark, [*wanted, (1, 999)], "id bigint, other bigint")
     expected = [(i, j, float(dots[i, j])) for i, j in wanted if common[i, j]]
-    assert_same_rows(rows_of(products_of_pairs(pairs, entries_of(spark, matrix))), expected)
+    entries = entries_of(spark, matrix)
+    found = products_of_pairs(pairs, entries, products_per_block=products_per_block)
+    assert_same_rows(rows_of(found), expected)
 
 
 @pytest.mark.parametrize("crowded_work", [64, 2, 0.01], ids=["none", "two", "all crowded"])
