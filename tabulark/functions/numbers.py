@@ -19,12 +19,17 @@ KILOMETRES_PER_MILE = Decimal("1.60934")
 NO_BUCKET = -1
 
 _LARGEST_BIGINT = 2**63 - 1
+_TINY = 1e-100
+
+
+def is_int(text: ColumnOrName) -> Column:
+    """Whether a text spells an integer of up to nine digits, outer spaces aside."""
+    return column(text).rlike(INTEGER_TEXT)
 
 
 def parse_int(text: ColumnOrName) -> Column:
     """The integer that a text spells, outer spaces aside; null for ``NA``, ``12.5`` and so on."""
-    text = column(text)
-    return F.when(text.rlike(INTEGER_TEXT), text.try_cast("int"))
+    return F.when(is_int(text), column(text).try_cast("int"))
 
 
 def flag(condition: Column) -> Column:
@@ -64,7 +69,7 @@ def bucket_index(value: ColumnOrName, edges: Sequence[float]) -> Column:
 
 
 def log_bin(number: ColumnOrName, bins_per_decade: int) -> Column:
-    """The bin ``b`` with ``10^(b/n) <= number < 10^((b+1)/n)``; null unless the integer is positive.
+    """The bin ``b`` with ``10^(b/n) <= number < 10^((b+1)/n)``; null for an integer below 1.
 
     A floating-point logarithm only finds the nearest edge. Comparing integers with that edge
     settles the side, which keeps values such as 999,999,999,999,999,999 in their own bin.
@@ -85,6 +90,12 @@ def in_steps(value: ColumnOrName, decimals: int) -> Column:
     return F.rint(column(value) * 10.0**decimals)
 
 
+def log_odds(probability: ColumnOrName) -> Column:
+    """A probability on a scale that spreads out values near 0 and 1; finite even at those two."""
+    probability = column(probability)
+    return F.ln((probability + _TINY) / (1 - probability + _TINY))
+
+
 def dot_product(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The dot product of two equally long arrays of doubles."""
     products = F.zip_with(column(left), column(right), lambda a, b: a * b)

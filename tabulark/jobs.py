@@ -13,6 +13,8 @@ from tabulark import plans, streaming
 
 Job = Callable[..., DataFrame]
 
+_JOB_ARGUMENTS = ["spark", "data_dir"]
+
 
 def all_jobs() -> dict[str, Job]:
     """Every public function of ``(spark, data_dir)``, except the shared ``inputs`` of a package."""
@@ -31,4 +33,4 @@ def all_jobs() -> dict[str, Job]:
 
 
 def _is_job(member: object) -> bool:
-    return inspect.isfunction(member) and inspect.getfullargspec(member).args == ["spark", "data_dir"]
+    return inspect.isfunction(member) and inspect.getfullargspec(member).args == _JOB_ARGUMENTS

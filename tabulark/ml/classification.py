@@ -6,8 +6,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.filesystem import PathLike
@@ -20,7 +19,7 @@ log = logging.getLogger(__name__)
 
 WEIGHT = "weight"
 
-# Declaring both classes saves a pass to count them, and holds when one of them has no rows.
+# Declaring both classes saves a tree a pass to count them, and holds when one of them has no rows.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -33,11 +32,6 @@ def collapse_equal_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count("*").cast("double").alias(WEIGHT))
 
 
-def fit_encoder(encoder: Estimator | Transformer, rows: DataFrame) -> Transformer:
-    """The encoder as learned from ``rows``, or itself if it has nothing to learn."""
-    return encoder.fit(rows) if isinstance(encoder, Estimator) else encoder
-
-
 def encode(encoding: Transformer, rows: DataFrame) -> DataFrame:
     """What a learner needs of the rows: ``features``, the label and, if collapsed, the weight."""
     carried = [name for name in ("label", WEIGHT) if name in rows.columns]
@@ -55,32 +49,44 @@ def fit_encoded(classifier: Estimator, encoded: DataFrame) -> Transformer:
         nominal = encoded.schema["features"].metadata["ml_attr"]["attrs"].get("nominal", [])
         widths = [len(feature["vals"]) for feature in nominal]
         settings[classifier.maxBins] = max([classifier.getMaxBins(), *widths])
-    return classifier.fit(encoded.withMetadata("label", _TWO_CLASSES), settings)
+        encoded = encoded.withMetadata("label", _TWO_CLASSES)
+    return classifier.fit(encoded, settings)
 
 
 def fit_classifier(
-    rows: DataFrame, encoder: Estimator | Transformer, classifier: Estimator
+    rows: DataFrame, encoder: Estimator | None, classifier: Estimator
 ) -> PipelineModel:
-    """Learn the encoding and then the classifier from ``rows`` alone."""
+    """Learn the encoding, unless the rows have ``features``, and then the classifier from them."""
     count = rows.count()
     if count == 0:
         log.warning("There are no training rows; every row will get probability 0.5")
         return PipelineModel([])
-    encoding = fit_encoder(encoder, rows)
-    encoded = encode(encoding, in_worthwhile_partitions(rows, count))
-    return PipelineModel([encoding, fit_encoded(classifier, encoded)])
+    packed = in_worthwhile_partitions(rows, count)
+    if encoder is None:
+        return PipelineModel([fit_encoded(classifier, packed)])
+    encoding = encoder.fit(rows)
+    return PipelineModel([encoding, fit_encoded(classifier, encode(encoding, packed))])
 
 
 def score(model: Transformer, rows: DataFrame) -> DataFrame:
     """Add the ``probability`` of label 1 and the ``prediction``, which is 1 above one half."""
     scored = model.transform(rows)
     trained = "probability" in scored.columns
-    probability = vector_to_array("probability")[1] if trained else F.lit(0.5)
+    probability = _of_label_one("probability") if trained else F.lit(0.5)
     return scored.select(*map(column, rows.columns), probability.alias("probability")).withColumn(
         "prediction", flag(F.col("probability") > 0.5)
     )
 
 
+def score_with_each(models: Sequence[Transformer], encoded: DataFrame) -> DataFrame:
+    """Each row once for each ``model``, numbered from 0, with its ``probability``, in one pass."""
+    scored, names = encoded, [f"_probability_{number}" for number in range(len(models))]
+    for model, name in zip(models, names):
+        scored = model.transform(scored).withColumnRenamed("probability", name)
+    each = F.posexplode(F.array(*map(_of_label_one, names))).alias("model", "probability")
+    return scored.select("*", each).drop("features", *names)
+
+
 def save_model(spark: SparkSession, model: PipelineModel, root: PathLike) -> None:
     """Store a model with its encodings, replacing the one stored at ``root`` before."""
     publish(spark, root, model.write().session(spark).save)
@@ -89,3 +95,7 @@ def save_model(spark: SparkSession, model: PipelineModel, root: PathLike) -> Non
 def load_model(spark: SparkSession, root: PathLike) -> PipelineModel:
     """The model last stored at ``root``."""
     return PipelineModel.read().session(spark).load(current_path(spark, root))
+
+
+def _of_label_one(probabilities: str) -> Column:
+    return F.unwrap_udt(probabilities)["values"][1]

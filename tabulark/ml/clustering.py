@@ -131,8 +131,10 @@ def with_centres(points: DataFrame, axes: Sequence[str], centres: Sequence[Point
     return assigned.select("*", *coordinates, distance).drop("squared_distance")
 
 
-def cluster_table(spark: SparkSession, axes: Sequence[str], clusters: Sequence[Cluster]) -> DataFrame:
-    """One row for each ``cluster``: ``centre_a`` for each axis, ``n_points`` and ``cluster_cost``."""
+def cluster_table(
+    spark: SparkSession, axes: Sequence[str], clusters: Sequence[Cluster]
+) -> DataFrame:
+    """Each ``cluster`` with ``centre_a`` for each axis, ``n_points`` and ``cluster_cost``."""
     centre = ", ".join(f"`centre_{axis}` double" for axis in axes)
     return from_rows(
         spark,

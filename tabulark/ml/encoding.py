@@ -82,7 +82,8 @@ class FeatureEncoder(Estimator):
         stages = [SQLTransformer(statement=f"SELECT *, {prefixed} FROM __THIS__")]
         for name, values in labels.items():
             keys = [f"={value}" for value in values]
-            stages.append(StringIndexerModel.from_labels(keys, f"{name}_key", f"{name}_idx", "keep"))
+            indexer = StringIndexerModel.from_labels(keys, f"{name}_key", f"{name}_idx", "keep")
+            stages.append(indexer)
         if self.categories is not Categories.INDEX:
             indexes, dummies = ([f"{name}_{end}" for name in labels] for end in ("idx", "dummy"))
             stages.append(OneHotEncoder(inputCols=indexes, outputCols=dummies))
@@ -145,11 +146,17 @@ def index_and_dummy(encoded: DataFrame, name: str) -> tuple[Column, Column]:
 
 
 def nonzero_slots(vector: ColumnOrName) -> Column:
-    """A vector's non-zero entries as an array of ``slot`` and ``value``, never made dense."""
+    """A vector's non-zero entries as a struct of the arrays ``slots`` and ``slot_values``."""
     stored = F.unwrap_udt(column(vector))
-    slots = F.coalesce(stored["indices"], F.transform(stored["values"], lambda _, slot: slot))
-    entries = F.arrays_zip(slots.alias("slot"), stored["values"].alias("value"))
-    return F.filter(entries, lambda entry: entry["value"] != 0)
+    slots, values = stored["indices"], stored["values"]
+    every_slot = F.coalesce(slots, F.transform(values, lambda _, slot: slot))
+    is_sparse = slots.isNotNull() & ~F.array_contains(values, 0.0)
+    return F.struct(
+        F.when(is_sparse, slots)
+        .otherwise(F.filter(every_slot, lambda _, place: values[place] != 0))
+        .alias("slots"),
+        F.array_remove(values, 0.0).alias("slot_values"),
+    )
 
 
 def vector_size(rows: DataFrame, name: str = "features") -> int:

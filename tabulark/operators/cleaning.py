@@ -1,4 +1,4 @@
-"""Removing unwanted values, nearly blank rows, repeats and outliers."""
+"""Reading numbers, and removing unwanted values, nearly blank rows, repeats and outliers."""
 
 from __future__ import annotations
 
@@ -8,10 +8,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulark.functions.columns import ColumnOrName, column
-from tabulark.functions.numbers import flag
+from tabulark.functions.numbers import flag, is_int, parse_int
 from tabulark.functions.statistics import sigma_bounds
 
 
+def with_integers(
+    rows: DataFrame, names: Collection[str], required: Collection[str] = ()
+) -> DataFrame:
+    """Read text columns as integers. Other text gives null, or drops the row if ``required``.
+
+    Dropping the nulls afterwards would give the same rows, but test every text twice.
+    """
+    for name in required:
+        rows = rows.where(is_int(name))
+    tested = {name: column(name).try_cast("int") for name in required}
+    return rows.withColumns({name: parse_int(name) for name in names} | tested)
+
+
 def without_values(rows: DataFrame, name: str, values: Collection) -> DataFrame:
     """Drop the rows where a column has one of ``values``. Unlike ``NOT IN``, this keeps nulls."""
     return rows.where(column(name).isNull() | ~column(name).isin(*values))

@@ -58,7 +58,7 @@ def largest_dense_products(
         F.min("block"), F.max("block"), F.max("length")
     )
 
-    searching = queries.select("id", "vector", length)
+    searching = queries.select("id", "vector", length, F.lit(None).cast("double").alias("bar"))
     best = from_rows(spark, [], _PRODUCTS)
     for _, first, last, longest in sorted(waves.collect()):
         if first > 0:
@@ -66,7 +66,7 @@ def largest_dense_products(
             bars = best.where(F.col("rank") == keep).select("id", F.col("dot").alias("bar"))
             reach = in_steps(F.col("length") * (longest * _BOUND_MARGIN), decimals)
             hopeful = F.col("bar").isNull() | (reach >= in_steps("bar", decimals))
-            searching = materialize(searching.join(bars, "id", "left").where(hopeful).drop("bar"))
+            searching = materialize(searching.drop("bar").join(bars, "id", "left").where(hopeful))
         remaining = searching.count()
         if remaining == 0:
             break
@@ -103,7 +103,7 @@ def _search_blocks(
     )
     each_block = F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1]))).alias("block")
     left = (
-        queries.select("id", "vector", each_block)
+        queries.select("id", "vector", "bar", each_block)
         .unionByName(skips, allowMissingColumns=True)
         .withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
     )
@@ -112,8 +112,6 @@ def _search_blocks(
 
     tasks = shuffle_partitions(queries.sparkSession)
     task = ((F.col("block").cast("bigint") * shards + F.col("shard")) % tasks).cast("int")
-    left, right = (
-        side.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", "block", "shard")
-        for side in (left, right)
-    )
+    dealt = (side.withColumn("task", task).repartitionById(tasks, "task") for side in (left, right))
+    left, right = (side.groupBy("task", "block", "shard") for side in dealt)
     return left.cogroup(right).applyInArrow(kernel, _PRODUCTS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -39,7 +40,7 @@ def sparse_block(probes: pa.Table, lists: pa.Table, decimals: int) -> pa.Table:
     Args:
         probes: ``id``, ``dim``, ``segment``, ``weight`` and ``keep``: the number of best partners
             to return for that id, or 0 for all.
-        lists: ``dim``, ``segment``, and the ids and weights of its targets as ``keys``, ``weights``.
+        lists: ``dim``, ``segment``, the ids of its targets as ``keys``, and their ``weights``.
     """
     targets = _unpacked(lists)
     places = lists.select(["dim", "segment"]).append_column("list", [np.arange(len(lists))])
@@ -96,33 +97,49 @@ def dense_block(queries: pa.Table, targets: pa.Table, keep: int, decimals: int)
     """The ``keep`` largest dot products of each query with a block's targets, ties to the lower id.
 
     Args:
-        queries: Rows of ``id`` and ``vector``, and rows of ``id`` and ``skip``: a target that the
-            query must not get.
+        queries: Rows of ``id``, ``vector`` and ``bar``, the product below which none is needed,
+            and rows of ``id`` and ``skip``, a target that the query must not get.
         targets: ``id`` and ``vector``.
     """
-    skips = queries.filter(queries["skip"].is_valid())
-    query_ids, query_vectors = _matrix(queries.filter(queries["skip"].is_null()))
-    target_ids, target_vectors = _matrix(targets)
-    skips = skips.filter(np.isin(skips["id"].to_numpy(), query_ids)).sort_by("id")
-    skip_rows = np.searchsorted(query_ids, skips["id"].to_numpy())
-    skip_columns = np.searchsorted(target_ids, skips["skip"].to_numpy())
+    queries, targets = queries.sort_by("id"), targets.sort_by("id")
+    skips, queries = (queries.filter(test(queries["skip"])) for test in (pc.is_valid, pc.is_null))
+    skips = skips.filter(pc.is_in(skips["id"], queries["id"]))
+    skip_rows = pc.index_in(skips["id"], queries["id"]).to_numpy()
+    skip_columns = pc.index_in(skips["skip"], targets["id"]).to_numpy()
+    left, right = _matrix(queries), _matrix(targets)
+    scaled = np.ascontiguousarray(right.T * 10.0**decimals)
+    # Two steps of slack let through every product that may tie with the bar after rounding.
+    floors = queries["bar"].fill_null(-np.inf).to_numpy() * 10.0**decimals - 2
 
     found = []
-    step = max(_CELLS_IN_CACHE // len(target_ids), 64)
-    for first in range(0, len(query_ids), step):
-        ids, vectors = query_ids[first : first + step], query_vectors[first : first + step]
-        scores = np.rint((vectors * 10.0**decimals) @ target_vectors.T)
+    step = max(_CELLS_IN_CACHE // len(right), 32)
+    for first in range(0, len(left), step):
+        scores = left[first : first + step] @ scaled
         skipped = slice(*np.searchsorted(skip_rows, [first, first + step]))
         scores[skip_rows[skipped] - first, skip_columns[skipped]] = -np.inf
-        for _ in range(min(keep, len(target_ids))):
-            best = scores.argmax(axis=1)
-            rows = np.flatnonzero(scores[np.arange(len(ids)), best] > -np.inf)
-            columns = best[rows]
-            scores[rows, columns] = -np.inf
-            # Summed pair by pair, equal vectors get equal scores wherever they stand in a block.
-            dots = (vectors[rows] * target_vectors[columns]).sum(axis=1)
-            found.append((ids[rows], target_ids[columns], dots))
-    return _table(found, id=np.int64, other=np.int64, dot=np.float64)
+        best = _largest_cells(np.rint(scores, out=scores), floors[first : first + step], keep)
+        found.extend((first + rows, columns) for rows, columns in best)
+    rows, columns = (c.to_numpy() for c in _table(found, row=np.intp, column=np.intp).columns)
+    # Summed pair by pair, equal vectors get equal scores wherever they stand in a block.
+    dots = (left[rows] * right[columns]).sum(axis=1) if len(rows) else np.empty(0)
+    ids, others = queries["id"].take(rows), targets["id"].take(columns)
+    return pa.table({"id": ids, "other": others, "dot": dots})
+
+
+def _largest_cells(
+    scores: np.ndarray, floors: np.ndarray, count: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows and columns of up to ``count`` scores above each row's floor, using ``scores`` up."""
+    rows = np.arange(len(scores))
+    for _ in range(count):
+        places, best = np.arange(len(rows)), scores.argmax(axis=1)
+        above = scores[places, best] > floors[rows]
+        scores[places, best] = -np.inf
+        if not above.any():
+            return
+        if not above.all():
+            rows, best, scores = rows[above], best[above], scores[above]
+        yield rows, best
 
 
 def _unpacked(lists: pa.Table) -> _Lists:
@@ -145,10 +162,9 @@ def _largest(values: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
     return contenders[np.lexsort((ids[contenders], -values[contenders]))[:count]]
 
 
-def _matrix(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    vectors = vectors.sort_by("id")
-    values = vectors["vector"].combine_chunks().flatten().to_numpy()
-    return vectors["id"].to_numpy(), values.reshape(len(vectors), len(values) // (len(vectors) or 1))
+def _matrix(vectors: pa.Table) -> np.ndarray:
+    values = pc.list_flatten(vectors["vector"]).to_numpy()
+    return values.reshape(len(vectors), len(values) // (len(vectors) or 1))
 
 
 def _table(pieces: list[tuple[np.ndarray, ...]], **columns: type) -> pa.Table:

@@ -26,6 +26,9 @@ log = logging.getLogger(__name__)
 DECIMALS = 6
 MIN_SIMILARITY = 1e-6
 
+# How many of the strongest entries of each dimension an approximate search starts from.
+DEPTH = 512
+
 # Which crowded dimensions a vector has is held in the bits of one bigint.
 _MOST_CROWDED = 64
 
@@ -57,9 +60,9 @@ def nearest_neighbours(vectors: DataFrame, count: int, *, crowded_work: float =
 
 
 def approximate_neighbours(
-    vectors: DataFrame, count: int, *, quality: float = 0.87, depth: int = 512, audited: int = 128
+    vectors: DataFrame, count: int, *, quality: float = 0.87, depth: int = DEPTH, audited: int = 128
 ) -> DataFrame:
-    """Up to ``count`` similar others for each unit vector, at a cost linear in the entries.
+    """Up to ``count`` similar others for each unit vector, without comparing all that overlap.
 
     A vector is compared only with the ``depth`` strongest entries of each of its dimensions, and
     its most promising partners then get their exact similarity. The result is audited against an

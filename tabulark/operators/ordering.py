@@ -45,7 +45,9 @@ def with_running_totals(rows: DataFrame, order: Order, totals: Mapping[str, str]
         order: An order without ties.
         totals: The name of each new column and the column, free of nulls, that it adds up.
     """
-    ranges = checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranges = checkpoint(
+        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    )
     so_far = (
         Window.partitionBy("_range")
         .orderBy(*order)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulark.functions.columns import column
-from tabulark.functions.numbers import DECIMAL_TEXT, INTEGER_TEXT, log_bin
+from tabulark.functions.numbers import DECIMAL_TEXT, is_int, log_bin
 from tabulark.functions.statistics import skewness
 
 _EMPTY, _TOKEN, _INTEGER, _DECIMAL, _OTHER = range(5)
@@ -111,10 +111,13 @@ def log_histogram(rows: DataFrame, name: str, bins_per_decade: int = 10) -> Data
 
 def _kind_of(text: Column, null_token: str) -> Column:
     trimmed = F.trim(text)
+    # Signs and digits sort between these two characters, which spares words both patterns.
+    may_be_number = trimmed.between("+", ":")
     return (
         F.when(text.isNull() | (trimmed == ""), _EMPTY)
         .when(trimmed == null_token, _TOKEN)
-        .when(text.rlike(INTEGER_TEXT), _INTEGER)
+        .when(~may_be_number, _OTHER)
+        .when(is_int(text), _INTEGER)
         .when(text.rlike(DECIMAL_TEXT), _DECIMAL)
         .otherwise(_OTHER)
     )

@@ -96,7 +96,7 @@ def products_of_pairs(
 
 
 def _shorter_first(pairs: DataFrame, lengths: DataFrame) -> DataFrame:
-    """Pairs as ``shorter`` and ``longer``, with the ``lookups`` needed and the longer ``length``."""
+    """Pairs as ``shorter`` and ``longer``, with their lengths as ``lookups`` and ``length``."""
     measured = pairs.select("id", "other")
     for side in measured.columns:
         measured = lookup_join(measured, lengths.toDF(side, f"{side}_length"), side)
@@ -137,7 +137,7 @@ def _products_by_join(pairs: DataFrame, entries: DataFrame, long_entries: DataFr
 
 
 def _packed(entries: DataFrame, by: Sequence[str], key: str) -> DataFrame:
-    """The entries of each group, which must be of bounded size, as arrays ``keys`` and ``weights``."""
+    """Each group of entries, which must be of bounded size, as ``keys`` and ``weights``."""
     members = F.collect_list(F.struct(key, "weight"))
     return entries.groupBy(*by).agg(members[key].alias("keys"), members["weight"].alias("weights"))
 
@@ -152,12 +152,14 @@ def _dealt_into_blocks(
         split_by: The columns that cut an owner of over a quarter of a block into ``shards``.
     """
     tasks, owner = shuffle_partitions(rows.sparkSession), work.columns[0]
-    work = materialize(work.withColumn("shards", F.ceil(F.col("products") * 4 / products_per_block)))
+    shards = F.ceil(F.col("products") * 4 / products_per_block)
+    work = materialize(work.withColumn("shards", shards))
     total, most_shards = (n or 0 for n in work.agg(F.sum("products"), F.max("shards")).first())
     blocks = tasks * max(math.ceil(total / products_per_block / tasks), 1)
     shard = F.pmod(F.xxhash64(*split_by), F.col("shards"))
     block = F.pmod(F.xxhash64(owner, shard), F.lit(blocks)).cast("int")
-    return lookup_join(rows, work.drop("products"), owner).withColumn("block", block), most_shards > 1
+    placed = lookup_join(rows, work.drop("products"), owner).withColumn("block", block)
+    return placed, most_shards > 1
 
 
 def _on_each_block(work: DataFrame, packed: DataFrame, kernel: Callable, schema: str) -> DataFrame:

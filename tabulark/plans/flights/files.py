@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabulark import filesystem
 from tabulark.filesystem import PathLike
-from tabulark.functions.numbers import parse_int
+from tabulark.operators.cleaning import with_integers
 from tabulark.operators.profiling import type_census
 from tabulark.session import run_together
 from tabulark.sources.catalog import describe_views, publish_views
@@ -62,7 +62,7 @@ def flights_gzip_import(
     """
     files = filesystem.join(data_dir, pattern)
     flights = read_delimited(spark, files, dialect, schema=FLIGHTS.schema)
-    typed = flights.withColumns({name: parse_int(name) for name in NUMBERS_AS_TEXT})
+    typed = with_integers(flights, NUMBERS_AS_TEXT)
     return write_table(typed, output_folder(spark, output, "flights"))
 
 

@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.filesystem import PathLike
 from tabulark.functions.numbers import flag, parse_int
+from tabulark.operators.cleaning import with_integers
 from tabulark.operators.joins import lookup_join
 from tabulark.sources.datasets import FLIGHTS, PLANES
 
 TIMINGS = ("arr_delay", "dep_delay", "air_time")
 
 
-def timed_flights(spark: SparkSession, data_dir: PathLike) -> DataFrame:
-    """Flights with their timings as numbers, and a ``label`` of 1 for any delay on arrival."""
-    flights = FLIGHTS.load(spark, data_dir).withColumns({name: parse_int(name) for name in TIMINGS})
+def timed_flights(
+    spark: SparkSession, data_dir: PathLike, required: Collection[str] = ()
+) -> DataFrame:
+    """Flights with their timings as numbers, and a ``label`` of 1 for any delay on arrival.
+
+    Those that lack one of the ``required`` timings are left out.
+    """
+    flights = with_integers(FLIGHTS.load(spark, data_dir), TIMINGS, required)
     return flights.withColumn("label", flag(F.col("arr_delay") > 0))
 
 
@@ -25,9 +33,11 @@ def dated_planes(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     return planes.withColumn("plane_year", parse_int("year_built")).drop("year_built")
 
 
-def flights_and_planes(spark: SparkSession, data_dir: PathLike) -> DataFrame:
+def flights_and_planes(
+    spark: SparkSession, data_dir: PathLike, required: Collection[str] = ()
+) -> DataFrame:
     """Every timed flight with its plane, if that is registered, and the ``plane_age``."""
-    flights, planes = timed_flights(spark, data_dir), dated_planes(spark, data_dir)
+    flights, planes = timed_flights(spark, data_dir, required), dated_planes(spark, data_dir)
     return lookup_join(flights, planes, "tailnum", "left").withColumn(
         "plane_age", F.try_subtract("flight_year", "plane_year")
     )

@@ -60,8 +60,8 @@ def flights_missing_value_report(spark: SparkSession, data_dir: PathLike) -> Dat
 def late_share_by_plane_age(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """For each age of plane, the share of late arrivals and the mean and spread of the delay."""
     return (
-        flights_and_planes(spark, data_dir)
-        .where(all_present(*TIMINGS, "plane_year", "flight_year"))
+        flights_and_planes(spark, data_dir, required=TIMINGS)
+        .where(all_present("plane_year", "flight_year"))
         .groupBy("plane_age")
         .agg(
             F.count("*").alias("n_flights"),
@@ -102,9 +102,9 @@ def carrier_auc_approx(
 
 
 def _with_both_delays(spark: SparkSession, data_dir: PathLike) -> DataFrame:
-    return timed_flights(spark, data_dir).where(all_present("arr_delay", "dep_delay"))
+    return timed_flights(spark, data_dir, required=("arr_delay", "dep_delay"))
 
 
 def _with_lateness_score(spark: SparkSession, data_dir: PathLike) -> DataFrame:
-    flown = _with_both_delays(spark, data_dir).where(F.col("air_time") > 0)
+    flown = timed_flights(spark, data_dir, required=TIMINGS).where(F.col("air_time") > 0)
     return flown.withColumn("score", F.col("dep_delay") / F.col("air_time"))

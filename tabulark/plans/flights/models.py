@@ -31,7 +31,6 @@ CATEGORICAL = ("carrier", "dest")
 PENALTIES = tuple(step / 100 for step in range(10))
 
 _KEY = ["record_id"]
-_REQUIRED = tuple(dict.fromkeys(TIMINGS + FEATURES))
 
 
 def category_indexes(spark: SparkSession, data_dir: PathLike) -> DataFrame:
@@ -42,7 +41,7 @@ def category_indexes(spark: SparkSession, data_dir: PathLike) -> DataFrame:
 def late_arrival_table_shape(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """The rows and columns of the joined table before and after incomplete flights are dropped."""
     joined = flights_and_planes(spark, data_dir)
-    counts = {"before": F.count("*"), "after": F.count_if(all_present(*_REQUIRED))}
+    counts = {"before": F.count("*"), "after": F.count_if(all_present(*TIMINGS, *FEATURES))}
     return as_rows(
         joined,
         [
@@ -63,26 +62,30 @@ def late_arrival_features(
     encoding = FeatureEncoder(FEATURES, CATEGORICAL, Categories.DUMMY).fit(flights)
     save_model(spark, encoding, output_folder(spark, output, "encoding"))
     encoded = encoding.transform(flights)
-    return encoded.withColumn("entries", nonzero_slots("features")).select(
-        "record_id",
-        "label",
-        F.lit(vector_size(encoded)).alias("n_slots"),
-        F.col("entries.slot").alias("slots"),
-        F.col("entries.value").alias("slot_values"),
+    return encoded.withColumn("nonzero", nonzero_slots("features")).select(
+        "record_id", "label", F.lit(vector_size(encoded)).alias("n_slots"), "nonzero.*"
     )
 
 
 def late_arrival_model(
-    spark: SparkSession, data_dir: PathLike, *, train_share: float = 0.6, seed: int = 17
+    spark: SparkSession,
+    data_dir: PathLike,
+    *,
+    train_share: float = 0.6,
+    seed: int = 17,
+    output: PathLike | None = None,
 ) -> DataFrame:
     """Fit logistic regression on a training part and score every complete flight.
 
     ``test_auc`` is the ROC area on the other part. The table's shape before and after dropping
-    incomplete flights is logged.
+    incomplete flights is logged. Given an ``output`` folder, the model is stored there.
     """
     flights = with_holdout(_complete_flights(spark, data_dir), _KEY, train_share, seed)
     training = collapse_equal_rows(training_part(flights), [*FEATURES, "label"])
-    scored = score(fit_classifier(materialize(training), _encoder(), LogisticRegression()), flights)
+    model = fit_classifier(materialize(training), _encoder(), LogisticRegression())
+    if output is not None:
+        save_model(spark, model, output_folder(spark, output, "model"))
+    scored = score(model, flights)
     test_auc = F.lit(auc_of_scores(held_out_part(scored))).cast("double").alias("test_auc")
     return scored.select(
         "record_id", "plane_age", "label", "split", "probability", "prediction", test_auc
@@ -97,10 +100,12 @@ def late_arrival_grid_search(
     folds: int = 3,
     train_share: float = 0.6,
     seed: int = 17,
+    output: PathLike | None = None,
 ) -> DataFrame:
     """Cross-validate each penalty as ridge and as lasso, and test the winner on held-out flights.
 
-    One row for each setting. The test part takes no part in any fit or in the choice.
+    One row for each setting. The test part takes no part in any fit or in the choice. Given an
+    ``output`` folder, the winning model is stored there.
     """
     flights = with_holdout(_complete_flights(spark, data_dir), _KEY, train_share, seed)
     training = with_folds(training_part(flights), _KEY, folds, seed)
@@ -111,6 +116,8 @@ def late_arrival_grid_search(
         settings_grid(regParam=penalties, elasticNetParam=[0, 1]),
         folds,
     )
+    if output is not None:
+        tuned.save(spark, output)
     test_auc = auc_of_scores(score(tuned.model, held_out_part(flights)))
     n_rows = flights.count()
     results = [
@@ -128,18 +135,16 @@ def late_arrival_grid_search(
     return from_rows(
         spark,
         results,
-        "reg_param decimal(3,2), elastic_net int, n_rows bigint, fold_aucs array<double>,"
-        " mean_auc double, is_best boolean, test_auc double",
+        f"reg_param {_decimal_type(penalties)}, elastic_net int, n_rows bigint,"
+        " fold_aucs array<double>, mean_auc double, is_best boolean, test_auc double",
     )
 
 
 def _complete_flights(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """The flights fit for modelling, stored so that the join and the parsing happen once."""
-    joined = flights_and_planes(spark, data_dir)
-    complete = materialize(
-        joined.where(all_present(*_REQUIRED)).select("record_id", "label", *FEATURES)
-    )
-    # The join keeps every flight, so both counts come from Parquet footers.
+    joined = flights_and_planes(spark, data_dir, required=TIMINGS)
+    complete = materialize(joined.where(all_present(*FEATURES)).select(*_KEY, "label", *FEATURES))
+    # The join itself keeps every flight, so both counts come from Parquet footers.
     before = FLIGHTS.load(spark, data_dir).count(), len(joined.columns)
     after = complete.count(), len(complete.columns)
     log.info("Rows and columns: %s joined, %s complete and used", before, after)
@@ -148,3 +153,9 @@ def _complete_flights(spark: SparkSession, data_dir: PathLike) -> DataFrame:
 
 def _encoder() -> FeatureEncoder:
     return FeatureEncoder(FEATURES, CATEGORICAL, Categories.ONE_HOT)
+
+
+def _decimal_type(values: Sequence[float]) -> str:
+    """The narrowest SQL type that holds each of the values as it is written."""
+    scale = max(0, *(-Decimal(str(value)).as_tuple().exponent for value in values))
+    return f"decimal({len(str(int(max(values)))) + scale},{scale})"

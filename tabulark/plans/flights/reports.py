@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tabulark.filesystem import PathLike
 from tabulark.functions.numbers import exact_cube, is_even, parse_int
 from tabulark.functions.statistics import share
-from tabulark.operators.cleaning import last_per_key
+from tabulark.operators.cleaning import last_per_key, with_integers
 from tabulark.operators.joins import lookup_join
 from tabulark.operators.ordering import first_rows, with_position
 from tabulark.sources.catalog import publish_views
@@ -138,9 +138,7 @@ def route_delay_summary(
         "late_share": share(F.col("arr_delay") > 0),
     }
     routes = (
-        FLIGHTS.load(spark, data_dir)
-        .where(condition)
-        .withColumns({name: parse_int(name) for name in ("air_time", "arr_delay")})
+        with_integers(FLIGHTS.load(spark, data_dir).where(condition), ["air_time", "arr_delay"])
         .groupBy("origin", "dest")
         .agg(*(measure.alias(name) for name, measure in measures.items()))
     )

@@ -16,11 +16,13 @@ from tabulark.operators.sampling import held_out_part, training_part, with_holdo
 from tabulark.plans.messages.mail import mail_labelled_union
 from tabulark.sources.datasets import SMS_LINES
 from tabulark.sources.records import LABELLED_SMS
+from tabulark.storage import checkpoint
 
 
 def fit_spam_filter(messages: DataFrame, buckets: int = WORD_BUCKETS) -> PipelineModel:
     """Fit the filter to rows of ``text`` and ``label``."""
-    return fit_classifier(messages, word_hasher("text", buckets), LogisticRegression())
+    hasher = word_hasher("text", buckets)
+    return PipelineModel([*hasher.stages, *_fit(_hashed_once(hasher, messages)).stages])
 
 
 def spam_classifier(
@@ -33,8 +35,7 @@ def spam_classifier(
 ) -> DataFrame:
     """Train the filter on part of the mail, score all of it, and give the accuracy on the rest."""
     mail = mail_labelled_union(spark, data_dir).withColumnRenamed("line", "text")
-    mail = with_holdout(mail, ["label", "line_id"], train_share, seed)
-    scored = score(fit_spam_filter(training_part(mail), buckets), mail)
+    scored = _fit_and_score(with_holdout(mail, ["label", "line_id"], train_share, seed), buckets)
     accuracy = held_out_part(scored).agg(share(F.col("prediction") == F.col("label"))).scalar()
     return scored.select(
         "label", "line_id", "split", "probability", "prediction", accuracy.alias("test_accuracy")
@@ -49,9 +50,22 @@ def sms_spam_classifier(
     train_share: float = 0.8,
     seed: int = 17,
 ) -> DataFrame:
-    """Train and test the filter on text messages. Spam is rare there, so ROC area is the measure."""
+    """Train and test the filter on text messages, by ROC area because spam is rare there."""
     messages = LABELLED_SMS.parse(SMS_LINES.load(spark, data_dir))
-    messages = with_holdout(messages, ["line_id"], train_share, seed)
-    scored = score(fit_spam_filter(training_part(messages), buckets), messages)
+    scored = _fit_and_score(with_holdout(messages, ["line_id"], train_share, seed), buckets)
     test_auc = F.lit(auc_of_scores(held_out_part(scored))).cast("double").alias("test_auc")
     return scored.select("line_id", "id", "label", "split", "probability", "prediction", test_auc)
+
+
+def _fit_and_score(split_messages: DataFrame, buckets: int) -> DataFrame:
+    hashed = _hashed_once(word_hasher("text", buckets), split_messages)
+    return score(_fit(training_part(hashed)), hashed)
+
+
+def _hashed_once(hasher: PipelineModel, messages: DataFrame) -> DataFrame:
+    """Messages with counts in place of text, stored because hashing costs more than any pass."""
+    return checkpoint(hasher.transform(messages).drop("text", "word_ids"))
+
+
+def _fit(hashed: DataFrame) -> PipelineModel:
+    return fit_classifier(hashed, None, LogisticRegression())

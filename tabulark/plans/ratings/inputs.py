@@ -1,4 +1,4 @@
-"""Ratings in the forms that the jobs start from: ``line_id``, ``user_id``, ``item_id``, ``rating``."""
+"""Ratings as the jobs start from them: ``line_id``, ``user_id``, ``item_id``, ``rating``."""
 
 from __future__ import annotations
 

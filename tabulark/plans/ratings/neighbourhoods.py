@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabulark.filesystem import PathLike
 from tabulark.operators.joins import lookup_join
 from tabulark.operators.neighbours import (
+    DEPTH,
     MIN_SIMILARITY,
     approximate_neighbours,
     nearest_neighbours,
@@ -18,7 +19,9 @@ from tabulark.plans.ratings.inputs import centred, current_ratings, hold_out_lat
 from tabulark.storage import materialize
 
 
-def item_cosine_neighbours(spark: SparkSession, data_dir: PathLike, *, count: int = 10) -> DataFrame:
+def item_cosine_neighbours(
+    spark: SparkSession, data_dir: PathLike, *, count: int = 10
+) -> DataFrame:
     """Each item's most similar items, exactly: every user counts, however active."""
     items = _vectors(current_ratings(spark, data_dir), of="item_id", over="user_id")
     return nearest_neighbours(items, count).select(
@@ -31,14 +34,15 @@ def item_cosine_neighbours(spark: SparkSession, data_dir: PathLike, *, count: in
 
 
 def user_cosine_neighbours_approx(
-    spark: SparkSession, data_dir: PathLike, *, count: int = 10
+    spark: SparkSession, data_dir: PathLike, *, count: int = 10, depth: int = DEPTH
 ) -> DataFrame:
     """Like-minded users for each user, with true similarities but perhaps not the very best.
 
     Popular items connect almost everyone, so an exact search would compare all users in pairs.
+    This one starts from the ``depth`` users who feel most strongly about each item.
     """
     users = _vectors(current_ratings(spark, data_dir), of="user_id", over="item_id")
-    return approximate_neighbours(users, count).select(
+    return approximate_neighbours(users, count, depth=depth).select(
         F.col("id").alias("user_id"),
         F.col("other").alias("neighbour_id"),
         F.col("rank").alias("neighbour_rank"),

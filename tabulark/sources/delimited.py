@@ -73,10 +73,10 @@ def read_delimited(
         "charToEscapeQuoteEscaping": '"',
     }
     if infer_types:
-        inferred = spark.read.options(**options).csv(path, inferSchema=True).schema
+        found = spark.read.options(**options).csv(path, inferSchema=True).schema
         as_text = {name.lower() for name in text_columns}
         schema = StructType(
-            [StructField(f.name, StringType()) if f.name.lower() in as_text else f for f in inferred]
+            [StructField(f.name, StringType()) if f.name.lower() in as_text else f for f in found]
         )
     return spark.read.options(**options).csv(path, schema=schema)
 

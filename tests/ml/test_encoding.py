@@ -42,6 +42,10 @@ def test_beyond_the_size_limit_rare_values_are_pooled_or_refused(spark):
 
 
 def test_nonzero_slots_of_dense_and_sparse_vectors(spark):
-    vectors = [(Vectors.dense(0, 2, 3),), (Vectors.sparse(3, [0, 1, 2], [0, 2, 3]),)]
-    slots = spark.createDataFrame(vectors, ["v"]).select(nonzero_slots("v"))
-    assert rows_of(slots) == [([(1, 2.0), (2, 3.0)],)] * 2
+    vectors = [
+        Vectors.dense(0, 2, 3),
+        Vectors.sparse(3, [0, 1, 2], [0, 2, 3]),
+        Vectors.sparse(3, [1, 2], [2, 3]),
+    ]
+    slots = spark.createDataFrame(zip(vectors), ["v"]).select(nonzero_slots("v"))
+    assert rows_of(slots) == [(([1, 2], [2.0, 3.0]),)] * 3

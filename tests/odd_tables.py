@@ -80,7 +80,7 @@ DEPARTURES = _mixed(
     org=[*CODES, *(f"O{number}" for number in range(40))],
     mile=[100, 500, 2500] * 3 + [None, 0, 25000, -25000, 75000, INT_MAX],
     depart=[0.0, -0.0, 2.9999999999999996, 3.0, 12.5, 21.0, 23.99, 24.0] * 2
-    + [None, -0.01, 24.5, float("nan")],
+    + [None, -0.01, 24.5, float("nan"), float("inf")],
     duration=[30, 90, 200] * 5 + [None, -1],
     delay=[None, None, -10, 0, 14, 15, 16, 400],
 )

@@ -3,6 +3,7 @@ from tabulark.operators.cleaning import (
     first_per_key,
     last_per_key,
     with_enough_values,
+    with_integers,
     without_outliers,
     without_values,
 )
@@ -18,6 +19,12 @@ def table(spark):
     return from_rows(spark, ROWS, "`No.` int, key string, value int")
 
 
+def test_unreadable_numbers_become_null_or_drop_their_row(spark):
+    text = from_rows(spark, [(" 7", "NA"), ("NA", "+2"), ("1.5", None)], "a string, b string")
+    assert rows_of(with_integers(text, ["a", "b"])) == [(7, None), (None, 2), (None, None)]
+    assert rows_of(with_integers(text, ["a", "b"], required=["a"])) == [(7, None)]
+
+
 def test_excluding_values_keeps_nulls(spark):
     assert_same_rows(rows_of(without_values(table(spark), "key", ["a"])), ROWS[2:])
 

@@ -80,7 +80,8 @@ def test_nearest_neighbours_are_exact(spark, crowded_work):
     only_in_a_crowd = np.full((30, 40), np.nan)
     only_in_a_crowd[:, 0] = [-1, 2, 1] * 10
     matrix = np.vstack([sparse_matrix(3), only_in_a_crowd, np.zeros((1, 40))])
-    found = nearest_neighbours(unit_vectors(entries_of(spark, matrix)), 5, crowded_work=crowded_work)
+    vectors = unit_vectors(entries_of(spark, matrix))
+    found = nearest_neighbours(vectors, 5, crowded_work=crowded_work)
     common = common_dimensions(matrix)
     expected = [
         (i, j, similarity, int(common[i, j]), rank)

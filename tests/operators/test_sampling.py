@@ -33,7 +33,7 @@ def test_a_split_follows_its_weights(rows):
 
 def test_folds_are_even_and_independent_of_the_split(rows):
     dealt = with_folds(with_holdout(rows, ["id"], 0.8, 17), ["id"], 5, 17)
-    sizes = {(split, fold): n for split, fold, n in dealt.groupBy("split", "fold").count().collect()}
+    sizes = {tuple(part): n for *part, n in dealt.groupBy("split", "fold").count().collect()}
     assert within_chance(sizes.pop(("test", None)), COUNT, 0.2)
     assert sorted(sizes) == [("train", fold) for fold in range(5)]
     assert all(within_chance(size, COUNT, 0.16) for size in sizes.values())

@@ -23,7 +23,9 @@ def test_the_sample_is_half_of_any_part_and_unchanged(spark, large_dir):
 @pytest.mark.parametrize("folder", ["large_dir", "odd_dir"])
 def test_quantile_estimates_are_real_prices_of_nearly_the_right_rank(spark, request, folder):
     folder = request.getfixturevalue(folder)
-    by_city = "SELECT city, list(salescloseprice) FROM listings WHERE salescloseprice NOTNULL GROUP BY 1"
+    by_city = """
+        SELECT city, list(salescloseprice) FROM listings WHERE salescloseprice NOTNULL GROUP BY 1
+    """
     prices = {city: sorted(values) for city, values in sql_rows(by_city, folder)}
     estimates = exploration.city_price_quantiles_approx(spark, folder).collect()
     assert {row.city: row.n_prices for row in estimates} == {c: len(p) for c, p in prices.items()}

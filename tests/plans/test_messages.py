@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tabulark.plans.messages import mail, spam
-from tests.support import assert_scored, checked_test_auc, sql_file, sql_rows
+from tests.support import VALID_MESSAGES, assert_scored, checked_test_auc, sql_file, sql_rows
 
 
 def words_by_message(folder):
@@ -59,7 +59,6 @@ def test_the_mail_filter(spark, request, folder, least_accuracy):
 
 def test_the_text_message_filter(spark, large_dir):
     scores = spam.sms_spam_classifier(spark, large_dir).toPandas()
-    valid = """SELECT line_id FROM sms_lines WHERE line ~ '[0-9]{1,9};([^;"]+|"[^"]+");[01]'"""
-    assert sorted(zip(scores.line_id)) == sorted(sql_rows(valid, large_dir))
+    assert sorted(zip(scores.line_id)) == sorted(sql_rows(VALID_MESSAGES, large_dir))
     assert_scored(scores, train_share=0.8)
     assert checked_test_auc(scores) >= 0.88

@@ -37,7 +37,8 @@ def test_jobs_accept_comma_separated_files(spark, small_dir, tmp_path, job, inpu
 
 
 def test_other_headers_are_understood_and_records_get_numbers(spark, tmp_path):
-    (tmp_path / "flights.csv").write_text("year,month,air_time,distance\n2014,12,NA,954\n2014,1,7,NA")
+    content = "year,month,air_time,distance\n2014,12,NA,954\n2014,1,7,NA"
+    (tmp_path / "flights.csv").write_text(content)
     flights = FLIGHTS.load(spark, tmp_path)
     assert flights.columns == ["record_id", "flight_year", "flight_month", "air_time", "distance"]
     assert sorted(rows_of(flights)) == [(1, 2014, 12, "NA", 954), (2, 2014, 1, "7", None)]

@@ -110,7 +110,8 @@ def test_the_highest_line_wins_whenever_it_arrives(spark, odd_dir, tmp_path):
     expected = [(*pair, *seen[-1], len(seen)) for pair, seen in history.items()]
     assert_same_rows(rows_of(latest), expected)
     assert_same_rows(rows_of(feed.run(stream_latest_ratings)), expected)
-    assert_same_rows(feed.quarantined(), RATING.rejects(RATING_LINES.load(spark, odd_dir)).collect())
+    unreadable = RATING.rejects(RATING_LINES.load(spark, odd_dir))
+    assert_same_rows(feed.quarantined(), rows_of(unreadable))
 
 
 def test_messages_are_scored_by_one_saved_model(spark, large_dir, tmp_path):
@@ -121,7 +122,8 @@ def test_messages_are_scored_by_one_saved_model(spark, large_dir, tmp_path):
     assert len(versions(spark, tmp_path / "spam_filter")) == 1
 
     messages = LABELLED_SMS.parse(SMS_LINES.load(spark, large_dir))
-    assert_same_rows(rows_of(scored.select("line_id", "id", "label")), rows_of(messages.drop("text")))
+    passed_on = ["line_id", "id", "label"]
+    assert_same_rows(rows_of(scored.select(passed_on)), rows_of(messages.select(passed_on)))
     scores = scored.join(messages.select("line_id", "text"), "line_id").toPandas()
     assert (scores.groupby("text").probability.nunique() == 1).all()
     assert pairwise_auc(scores.label, scores.probability) >= 0.88

@@ -15,6 +15,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tabulark.sources.literal import from_rows
 
+VALID_MESSAGES = """
+    SELECT line_id FROM sms_lines WHERE regexp_full_match(line, '[0-9]{1,9};([^;"]+|"[^"]+");[01]')
+"""
+
 
 def arrow_table(dataset, rows):
     """Rows given as tuples, or as dicts in which a missing column is null."""
@@ -77,10 +81,10 @@ def assert_same_rows(actual, expected):
 
 
 def pairwise_auc(labels, scores):
-    """The ROC area by its definition: every positive compared with every negative."""
+    """The ROC area by its definition: every positive compared with every negative, if any."""
     labels, scores = np.asarray(labels), np.asarray(scores, dtype=float)
     signs = np.sign(scores[labels == 1][:, None] - scores[labels == 0][None, :])
-    return (signs.mean() + 1) / 2
+    return (signs.mean() + 1) / 2 if signs.size else None
 
 
 def assert_scored(scores, train_share):
