@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tabulark.filesystem import PathLike
 from tabulark.functions.columns import column
 from tabulark.functions.numbers import flag
+from tabulark.ml.encoding import weighted_sum
 from tabulark.sources.tables import current_path, publish
 from tabulark.storage import in_worthwhile_partitions
 
@@ -72,10 +73,20 @@ def score(model: Transformer, rows: DataFrame) -> DataFrame:
     """Add the ``probability`` of label 1 and the ``prediction``, which is 1 above one half."""
     scored = model.transform(rows)
     trained = "probability" in scored.columns
-    probability = _of_label_one("probability") if trained else F.lit(0.5)
-    return scored.select(*map(column, rows.columns), probability.alias("probability")).withColumn(
-        "prediction", flag(F.col("probability") > 0.5)
-    )
+    return _with_scores(rows, scored, _of_label_one("probability") if trained else F.lit(0.5))
+
+
+def score_logistic(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``score`` for logistic regression on a ``FeatureEncoder``, as plain column arithmetic.
+
+    On large tables, building a vector for each row costs far more than the model itself.
+    """
+    if not model.stages:
+        return score(model, rows)
+    encoding, linear = model.stages
+    encoded = encoding.transform(rows)
+    margin = weighted_sum(encoding, encoded, linear.coefficients.toArray().tolist())
+    return _with_scores(rows, encoded, 1 / (1 + F.exp(-(margin + linear.intercept))))
 
 
 def score_with_each(models: Sequence[Transformer], encoded: DataFrame) -> DataFrame:
@@ -97,5 +108,10 @@ def load_model(spark: SparkSession, root: PathLike) -> PipelineModel:
     return PipelineModel.read().session(spark).load(current_path(spark, root))
 
 
+def _with_scores(rows: DataFrame, transformed: DataFrame, probability: Column) -> DataFrame:
+    scored = transformed.select(*map(column, rows.columns), probability.alias("probability"))
+    return scored.withColumn("prediction", flag(F.col("probability") > 0.5))
+
+
 def _of_label_one(probabilities: str) -> Column:
     return F.unwrap_udt(probabilities)["values"][1]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from enum import Enum
+from itertools import islice
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import (
@@ -14,6 +15,7 @@ from pyspark.ml.feature import (
     StringIndexerModel,
     VectorAssembler,
 )
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -145,6 +147,19 @@ def index_and_dummy(encoded: DataFrame, name: str) -> tuple[Column, Column]:
     return number.alias(index), slots.alias(dummy)
 
 
+def weighted_sum(encoding: PipelineModel, encoded: DataFrame, weights: Sequence[float]) -> Column:
+    """The dot product of a ``FeatureEncoder``'s vector with ``weights``, without building it."""
+    total, remaining = F.lit(0.0), iter(weights)
+    for part in encoding.stages[-1].getInputCols():
+        if isinstance(encoded.schema[part].dataType, VectorUDT):
+            own = [*islice(remaining, vector_size(encoded, part)), 0.0]
+            by_number = F.expr(f"array({','.join(f'{weight!r}D' for weight in own)})")
+            total += by_number[F.col(f"{part.removesuffix('_dummy')}_idx").cast("int")]
+        else:
+            total += column(part) * next(remaining)
+    return total
+
+
 def nonzero_slots(vector: ColumnOrName) -> Column:
     """A vector's non-zero entries as a struct of the arrays ``slots`` and ``slot_values``."""
     stored = F.unwrap_udt(column(vector))

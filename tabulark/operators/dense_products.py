@@ -71,9 +71,10 @@ def largest_dense_products(
         if remaining == 0:
             break
         blocks = range(first, last + 1)
+        # Shards are small enough for memory, and so many that every task gets several.
         shards = max(
             math.ceil(remaining / (4 * vectors_per_block)),
-            math.ceil(shuffle_partitions(spark) / len(blocks)),
+            math.ceil(4 * shuffle_partitions(spark) / len(blocks)),
         )
         found = _search_blocks(
             searching,

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -108,17 +107,18 @@ def dense_block(queries: pa.Table, targets: pa.Table, keep: int, decimals: int)
     skip_columns = pc.index_in(skips["skip"], targets["id"]).to_numpy()
     left, right = _matrix(queries), _matrix(targets)
     scaled = np.ascontiguousarray(right.T * 10.0**decimals)
-    # Two steps of slack let through every product that may tie with the bar after rounding.
-    floors = queries["bar"].fill_null(-np.inf).to_numpy() * 10.0**decimals - 2
+    floors = queries["bar"].fill_null(-np.inf).to_numpy() * 10.0**decimals
 
     found = []
     step = max(_CELLS_IN_CACHE // len(right), 32)
+    buffer = np.empty((step, len(right)))
     for first in range(0, len(left), step):
-        scores = left[first : first + step] @ scaled
-        skipped = slice(*np.searchsorted(skip_rows, [first, first + step]))
+        own = slice(first, first + step)
+        scores = np.matmul(left[own], scaled, out=buffer[: len(left[own])])
+        skipped = slice(*np.searchsorted(skip_rows, [own.start, own.stop]))
         scores[skip_rows[skipped] - first, skip_columns[skipped]] = -np.inf
-        best = _largest_cells(np.rint(scores, out=scores), floors[first : first + step], keep)
-        found.extend((first + rows, columns) for rows, columns in best)
+        rows, columns = _largest_cells(scores, floors[own], keep)
+        found.append((first + rows, columns))
     rows, columns = (c.to_numpy() for c in _table(found, row=np.intp, column=np.intp).columns)
     # Summed pair by pair, equal vectors get equal scores wherever they stand in a block.
     dots = (left[rows] * right[columns]).sum(axis=1) if len(rows) else np.empty(0)
@@ -128,18 +128,19 @@ def dense_block(queries: pa.Table, targets: pa.Table, keep: int, decimals: int)
 
 def _largest_cells(
     scores: np.ndarray, floors: np.ndarray, count: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows and columns of up to ``count`` scores above each row's floor, using ``scores`` up."""
-    rows = np.arange(len(scores))
-    for _ in range(count):
-        places, best = np.arange(len(rows)), scores.argmax(axis=1)
-        above = scores[places, best] > floors[rows]
-        scores[places, best] = -np.inf
-        if not above.any():
-            return
-        if not above.all():
-            rows, best, scores = rows[above], best[above], scores[above]
-        yield rows, best
+) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of each row's ``count`` best scores, rounded whole, that reach its floor."""
+    width = scores.shape[1]
+    if width >= count:
+        # If that many stretches of a row each reach some value, nothing below it is among the best.
+        peaks = np.maximum.reduceat(scores, range(0, width, max(width // count // 4, 1)), axis=1)
+        floors = np.maximum(floors, np.partition(peaks, -count, axis=1)[:, -count])
+    # The slack lets through every score that may tie with the floor once it is rounded.
+    slack = 2 + np.abs(floors) * 1e-14
+    rows, columns = np.divmod(np.flatnonzero(scores > (floors - slack)[:, None]), width)
+    order = np.lexsort((columns, -np.rint(scores[rows, columns]), rows))
+    best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < count]
+    return rows[best], columns[best]
 
 
 def _unpacked(lists: pa.Table) -> _Lists:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +27,10 @@ log = logging.getLogger(__name__)
 DECIMALS = 6
 MIN_SIMILARITY = 1e-6
 
-# How many of the strongest entries of each dimension an approximate search starts from.
-DEPTH = 512
+# How many entries of each dimension an approximate search starts from.
+DEPTH = 256
+
+_ENTRY = ("id", "dim", "weight")
 
 # Which crowded dimensions a vector has is held in the bits of one bigint.
 _MOST_CROWDED = 64
@@ -40,12 +43,13 @@ def unit_vectors(entries: DataFrame) -> DataFrame:
     return materialize(measured.where(F.col("length") > 0).select("id", "dim", scaled))
 
 
-def nearest_neighbours(vectors: DataFrame, count: int, *, crowded_work: float = 64) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, count: int, *, crowded_work: float = 4096) -> DataFrame:
     """Each unit vector's ``count`` most similar others, exactly.
 
     A dimension shared by n vectors gives n*n products. One that would cost more than
     ``crowded_work`` products for each entry of the whole table is *crowded*: its products are not
-    enumerated but searched with a bound that proves which of them cannot matter.
+    enumerated but searched with a bound that proves which of them cannot matter. That search has
+    to turn the vectors' other partners into rows, so it pays only for very large dimensions.
 
     Returns:
         ``id``, ``other``, ``similarity``, ``n_common`` dimensions and ``rank``, counted from 1.
@@ -64,27 +68,27 @@ def approximate_neighbours(
 ) -> DataFrame:
     """Up to ``count`` similar others for each unit vector, without comparing all that overlap.
 
-    A vector is compared only with the ``depth`` strongest entries of each of its dimensions, and
-    its most promising partners then get their exact similarity. The result is audited against an
-    exact search for ``audited`` random vectors. The depth grows until their similarities sum to
+    A vector is compared only with the ``depth`` most promising entries of each of its dimensions,
+    and its best partners then get their exact similarity. The result is audited against an exact
+    search for ``audited`` random vectors. The depth grows until their similarities sum to
     ``quality`` times the best possible, at worst up to a complete search. That is made at once
-    where it costs no more than the first depth would.
+    where it costs no more than a first attempt and its audit would.
 
     Returns:
         ``id``, ``other``, ``similarity`` and ``rank``, counted from 1.
     """
     vectors = vectors.where(F.col("weight") != 0)
-    size = F.col("count").cast("double")
-    longest, products, entries = (
-        vectors.groupBy("dim").count().agg(F.max(size), F.sum(size * size), F.sum(size)).first()
-    )
+    sizes = materialize(vectors.groupBy("dim").agg(F.count("*").cast("double").alias("size")))
+    size = F.col("size")
+    longest, products, entries = sizes.agg(F.max(size), F.sum(size * size), F.sum(size)).first()
 
     def exact(probes: DataFrame) -> DataFrame:
         found = largest_sparse_products(probes, vectors, count, decimals=DECIMALS)
         return _best(found.drop("n_common"), count)
 
-    if not entries or products <= depth * entries:
+    if not entries or products <= 2 * depth * entries:
         return exact(vectors)
+    offered = _with_promise(lookup_join(vectors, sizes, "dim"))
     audit = materialize(vectors.select("id").distinct().orderBy(F.xxhash64("id")).limit(audited))
 
     def of_audit(rows: DataFrame) -> DataFrame:
@@ -93,13 +97,13 @@ def approximate_neighbours(
     def total(neighbours: DataFrame) -> float:
         return of_audit(neighbours).agg(F.sum("similarity")).first()[0] or 0.0
 
+    search = partial(_search_to_depth, vectors, offered, count)
     found, possible = run_together(
-        vectors.sparkSession,
-        [lambda: _search_to_depth(vectors, count, depth), lambda: total(exact(of_audit(vectors)))],
+        vectors.sparkSession, [partial(search, depth), lambda: total(exact(of_audit(vectors)))]
     )
     while (reached := total(found)) < quality * possible and depth < longest:
         depth *= 4
-        found = _search_to_depth(vectors, count, depth)
+        found = search(depth)
     log.info("At depth %d the audited similarities sum to %.3f of %.3f", depth, reached, possible)
     return found
 
@@ -110,14 +114,22 @@ def _best(products: DataFrame, count: int) -> DataFrame:
     return ranked.withColumnRenamed("dot", "similarity")
 
 
-def _search_to_depth(vectors: DataFrame, count: int, depth: int) -> DataFrame:
-    strongest = top_per_group(vectors, ["dim"], [F.abs("weight").desc(), "id"], depth)
-    shortlist = 3 * count
-    estimates = largest_sparse_products(
-        vectors, materialize(strongest), shortlist, decimals=DECIMALS
-    )
-    promising = top_per_group(estimates, ["id"], [F.desc("dot"), "other"], shortlist)
-    return materialize(_best(products_of_pairs(materialize(promising), vectors), count))
+def _with_promise(sized_entries: DataFrame) -> DataFrame:
+    """Add ``promise``: high for a strong entry of a vector that lies mostly in common dimensions.
+
+    Such a vector can match very many others in several dimensions at once.
+    """
+    reach = F.sum(F.col("weight") ** 2 * F.col("size"))
+    promise = (F.abs("weight") * F.col("reach")).alias("promise")
+    return with_group_values(sized_entries, "id", reach=reach).select(*_ENTRY, promise)
+
+
+def _search_to_depth(vectors: DataFrame, offered: DataFrame, count: int, depth: int) -> DataFrame:
+    targets = top_per_group(offered, ["dim"], [F.desc("promise"), "id"], depth).select(*_ENTRY)
+    places = 3 * count
+    estimates = largest_sparse_products(vectors, materialize(targets), places, decimals=DECIMALS)
+    shortlist = top_per_group(estimates, ["id"], [F.desc("dot"), "other"], places)
+    return materialize(_best(products_of_pairs(materialize(shortlist), vectors), count))
 
 
 def _candidates_with_crowds(vectors: DataFrame, crowded: list[int], count: int) -> DataFrame:

@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from tabulark.filesystem import PathLike
 from tabulark.functions.columns import all_present
-from tabulark.ml.classification import collapse_equal_rows, fit_classifier, save_model, score
+from tabulark.ml.classification import (
+    collapse_equal_rows,
+    fit_classifier,
+    save_model,
+    score_logistic,
+)
 from tabulark.ml.encoding import Categories, FeatureEncoder, nonzero_slots, vector_size
 from tabulark.ml.metrics import auc_of_scores
 from tabulark.ml.tuning import cross_validate, settings_grid
@@ -85,7 +90,7 @@ def late_arrival_model(
     model = fit_classifier(materialize(training), _encoder(), LogisticRegression())
     if output is not None:
         save_model(spark, model, output_folder(spark, output, "model"))
-    scored = score(model, flights)
+    scored = score_logistic(model, flights)
     test_auc = F.lit(auc_of_scores(held_out_part(scored))).cast("double").alias("test_auc")
     return scored.select(
         "record_id", "plane_age", "label", "split", "probability", "prediction", test_auc
@@ -118,7 +123,7 @@ def late_arrival_grid_search(
     )
     if output is not None:
         tuned.save(spark, output)
-    test_auc = auc_of_scores(score(tuned.model, held_out_part(flights)))
+    test_auc = auc_of_scores(score_logistic(tuned.model, held_out_part(flights)))
     n_rows = flights.count()
     results = [
         (

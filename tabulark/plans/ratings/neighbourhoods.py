@@ -39,7 +39,7 @@ def user_cosine_neighbours_approx(
     """Like-minded users for each user, with true similarities but perhaps not the very best.
 
     Popular items connect almost everyone, so an exact search would compare all users in pairs.
-    This one starts from the ``depth`` users who feel most strongly about each item.
+    This one starts from the ``depth`` raters of each item who are likeliest to match others.
     """
     users = _vectors(current_ratings(spark, data_dir), of="user_id", over="item_id")
     return approximate_neighbours(users, count, depth=depth).select(

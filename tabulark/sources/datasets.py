@@ -40,6 +40,12 @@ class Dataset:
             return self.read_files(spark, self.raw_files(data_dir))
         raise FileNotFoundError(f"{data_dir} has no {self.name}.parquet, .csv or .txt")
 
+    def stream(self, spark: SparkSession, data_dir: PathLike, files_per_batch: int) -> DataFrame:
+        """The data set's Parquet files as they arrive, under the declared schema."""
+        reader = spark.readStream.schema(self.columns).option("maxFilesPerTrigger", files_per_batch)
+        # Written as a pattern, the path may be a single file as well as a folder.
+        return reader.parquet(filesystem.join(data_dir, self.name + ".{parquet}"))
+
     def raw_files(self, data_dir: PathLike) -> str:
         """The glob pattern of the data set's raw files in an input folder."""
         return filesystem.join(data_dir, self.name + ".{csv,txt}{,.gz,.bz2}")

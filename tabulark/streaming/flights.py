@@ -10,13 +10,7 @@ from tabulark.functions.numbers import parse_int
 from tabulark.operators.joins import lookup_join
 from tabulark.sources.datasets import AIRPORTS, FLIGHTS
 from tabulark.storage import output_folder
-from tabulark.streaming.queries import (
-    FILES_PER_BATCH,
-    catch_up,
-    into_files,
-    into_table,
-    read_stream,
-)
+from tabulark.streaming.queries import FILES_PER_BATCH, catch_up, into_files, into_table
 from tabulark.streaming.tables import ChangeTable
 
 
@@ -30,7 +24,7 @@ def stream_route_counts(
 ) -> DataFrame:
     """Keep the number of flights and the miles of each route current in ``output/routes``."""
     totals = (
-        read_stream(spark, source or data_dir, FLIGHTS, files_per_batch)
+        FLIGHTS.stream(spark, source or data_dir, files_per_batch)
         .groupBy("origin", "dest")
         .agg(F.count("*").alias("n"), F.sum("distance").alias("total_distance"))
     )
@@ -52,7 +46,7 @@ def stream_daily_airport_delays(
     A late record updates its day, however old. Flights without a calendar date go to
     ``output/quarantine``. Airport names are attached on reading, so they are never out of date.
     """
-    flights = read_stream(spark, source or data_dir, FLIGHTS, files_per_batch)
+    flights = FLIGHTS.stream(spark, source or data_dir, files_per_batch)
     keys = ["flight_date", "dest"]
     days = (
         flights.withColumns({"flight_date": _flight_date(), "arr_delay": parse_int("arr_delay")})
@@ -88,7 +82,7 @@ def stream_flights_dedup(
     the shuffle, so a flood of one record never lands on one task. In a stream the current time is
     that of the batch, and a flight is new if the first and last batch to hold it are the same.
     """
-    flights = read_stream(spark, source or data_dir, FLIGHTS, files_per_batch).drop("record_id")
+    flights = FLIGHTS.stream(spark, source or data_dir, files_per_batch).drop("record_id")
     unseen = (
         flights.withColumn("batch_time", F.current_timestamp())
         .groupBy(flights.columns)

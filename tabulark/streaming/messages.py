@@ -12,7 +12,7 @@ from tabulark.sources.datasets import SMS_LINES
 from tabulark.sources.records import LABELLED_SMS
 from tabulark.sources.tables import versions
 from tabulark.storage import output_folder
-from tabulark.streaming.queries import FILES_PER_BATCH, catch_up, into_files, read_stream
+from tabulark.streaming.queries import FILES_PER_BATCH, catch_up, into_files
 
 
 def stream_sms_spam_scores(
@@ -36,7 +36,7 @@ def stream_sms_spam_scores(
         spam_filter = fit_spam_filter(mail)
         save_model(spark, spam_filter, saved)
 
-    lines = read_stream(spark, source or data_dir, SMS_LINES, files_per_batch)
+    lines = SMS_LINES.stream(spark, source or data_dir, files_per_batch)
     scores = score(spam_filter, LABELLED_SMS.parse(lines)).drop("text")
     folder = output_folder(spark, output, "scores")
     catch_up(spark, into_files(scores, folder))

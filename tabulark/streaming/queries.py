@@ -1,4 +1,4 @@
-"""Reading a data set as a stream, and running streams into stored tables."""
+"""Running streams into stored tables."""
 
 from __future__ import annotations
 
@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tabulark import filesystem
-from tabulark.filesystem import PathLike
 from tabulark.session import fallback_settings
-from tabulark.sources.datasets import Dataset
 from tabulark.streaming.tables import ChangeTable
 
 FILES_PER_BATCH = 1000
@@ -23,15 +21,6 @@ _STATE_ON_DISK = {
 }
 
 
-def read_stream(
-    spark: SparkSession, data_dir: PathLike, dataset: Dataset, files_per_batch: int
-) -> DataFrame:
-    """The files arriving in the folder ``<name>.parquet``, under the data set's declared schema."""
-    folder = filesystem.join(data_dir, f"{dataset.name}.parquet")
-    reader = spark.readStream.schema(dataset.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
-
-
 def into_table(changes: DataFrame, table: ChangeTable) -> DataStreamWriter:
     """Send the rows that each batch adds or changes to a table, which also holds the progress."""
     return (

@@ -9,13 +9,7 @@ from tabulark.plans.ratings.inputs import latest_per_pair
 from tabulark.sources.datasets import RATING_LINES
 from tabulark.sources.records import RATING
 from tabulark.storage import output_folder
-from tabulark.streaming.queries import (
-    FILES_PER_BATCH,
-    catch_up,
-    into_files,
-    into_table,
-    read_stream,
-)
+from tabulark.streaming.queries import FILES_PER_BATCH, catch_up, into_files, into_table
 from tabulark.streaming.tables import ChangeTable
 
 
@@ -32,7 +26,7 @@ def stream_latest_ratings(
     The highest ``line_id`` wins, even if a lower one is delivered after it. Lines that cannot be
     read go to ``output/quarantine``.
     """
-    lines = read_stream(spark, source or data_dir, RATING_LINES, files_per_batch)
+    lines = RATING_LINES.stream(spark, source or data_dir, files_per_batch)
     latest = latest_per_pair(RATING.parse(lines))
     root, quarantine = (output_folder(spark, output, name) for name in ("ratings", "quarantine"))
     table = ChangeTable(root, latest.schema, ["user_id", "item_id"])

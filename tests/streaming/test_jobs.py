@@ -69,6 +69,11 @@ def test_route_counts(spark, odd_dir, tmp_path):
     assert_matches_sql(routes, f"SELECT origin, dest, {totals} FROM flights GROUP BY ALL", odd_dir)
 
 
+def test_a_single_file_is_a_stream_of_one_batch(spark, small_dir):
+    routes = stream_route_counts(spark, small_dir).collect()
+    assert sum(route.n for route in routes) == FLIGHTS.load(spark, small_dir).count()
+
+
 def test_each_flight_is_stored_once(spark, odd_dir, tmp_path):
     stored = Feed(spark, odd_dir, FLIGHTS, tmp_path).run_with_interruptions(stream_flights_dedup)
     assert_matches_sql(stored, "SELECT DISTINCT * EXCLUDE (record_id) FROM flights", odd_dir)
