@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import ast
+import dataclasses
 import inspect
 import logging
 from collections.abc import Sequence
@@ -30,12 +31,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.command == "describe":
         print(inspect.getdoc(job))
         for name, default in defaults.items():
-            print("  --output FOLDER" if name == "output" else f"  --set {name}={default!r}")
+            shown = dataclasses.asdict(default) if dataclasses.is_dataclass(default) else default
+            print("  --output FOLDER" if name == "output" else f"  --set {name}={shown!r}")
         return
 
-    options = dict(arguments.set)
-    if unknown := options.keys() - defaults.keys():
+    if unknown := dict(arguments.set).keys() - defaults.keys():
         parser.error(f"{arguments.job} has no option {', '.join(sorted(unknown))}")
+    options = {name: _value(text, defaults[name]) for name, text in arguments.set}
     if "output" in defaults:
         options.setdefault("output", arguments.output)
     _run(job, arguments, options)
@@ -44,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _run(job: Job, arguments: argparse.Namespace, options: dict[str, object]) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tabulark").setLevel(logging.INFO)
-    spark = build_session(arguments.master)
+    spark = build_session(arguments.master, dict(arguments.conf))
     result = job(spark, arguments.input, **options)
     if arguments.output is None:
         result.show(arguments.rows)
@@ -66,18 +68,28 @@ def _parser(job_names: list[str]) -> argparse.ArgumentParser:
     run.add_argument("--output", metavar="FOLDER", help="store the result and side tables here")
     run.add_argument("--rows", type=int, default=20, help="rows to show if nothing is stored")
     run.add_argument("--master", help="the Spark master, unless spark-submit has set one")
-    run.add_argument(
-        "--set", action="append", type=_option, default=[], metavar="NAME=VALUE", help="job option"
-    )
+    pairs = {"action": "append", "type": _pair, "default": [], "metavar": "NAME=VALUE"}
+    run.add_argument("--set", help="an option of the job", **pairs)
+    run.add_argument("--conf", help="a Spark setting", **pairs)
     return parser
 
 
-def _option(text: str) -> tuple[str, object]:
-    """A name and a value, which is a Python literal or else plain text."""
+def _pair(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
         raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
+    return name, value
+
+
+def _value(text: str, default: object) -> object:
+    """An option as given: text where its default is text, otherwise a Python literal if it is one.
+
+    An option with fields, such as a file dialect, takes a dict of those that should differ.
+    """
+    if isinstance(default, str):
+        return text
     try:
-        return name, ast.literal_eval(value)
+        value = ast.literal_eval(text)
     except (SyntaxError, ValueError):
-        return name, value
+        return text
+    return dataclasses.replace(default, **value) if dataclasses.is_dataclass(default) else value

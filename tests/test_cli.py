@@ -4,7 +4,9 @@ import pytest
 
 from tabulark.cli import main
 from tabulark.jobs import all_jobs
+from tabulark.sources.datasets import MULTILINE_SETTING
 from tabulark.sources.tables import read_table
+from tests.support import session_setting
 
 
 def test_every_job_is_listed_with_a_one_line_summary(capsys):
@@ -25,6 +27,26 @@ def test_run_shows_a_preview_and_passes_options(small_dir, capsys):
     assert "|0|NULL|" in capsys.readouterr().out.replace(" ", "")
 
 
+@pytest.mark.usefixtures("spark")
+@pytest.mark.parametrize(
+    "job, file, content, option, shown",
+    [
+        ("voters_csv_load", "voters", "a;b\n1;2\n", "dialect={'separator': ';'}", "|1|2|"),
+        ("departures_csv_load", "departures", "record_id,delay\n1,-9", "null_token=-9", "|1|NULL|"),
+    ],
+)
+def test_options_keep_their_type(tmp_path, capsys, job, file, content, option, shown):
+    (tmp_path / f"{file}.csv").write_text(content)
+    main(["run", job, str(tmp_path), "--set", option])
+    assert shown in capsys.readouterr().out.replace(" ", "")
+
+
+def test_spark_settings_reach_the_session(spark, small_dir):
+    with session_setting(spark, MULTILINE_SETTING, "true"):
+        main(["run", "flights_preview", str(small_dir), "--conf", f"{MULTILINE_SETTING}=false"])
+        assert spark.conf.get(MULTILINE_SETTING) == "false"
+
+
 def test_run_stores_the_result_beside_the_side_tables(spark, tmp_path):
     (tmp_path / "point_lines.txt").write_text("1\t2\nbroken\n3\t4\n")
     main(["run", "points_load", str(tmp_path), "--output", str(tmp_path / "out")])
