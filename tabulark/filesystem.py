@@ -4,18 +4,28 @@ from __future__ import annotations
 
 import os
 import posixpath
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 PathLike = str | os.PathLike[str]
 
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
+_temporary_folders: set[str] = set()
+
 
 def join(folder: PathLike, *names: str) -> str:
     """The path or URI of ``names`` inside ``folder``."""
     return posixpath.join(os.fspath(folder), *names)
 
 
+def escape(path: PathLike) -> str:
+    """The glob pattern that matches only ``path``. Spark's readers take every path as a pattern."""
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", os.fspath(path))
+
+
 def matches(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern, in name order."""
     system, path = _resolve(spark, pattern)
@@ -40,9 +50,20 @@ def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> st
     system, path = _resolve(spark, folder)
     system.mkdirs(path)
     system.deleteOnExit(path)
+    _temporary_folders.add(folder)
     return folder
 
 
+def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder early that ``create_temporary_folder`` made in this run, and no other."""
+    if folder not in _temporary_folders:
+        raise ValueError(f"{folder} is not a temporary folder of this run")
+    _temporary_folders.remove(folder)
+    system, path = _resolve(spark, folder)
+    system.delete(path, True)
+    system.cancelDeleteOnExit(path)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -8,17 +8,23 @@ from __future__ import annotations
 import re
 import tempfile
 import time
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabulark import filesystem
 from tabulark.filesystem import PathLike
+from tabulark.session import shuffle_partitions
 
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 _FEWEST_ROWS_PER_PASS = 2**17
+_SCRATCH_CODEC = "zstd"
+
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 class TimedCount(NamedTuple):
@@ -62,9 +68,39 @@ def materialize(rows: DataFrame) -> DataFrame:
     decides whether a later join may broadcast it.
     """
     spark = rows.sparkSession
-    path = filesystem.join(scratch_folder(spark), "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark)
+    path = filesystem.join(folder, "rows")
+    rows.write.parquet(path, compression=_SCRATCH_CODEC)
+    table = spark.read.schema(rows.schema).parquet(filesystem.escape(path))
+    _scratch_tables[table] = folder
+    return table
+
+
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Compute ``rows`` once into a scratch table that is grouped by ``key`` without a shuffle.
+
+    A task writes one file for each bucket that it meets, so each should hold few keys.
+    """
+    spark = rows.sparkSession
+    name = f"tabulark_{uuid.uuid4().hex}"
+    rows.write.bucketBy(shuffle_partitions(spark), key).saveAsTable(
+        name,
+        format="parquet",
+        path=filesystem.join(scratch_folder(spark), "rows"),
+        compression=_SCRATCH_CODEC,
+    )
+    try:
+        return spark.table(name)
+    finally:
+        # The catalog entry only tells Spark the layout. The files outlast it.
+        spark.sql(f"DROP TABLE {name}")
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete scratch tables that ``materialize`` returned. Any other DataFrame is left alone."""
+    for table in tables:
+        if (folder := _scratch_tables.pop(table, None)) is not None:
+            filesystem.remove_temporary_folder(table.sparkSession, folder)
 
 
 def in_worthwhile_partitions(rows: DataFrame, count: int) -> DataFrame:
