@@ -20,8 +20,8 @@ VIEWS = ("content", "page")
 VIEW_TYPE = "struct<measures: array<float>, tokens: array<int>>"
 TOKEN_BITS = 22
 
-_STEM_BYTES = 5
-_SELECTED_TOKENS = 192
+_STEM_BYTES = (5, 8)
+_SELECTED_TOKENS = 256
 # Twice the log-likelihood ratio that a token needs; chance exceeds it about once in 100,000.
 _SIGNIFICANT = 19.5
 _PENALTY = 0.3
@@ -151,8 +151,10 @@ def _content_measures(texts: list[bytes], words: Words) -> list[np.ndarray]:
 
 
 def _stems(words: Words) -> pa.Array:
-    stems = words.stem_hashes(_STEM_BYTES) >> np.uint64(64 - TOKEN_BITS)
-    keys = np.sort((words.owners() << TOKEN_BITS) | stems.view(np.int64))
+    """Each text's distinct stems: short ones that span inflections, and longer ones."""
+    hashes = np.array([words.stem_hashes(length) for length in _STEM_BYTES])
+    stems = (hashes >> np.uint64(64 - TOKEN_BITS)).view(np.int64)
+    keys = np.sort((words.owners() << TOKEN_BITS) | stems, axis=None)
     owners, stems = np.divmod(keys[np.diff(keys, prepend=-1) > 0], 2**TOKEN_BITS)
     return list_array(stems.astype(np.int32), np.bincount(owners, minlength=len(words.counts)))
 
