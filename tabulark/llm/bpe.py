@@ -18,23 +18,22 @@ import hashlib
 import heapq
 import os
 import struct
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 
 from tabulark.filesystem import PathLike
 from tabulark.functions.columns import column
 from tabulark.llm.batches import as_bytes, flat_values, list_array, offsets_of, with_computed
+from tabulark.llm.pieces import character_classes, split
 
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
-_MEMO_ENTRIES = 2**17
+_MEMO_ENTRIES = 2**18
 _MEMO_KEY_LENGTH = 48
 _DECODED_LEAF = 512
 
@@ -44,29 +43,35 @@ Tokens = tuple[int, ...]
 class Tokenizer:
     """A vocabulary in which a token's id is its merge rank. It has no special tokens."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
         if any(bytes([code]) not in ranks for code in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
         self._ranks = dict(ranks)
-        self._pattern = regex.compile(pattern)
+        self._classes = character_classes()
 
     @classmethod
-    def from_file(cls, file: PathLike | None = None, pattern: str = SPLIT_PATTERN) -> Tokenizer:
+    def from_file(cls, file: PathLike | None = None) -> Tokenizer:
         """Read lines of a Base64 token and its rank, by default from ``$TOKENIZER_DIR``."""
         if file is None:
             if "TOKENIZER_DIR" not in os.environ:
                 raise ValueError("Name a file of ranks, or set TOKENIZER_DIR to its folder")
             file = Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS)
         lines = [line.split() for line in Path(file).read_bytes().splitlines() if line]
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
-
-    def __reduce__(self) -> tuple:
-        return type(self), (self._ranks, self._pattern.pattern)
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text, as little-endian unsigned 32-bit integers."""
-        packed = map(self._pieces.__getitem__, self._pattern.findall(text))
-        return np.frombuffer(b"".join(packed), "<u4")
+        return cls({base64.b64decode(token): int(rank) for token, rank in lines})
+
+    def __getstate__(self) -> dict:
+        """Only the vocabulary travels to a task, which builds its own memos."""
+        return {"_ranks": self._ranks, "_classes": self._classes}
+
+    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The ids of each text, as little-endian unsigned 32-bit integers."""
+        pieces, bounds = split(texts, self._classes)
+        coded = pieces.dictionary_encode()
+        packed = list(map(self._pieces.__getitem__, coded.dictionary.to_pylist()))
+        lengths = np.fromiter(map(len, packed), np.int64) // 4
+        distinct = list_array(np.frombuffer(b"".join(packed), "<u4"), lengths)
+        ids, counts = flat_values(distinct.take(coded.indices))
+        return np.split(ids, offsets_of(counts)[bounds])[1:-1]
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that ids stand for. An id outside the vocabulary is a ``KeyError``."""
@@ -113,8 +118,7 @@ class Tokenizer:
     def _windows(self) -> _Memo:
         return _Memo(self._reencode)
 
-    def _encode_piece(self, piece: str) -> bytes:
-        data = piece.encode()
+    def _encode_piece(self, data: bytes) -> bytes:
         tokens = (self._ranks[data],) if data in self._ranks else self.encode_bytes(data)
         return struct.pack(f"<{len(tokens)}I", *tokens)
 
@@ -171,7 +175,7 @@ def with_tokens(
     """
 
     def encode(texts: pa.Array) -> list:
-        encoded = [tokenizer.encode(text.decode(errors="replace")) for text in as_bytes(texts)]
+        encoded = tokenizer.encode([text.decode(errors="replace") for text in as_bytes(texts)])
         ids = list_array(np.concatenate(encoded).astype(np.int32), [len(row) for row in encoded])
         columns = [ids, [hashlib.sha256(row).hexdigest() for row in encoded]]
         return [*columns, [tokenizer.decode(row) for row in encoded]] if decode else columns

@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tabulark.llm.batches import list_array, offsets_of, ranges
+from tabulark.llm.batches import binary_array, list_array, offsets_of, ranges
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -63,10 +63,7 @@ class Words:
 
     def to_arrow(self) -> pa.Array:
         """The bytes of each word."""
-        buffers = offsets_of(self.ends - self.starts), self.data[self._inside]
-        return pa.Array.from_buffers(
-            pa.large_binary(), len(self), [None, *map(pa.py_buffer, buffers)]
-        )
+        return binary_array(self.data[self._inside], offsets_of(self.ends - self.starts))
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, taken eight bytes at a time."""

@@ -8,7 +8,7 @@ from itertools import combinations
 
 import tiktoken
 
-from tabulark.llm.bpe import SPLIT_PATTERN
+from tabulark.llm.pieces import SPLIT_PATTERN
 
 SPACED_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 BARE_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
