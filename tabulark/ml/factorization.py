@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tabulark.functions.numbers import dot_product
 from tabulark.ml.least_squares import alternate
 from tabulark.operators.dense_products import largest_dense_products
-from tabulark.operators.joins import lookup_join
 from tabulark.operators.ordering import with_position
 from tabulark.session import run_together
 from tabulark.sources.literal import from_rows
@@ -39,7 +38,7 @@ class Factors:
         """Add ``user_factors`` and ``item_factors``; null for an id that the model has not seen."""
         for side, table in (("user", self.users), ("item", self.items)):
             vectors = table.select("id", "vector").toDF(f"{side}_id", f"{side}_factors")
-            pairs = lookup_join(pairs, vectors, f"{side}_id", "left")
+            pairs = pairs.join(vectors, f"{side}_id", "left")
         return pairs
 
     def predict(self, pairs: DataFrame) -> DataFrame:
@@ -80,8 +79,8 @@ def factorize(
         return Factors(*alternate(ratings, rank, iterations, regularization, seed))
 
     users, items = run_together(spark, [partial(_numbered, ratings, side) for side in _SIDES])
-    numbered = lookup_join(ratings, users.drop("n_ratings"), "user_id")
-    numbered = lookup_join(numbered, items.drop("n_ratings"), "item_id")
+    numbered = ratings.join(users.drop("n_ratings"), "user_id")
+    numbered = numbered.join(items.drop("n_ratings"), "item_id")
     busy = min(spark.sparkContext.defaultParallelism, math.ceil(total / _FEWEST_RATINGS_PER_BLOCK))
     blocks = max(busy, math.ceil(total / ratings_per_block))
     model = ALS(

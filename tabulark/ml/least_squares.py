@@ -13,7 +13,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.operators.joins import lookup_join
 from tabulark.operators.sampling import uniform_by_key
 from tabulark.storage import materialize
 
@@ -45,7 +44,7 @@ def best_factors(
     Returns:
         ``id``, ``n_ratings`` and ``vector``.
     """
-    known = lookup_join(ratings, fixed.select(F.col("id").alias("other"), "vector"), "other")
+    known = ratings.join(fixed.select(F.col("id").alias("other"), "vector"), "other")
     upper_triangle = combinations_with_replacement(range(rank), 2)
     products = ", ".join(f"sum(vector[{a}] * vector[{b}])" for a, b in upper_triangle)
     targets = ", ".join(f"sum(vector[{a}] * rating)" for a in range(rank))

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulark.functions.numbers import dot_product, in_steps
-from tabulark.operators.joins import lookup_join
 from tabulark.operators.kernels import dense_block
 from tabulark.operators.ordering import top_per_group, with_position
 from tabulark.session import shuffle_partitions
@@ -97,11 +96,7 @@ def _search_blocks(
     kernel: Callable,
 ) -> DataFrame:
     """Run the kernel on each shard of the queries with each block of one wave."""
-    skips = lookup_join(
-        excluded.select("id", F.col("other").alias("skip")),
-        targets.select(F.col("id").alias("skip"), "block"),
-        "skip",
-    )
+    skips = excluded.select("id", F.col("other").alias("skip")).join(targets.select(F.col("id").alias("skip"), "block"), "skip")
     each_block = F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1]))).alias("block")
     left = (
         queries.select("id", "vector", "bar", each_block)

@@ -14,34 +14,35 @@ from tabulark.storage import checkpoint, materialize
 
 Keys = str | Sequence[str]
 
-# Hot keys are recognised from this share of the rows. It affects only where rows are joined.
-_PROBE_FRACTION = 0.01
+ROWS_PER_TASK = 2**20
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Keys, how: Literal["inner", "left"] = "inner"
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Keys,
+    counts: str,
+    how: Literal["inner", "left"] = "inner",
+    *,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Join a large table to one with a single row for each key.
+    """Join a large table to a stored one that has a single row for each key and knows its count.
+
+    Spark's adaptive execution splits a hot key of a plain join only along the partitions that it
+    came from. Here its rows are salted by a hash of their columns, wherever they are, and each salt
+    gets a copy of the lookup row. Nothing is run to build the join.
 
-    A lookup that passes the size check is broadcast. Otherwise both sides are shuffled, with the
-    rows of each hot key spread over several tasks that each get a copy of its lookup row.
+    Args:
+        counts: The column of ``lookup`` that says how many of the rows have its key.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup is joined 'inner' or 'left', not {how!r}")
-    keys = _as_list(on)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
-
-    hot = F.broadcast(_hot_keys(rows, keys))
-    # The salt comes from the partition, not from chance, so a retried task repeats its choice.
-    source = F.spark_partition_id()
-    salt = F.when(all_present(*keys), source % _or_one("_salts")).otherwise(source)
+    keys, tasks = _as_list(on), shuffle_partitions(rows.sparkSession)
+    # Any key beyond one for each task has less than a task's share of the rows.
+    largest = lookup.where(column(counts) > rows_per_task).orderBy(column(counts).desc(), *keys)
+    salts = F.least(F.ceil(column(counts) / rows_per_task), F.lit(tasks)).cast("int")
+    hot = F.broadcast(largest.limit(tasks).select(*keys, salts.alias("_salts")))
+    salt = F.pmod(F.xxhash64(*map(column, rows.columns)), _or_one("_salts")).cast("int")
     salted = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
     copied = lookup.join(hot, keys, "left").withColumn("_salt", _each_of("_salts")).drop("_salts")
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
@@ -52,8 +53,9 @@ def with_group_values(rows: DataFrame, on: Keys, **aggregates: Column) -> DataFr
 
     A window would do the same by moving each whole group into one task.
     """
-    values = rows.groupBy(_as_list(on)).agg(*(v.alias(name) for name, v in aggregates.items()))
-    return lookup_join(rows, materialize(values), on, "left")
+    named = (value.alias(name) for name, value in aggregates.items())
+    values = materialize(rows.groupBy(_as_list(on)).agg(F.count("*").alias("_rows"), *named))
+    return salted_join(rows, values, on, "_rows", "left").drop("_rows")
 
 
 def tiled_join(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tabulark.functions.numbers import dot_product, in_steps
 from tabulark.operators.dense_products import largest_dense_products
-from tabulark.operators.joins import lookup_join, with_group_values
+from tabulark.operators.joins import with_group_values
 from tabulark.operators.ordering import top_per_group
 from tabulark.operators.sparse_products import largest_sparse_products, products_of_pairs
 from tabulark.session import run_together
@@ -88,7 +88,7 @@ def approximate_neighbours(
 
     if not entries or products <= 2 * depth * entries:
         return exact(vectors)
-    offered = _with_promise(lookup_join(vectors, sizes, "dim"))
+    offered = _with_promise(vectors.join(sizes, "dim"))
     audit = materialize(vectors.select("id").distinct().orderBy(F.xxhash64("id")).limit(audited))
 
     def of_audit(rows: DataFrame) -> DataFrame:
@@ -142,7 +142,7 @@ def _candidates_with_crowds(vectors: DataFrame, crowded: list[int], count: int)
     sparse = vectors.where(~is_crowded)
     dense = materialize(_dense_parts(vectors.where(is_crowded), crowded))
 
-    probes = lookup_join(sparse, dense.select("id", "dims"), "id", "left")
+    probes = sparse.join(dense.select("id", "dims"), "id", "left")
     keep = F.when(F.col("dims").isNull(), count).otherwise(0)
     linked = materialize(largest_sparse_products(probes, sparse, keep, decimals=DECIMALS))
 
@@ -157,8 +157,8 @@ def _candidates_with_crowds(vectors: DataFrame, crowded: list[int], count: int)
     pairs = linked.unionByName(
         materialize(unlinked.select("id", "other")), allowMissingColumns=True
     )
-    pairs = lookup_join(pairs, dense, "id", "left")
-    pairs = lookup_join(pairs, dense.toDF("other", "other_vector", "other_dims"), "other", "left")
+    pairs = pairs.join(dense, "id", "left")
+    pairs = pairs.join(dense.toDF("other", "other_vector", "other_dims"), "other", "left")
     shared = F.bit_count(F.col("dims").bitwiseAND(F.col("other_dims")))
     return pairs.select(
         "id",

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.operators.joins import lookup_join, tiled_join
+from tabulark.operators.joins import tiled_join
 from tabulark.operators.kernels import pair_block, sparse_block
 from tabulark.session import shuffle_partitions
 from tabulark.storage import materialize
@@ -46,10 +46,10 @@ def largest_sparse_products(
     sizes = materialize(targets.groupBy("dim").agg(F.count("*").alias("size")))
     segments = F.ceil(F.col("size") / max(products_per_block // 128, 1))
     segment = F.pmod(F.xxhash64("id"), segments)
-    segmented = lookup_join(targets, sizes, "dim").withColumn("segment", segment)
+    segmented = targets.join(sizes, "dim").withColumn("segment", segment)
     lists = _packed(segmented, ["dim", "segment"], "id")
 
-    probes = lookup_join(probes, sizes, "dim")
+    probes = probes.join(sizes, "dim")
     placed, any_split = _dealt_into_blocks(
         probes.withColumn("segment", F.explode(F.sequence(F.lit(0), segments - 1))),
         work=probes.groupBy("id").agg(F.sum("size").alias("products")),
@@ -84,7 +84,7 @@ def products_of_pairs(
     pairs = materialize(_shorter_first(pairs, lengths))
 
     fits = F.col("length") <= products_per_block // 32
-    packable, long = (lookup_join(entries, lengths.where(side), "id") for side in (fits, ~fits))
+    packable, long = (entries.join(lengths.where(side), "id") for side in (fits, ~fits))
     products = _products_in_blocks(pairs.where(fits), packable, products_per_block)
     if not lengths.where(~fits).isEmpty():
         products = products.unionByName(_products_by_join(pairs.where(~fits), entries, long))
@@ -99,7 +99,7 @@ def _shorter_first(pairs: DataFrame, lengths: DataFrame) -> DataFrame:
     """Pairs as ``shorter`` and ``longer``, with their lengths as ``lookups`` and ``length``."""
     measured = pairs.select("id", "other")
     for side in measured.columns:
-        measured = lookup_join(measured, lengths.toDF(side, f"{side}_length"), side)
+        measured = measured.join(lengths.toDF(side, f"{side}_length"), side)
     swapped = F.col("id_length") > F.col("other_length")
     return measured.select(
         F.when(swapped, F.col("other")).otherwise(F.col("id")).alias("shorter"),
@@ -130,7 +130,7 @@ def _products_by_join(pairs: DataFrame, entries: DataFrame, long_entries: DataFr
     wanted = tiled_join(pairs, entries.toDF("shorter", "dim", "left"), "shorter")
     offered = long_entries.select("id", "dim", "weight").toDF("longer", "dim", "right")
     return (
-        lookup_join(wanted, offered, ["longer", "dim"])
+        wanted.join(offered, ["longer", "dim"])
         .groupBy("shorter", "longer", "swapped")
         .agg(F.sum(F.col("left") * F.col("right")).alias("dot"))
     )
@@ -158,7 +158,7 @@ def _dealt_into_blocks(
     blocks = tasks * max(math.ceil(total / products_per_block / tasks), 1)
     shard = F.pmod(F.xxhash64(*split_by), F.col("shards"))
     block = F.pmod(F.xxhash64(owner, shard), F.lit(blocks)).cast("int")
-    placed = lookup_join(rows, work.drop("products"), owner).withColumn("block", block)
+    placed = rows.join(work.drop("products"), owner).withColumn("block", block)
     return placed, most_shards > 1
 
 

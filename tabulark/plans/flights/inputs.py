@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tabulark.filesystem import PathLike
 from tabulark.functions.numbers import flag, parse_int
 from tabulark.operators.cleaning import with_integers
-from tabulark.operators.joins import lookup_join
 from tabulark.sources.datasets import FLIGHTS, PLANES
 
 TIMINGS = ("arr_delay", "dep_delay", "air_time")
@@ -38,6 +37,6 @@ def flights_and_planes(
 ) -> DataFrame:
     """Every timed flight with its plane, if that is registered, and the ``plane_age``."""
     flights, planes = timed_flights(spark, data_dir, required), dated_planes(spark, data_dir)
-    return lookup_join(flights, planes, "tailnum", "left").withColumn(
+    return flights.join(planes, "tailnum", "left").withColumn(
         "plane_age", F.try_subtract("flight_year", "plane_year")
     )

@@ -13,7 +13,6 @@ from tabulark.filesystem import PathLike
 from tabulark.functions.numbers import exact_cube, is_even, parse_int
 from tabulark.functions.statistics import share
 from tabulark.operators.cleaning import last_per_key, with_integers
-from tabulark.operators.joins import lookup_join
 from tabulark.operators.ordering import first_rows, with_position
 from tabulark.sources.catalog import publish_views
 from tabulark.sources.datasets import AIRPORTS, FLIGHTS
@@ -123,7 +122,7 @@ def flights_with_airports(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """Every flight with its destination's details, which are null for an unknown airport."""
     details = ["airport_name", "lat", "lon", "alt", "tz"]
     airports = AIRPORTS.load(spark, data_dir).select(F.col("faa").alias("dest"), *details)
-    joined = lookup_join(FLIGHTS.load(spark, data_dir), airports, "dest", "left")
+    joined = FLIGHTS.load(spark, data_dir).join(airports, "dest", "left")
     return joined.select("record_id", "carrier", "tailnum", "origin", "dest", *details)
 
 
@@ -144,5 +143,5 @@ def route_delay_summary(
     )
     names = AIRPORTS.load(spark, data_dir).select("faa", "airport_name")
     for end in ("origin", "dest"):
-        routes = lookup_join(routes, names.toDF(end, f"{end}_name"), end, "left")
+        routes = routes.join(names.toDF(end, f"{end}_name"), end, "left")
     return routes.select("origin", "dest", "origin_name", "dest_name", *measures)

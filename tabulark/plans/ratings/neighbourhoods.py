@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.filesystem import PathLike
-from tabulark.operators.joins import lookup_join
 from tabulark.operators.neighbours import (
     DEPTH,
     MIN_SIMILARITY,
@@ -59,16 +58,13 @@ def neighbour_rating_predictions(spark: SparkSession, data_dir: PathLike) -> Dat
     held_out = ratings.where("held_out").select("user_id", "item_id", "rating")
     training = ratings.where(~F.col("held_out"))
 
-    evidence = lookup_join(
-        training.select("user_id", F.col("item_id").alias("other"), "rating"),
-        held_out.select("user_id", F.col("item_id").alias("id")),
-        "user_id",
-    )
+    rated = training.select("user_id", F.col("item_id").alias("other"), "rating")
+    evidence = rated.join(held_out.select("user_id", F.col("item_id").alias("id")), "user_id")
     items = _vectors(training, of="item_id", over="user_id")
     similarities = products_of_pairs(evidence.select("id", "other").distinct(), items)
     neighbours = materialize(similarities.where(F.col("dot") > MIN_SIMILARITY))
     predictions = (
-        lookup_join(evidence, neighbours, ["id", "other"])
+        evidence.join(neighbours, ["id", "other"])
         .groupBy("user_id")
         .agg(
             F.count("*").alias("n_neighbours"),

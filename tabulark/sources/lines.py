@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tabulark.filesystem import PathLike
 from tabulark.functions.columns import column
-from tabulark.operators.joins import lookup_join
 from tabulark.operators.ordering import with_running_totals
 from tabulark.storage import materialize
 
@@ -40,6 +39,6 @@ def with_arrival_number(scan: DataFrame, name: str) -> DataFrame:
     shifts = with_running_totals(blocks, block, {"_through": "_rows"}).select(
         *block, (F.col("_through") - F.col("_last")).alias("_shift")
     )
-    return lookup_join(placed, materialize(shifts), block).select(
+    return placed.join(materialize(shifts), block).select(
         (F.col("_place") + F.col("_shift")).alias(name), *map(column, scan.columns)
     )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tabulark.filesystem import PathLike
 from tabulark.functions.numbers import parse_int
-from tabulark.operators.joins import lookup_join
 from tabulark.sources.datasets import AIRPORTS, FLIGHTS
 from tabulark.storage import output_folder
 from tabulark.streaming.queries import FILES_PER_BATCH, catch_up, into_files, into_table
@@ -64,7 +63,7 @@ def stream_daily_airport_delays(
     catch_up(spark, into_table(days, table), into_files(undated, quarantine))
 
     names = AIRPORTS.load(spark, data_dir).select(F.col("faa").alias("dest"), "airport_name")
-    named = lookup_join(table.read(spark), names, "dest", "left")
+    named = table.read(spark).join(names, "dest", "left")
     return named.select(*keys, "airport_name", "n_flights", "n_known", "n_late")
 
 

@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tabulark.operators.joins import lookup_join, tiled_join, with_group_values
+from tabulark.operators.joins import salted_join, tiled_join, with_group_values
 from tabulark.sources.literal import from_rows
+from tabulark.storage import materialize
 from tests.support import (
     assert_same_rows,
     largest_partition_share,
@@ -22,27 +23,37 @@ def names(spark):
     return spark.range(500).select(F.col("id").alias("key"), F.hex("id").alias("name"))
 
 
-def test_a_lookup_is_broadcast_only_within_the_threshold(spark):
-    assert "BroadcastHashJoin" in plan_of(lookup_join(skewed(spark, 90), names(spark), "key"))
-    huge = spark.range(10**9).toDF("key")
-    assert "SortMergeJoin" in plan_of(lookup_join(skewed(spark, 90), huge, "key", "left"))
+def counted_names(spark, rows):
+    return materialize(names(spark).join(rows.groupBy("key").count(), "key"))
 
 
 @pytest.mark.usefixtures("no_broadcast", "many_partitions")
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_shuffled_lookup_spreads_hot_and_null_keys_and_loses_nothing(spark, how):
-    rows, lookup = skewed(spark, 90_000), names(spark)
+def test_a_hot_key_from_a_single_partition_is_split_and_nothing_is_lost(spark, how):
+    rows = skewed(spark, 90_000).coalesce(1)
+    lookup = counted_names(spark, rows)
     with session_setting(spark, "spark.sql.shuffle.partitions", "32"):
-        joined, plain = lookup_join(rows, lookup, "key", how), rows.join(lookup, "key", how)
-        assert largest_partition_share(plain) > 0.3
-        assert largest_partition_share(joined) < 0.2
+        joined = salted_join(rows, lookup, "key", "count", how, rows_per_task=1000)
+        plain = rows.join(lookup, "key", how)
+        assert largest_partition_share(plain.where("key IS NOT NULL")) > 0.45
+        assert largest_partition_share(joined.where("key IS NOT NULL")) < 0.2
     assert joined.columns == plain.columns
     assert joined.exceptAll(plain).isEmpty() and plain.exceptAll(joined).isEmpty()
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_building_a_join_runs_nothing_and_filters_reach_the_scan(spark):
+    stored = materialize(skewed(spark, 90))
+    lookup = counted_names(spark, stored)
+    unreadable = stored.where(F.assert_true(F.col("id") < 0).isNull())
+    salted_join(unreadable, lookup, "key", "count")
+    filtered = salted_join(stored, lookup, "key", "count").where("id > 50")
+    assert "GreaterThan(id,50)" in plan_of(filtered)
+
+
 def test_only_inner_and_left_lookups_exist(spark):
     with pytest.raises(ValueError, match="full"):
-        lookup_join(names(spark), names(spark), "key", "full")
+        salted_join(names(spark), names(spark), "key", "count", "full")
 
 
 def test_group_values_land_on_every_row(spark):
