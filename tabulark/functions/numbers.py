@@ -19,7 +19,6 @@ KILOMETRES_PER_MILE = Decimal("1.60934")
 NO_BUCKET = -1
 
 _LARGEST_BIGINT = 2**63 - 1
-_TINY = 1e-100
 
 
 def is_int(text: ColumnOrName) -> Column:
@@ -90,12 +89,6 @@ def in_steps(value: ColumnOrName, decimals: int) -> Column:
     return F.rint(column(value) * 10.0**decimals)
 
 
-def log_odds(probability: ColumnOrName) -> Column:
-    """A probability on a scale that spreads out values near 0 and 1; finite even at those two."""
-    probability = column(probability)
-    return F.ln((probability + _TINY) / (1 - probability + _TINY))
-
-
 def dot_product(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The dot product of two equally long arrays of doubles."""
     products = F.zip_with(column(left), column(right), lambda a, b: a * b)

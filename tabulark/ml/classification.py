@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulark.filesystem import PathLike
+from tabulark.filesystem import PathLike, escape
 from tabulark.functions.columns import column
 from tabulark.functions.numbers import flag
 from tabulark.ml.encoding import weighted_sum
@@ -19,6 +20,10 @@ from tabulark.storage import in_worthwhile_partitions
 log = logging.getLogger(__name__)
 
 WEIGHT = "weight"
+PARALLEL_FITS = 8
+
+# Every fit caches its training rows, so all threads share one limit, however they are nested.
+_fit_slots = threading.BoundedSemaphore(PARALLEL_FITS)
 
 # Declaring both classes saves a tree a pass to count them, and holds when one of them has no rows.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -48,10 +53,11 @@ def fit_encoded(classifier: Estimator, encoded: DataFrame) -> Transformer:
     if classifier.hasParam("maxBins"):
         # A tree needs a bin for each category of its widest feature.
         nominal = encoded.schema["features"].metadata["ml_attr"]["attrs"].get("nominal", [])
-        widths = [len(feature["vals"]) for feature in nominal]
+        widths = [feature["num_vals"] for feature in nominal]
         settings[classifier.maxBins] = max([classifier.getMaxBins(), *widths])
         encoded = encoded.withMetadata("label", _TWO_CLASSES)
-    return classifier.fit(encoded, settings)
+    with _fit_slots:
+        return classifier.fit(encoded, settings)
 
 
 def fit_classifier(
@@ -105,7 +111,7 @@ def save_model(spark: SparkSession, model: PipelineModel, root: PathLike) -> Non
 
 def load_model(spark: SparkSession, root: PathLike) -> PipelineModel:
     """The model last stored at ``root``."""
-    return PipelineModel.read().session(spark).load(current_path(spark, root))
+    return PipelineModel.read().session(spark).load(escape(current_path(spark, root)))
 
 
 def _with_scores(rows: DataFrame, transformed: DataFrame, probability: Column) -> DataFrame:

@@ -2,30 +2,29 @@
 
 from __future__ import annotations
 
-import logging
+import json
 from collections.abc import Sequence
 from enum import Enum
 from itertools import islice
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import (
-    HashingTF,
-    OneHotEncoder,
-    SQLTransformer,
-    StringIndexerModel,
-    VectorAssembler,
-)
+from pyspark.ml.feature import HashingTF, OneHotEncoder, SQLTransformer, VectorAssembler
 from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.util import (
+    DefaultParamsReader,
+    DefaultParamsWriter,
+    MLReadable,
+    MLReader,
+    MLWritable,
+    MLWriter,
+)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabulark import filesystem
 from tabulark.functions.columns import ColumnOrName, column
-from tabulark.operators.frequencies import category_counts
-from tabulark.operators.ordering import top_per_group
-
-log = logging.getLogger(__name__)
+from tabulark.operators.frequencies import category_dictionary
 
-MAX_CATEGORIES = 100_000
 WORD_BUCKETS = 200
 
 
@@ -37,6 +36,57 @@ class Categories(Enum):
     ONE_HOT = "n slots; only an unseen value is all zeros"
 
 
+class CategoryIndexer(Transformer, MLReadable, MLWritable):
+    """Adds ``c_idx`` for categorical columns ``c`` by joining a dictionary of any size.
+
+    Args:
+        dictionary: The table of a ``category_dictionary``. It is stored along with the model.
+        last_indexes: The highest number of each column, which values never seen get too.
+    """
+
+    def __init__(self, dictionary: DataFrame, last_indexes: dict[str, int]) -> None:
+        super().__init__()
+        self.dictionary = dictionary
+        self.last_indexes = last_indexes
+
+    def write(self) -> MLWriter:
+        return _IndexerWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _IndexerReader()
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        for name, last in self.last_indexes.items():
+            own = self.dictionary.where(F.col("column_name") == name)
+            numbers = own.select("category", "category_index").toDF("_category", "_index")
+            found = dataset.join(numbers, column(name).cast("string") == F.col("_category"), "left")
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": last + 1}}
+            index = F.coalesce("_index", F.lit(last)).cast("double")
+            dataset = found.select(
+                *map(column, dataset.columns), index.alias(f"{name}_idx", metadata=nominal)
+            )
+        return dataset
+
+
+class _IndexerWriter(MLWriter):
+    def __init__(self, indexer: CategoryIndexer) -> None:
+        super().__init__()
+        self._indexer = indexer
+
+    def saveImpl(self, path: str) -> None:
+        extra = {"last_indexes": self._indexer.last_indexes}
+        DefaultParamsWriter.saveMetadata(self._indexer, path, self.sparkSession, extra)
+        self._indexer.dictionary.write.parquet(filesystem.join(path, "dictionary"))
+
+
+class _IndexerReader(MLReader):
+    def load(self, path: str) -> CategoryIndexer:
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        dictionary = self.sparkSession.read.parquet(filesystem.join(path, "dictionary"))
+        return CategoryIndexer(dictionary, metadata["last_indexes"])
+
+
 class FeatureEncoder(Estimator):
     """Learns the categories of a table and yields a model that encodes any rows alike.
 
@@ -45,73 +95,35 @@ class FeatureEncoder(Estimator):
 
     Args:
         inputs: The columns of the vector, in order.
-        categorical: Those of ``inputs`` that hold text.
-        max_categories: How many values of a column the model, which is copied to every task,
-            may tell apart. Rarer values are encoded like unseen ones; only ``DUMMY``, whose
-            layout depends on the rarest value, refuses such a column.
+        categorical: Those of ``inputs`` that hold categories, of which there may be any number.
     """
 
     def __init__(
-        self,
-        inputs: Sequence[str],
-        categorical: Sequence[str],
-        categories: Categories,
-        max_categories: int = MAX_CATEGORIES,
+        self, inputs: Sequence[str], categorical: Sequence[str], categories: Categories
     ) -> None:
         super().__init__()
         self.inputs = list(inputs)
         self.categorical = list(categorical)
         self.categories = categories
-        self.max_categories = max_categories
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
-        found = category_labels(dataset, self.categorical, self.max_categories + 1)
-        labels = {name: known for name in found if (known := self._known(name, found[name]))}
+        dictionary, sizes = category_dictionary(dataset, self.categorical)
+        shared_with_unseen = 0 if self.categories is Categories.ONE_HOT else 1
+        last = {name: n - shared_with_unseen for name, n in sizes.items() if n > shared_with_unseen}
         suffix = "idx" if self.categories is Categories.INDEX else "dummy"
         parts = [
-            f"{name}_{suffix}" if name in labels else name
+            f"{name}_{suffix}" if name in last else name
             for name in self.inputs
-            if name in labels or name not in self.categorical
+            if name in last or name not in self.categorical
         ]
-        stages = self._category_stages(labels) if labels else []
+        stages = [CategoryIndexer(dictionary, last)]
+        if last and self.categories is not Categories.INDEX:
+            indexes, dummies = ([f"{name}_{end}" for name in last] for end in ("idx", "dummy"))
+            stages.append(OneHotEncoder(inputCols=indexes, outputCols=dummies))
         if parts:
             stages.append(VectorAssembler(inputCols=parts, outputCol="features"))
         return Pipeline(stages=stages).fit(dataset)
 
-    def _category_stages(self, labels: dict[str, list[str]]) -> list[Estimator | Transformer]:
-        # Spark names a slot after its value and refuses an empty name, so values get a prefix.
-        prefixed = ", ".join(f"concat('=', `{name}`) AS `{name}_key`" for name in labels)
-        stages = [SQLTransformer(statement=f"SELECT *, {prefixed} FROM __THIS__")]
-        for name, values in labels.items():
-            keys = [f"={value}" for value in values]
-            indexer = StringIndexerModel.from_labels(keys, f"{name}_key", f"{name}_idx", "keep")
-            stages.append(indexer)
-        if self.categories is not Categories.INDEX:
-            indexes, dummies = ([f"{name}_{end}" for name in labels] for end in ("idx", "dummy"))
-            stages.append(OneHotEncoder(inputCols=indexes, outputCols=dummies))
-        return stages
-
-    def _known(self, name: str, values: list[str]) -> list[str]:
-        """The values that the indexer is told. It gives all others the next number."""
-        if len(values) > self.max_categories:
-            if self.categories is Categories.DUMMY:
-                raise ValueError(f"{name} has more than {self.max_categories} categories")
-            log.warning("%s has over %d values; the rarest are pooled", name, self.max_categories)
-        elif self.categories is Categories.ONE_HOT:
-            return values
-        return values[:-1]
-
-
-def category_labels(rows: DataFrame, columns: Sequence[str], at_most: int) -> dict[str, list[str]]:
-    """Each column's ``at_most`` most frequent values, most frequent first, ties in text order."""
-    counts = category_counts(rows, columns)
-    fetched = counts.limit(at_most + 1).collect()
-    if len(fetched) > at_most:
-        order = [F.desc("n_rows"), "category"]
-        fetched = top_per_group(counts, ["column_name"], order, at_most).collect()
-    fetched.sort(key=lambda row: (-row.n_rows, row.category))
-    return {name: [row.category for row in fetched if row.column_name == name] for name in columns}
-
 
 def word_hasher(text: str, buckets: int = WORD_BUCKETS) -> PipelineModel:
     """A model that counts the space-separated words of a text in hash buckets.
@@ -153,7 +165,7 @@ def weighted_sum(encoding: PipelineModel, encoded: DataFrame, weights: Sequence[
     for part in encoding.stages[-1].getInputCols():
         if isinstance(encoded.schema[part].dataType, VectorUDT):
             own = [*islice(remaining, vector_size(encoded, part)), 0.0]
-            by_number = F.expr(f"array({','.join(f'{weight!r}D' for weight in own)})")
+            by_number = F.from_json(F.lit(json.dumps(own)), "array<double>")
             total += by_number[F.col(f"{part.removesuffix('_dummy')}_idx").cast("int")]
         else:
             total += column(part) * next(remaining)

@@ -40,7 +40,7 @@ _KEY = ["record_id"]
 
 def category_indexes(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """Carriers and destinations numbered from 0 by falling frequency, as a model encodes them."""
-    return category_dictionary(FLIGHTS.load(spark, data_dir), CATEGORICAL)
+    return category_dictionary(FLIGHTS.load(spark, data_dir), CATEGORICAL).table
 
 
 def late_arrival_table_shape(spark: SparkSession, data_dir: PathLike) -> DataFrame:

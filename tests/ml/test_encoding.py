@@ -1,7 +1,15 @@
 import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
-from tabulark.ml.encoding import Categories, FeatureEncoder, index_and_dummy, nonzero_slots
+from tabulark.ml.classification import load_model, save_model
+from tabulark.ml.encoding import (
+    Categories,
+    FeatureEncoder,
+    index_and_dummy,
+    nonzero_slots,
+    vector_size,
+)
 from tabulark.sources.literal import from_rows
 from tests.support import rows_of
 
@@ -10,8 +18,8 @@ def letters(spark, values):
     return from_rows(spark, [(9, value) for value in values], "n int, letter string")
 
 
-def encode(spark, categories, seen, new, **options):
-    encoder = FeatureEncoder(["n", "letter"], ["letter"], categories, **options)
+def encode(spark, categories, seen, new):
+    encoder = FeatureEncoder(["n", "letter"], ["letter"], categories)
     encoded = encoder.fit(letters(spark, seen)).transform(letters(spark, new))
     return [row.features.toArray().tolist() for row in encoded.collect()]
 
@@ -34,11 +42,22 @@ def test_a_single_category_needs_no_slot(spark):
     assert rows_of(encoded.select(*index_and_dummy(encoded, "letter"))) == [(0, []), (0, [])]
 
 
-def test_beyond_the_size_limit_rare_values_are_pooled_or_refused(spark):
-    pooled = encode(spark, Categories.ONE_HOT, "aaabbcde", "abe", max_categories=2)
-    assert pooled == [[9, 1, 0], [9, 0, 1], [9, 0, 0]]
-    with pytest.raises(ValueError, match="more than 2 categories"):
-        encode(spark, Categories.DUMMY, "abc", "a", max_categories=2)
+@pytest.mark.usefixtures("no_broadcast", "many_partitions")
+def test_any_number_of_categories_stay_distinct(spark):
+    count = 120_000
+    rows = spark.range(count).select("id", F.format_string("%06d", "id").alias("code"))
+    encoded = FeatureEncoder(["code"], ["code"], Categories.ONE_HOT).fit(rows).transform(rows)
+    assert vector_size(encoded) == count
+    own_slot = nonzero_slots("features")["slots"] == F.array(F.col("id").cast("int"))
+    assert encoded.where(own_slot).count() == count
+
+
+def test_the_dictionary_is_stored_with_the_model(spark, tmp_path):
+    encoder = FeatureEncoder(["n", "letter"], ["letter"], Categories.ONE_HOT)
+    save_model(spark, encoder.fit(letters(spark, "abb")), tmp_path / "model[1]")
+    encoded = load_model(spark, tmp_path / "model[1]").transform(letters(spark, "abc"))
+    vectors = [row.features.toArray().tolist() for row in encoded.collect()]
+    assert vectors == [[9, 0, 1], [9, 1, 0], [9, 0, 0]]
 
 
 def test_nonzero_slots_of_dense_and_sparse_vectors(spark):
