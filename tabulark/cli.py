@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from tabulark import filesystem
 from tabulark.jobs import Job, all_jobs
 from tabulark.session import build_session
-from tabulark.sources.tables import current_path, write_table
+from tabulark.sources.tables import write_table
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -53,7 +53,7 @@ def _run(job: Job, arguments: argparse.Namespace, options: dict[str, object]) ->
         return
     root = filesystem.join(arguments.output, "result")
     write_table(result, root)
-    print(current_path(spark, root))
+    print(root)
 
 
 def _parser(job_names: list[str]) -> argparse.ArgumentParser:

@@ -6,6 +6,7 @@ import os
 import posixpath
 import re
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +14,8 @@ PathLike = str | os.PathLike[str]
 
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
-_temporary_folders: set[str] = set()
+# Only these may ever be removed.
+_made_in_this_run: set[str] = set()
 
 
 def join(folder: PathLike, *names: str) -> str:
@@ -32,36 +34,76 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
 
 
+def names_in(spark: SparkSession, folder: PathLike) -> list[str]:
+    """The names in a folder whose path is taken literally, in order; none if it is not there."""
+    system, path = _resolve(spark, os.fspath(folder))
+    listed = system.listStatus(path) if system.exists(path) else []
+    return sorted(status.getPath().getName() for status in listed)
+
+
+def leading_bytes(spark: SparkSession, pattern: str, count: int) -> bytes:
+    """How one of the data files begins that a pattern matches or holds; empty without any."""
+    system, path = _resolve(spark, pattern)
+
+    def first_file(statuses):
+        for status in statuses:
+            if status.getPath().getName().startswith(("_", ".")):
+                continue
+            found = first_file(system.listStatus(status.getPath())) if status.isDir() else status
+            if found is not None and found.getLen():
+                return found
+        return None
+
+    file = first_file(system.globStatus(path) or [])
+    if file is None:
+        return b""
+    with closing(system.open(file.getPath())) as stream:
+        return bytes(stream.readNBytes(count))
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """The total size of the files under a folder."""
     system, path = _resolve(spark, folder)
     return system.getContentSummary(path).getLength()
 
 
+def move(spark: SparkSession, file: str, destination: str) -> None:
+    """Give a file another path on its file system."""
+    system, path = _resolve(spark, file)
+    if not system.rename(path, _resolve(spark, destination)[1]):
+        raise OSError(f"Could not move {file} to {destination}")
+
+
 def create_marker(spark: SparkSession, file: str) -> None:
     """Create an empty file, failing if it exists."""
     system, path = _resolve(spark, file)
     system.create(path, False).close()
+    _made_in_this_run.add(file)
+
+
+def new_path(parent: PathLike, prefix: str) -> str:
+    """A path in ``parent`` that has never been used, for this run to fill."""
+    path = join(parent, f"{prefix}-{uuid.uuid4().hex}")
+    _made_in_this_run.add(path)
+    return path
 
 
 def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder with a name never used before, which is removed when the application ends."""
-    folder = join(parent, f"{prefix}-{uuid.uuid4().hex}")
+    folder = new_path(parent, prefix)
     system, path = _resolve(spark, folder)
     system.mkdirs(path)
     system.deleteOnExit(path)
-    _temporary_folders.add(folder)
     return folder
 
 
-def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder early that ``create_temporary_folder`` made in this run, and no other."""
-    if folder not in _temporary_folders:
-        raise ValueError(f"{folder} is not a temporary folder of this run")
-    _temporary_folders.remove(folder)
-    system, path = _resolve(spark, folder)
-    system.delete(path, True)
-    system.cancelDeleteOnExit(path)
+def remove_if_own(spark: SparkSession, location: str) -> None:
+    """Remove a marker or a ``new_path`` that this very run has made. Anything else stays."""
+    if location in _made_in_this_run:
+        _made_in_this_run.discard(location)
+        system, path = _resolve(spark, location)
+        system.delete(path, True)
+        system.cancelDeleteOnExit(path)
 
 
 def _resolve(spark: SparkSession, location: str):

@@ -1,15 +1,18 @@
 """Stored results that a rerun replaces without deleting anything.
 
-Each write goes to a new numbered folder under the result's root and counts only once its marker
-exists. Readers therefore see the old result or the new one, never a mixture, and a run that
-fails halfway leaves the old one in place.
+Each write goes to a new numbered folder in ``_versions`` under the result's root and counts only
+once its marker exists. A run that fails halfway therefore leaves the old result in place.
+
+The files of a table's newest version are then brought up into the root, and those of the version
+before go back to their own folder. Any Parquet reader thus finds just the current rows there.
+``read_table`` does so even if a run was stopped in the middle of that exchange.
 """
 
 from __future__ import annotations
 
 import posixpath
-import uuid
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -18,9 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tabulark import filesystem
 from tabulark.filesystem import PathLike
 from tabulark.session import run_together
+from tabulark.sources.literal import from_rows
 from tabulark.storage import output_folder
 
 _MARKERS = "_committed"
+_VERSIONS = "_versions"
+_SHOWN_FILE = re.compile(r"(v\d+-[0-9a-f]{32})-(part-.*)")
 
 
 class Version(NamedTuple):
@@ -30,10 +36,10 @@ class Version(NamedTuple):
 
 def versions(spark: SparkSession, root: PathLike) -> list[Version]:
     """The completely written versions under ``root``, oldest first."""
-    markers = filesystem.matches(spark, filesystem.join(root, _MARKERS, "v*"))
-    names = map(posixpath.basename, markers)
     return sorted(
-        Version(int(name[1:].partition("-")[0]), filesystem.join(root, name)) for name in names
+        Version(int(name[1:].partition("-")[0]), filesystem.join(root, _VERSIONS, name))
+        for name in filesystem.names_in(spark, filesystem.join(root, _MARKERS))
+        if name.startswith("v")
     )
 
 
@@ -51,17 +57,31 @@ def publish(
     """Let ``write`` fill a new folder, commit it as the next or given version, return its path."""
     if number is None:
         number = max((version.number for version in versions(spark, root)), default=0) + 1
-    name = f"v{number:06d}-{uuid.uuid4().hex[:8]}"
-    path = filesystem.join(root, name)
+    path = filesystem.new_path(filesystem.join(root, _VERSIONS), f"v{number:06d}")
     write(path)
-    filesystem.create_marker(spark, filesystem.join(root, _MARKERS, name))
+    filesystem.create_marker(spark, filesystem.join(root, _MARKERS, posixpath.basename(path)))
     return path
 
 
+def retire(spark: SparkSession, root: PathLike, version: Version) -> None:
+    """Remove a version that is no longer needed, if this run wrote it."""
+    marker = filesystem.join(root, _MARKERS, posixpath.basename(version.path))
+    for path in (marker, version.path):
+        filesystem.remove_if_own(spark, path)
+
+
 def write_table(rows: DataFrame, root: PathLike) -> DataFrame:
     """Replace the Parquet table at ``root`` with ``rows`` and return what it now holds."""
     spark = rows.sparkSession
-    return spark.read.schema(rows.schema).parquet(publish(spark, root, rows.write.parquet))
+    path = publish(spark, root, rows.write.parquet)
+    for shown in filter(None, map(_SHOWN_FILE.fullmatch, filesystem.names_in(spark, root))):
+        own_place = filesystem.join(root, _VERSIONS, *shown.groups())
+        filesystem.move(spark, filesystem.join(root, shown.string), own_place)
+    prefix = filesystem.join(root, posixpath.basename(path))
+    for name in filesystem.names_in(spark, path):
+        if name.startswith("part-"):
+            filesystem.move(spark, filesystem.join(path, name), f"{prefix}-{name}")
+    return spark.read.schema(rows.schema).parquet(filesystem.escape(prefix) + "-part-*")
 
 
 def write_tables(output: PathLike | None, **tables: DataFrame) -> list[DataFrame]:
@@ -74,6 +94,17 @@ def write_tables(output: PathLike | None, **tables: DataFrame) -> list[DataFrame
     return run_together(spark, writes)
 
 
-def read_table(spark: SparkSession, root: PathLike) -> DataFrame:
-    """The rows last stored at ``root`` by ``write_table``."""
-    return spark.read.parquet(current_path(spark, root))
+def write_report(
+    spark: SparkSession, output: PathLike | None, rows: Iterable[Sequence], columns: str
+) -> None:
+    """Store a few rows of figures about a run as ``output/report``, if there is an output."""
+    if output is not None:
+        write_table(from_rows(spark, rows, columns).coalesce(1), filesystem.join(output, "report"))
+
+
+def read_table(spark: SparkSession, root: PathLike, version: int | None = None) -> DataFrame:
+    """The rows last stored at ``root`` by ``write_table``, or those of an earlier version."""
+    path = current_path(spark, root) if version is None else dict(versions(spark, root))[version]
+    places = (f"{path}/", filesystem.join(root, f"{posixpath.basename(path)}-"))
+    patterns = (f"{filesystem.escape(place)}part-*" for place in places)
+    return spark.read.parquet(*(files for files in patterns if filesystem.matches(spark, files)))

@@ -100,7 +100,7 @@ def release(*tables: DataFrame) -> None:
     """Delete scratch tables that ``materialize`` returned. Any other DataFrame is left alone."""
     for table in tables:
         if (folder := _scratch_tables.pop(table, None)) is not None:
-            filesystem.remove_temporary_folder(table.sparkSession, folder)
+            filesystem.remove_if_own(table.sparkSession, folder)
 
 
 def in_worthwhile_partitions(rows: DataFrame, count: int) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabulark.filesystem import PathLike
+from tabulark.filesystem import PathLike, escape
 from tabulark.ml.classification import load_model, save_model, score
 from tabulark.plans.messages.mail import mail_labelled_union
 from tabulark.plans.messages.spam import fit_spam_filter
@@ -40,4 +40,4 @@ def stream_sms_spam_scores(
     scores = score(spam_filter, LABELLED_SMS.parse(lines)).drop("text")
     folder = output_folder(spark, output, "scores")
     catch_up(spark, into_files(scores, folder))
-    return spark.read.schema(scores.schema).parquet(folder)
+    return spark.read.schema(scores.schema).parquet(escape(folder))

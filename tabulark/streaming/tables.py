@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tabulark import filesystem
 from tabulark.operators.cleaning import last_per_key
 from tabulark.sources.literal import from_rows
-from tabulark.sources.tables import Version, publish, versions
+from tabulark.sources.tables import Version, publish, retire, versions
 
 
 @dataclass(frozen=True)
@@ -21,7 +21,8 @@ class ChangeTable:
 
     A batch costs only as much as its own rows. Changes are folded into a new base once they have
     outgrown the old one, which keeps reading cheap and the total rewriting proportional to the
-    table.
+    table. What has been folded is removed if the same run wrote it. A table without keys has
+    nothing to merge, so it is never rewritten.
 
     Attributes:
         keys: The columns that identify a row. Without any, batches only append.
@@ -38,14 +39,18 @@ class ChangeTable:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Store the changes of one batch. A batch that is stored already changes nothing."""
         spark = batch.sparkSession
-        if any(version.number == batch_id for version in versions(spark, self._changes)):
+        if any(version.number >= batch_id for part in self._live(spark) for version in part):
             # Spark saves a batch's state only if its rows are computed, so they are, and dropped.
             batch.write.format("noop").mode("append").save()
             return
         numbered = batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
         publish(spark, self._changes, numbered.write.parquet, batch_id)
-        if self._needs_folding(spark):
+        if self.keys and self._needs_folding(spark):
+            folded = self._live(spark)
             publish(spark, self._base, self._latest_rows(spark).write.parquet, batch_id)
+            for root, part in zip((self._base, self._changes), folded):
+                for version in part:
+                    retire(spark, root, version)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as of the last stored batch."""
@@ -67,7 +72,7 @@ class ChangeTable:
 
     def _latest_rows(self, spark: SparkSession) -> DataFrame:
         stored = StructType(list(self.schema)).add("_batch", "long")
-        paths = [version.path for part in self._live(spark) for version in part]
+        paths = [filesystem.escape(version.path) for part in self._live(spark) for version in part]
         if not paths:
             return from_rows(spark, [], stored)
         rows = spark.read.schema(stored).parquet(*paths)

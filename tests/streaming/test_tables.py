@@ -1,3 +1,5 @@
+import shutil
+
 import pytest
 from pyspark.sql.types import StructType
 
@@ -29,10 +31,25 @@ def test_without_keys_batches_append_and_a_replay_adds_nothing(spark, tmp_path):
     for number in (0, 4):
         table.apply(from_rows(spark, BATCHES[number], COLUMNS), number)
     assert_same_rows(rows_of(table.read(spark)), [row for rows in BATCHES for row in rows])
+    assert not versions(spark, tmp_path / "base")
+
+
+def test_a_path_is_never_taken_as_a_pattern(spark, tmp_path):
+    table = filled(spark, tmp_path / "out[1]", BATCHES, keys=["key"], fold_after=3)
+    assert table.read(spark).count() == 3
 
 
 def test_a_large_base_is_not_rewritten_for_small_changes(spark, tmp_path):
     large = [(key, str(key**3)) for key in range(20_000)]
     batches = [large, *([(0, str(n))] for n in range(6))]
-    filled(spark, tmp_path, batches, keys=["key"], fold_after=2, fold_by=5)
-    assert [version.number for version in versions(spark, tmp_path / "base")] == [1, 6]
+    for stored, base in ((6, 1), (7, 6)):
+        filled(spark, tmp_path, batches[:stored], keys=["key"], fold_after=2, fold_by=5)
+        assert [version.number for version in versions(spark, tmp_path / "base")] == [base]
+    assert not list((tmp_path / "changes").rglob("*.parquet"))
+
+
+def test_what_an_earlier_run_wrote_is_folded_but_not_removed(spark, tmp_path):
+    filled(spark, tmp_path / "earlier", BATCHES[:2], keys=["key"])
+    shutil.copytree(tmp_path / "earlier", tmp_path / "resumed")
+    filled(spark, tmp_path / "resumed", BATCHES[:3], keys=["key"], fold_after=3)
+    assert [version.number for version in versions(spark, tmp_path / "resumed/changes")] == [0, 1]
