@@ -7,17 +7,18 @@ import ast
 import dataclasses
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from tabulark import filesystem
 from tabulark.jobs import Job, all_jobs
 from tabulark.session import build_session
+from tabulark.sources.datasets import Locations
 from tabulark.sources.tables import write_table
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Carry out one command."""
-    jobs = all_jobs()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Carry out one command, on the library's jobs unless others are given."""
+    jobs = jobs or all_jobs()
     parser = _parser(list(jobs))
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
@@ -47,7 +48,7 @@ def _run(job: Job, arguments: argparse.Namespace, options: dict[str, object]) ->
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tabulark").setLevel(logging.INFO)
     spark = build_session(arguments.master, dict(arguments.conf))
-    result = job(spark, arguments.input, **options)
+    result = job(spark, Locations(arguments.folder, **dict(arguments.input)), **options)
     if arguments.output is None:
         result.show(arguments.rows)
         return
@@ -64,11 +65,12 @@ def _parser(job_names: list[str]) -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a job and show or store its result")
     for command in (describe, run):
         command.add_argument("job", choices=job_names, metavar="JOB")
-    run.add_argument("input", metavar="INPUT", help="the folder of the data sets")
+    run.add_argument("folder", nargs="?", metavar="INPUT", help="the folder of the data sets")
     run.add_argument("--output", metavar="FOLDER", help="store the result and side tables here")
     run.add_argument("--rows", type=int, default=20, help="rows to show if nothing is stored")
     run.add_argument("--master", help="the Spark master, unless spark-submit has set one")
     pairs = {"action": "append", "type": _pair, "default": [], "metavar": "NAME=VALUE"}
+    run.add_argument("--input", help="a data set's own file, folder or pattern", **pairs)
     run.add_argument("--set", help="an option of the job", **pairs)
     run.add_argument("--conf", help="a Spark setting", **pairs)
     return parser

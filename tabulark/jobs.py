@@ -6,6 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -24,6 +25,11 @@ def all_jobs() -> dict[str, Job]:
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
         if not found.name.endswith(".inputs")
     ]
+    return jobs_in(*modules)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions of ``(spark, data_dir)`` that these modules define."""
     return {
         name: member
         for module in modules

@@ -41,6 +41,32 @@ def flight_files_catalog(
     return describe_views(spark, reads)
 
 
+def flight_report_from_paths(
+    spark: SparkSession, data_dir: PathLike, *, dialect: Dialect = Dialect()
+) -> DataFrame:
+    """The flights and miles for each destination and plane manufacturer, straight from raw files.
+
+    Flights of an unregistered plane, or to an unknown airport, are counted under null.
+    """
+    reads = [
+        partial(read_delimited, spark, dataset.raw_files(data_dir), dialect)
+        for dataset in (FLIGHTS, PLANES, AIRPORTS)
+    ]
+    flights, planes, airports = run_together(spark, reads)
+    # Totals for each plane and destination come first, which leaves the join no hot key.
+    traffic = flights.groupBy("dest", "tailnum").agg(
+        F.count("*").alias("n_flights"), F.sum(F.col("distance").try_cast("int")).alias("miles")
+    )
+    names = airports.withColumnsRenamed(dict(AIRPORTS.headers)).select("faa", "airport_name")
+    return (
+        traffic.join(planes.select("tailnum", "manufacturer"), "tailnum", "left")
+        .groupBy("dest", "manufacturer")
+        .agg(F.sum("n_flights").alias("n_flights"), F.sum("miles").alias("total_distance"))
+        .join(names.withColumnRenamed("faa", "dest"), "dest", "left")
+        .select("dest", "manufacturer", "airport_name", "n_flights", "total_distance")
+    )
+
+
 def flights_type_inference(
     spark: SparkSession, data_dir: PathLike, *, null_token: str = "NA"
 ) -> DataFrame:
@@ -58,9 +84,9 @@ def flights_gzip_import(
 ) -> DataFrame:
     """Import the compressed files that match a pattern into the typed table ``output/flights``.
 
-    The schema is declared, so the files are read once. Each is one task, as gzip cannot be split.
+    The schema is declared, so no types are inferred. Each file is one task, as gzip cannot be split.
     """
-    files = filesystem.join(data_dir, pattern)
+    files = FLIGHTS.own_location(data_dir) or filesystem.join(data_dir, pattern)
     flights = read_delimited(spark, files, dialect, schema=FLIGHTS.schema)
     typed = with_integers(flights, NUMBERS_AS_TEXT)
     return write_table(typed, output_folder(spark, output, "flights"))

@@ -2,10 +2,12 @@
 
 A data set called ``flights`` is read from ``flights.parquet`` if that exists, and otherwise from
 ``flights.csv`` or ``flights.txt``. Each may be one file or a folder of files, compressed or not.
+In place of the folder, every job also takes ``Locations``, which put a data set anywhere else.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -17,7 +19,23 @@ from tabulark.filesystem import PathLike
 from tabulark.sources.delimited import Dialect, read_delimited, with_declared_types
 from tabulark.sources.lines import read_lines, with_arrival_number
 
-MULTILINE_SETTING = "spark.tabulark.csv.multiline"
+_PARQUET_MAGIC = b"PAR1"
+
+
+class Locations(os.PathLike):
+    """A file, folder or glob pattern for some data sets by name, and a folder for all others.
+
+    The files may have any names. Their content tells whether they are Parquet or raw text.
+    """
+
+    def __init__(self, folder: PathLike | None = None, **paths: PathLike) -> None:
+        self.folder = folder
+        self.paths = {name: os.fspath(path) for name, path in paths.items()}
+
+    def __fspath__(self) -> str:
+        if self.folder is None:
+            raise FileNotFoundError(f"The job needs more input than {sorted(self.paths)}")
+        return os.fspath(self.folder)
 
 
 @dataclass(frozen=True)
@@ -33,22 +51,33 @@ class Dataset:
 
     def load(self, spark: SparkSession, data_dir: PathLike) -> DataFrame:
         """Read the data set from an input folder, in whichever form it is there."""
+        if (path := self.own_location(data_dir)) is not None:
+            if not filesystem.matches(spark, path):
+                raise FileNotFoundError(f"There are no files of {self.name} at {path}")
+            is_table = filesystem.leading_bytes(spark, path, len(_PARQUET_MAGIC)) == _PARQUET_MAGIC
+            return spark.read.parquet(path) if is_table else self.read_files(spark, path)
         table = filesystem.join(data_dir, f"{self.name}.parquet")
         if filesystem.matches(spark, table):
             return spark.read.parquet(table)
         if filesystem.matches(spark, self.raw_files(data_dir)):
             return self.read_files(spark, self.raw_files(data_dir))
-        raise FileNotFoundError(f"{data_dir} has no {self.name}.parquet, .csv or .txt")
+        raise FileNotFoundError(f"{os.fspath(data_dir)} has no {self.name}.parquet, .csv or .txt")
 
     def stream(self, spark: SparkSession, data_dir: PathLike, files_per_batch: int) -> DataFrame:
         """The data set's Parquet files as they arrive, under the declared schema."""
         reader = spark.readStream.schema(self.columns).option("maxFilesPerTrigger", files_per_batch)
         # Written as a pattern, the path may be a single file as well as a folder.
-        return reader.parquet(filesystem.join(data_dir, self.name + ".{parquet}"))
+        path = self.own_location(data_dir) or filesystem.join(data_dir, self.name + ".{parquet}")
+        return reader.parquet(path)
 
     def raw_files(self, data_dir: PathLike) -> str:
-        """The glob pattern of the data set's raw files in an input folder."""
-        return filesystem.join(data_dir, self.name + ".{csv,txt}{,.gz,.bz2}")
+        """The glob pattern of the data set's raw files."""
+        usual_names = self.name + ".{csv,txt}{,.gz,.bz2}"
+        return self.own_location(data_dir) or filesystem.join(data_dir, usual_names)
+
+    def own_location(self, data_dir: PathLike) -> str | None:
+        """The path that has been given for this data set in particular, if any."""
+        return data_dir.paths.get(self.name) if isinstance(data_dir, Locations) else None
 
     def read_files(self, spark: SparkSession, path: PathLike) -> DataFrame:
         """Read the data set from raw files."""
@@ -81,9 +110,7 @@ class Export(Dataset):
     ) -> DataFrame:
         """Read the data set from raw files. Declared columns always end up in their own types."""
         infer_types = infer_types or self.infer_types
-        if dialect is None:
-            multiline = spark.conf.get(MULTILINE_SETTING, "true").lower() == "true"
-            dialect = Dialect(null_token=self.null_token, multiline=multiline)
+        dialect = dialect or Dialect(null_token=self.null_token)
         schema = self.schema
         text = {column.name for column in schema if column.dataType == StringType()}
         text |= {header for header, name in self.headers.items() if name in text}

@@ -7,11 +7,14 @@ from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tabulark.filesystem import PathLike
 from tabulark.functions.columns import column
 
+MULTILINE_SETTING = "spark.tabulark.csv.multiline"
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -21,15 +24,16 @@ class Dialect:
         separator: The text between two fields.
         header: Whether each file starts with the column names.
         null_token: The text that marks a missing value. An empty field is always missing.
-        multiline: Whether a quoted value may hold line breaks. Spark cannot split such a file,
-            so turn this off for very large files that have none.
+        multiline: Whether a quoted value may hold line breaks, which keeps Spark from splitting
+            a file. If left out, ``spark.tabulark.csv.multiline`` decides, and if that is not set
+            either, the files are searched for such a value first.
         line_end: The text that ends a record; detected for each file if left out.
     """
 
     separator: str = ","
     header: bool = True
     null_token: str = ""
-    multiline: bool = True
+    multiline: bool | None = None
     line_end: str | None = None
 
     def options(self) -> dict[str, str | bool]:
@@ -69,7 +73,7 @@ def read_delimited(
     path = os.fspath(path)
     options = {
         **dialect.options(),
-        "multiLine": dialect.multiline,
+        "multiLine": _is_multiline(spark, path, dialect),
         "charToEscapeQuoteEscaping": '"',
     }
     if infer_types:
@@ -98,3 +102,15 @@ def with_declared_types(rows: DataFrame, schema: StructType) -> DataFrame:
             if present.get(field.name, field.dataType) != field.dataType
         }
     )
+
+
+def _is_multiline(spark: SparkSession, path: str, dialect: Dialect) -> bool:
+    if dialect.multiline is not None:
+        return dialect.multiline
+    if (setting := spark.conf.get(MULTILINE_SETTING, None)) is not None:
+        return setting.lower() == "true"
+    # A line ends inside a value if it has an odd number of quotes and one of them opens a field.
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    opens = line.startswith('"') | line.contains(dialect.separator + '"')
+    return not spark.read.text(path).where(opens & (quotes % 2 == 1)).isEmpty()

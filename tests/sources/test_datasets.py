@@ -1,16 +1,26 @@
 """Raw files give the jobs the same rows as Parquet tables do. All file contents are made up."""
 
 import re
+from contextlib import ExitStack
 
 import pytest
 
 from tabulark.plans.departures.preparation import departures_csv_load, departures_prepare
+from tabulark.plans.flights.files import flight_files_catalog, flight_report_from_paths
 from tabulark.plans.flights.lateness import flights_with_planes
 from tabulark.plans.listings.cleaning import listings_clean
 from tabulark.plans.listings.exploration import listings_explore
 from tabulark.plans.voters.votes import voters_csv_load
-from tabulark.sources.datasets import DEPARTURES, FLIGHTS, LISTINGS, PLANES, SMS_LINES, SPAM_LINES
-from tabulark.sources.delimited import Dialect, write_delimited
+from tabulark.sources.datasets import (
+    DEPARTURES,
+    FLIGHTS,
+    LISTINGS,
+    PLANES,
+    SMS_LINES,
+    SPAM_LINES,
+    Locations,
+)
+from tabulark.sources.delimited import MULTILINE_SETTING, Dialect, write_delimited
 from tabulark.sources.records import LABELLED_SMS
 from tests.support import assert_same_rows, numbered, rows_of, session_setting
 
@@ -94,3 +104,48 @@ def test_labelled_messages_and_rejects_make_up_all_lines(spark, odd_dir):
     assert_same_rows(rows_of(LABELLED_SMS.parse(lines)), expected)
     rejected = {row.line_id for row in LABELLED_SMS.rejects(lines).collect()}
     assert rejected == {line_id for line_id, match in matches.items() if not match}
+
+
+def test_a_data_set_is_read_where_it_lies_whatever_its_files_are_called(spark, small_dir, tmp_path):
+    (tmp_path / "mail.bin").write_bytes((small_dir / "spam_lines.parquet").read_bytes())
+    (tmp_path / "inbox").mkdir()
+    for name in ("inbox/a.parquet", "inbox/b", "inbox/_SUCCESS"):
+        (tmp_path / name).write_text(name)
+
+    def lines(path):
+        return rows_of(SPAM_LINES.load(spark, Locations(small_dir, spam_lines=tmp_path / path)))
+
+    assert lines("mail.bin") == rows_of(SPAM_LINES.load(spark, Locations(small_dir)))
+    for path in ("inbox", "in*/[ab]*"):
+        assert sorted(lines(path)) == [(1, "inbox/a.parquet"), (2, "inbox/b")]
+    with pytest.raises(FileNotFoundError, match="nothing"):
+        lines("nothing*")
+    with pytest.raises(FileNotFoundError, match="more input"):
+        SMS_LINES.load(spark, Locations(spam_lines=tmp_path))
+
+
+def test_a_report_from_three_unrelated_paths(spark, tmp_path):
+    contents = {
+        "flights": "dest,tailnum,distance\nA,N1,10\nA,N2,\nA,N3,5\n,,\n",
+        "planes": 'tailnum,manufacturer\nN1,"Acme,\nInc"\nN2,"Acme,\nInc"\n',
+        "airports": "faa,name\nA,NA\n",
+    }
+    for name, text in contents.items():
+        (tmp_path / name[0]).write_text(text)
+    paths = Locations(**{name: tmp_path / name[0] for name in contents})
+    expected = [("A", "Acme,\nInc", "NA", 2, 10), ("A", None, "NA", 1, 5), (None,) * 3 + (1, None)]
+    assert_same_rows(rows_of(flight_report_from_paths(spark, paths)), expected)
+
+
+@pytest.mark.parametrize("setting, is_split", [(None, True), ("false", True), ("true", False)])
+def test_every_csv_job_splits_a_large_file_unless_told_not_to(spark, tmp_path, setting, is_split):
+    for name in ("departures", "voters", "flights", "planes", "airports"):
+        (tmp_path / f"{name}.csv").write_text("record_id,title\n" + '1,"a, ""b"""\n' * 2000)
+    with ExitStack() as settings:
+        settings.enter_context(session_setting(spark, "spark.sql.files.maxPartitionBytes", "8k"))
+        if setting is not None:
+            settings.enter_context(session_setting(spark, MULTILINE_SETTING, setting))
+        flight_files_catalog(spark, tmp_path)
+        loaded = [job(spark, tmp_path) for job in (departures_csv_load, voters_csv_load)]
+        for rows in (*loaded, spark.table("flights_tmp")):
+            assert (rows.rdd.getNumPartitions() > 1, rows.count()) == (is_split, 2000)

@@ -4,7 +4,7 @@ import pytest
 
 from tabulark.cli import main
 from tabulark.jobs import all_jobs
-from tabulark.sources.datasets import MULTILINE_SETTING
+from tabulark.sources.delimited import MULTILINE_SETTING
 from tabulark.sources.tables import read_table
 from tests.support import session_setting
 
@@ -47,6 +47,13 @@ def test_spark_settings_reach_the_session(spark, small_dir):
         assert spark.conf.get(MULTILINE_SETTING) == "false"
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_data_set_can_be_given_by_its_own_path(tmp_path, capsys):
+    (tmp_path / "ratings.csv").write_text("1,7,4\n2,7,5\n")
+    main(["run", "item_rating_totals", "--input", f"rating_lines={tmp_path / 'ratings.csv'}"])
+    assert "|7|2|9.0|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_run_stores_the_result_beside_the_side_tables(spark, tmp_path):
     (tmp_path / "point_lines.txt").write_text("1\t2\nbroken\n3\t4\n")
     main(["run", "points_load", str(tmp_path), "--output", str(tmp_path / "out")])
