@@ -2,29 +2,19 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from tabulark import filesystem
+from tabulark.filesystem import PathLike
 from tabulark.functions.numbers import dot_product
-from tabulark.ml.least_squares import alternate
+from tabulark.ml.least_squares import RATINGS_PER_BLOCK, alternate
 from tabulark.operators.dense_products import largest_dense_products
-from tabulark.operators.ordering import with_position
-from tabulark.session import run_together
-from tabulark.sources.literal import from_rows
-from tabulark.storage import materialize
+from tabulark.operators.joins import salted_join
+from tabulark.sources.tables import read_table, write_tables
 
-_FACTORS = "id bigint, n_ratings bigint, vector array<double>"
-_SIDES = ("user", "item")
-_SMALLEST_INT = -(2**31)
-
-# A block of ratings is held in one task's memory; too many blocks copy the factors too often.
-RATINGS_PER_BLOCK = 5_000_000
-_FEWEST_RATINGS_PER_BLOCK = 50_000
+_TABLES = ("user_factors", "item_factors")
 
 
 @dataclass(frozen=True)
@@ -34,11 +24,20 @@ class Factors:
     users: DataFrame
     items: DataFrame
 
+    def save(self, folder: PathLike | None) -> Factors:
+        """Store the tables ``user_factors`` and ``item_factors``, and return the stored model."""
+        return Factors(*write_tables(folder, **dict(zip(_TABLES, (self.users, self.items)))))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: PathLike) -> Factors:
+        """The model last saved in a folder."""
+        return cls(*(read_table(spark, filesystem.join(folder, name)) for name in _TABLES))
+
     def attach(self, pairs: DataFrame) -> DataFrame:
         """Add ``user_factors`` and ``item_factors``; null for an id that the model has not seen."""
         for side, table in (("user", self.users), ("item", self.items)):
-            vectors = table.select("id", "vector").toDF(f"{side}_id", f"{side}_factors")
-            pairs = pairs.join(vectors, f"{side}_id", "left")
+            known = table.toDF(f"{side}_id", "_ratings", f"{side}_factors")
+            pairs = salted_join(pairs, known, f"{side}_id", "_ratings", "left").drop("_ratings")
         return pairs
 
     def predict(self, pairs: DataFrame) -> DataFrame:
@@ -66,50 +65,7 @@ def factorize(
 ) -> Factors:
     """Fit explicit ratings by alternating least squares, the penalty scaled by rating counts.
 
-    Spark's solver takes 32-bit ids, so users and items are numbered for it and get their own ids
-    back afterwards; unlike hashing, that never merges two of them. It also holds all ratings of an
-    id in one task. If an id has more than ``ratings_per_block``, or the numbers run out, the same
-    model is fitted by joins and aggregates, which have neither limit.
+    Spark's own solver takes 32-bit ids and holds all ratings of an id in one task. The one in
+    ``least_squares`` has neither limit.
     """
-    spark = ratings.sparkSession
-    total = ratings.count()
-    if total == 0:
-        return Factors(from_rows(spark, [], _FACTORS), from_rows(spark, [], _FACTORS))
-    if total > ratings_per_block and not _fits_in_blocks(ratings, ratings_per_block):
-        return Factors(*alternate(ratings, rank, iterations, regularization, seed))
-
-    users, items = run_together(spark, [partial(_numbered, ratings, side) for side in _SIDES])
-    numbered = ratings.join(users.drop("n_ratings"), "user_id")
-    numbered = numbered.join(items.drop("n_ratings"), "item_id")
-    busy = min(spark.sparkContext.defaultParallelism, math.ceil(total / _FEWEST_RATINGS_PER_BLOCK))
-    blocks = max(busy, math.ceil(total / ratings_per_block))
-    model = ALS(
-        rank=rank,
-        maxIter=iterations,
-        regParam=regularization,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=seed,
-    ).fit(numbered)
-    sides = (("user", users, model.userFactors), ("item", items, model.itemFactors))
-    return Factors(*run_together(spark, [partial(_with_own_ids, *side) for side in sides]))
-
-
-def _counts(ratings: DataFrame, side: str) -> DataFrame:
-    return ratings.groupBy(f"{side}_id").agg(F.count("*").alias("n_ratings"))
-
-
-def _fits_in_blocks(ratings: DataFrame, ratings_per_block: int) -> bool:
-    fits = (F.count("*") <= 2**32) & (F.max("n_ratings") <= ratings_per_block)
-    return all(_counts(ratings, side).agg(fits).first()[0] for side in _SIDES)
-
-
-def _numbered(ratings: DataFrame, side: str) -> DataFrame:
-    placed = with_position(_counts(ratings, side), [f"{side}_id"], side, start=_SMALLEST_INT)
-    return materialize(placed.withColumn(side, F.col(side).cast("int")))
-
-
-def _with_own_ids(side: str, numbering: DataFrame, fitted: DataFrame) -> DataFrame:
-    vectors = fitted.select(F.col("id").alias(side), F.col("features").cast("array<double>"))
-    named = numbering.join(vectors, side).select(f"{side}_id", "n_ratings", "features")
-    return materialize(named.toDF("id", "n_ratings", "vector"))
+    return Factors(*alternate(ratings, rank, iterations, regularization, seed, ratings_per_block))

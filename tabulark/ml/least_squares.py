@@ -1,69 +1,201 @@
-"""Alternating least squares from joins and aggregates, for ratings with very hot users or items.
+"""Alternating least squares on blocks of ratings, however many of them one user or item has.
 
-The equations that determine an id's factors are sums over its ratings. Every partition adds up its
-own part of them before the shuffle, so no task ever holds all the ratings of an id.
+The ratings are stored twice, once in blocks of users and once in blocks of items, and never move
+again. In each half-step a block solves for its ids and sends their vectors, packed into one
+message, to each block of the other side that needs them.
+
+The equations that determine a vector are sums over ratings. An id with too many ratings for one
+block is therefore cut into shards, which send their partial sums for the receivers to add up.
 """
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
+import math
+import sys
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.operators.sampling import uniform_by_key
-from tabulark.storage import materialize
+from tabulark.operators.joins import with_group_values
+from tabulark.session import run_together, shuffle_partitions
+from tabulark.sources.literal import from_rows
+from tabulark.storage import materialize, materialize_bucketed, release
+
+# These functions travel with the tasks, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+RATINGS_PER_BLOCK = 500_000
+
+_FEWEST_RATINGS_PER_BLOCK = 25_000
+_STEPS_BETWEEN_STORES = 5
+_FACTORS = "id bigint, n_ratings bigint, vector array<double>"
+_MESSAGES = "block int, vectors binary, equations binary"
 
 
 def alternate(
-    ratings: DataFrame, rank: int, iterations: int, regularization: float, seed: int
-) -> tuple[DataFrame, DataFrame]:
-    """The factors of users and of items, each side fitted to the other in turn."""
-    start = [uniform_by_key(["id"], seed, f"factor {n}") - 0.5 for n in range(rank)]
-    user_ids = ratings.select(F.col("user_id").alias("id")).distinct()
-    users = materialize(user_ids.withColumn("vector", F.array(*start)))
-    by_item = ratings.select("item_id", "user_id", "rating").toDF("id", "other", "rating")
-    by_user = by_item.toDF("other", "id", "rating")
-    for _ in range(iterations):
-        items = materialize(best_factors(by_item, users, rank, regularization))
-        users = materialize(best_factors(by_user, items, rank, regularization))
-    return users, items
-
-
-def best_factors(
-    ratings: DataFrame, fixed: DataFrame, rank: int, regularization: float
-) -> DataFrame:
-    """For each id, the factors that best explain its ratings while the other side's stay fixed.
-
-    Args:
-        ratings: ``id``, ``other`` and ``rating``.
-        fixed: The ``id`` and ``vector`` of each other.
-
-    Returns:
-        ``id``, ``n_ratings`` and ``vector``.
+    ratings: DataFrame,
+    rank: int,
+    iterations: int,
+    regularization: float,
+    seed: int,
+    ratings_per_block: int = RATINGS_PER_BLOCK,
+) -> list[DataFrame]:
+    """``id``, ``n_ratings`` and ``vector`` of users and of items, each fitted to the other in turn.
+
+    Apart from rounding, the result does not depend on the blocks.
     """
-    known = ratings.join(fixed.select(F.col("id").alias("other"), "vector"), "other")
-    upper_triangle = combinations_with_replacement(range(rank), 2)
-    products = ", ".join(f"sum(vector[{a}] * vector[{b}])" for a, b in upper_triangle)
-    targets = ", ".join(f"sum(vector[{a}] * rating)" for a in range(rank))
-    equations = known.groupBy("id").agg(
-        F.count("*").alias("n_ratings"),
-        F.expr(f"array({products})").alias("products"),
-        F.expr(f"array({targets})").alias("targets"),
-    )
-    vector = _ridge_solution("products", "targets", F.col("n_ratings") * regularization, rank)
-    return equations.select("id", "n_ratings", vector.alias("vector"))
-
-
-def _ridge_solution(upper_triangle: str, right_side: str, penalty: Column, rank: int) -> Column:
-    @F.pandas_udf("array<double>")
-    def solve(triangles: pd.Series, sides: pd.Series, penalties: pd.Series) -> pd.Series:
-        rows, columns = np.triu_indices(rank)
-        matrices = np.empty((len(triangles), rank, rank))
-        matrices[:, rows, columns] = matrices[:, columns, rows] = np.stack(triangles)
-        matrices += penalties.to_numpy()[:, None, None] * np.eye(rank)
-        return pd.Series(list(np.linalg.solve(matrices, np.stack(sides)[..., None])[..., 0]))
-
-    return solve(upper_triangle, right_side, penalty)
+    if iterations < 1:
+        raise ValueError("At least one iteration is needed")
+    spark, total = ratings.sparkSession, ratings.count()
+    busy = min(shuffle_partitions(spark), total // _FEWEST_RATINGS_PER_BLOCK + 1)
+    solver = _Solver(rank, regularization, seed, max(busy, math.ceil(total / ratings_per_block)))
+    by_user, by_item = _layouts(ratings, solver.blocks, ratings_per_block)
+
+    messages = stored = from_rows(spark, [], _MESSAGES)
+    for step in range(2 * iterations - 1, 0, -1):
+        messages = solver.half_step(by_user if step % 2 else by_item, messages)
+        if step % _STEPS_BETWEEN_STORES == 1:
+            messages = materialize(messages)
+            release(stored)
+            stored = messages
+    last_steps = ((by_user, solver.half_step(by_item, messages)), (by_item, messages))
+    factors = run_together(spark, [partial(solver.factors, *step) for step in last_steps])
+    release(stored)
+    return factors
+
+
+def _layouts(ratings: DataFrame, blocks: int, ratings_per_block: int) -> list[DataFrame]:
+    """The ratings by user and by item. Each knows its ``block`` and that of the other layout."""
+    counted = ratings.select("user_id", "item_id", F.col("rating").cast("double"))
+    for side in ("user", "item"):
+        counted = with_group_values(counted, f"{side}_id", **{f"{side}_ratings": F.count("*")})
+    counted = materialize(counted)
+    tasks = min(blocks, shuffle_partitions(ratings.sparkSession))
+
+    def shards(side: str) -> Column:
+        return F.ceil(F.col(f"{side}_ratings") * 4 / ratings_per_block)
+
+    def block(side: str, other: str) -> Column:
+        shard = F.pmod(F.xxhash64(f"{other}_id", "rating"), shards(side))
+        return F.pmod(F.xxhash64(f"{side}_id", shard), F.lit(blocks)).cast("int")
+
+    def layout(side: str, other: str) -> DataFrame:
+        placed = counted.select(
+            F.col(f"{side}_id").cast("bigint").alias("id"),
+            F.col(f"{other}_id").cast("bigint").alias("other"),
+            "rating",
+            (shards(side) > 1).alias("is_split"),
+            block(side, other).alias("block"),
+            block(other, side).alias("needed_in"),
+        )
+        return materialize_bucketed(placed.repartitionById(tasks, "block"), "block", 2 * tasks)
+
+    sides = [partial(layout, "user", "item"), partial(layout, "item", "user")]
+    layouts = run_together(ratings.sparkSession, sides)
+    release(counted)
+    return layouts
+
+
+class _Solver(NamedTuple):
+    """The arithmetic of one block. A record is an ``id``, its ``n_ratings`` and some ``values``."""
+
+    rank: int
+    regularization: float
+    seed: int
+    blocks: int
+
+    def half_step(self, layout: DataFrame, messages: DataFrame, last: bool = False) -> DataFrame:
+        """One side's messages, given the other side's. Without any, it sends a random start."""
+        grouped = layout.groupBy("block").cogroup(messages.groupBy("block"))
+        return grouped.applyInArrow(lambda own, inbox: self._step(own, inbox, last), _MESSAGES)
+
+    def factors(self, layout: DataFrame, messages: DataFrame) -> DataFrame:
+        """A half-step whose result is stored with one row for each id."""
+
+        def unpack(inbox: pa.Table) -> pa.Table:
+            found = self._received(inbox)
+            vectors = pa.FixedSizeListArray.from_arrays(found["values"].ravel(), self.rank)
+            columns = [found["id"], found["n_ratings"], vectors.cast(pa.list_(pa.float64()))]
+            return pa.table(columns, ["id", "n_ratings", "vector"])
+
+        sent = self.half_step(layout, messages, last=True)
+        return materialize(sent.groupBy("block").applyInArrow(unpack, _FACTORS))
+
+    def _step(self, ratings: pa.Table, inbox: pa.Table, last: bool) -> pa.Table:
+        ratings = ratings.sort_by([(name, "ascending") for name in ("id", "other", "rating")])
+        ids, firsts, counts = np.unique(ratings["id"], return_index=True, return_counts=True)
+        if inbox.num_rows:
+            equations = _records(ids, counts, self._sums(ratings, firsts, self._received(inbox)))
+            split = np.asarray(ratings["is_split"])[firsts]
+            vectors = self._solved(equations)
+        else:
+            vectors = equations = _records(ids, counts, self._random_start(ids))
+            split = np.zeros(len(ids), bool)
+
+        if last:
+            routes = ids % self.blocks * len(ids) + np.arange(len(ids))
+        else:
+            owners = np.repeat(np.arange(len(ids)), counts)
+            needed = np.asarray(ratings["needed_in"], np.int64) * len(ids) + owners
+            everywhere = np.arange(self.blocks)[:, None] * len(ids) + np.flatnonzero(split)
+            routes = np.append(needed, everywhere)
+        destinations, sent = np.divmod(np.unique(routes), len(ids))
+        blocks, starts = np.unique(destinations, return_index=True)
+        parts = np.split(sent, starts[1:])
+        return pa.table(
+            {
+                "block": blocks.astype(np.int32),
+                "vectors": [vectors[part[~split[part]]].tobytes() for part in parts],
+                "equations": [equations[part[split[part]]].tobytes() for part in parts],
+            }
+        )
+
+    def _sums(self, ratings: pa.Table, firsts: np.ndarray, fixed: np.ndarray) -> np.ndarray:
+        """Each id's normal equations: the upper triangle of the matrix with its right side."""
+        known = fixed["values"][np.searchsorted(fixed["id"].copy(), ratings["other"])]
+        terms = np.ascontiguousarray(np.vstack([known.T, ratings["rating"]]))
+        cells = zip(*self._triangle())
+        return np.column_stack([np.add.reduceat(terms[a] * terms[b], firsts) for a, b in cells])
+
+    def _solved(self, equations: np.ndarray) -> np.ndarray:
+        rows, columns = self._triangle()
+        system = np.empty((len(equations), self.rank + 1, self.rank + 1))
+        system[:, rows, columns] = system[:, columns, rows] = equations["values"]
+        penalties = self.regularization * equations["n_ratings"][:, None, None] * np.eye(self.rank)
+        vectors = np.linalg.solve(system[:, :-1, :-1] + penalties, system[:, :-1, -1:])
+        return _records(equations["id"], equations["n_ratings"], vectors[..., 0])
+
+    def _received(self, inbox: pa.Table) -> np.ndarray:
+        """The vectors in some messages by ascending id, those of split ids solved here."""
+        vectors, shards = (
+            np.frombuffer(b"".join(inbox[name].to_pylist()), _record_type(width))
+            for name, width in (("vectors", self.rank), ("equations", len(self._triangle()[0])))
+        )
+        shards = shards[np.lexsort((shards["values"][:, 0], shards["id"]))]
+        ids, firsts = np.unique(shards["id"], return_index=True)
+        totals = (np.add.reduceat(shards[name], firsts) for name in ("n_ratings", "values"))
+        found = np.concatenate([vectors, self._solved(_records(ids, *totals))])
+        return found[np.argsort(found["id"])]
+
+    def _random_start(self, ids: np.ndarray) -> np.ndarray:
+        """Numbers in [0, 1) that depend only on the id and the seed, by tabulation hashing."""
+        tables = np.random.default_rng(abs(self.seed)).random((8, 256, self.rank))
+        return sum(table[(ids >> 8 * place) & 255] for place, table in enumerate(tables)) % 1
+
+    def _triangle(self) -> tuple[np.ndarray, np.ndarray]:
+        return np.triu_indices(self.rank, m=self.rank + 1)
+
+
+def _record_type(width: int) -> np.dtype:
+    return np.dtype([("id", np.int64), ("n_ratings", np.int64), ("values", float, (width,))])
+
+
+def _records(ids: np.ndarray, counts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    records = np.empty(len(ids), _record_type(values.shape[1]))
+    records["id"], records["n_ratings"], records["values"] = ids, counts, values
+    return records

@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.filesystem import PathLike
+from tabulark.functions.columns import all_present
+from tabulark.functions.numbers import dot_product
 from tabulark.functions.statistics import mean_squared_error
-from tabulark.ml.factorization import factorize
+from tabulark.ml.factorization import Factors, factorize
 from tabulark.operators.sampling import held_out_part, training_part, with_holdout
-from tabulark.plans.ratings.inputs import current_ratings
+from tabulark.plans.ratings.inputs import current_ratings, hold_out_recent
 from tabulark.sources.datasets import RATING_LINES
 from tabulark.sources.records import RATING
-from tabulark.sources.tables import write_tables
-from tabulark.storage import materialize
+from tabulark.sources.tables import write_report
+from tabulark.storage import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -23,17 +25,24 @@ SEED = 17
 
 
 def ratings_als_holdout(
-    spark: SparkSession, data_dir: PathLike, *, train_share: float = 0.8, seed: int = SEED
+    spark: SparkSession,
+    data_dir: PathLike,
+    *,
+    train_share: float = 0.8,
+    seed: int = SEED,
+    output: PathLike | None = None,
 ) -> DataFrame:
     """Fit on part of the ratings, predict all of them, and give the squared error on the rest.
 
     A prediction is null where the user or the item has no training row. The number of lines that
-    could not be read is logged.
+    could not be read is logged, and stored as ``output/report``.
     """
     lines = RATING_LINES.load(spark, data_dir)
     ratings = materialize(with_holdout(RATING.parse(lines), ["line_id"], train_share, seed))
-    log.info("Skipped %d unreadable rating lines", lines.count() - ratings.count())
-    predicted = factorize(training_part(ratings), seed=seed).predict(ratings)
+    skipped = lines.count() - ratings.count()
+    log.info("Skipped %d unreadable rating lines", skipped)
+    write_report(spark, output, [(skipped,)], "skipped_lines bigint")
+    predicted = materialize(factorize(training_part(ratings), seed=seed).predict(ratings))
     test_mse = held_out_part(predicted).agg(mean_squared_error("rating", "prediction"))
     return predicted.withColumn("test_mse", test_mse.scalar())
 
@@ -42,11 +51,10 @@ def ratings_als_factors(
     spark: SparkSession, data_dir: PathLike, *, seed: int = SEED, output: PathLike | None = None
 ) -> DataFrame:
     """Factorise all current ratings into ``output/user_factors`` and ``output/item_factors``."""
-    model = factorize(current_ratings(spark, data_dir), seed=seed)
-    stored = write_tables(output, user_factors=model.users, item_factors=model.items)
+    model = factorize(current_ratings(spark, data_dir), seed=seed).save(output)
     users, items = (
         table.select(F.lit(side), "id", "n_ratings", "vector")
-        for side, table in zip(("user", "item"), stored)
+        for side, table in (("user", model.users), ("item", model.items))
     )
     return users.union(items).toDF("side", "entity_id", "n_ratings", "factors")
 
@@ -60,3 +68,27 @@ def ratings_als_recommendations(
     return model.attach(materialize(model.recommend(ratings, count))).select(
         "user_id", "item_rank", "item_id", "score", "user_factors", "item_factors"
     )
+
+
+def ratings_saved_model_predictions(
+    spark: SparkSession, data_dir: PathLike, *, seed: int = SEED, output: PathLike | None = None
+) -> DataFrame:
+    """Store factors in ``output``, then load them to predict each user's latest fifth of ratings.
+
+    Those ratings take no part in the fit.
+    """
+    folder = output or scratch_folder(spark)
+    ratings = materialize(hold_out_recent(current_ratings(spark, data_dir), one_in=5))
+    factorize(ratings.where(~F.col("held_out")), seed=seed).save(folder)
+    return predict_pairs(ratings.where("held_out").select("user_id", "item_id", "rating"), folder)
+
+
+def predict_pairs(pairs: DataFrame, folder: PathLike) -> DataFrame:
+    """Add ``prediction`` and both vectors to rows of ``user_id`` and ``item_id``, without a fit.
+
+    ``folder`` is the output of any job that stores factors. Pairs with an id that the model has
+    not seen are left out.
+    """
+    vectors = ["user_factors", "item_factors"]
+    known = Factors.load(pairs.sparkSession, folder).attach(pairs).where(all_present(*vectors))
+    return known.select(*pairs.columns, dot_product(*vectors).alias("prediction"), *vectors)

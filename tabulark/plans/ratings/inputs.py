@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabulark.filesystem import PathLike
 from tabulark.operators.joins import with_group_values
+from tabulark.operators.ordering import with_position
 from tabulark.sources.datasets import RATING_LINES
 from tabulark.sources.records import RATING
 from tabulark.storage import materialize
@@ -37,6 +38,17 @@ def hold_out_latest(ratings: DataFrame) -> DataFrame:
     return marked.withColumn("held_out", F.col("line_id") == F.col("latest")).drop("latest")
 
 
+def hold_out_recent(ratings: DataFrame, one_in: int) -> DataFrame:
+    """Add ``held_out``, which is true on each user's last n / ``one_in`` ratings, rounded up.
+
+    Ratings are numbered in one sort of the whole table, so no user has to fit one task.
+    """
+    placed = with_position(ratings, ["user_id", F.desc("line_id")], "place")
+    marked = with_group_values(placed, "user_id", newest=F.min("place"), n=F.count("*"))
+    is_recent = (F.col("place") - F.col("newest")) * one_in < F.col("n")
+    return marked.select(*ratings.columns, is_recent.alias("held_out"))
+
+
 def centred(ratings: DataFrame) -> DataFrame:
     """Add ``weight``: the rating minus its user's mean, which evens out strict and lenient users.
 

@@ -76,14 +76,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return table
 
 
-def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+def materialize_bucketed(rows: DataFrame, key: str, buckets: int | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table that is grouped by ``key`` without a shuffle.
 
     A task writes one file for each bucket that it meets, so each should hold few keys.
     """
     spark = rows.sparkSession
     name = f"tabulark_{uuid.uuid4().hex}"
-    rows.write.bucketBy(shuffle_partitions(spark), key).saveAsTable(
+    rows.write.bucketBy(buckets or shuffle_partitions(spark), key).saveAsTable(
         name,
         format="parquet",
         path=filesystem.join(scratch_folder(spark), "rows"),

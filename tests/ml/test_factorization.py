@@ -1,44 +1,53 @@
 import numpy as np
 import pytest
 
-from tabulark.functions.statistics import mean_squared_error
-from tabulark.ml import factorization
-from tabulark.ml.least_squares import best_factors
-from tabulark.operators.sampling import held_out_part, training_part, with_holdout
-from tabulark.plans.ratings.inputs import current_ratings
+from tabulark.ml import least_squares
+from tabulark.ml.factorization import factorize
 from tabulark.sources.literal import from_rows
-from tests.support import assert_same_rows, plan_of, rows_of
 
+HOT_ITEM = 2**40
+SETTINGS = {"seed": 1, "rank": 3, "iterations": 2, "regularization": 0.1}
 
-@pytest.mark.usefixtures("no_broadcast")
-def test_one_side_gets_its_ridge_solution_from_partial_sums(spark):
+
+@pytest.fixture(scope="module")
+def ratings(spark):
+    """A third of the ratings are of one item."""
     draw = np.random.default_rng(0)
-    fixed = draw.normal(size=(40, 3))
-    ids = np.append(np.where(draw.random(900) < 0.4, 2**40, draw.integers(0, 30, 900)), 99)
-    others, values = draw.integers(0, 40, len(ids)), draw.uniform(0.5, 5, len(ids))
-    found = best_factors(
-        from_rows(spark, zip(ids, others, values), "id bigint, other bigint, rating double"),
-        from_rows(spark, enumerate(fixed.tolist()), "id bigint, vector array<double>"),
-        rank=3,
-        regularization=0.1,
-    )
-
-    expected = []
-    for each in np.unique(ids):
-        known, rated = fixed[others[ids == each]], values[ids == each]
-        vector = np.linalg.solve(known.T @ known + 0.1 * len(rated) * np.eye(3), known.T @ rated)
-        expected.append((int(each), len(rated), vector.tolist()))
-    assert_same_rows(rows_of(found), expected)
-    assert "partial_sum" in plan_of(found)
-
-
-def test_ratings_too_hot_for_a_block_are_fitted_as_well_without_blocks(
-    spark, medium_dir, monkeypatch
-):
-    monkeypatch.delattr(factorization, "ALS")
-    ratings = with_holdout(current_ratings(spark, medium_dir), ["line_id"], 0.8, seed=1)
-    model = factorization.factorize(training_part(ratings), seed=1, ratings_per_block=20)
-    variance = ratings.agg({"rating": "var_pop"}).first()[0]
-    for part, share in ((training_part, 0.25), (held_out_part, 0.5)):
-        error = model.predict(part(ratings)).agg(mean_squared_error("rating", "prediction"))
-        assert error.first()[0] < share * variance
+    items = np.where(np.arange(900) % 3 == 0, HOT_ITEM, draw.integers(-5, 25, 900))
+    rows = zip(draw.integers(0, 200, 900), items, draw.uniform(0.5, 5, 900))
+    return from_rows(spark, rows, "user_id bigint, item_id bigint, rating double")
+
+
+@pytest.fixture(scope="module")
+def split_model(ratings):
+    return factorize(ratings, ratings_per_block=60, **SETTINGS)
+
+
+def vectors(table):
+    return {row.id: np.array(row.vector) for row in table.collect()}
+
+
+def test_each_user_gets_the_ridge_solution_for_the_items(ratings, split_model):
+    items, rated = vectors(split_model.items), ratings.toPandas()
+    users = split_model.users.collect()
+    assert sorted(row.id for row in users) == sorted(rated.user_id.unique())
+    for user in users:
+        own = rated[rated.user_id == user.id]
+        known = np.array([items[item] for item in own.item_id])
+        matrix = known.T @ known + 0.1 * len(own) * np.eye(3)
+        assert user.n_ratings == len(own)
+        assert user.vector == pytest.approx(np.linalg.solve(matrix, known.T @ own.rating))
+
+
+def test_splitting_hot_ids_does_not_change_the_model(ratings, split_model):
+    whole = factorize(ratings, **SETTINGS)
+    for side in ("users", "items"):
+        found, expected = (vectors(getattr(model, side)) for model in (split_model, whole))
+        assert found.keys() == expected.keys()
+        assert all(np.allclose(found[key], expected[key]) for key in found)
+    assert split_model.items.where(f"id = {HOT_ITEM}").first().n_ratings == 300
+
+
+def test_no_block_holds_the_hot_item_whole(ratings):
+    _, by_item = least_squares._layouts(ratings, blocks=15, ratings_per_block=60)
+    assert max(row["count"] for row in by_item.groupBy("block").count().collect()) < 200
