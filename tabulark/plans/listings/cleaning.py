@@ -70,16 +70,21 @@ def listings_price_outliers(
 
 
 def listings_clean(spark: SparkSession, data_dir: PathLike, *, sigmas: float = 3.0) -> DataFrame:
-    """The modelling table: one complete, plausibly priced listing for each address.
+    """The modelling table: one complete, plausibly priced listing for each address."""
+    return cleaned(LISTINGS.load(spark, data_dir), sigmas).drop("listing_no")
+
+
+def cleaned(listings: DataFrame, sigmas: float = 3.0) -> DataFrame:
+    """The listings that are fit for modelling, with ``log_salescloseprice``.
 
     Assumable mortgages go first, because they distort prices. Outliers are then judged on the
     logarithm of the price, which unlike the price itself is close to normal. Of the complete
     listings that remain, each address keeps its earliest.
     """
-    listings = LISTINGS.load(spark, data_dir).drop(*UNUSED)
+    listings = listings.drop(*UNUSED)
     ordinary = without_values(listings, "assumablemortgage", ASSUMABLE)
     logged = ordinary.withColumn("log_salescloseprice", F.ln("salescloseprice"))
     complete = without_outliers(logged, "log_salescloseprice", sigmas).where(
         all_present(*listings.columns)
     )
-    return first_per_key(complete, ["streetaddress"], "listing_no").drop("listing_no")
+    return first_per_key(complete, ["streetaddress"], "listing_no")
