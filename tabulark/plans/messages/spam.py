@@ -7,16 +7,18 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulark import filesystem
 from tabulark.filesystem import PathLike
 from tabulark.functions.statistics import share
-from tabulark.ml.classification import fit_classifier, score
+from tabulark.ml.classification import fit_classifier, load_model, save_model, score
 from tabulark.ml.encoding import WORD_BUCKETS, word_hasher
 from tabulark.ml.metrics import auc_of_scores
 from tabulark.operators.sampling import held_out_part, training_part, with_holdout
 from tabulark.plans.messages.mail import mail_labelled_union
 from tabulark.sources.datasets import SMS_LINES
 from tabulark.sources.records import LABELLED_SMS
-from tabulark.storage import checkpoint
+from tabulark.sources.tables import read_table, write_report
+from tabulark.storage import checkpoint, scratch_folder
 
 
 def fit_spam_filter(messages: DataFrame, buckets: int = WORD_BUCKETS) -> PipelineModel:
@@ -34,9 +36,8 @@ def spam_classifier(
     seed: int = 17,
 ) -> DataFrame:
     """Train the filter on part of the mail, score all of it, and give the accuracy on the rest."""
-    mail = mail_labelled_union(spark, data_dir).withColumnRenamed("line", "text")
-    scored = _fit_and_score(with_holdout(mail, ["label", "line_id"], train_share, seed), buckets)
-    accuracy = held_out_part(scored).agg(share(F.col("prediction") == F.col("label"))).scalar()
+    scored = _fit_and_score(_split_mail(spark, data_dir, train_share, seed), buckets)
+    accuracy = _accuracy(held_out_part(scored)).scalar()
     return scored.select(
         "label", "line_id", "split", "probability", "prediction", accuracy.alias("test_accuracy")
     )
@@ -57,6 +58,56 @@ def sms_spam_classifier(
     return scored.select("line_id", "id", "label", "split", "probability", "prediction", test_auc)
 
 
+def spam_saved_model_scoring(
+    spark: SparkSession,
+    data_dir: PathLike,
+    *,
+    buckets: int = WORD_BUCKETS,
+    train_share: float = 0.8,
+    seed: int = 17,
+    output: PathLike | None = None,
+) -> DataFrame:
+    """Train, test and save the filter in ``output``, then load it to score mail and text messages.
+
+    The text messages are new to it. ``saved_accuracy`` is what it reached on the test mail.
+    """
+    folder = output or scratch_folder(spark)
+    mail = _split_mail(spark, data_dir, train_share, seed)
+    save_tested_filter(mail, folder, buckets)
+
+    source = F.when(F.col("label") == 1, "spam").otherwise("non_spam")
+    texts = LABELLED_SMS.parse(SMS_LINES.load(spark, data_dir)).drop("id")
+    new = texts.withColumns({"split": F.lit("new"), "source": F.lit("sms")})
+    return score_messages(mail.withColumn("source", source).unionByName(new), folder).select(
+        "source", "line_id", "label", "split", "probability", "prediction", "saved_accuracy"
+    )
+
+
+def save_tested_filter(messages: DataFrame, folder: PathLike, buckets: int = WORD_BUCKETS) -> None:
+    """Fit to the training part, and store ``spam_filter`` and a ``report`` of its test accuracy."""
+    spark, spam_filter = messages.sparkSession, fit_spam_filter(training_part(messages), buckets)
+    [accuracy] = _accuracy(score(spam_filter, held_out_part(messages))).first()
+    save_model(spark, spam_filter, filesystem.join(folder, "spam_filter"))
+    write_report(spark, folder, [(buckets, accuracy)], "buckets int, test_accuracy double")
+
+
+def score_messages(messages: DataFrame, folder: PathLike) -> DataFrame:
+    """Score any rows that have a ``text`` with the filter stored in ``folder``, without a fit."""
+    spark = messages.sparkSession
+    accuracy = read_table(spark, filesystem.join(folder, "report")).first().test_accuracy
+    scored = score(load_model(spark, filesystem.join(folder, "spam_filter")), messages)
+    return scored.withColumn("saved_accuracy", F.lit(accuracy).cast("double"))
+
+
+def _split_mail(spark: SparkSession, data_dir: PathLike, train: float, seed: int) -> DataFrame:
+    mail = mail_labelled_union(spark, data_dir).withColumnRenamed("line", "text")
+    return with_holdout(mail, ["label", "line_id"], train, seed)
+
+
+def _accuracy(scored: DataFrame) -> DataFrame:
+    return scored.agg(share(F.col("prediction") == F.col("label")))
+
+
 def _fit_and_score(split_messages: DataFrame, buckets: int) -> DataFrame:
     hashed = _hashed_once(word_hasher("text", buckets), split_messages)
     return score(_fit(training_part(hashed)), hashed)

@@ -4,7 +4,15 @@ import numpy as np
 import pytest
 
 from tabulark.plans.messages import mail, spam
-from tests.support import VALID_MESSAGES, assert_scored, checked_test_auc, sql_file, sql_rows
+from tabulark.sources.literal import from_rows
+from tests.support import (
+    VALID_MESSAGES,
+    assert_scored,
+    checked_test_auc,
+    pairwise_auc,
+    sql_file,
+    sql_rows,
+)
 
 
 def words_by_message(folder):
@@ -62,3 +70,17 @@ def test_the_text_message_filter(spark, large_dir):
     assert sorted(zip(scores.line_id)) == sorted(sql_rows(VALID_MESSAGES, large_dir))
     assert_scored(scores, train_share=0.8)
     assert checked_test_auc(scores) >= 0.88
+
+
+def test_the_tested_filter_is_stored_and_scores_new_messages(spark, large_dir, tmp_path):
+    scores = spam.spam_saved_model_scoring(spark, large_dir, output=tmp_path).toPandas()
+    test, new = (scores[scores.split == name] for name in ("test", "new"))
+    assert_scored(scores[scores.source != "sms"], train_share=0.8)
+    assert sorted(zip(new.line_id)) == sorted(sql_rows(VALID_MESSAGES, large_dir))
+    [accuracy] = scores.saved_accuracy.unique()
+    assert accuracy == pytest.approx((test.label == test.prediction).mean()) and accuracy >= 0.85
+    assert pairwise_auc(new.label, new.probability) >= 0.88
+
+    unlabelled = from_rows(spark, [("a b  c",), (" c b a",)], "text string")
+    first, second = spam.score_messages(unlabelled, tmp_path).collect()
+    assert (first.probability, first.saved_accuracy) == (second.probability, accuracy)
