@@ -41,6 +41,7 @@ def fit_clusters(
     """Find ``k`` clusters from a seeded k-means|| start; fewer only if different points are fewer.
 
     Args:
+        max_iterations: The most times that centres move, in all phases together.
         min_gain: The share of the cost that a further iteration must save to be carried out.
     """
     if points.isEmpty():
@@ -50,7 +51,7 @@ def fit_clusters(
     centres = sorted(tuple(centre.tolist()) for centre in model.clusterCenters())
     remaining = max_iterations - model.summary.numIter
     for _ in range(k):
-        refined = refine_clusters(points, axes, centres, remaining, min_gain)
+        refined, remaining = _refined(points, axes, centres, remaining, min_gain)
         clusters = [cluster for cluster in refined if cluster.n_points]
         if len(clusters) == k or total_cost(clusters) == 0:
             break
@@ -80,15 +81,25 @@ def refine_clusters(
     A centre without points stays. Once moving would save no more than the share ``min_gain`` of
     the cost, the remaining iterations are skipped.
     """
-    if not centres:
-        return []
+    return _refined(points, axes, centres, iterations, min_gain)[0] if centres else []
+
+
+def _refined(
+    points: DataFrame,
+    axes: Sequence[str],
+    centres: Sequence[Point],
+    iterations: int,
+    min_gain: float,
+) -> tuple[list[Cluster], int]:
+    """The refined clusters, and how many of the iterations are left."""
     clusters = _measure(points, axes, centres)
-    for _ in range(iterations):
+    while iterations > 0:
         gain = sum(each.n_points * math.dist(each.centre, each.mean) ** 2 for each in clusters)
         if gain <= min_gain * total_cost(clusters):
             break
         clusters = _measure(points, axes, [each.mean for each in clusters])
-    return clusters
+        iterations -= 1
+    return clusters, iterations
 
 
 def total_cost(clusters: Sequence[Cluster]) -> float:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +26,10 @@ from tabulark.operators.frequencies import category_dictionary
 from tabulark.operators.profiling import as_rows
 from tabulark.operators.sampling import held_out_part, training_part, with_folds, with_holdout
 from tabulark.plans.flights.inputs import TIMINGS, flights_and_planes
+from tabulark.session import run_together
 from tabulark.sources.datasets import FLIGHTS
 from tabulark.sources.literal import from_rows
+from tabulark.sources.tables import write_report
 from tabulark.storage import materialize, output_folder
 
 log = logging.getLogger(__name__)
@@ -83,9 +86,14 @@ def late_arrival_model(
     """Fit logistic regression on a training part and score every complete flight.
 
     ``test_auc`` is the ROC area on the other part. The table's shape before and after dropping
-    incomplete flights is logged. Given an ``output`` folder, the model is stored there.
+    incomplete flights is logged. Given an ``output`` folder, that ``report`` and the ``model`` are
+    stored there.
     """
-    flights = with_holdout(_complete_flights(spark, data_dir), _KEY, train_share, seed)
+    measure = late_arrival_table_shape(spark, data_dir).collect
+    shapes, complete = run_together(spark, [measure, partial(_complete_flights, spark, data_dir)])
+    log.info("Rows and columns: %s joined, %s complete", *(shape[1:] for shape in shapes))
+    write_report(spark, output, shapes, "stage string, n_rows bigint, n_columns int")
+    flights = with_holdout(complete, _KEY, train_share, seed)
     training = collapse_equal_rows(training_part(flights), [*FEATURES, "label"])
     model = fit_classifier(materialize(training), _encoder(), LogisticRegression())
     if output is not None:
@@ -148,12 +156,7 @@ def late_arrival_grid_search(
 def _complete_flights(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """The flights fit for modelling, stored so that the join and the parsing happen once."""
     joined = flights_and_planes(spark, data_dir, required=TIMINGS)
-    complete = materialize(joined.where(all_present(*FEATURES)).select(*_KEY, "label", *FEATURES))
-    # The join itself keeps every flight, so both counts come from Parquet footers.
-    before = FLIGHTS.load(spark, data_dir).count(), len(joined.columns)
-    after = complete.count(), len(complete.columns)
-    log.info("Rows and columns: %s joined, %s complete and used", before, after)
-    return complete
+    return materialize(joined.where(all_present(*FEATURES)).select(*_KEY, "label", *FEATURES))
 
 
 def _encoder() -> FeatureEncoder:

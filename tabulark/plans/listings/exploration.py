@@ -13,6 +13,7 @@ from tabulark.functions.statistics import line_fit, skewness
 from tabulark.operators.profiling import describe, log_histogram, schema_report
 from tabulark.operators.sampling import sample_by_key
 from tabulark.sources.datasets import LISTINGS
+from tabulark.sources.tables import write_report
 
 log = logging.getLogger(__name__)
 
@@ -31,13 +32,16 @@ def listings_describe(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     return describe(LISTINGS.load(spark, data_dir), MEASURES)
 
 
-def listings_explore(spark: SparkSession, data_dir: PathLike) -> DataFrame:
+def listings_explore(
+    spark: SparkSession, data_dir: PathLike, *, output: PathLike | None = None
+) -> DataFrame:
     """One row with the table's shape, price statistics and the trend of price with living area.
 
-    The column names and types are logged.
+    The column names and types are logged, and stored as ``output/report``.
     """
     listings = LISTINGS.load(spark, data_dir)
     log.info("Listing columns: %s", ", ".join(map(" ".join, listings.dtypes)))
+    write_report(spark, output, listings.dtypes, "column_name string, type string")
     trend = line_fit(PRICE, "livingarea")
     return listings.agg(
         F.count("*").alias("n_rows"),

@@ -20,6 +20,7 @@ from tabulark.functions.text import (
 from tabulark.operators.cleaning import distinct_with_copies
 from tabulark.sources.datasets import VOTERS
 from tabulark.sources.delimited import Dialect
+from tabulark.sources.tables import write_report
 from tabulark.storage import cached, timed_count
 
 log = logging.getLogger(__name__)
@@ -52,18 +53,25 @@ def voters_csv_load(
 
 
 def voters_clean(
-    spark: SparkSession, data_dir: PathLike, *, rule: PiecesRule | None = None
+    spark: SparkSession,
+    data_dir: PathLike,
+    *,
+    rule: PiecesRule | None = None,
+    output: PathLike | None = None,
 ) -> DataFrame:
     """The votes that have a name, with its parts and a unique ``row_id`` that may have gaps.
 
-    The result is cached, counted twice and released again; the log shows what caching saves.
+    The result is cached, counted twice and released again. The log and ``output/report`` show what
+    caching saves.
     """
     cleaned = with_name_parts(_named_votes(spark, data_dir), rule).withColumn(
         "row_id", F.monotonically_increasing_id()
     )
     with cached(cleaned):
-        for source in ("the input", "the cache"):
-            log.info("Counted %d votes in %.3f seconds from %s", *timed_count(cleaned), source)
+        counts = [(*timed_count(cleaned), source) for source in ("the input", "the cache")]
+    for count in counts:
+        log.info("Counted %d votes in %.3f seconds from %s", *count)
+    write_report(spark, output, counts, "n_rows bigint, seconds double, source string")
     return cleaned
 
 

@@ -4,11 +4,13 @@ import pytest
 
 from tabulark.plans.listings import cleaning, exploration
 from tabulark.sources.datasets import LISTINGS
+from tabulark.sources.tables import read_table
 from tests.support import rows_of, sql_rows, within_chance, write_dataset
 
 
-def test_exploring_reports_the_column_types(spark, small_dir, caplog):
-    exploration.listings_explore(spark, small_dir)
+def test_exploring_reports_the_column_types(spark, small_dir, caplog, tmp_path):
+    exploration.listings_explore(spark, small_dir, output=tmp_path)
+    assert rows_of(read_table(spark, tmp_path / "report")) == LISTINGS.load(spark, small_dir).dtypes
     assert "listing_no bigint, streetnumbernumeric int" in caplog.text
 
 

@@ -3,6 +3,7 @@ import re
 import numpy as np
 
 from tabulark.plans.voters.votes import voter_title_values, voters_clean
+from tabulark.sources.tables import read_table
 from tests.support import assert_same_rows, plan_of, rows_of, sql_rows
 
 NAMED = "SELECT * FROM voters WHERE voter_name IS NOT NULL"
@@ -43,3 +44,9 @@ def test_values_by_title(spark, medium_dir):
     assert np.abs(draws - np.linspace(0, 1, len(draws))).max() <= 3 / np.sqrt(len(draws))
     assert rows_of(voter_title_values(spark, medium_dir, seed=3)) == rows_of(valued)
     assert rows_of(voter_title_values(spark, medium_dir, seed=4)) != rows_of(valued)
+
+
+def test_both_counts_are_stored_with_their_times(spark, small_dir, tmp_path):
+    cleaned = voters_clean(spark, small_dir, output=tmp_path)
+    report = read_table(spark, tmp_path / "report").collect()
+    assert [(row.n_rows, row.seconds > 0) for row in report] == [(cleaned.count(), True)] * 2

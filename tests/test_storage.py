@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -5,8 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabulark.session import fallback_settings, run_together
-from tabulark.storage import cached, checkpoint, materialize, shared_folder
-from tests.support import rows_of, session_setting
+from tabulark.storage import (
+    cached,
+    checkpoint,
+    materialize,
+    materialize_bucketed,
+    release,
+    shared_folder,
+)
+from tests.support import plan_of, rows_of, session_setting
 
 
 def test_intermediate_tables_go_to_the_configured_folder(spark, tmp_path):
@@ -59,3 +67,19 @@ def test_concurrent_actions_keep_their_order_and_the_callers_properties(spark):
     actions = [spark.range(3).count, lambda: context.getLocalProperty("tabulark.owner")]
     assert run_together(spark, actions) == [3, "caller"]
     assert run_together(spark, []) == []
+
+
+def test_only_scratch_tables_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    tables = materialize(spark.range(3)), spark.read.parquet(str(tmp_path / "given"))
+    files = [Path(urlparse(table.inputFiles()[0]).path) for table in tables]
+    release(*tables)
+    assert [file.exists() for file in files] == [False, True]
+
+
+def test_a_bucketed_table_is_grouped_without_a_shuffle_and_leaves_no_catalog_entry(spark):
+    table = materialize_bucketed(spark.range(90).withColumn("key", F.col("id") % 3), "key")
+    counts = table.groupBy("key").count()
+    assert "Exchange" not in plan_of(counts)
+    assert sorted(rows_of(counts)) == [(0, 30), (1, 30), (2, 30)]
+    assert all(listed.isTemporary for listed in spark.catalog.listTables())
