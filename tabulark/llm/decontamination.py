@@ -55,12 +55,12 @@ def with_contamination(
     if window < 1:
         raise ValueError("A window has at least one word")
     found, stored = documents, []
-    earlier = [F.array().cast(SPANS), F.array().cast("array<string>")]
+    earlier = [F.array().cast(SPANS), F.array().cast("array<string>"), F.lit(0)]
     for number, (item_ids, items) in enumerate(_parts(benchmark, part_bytes)):
         if number:
             found = materialize(found)
             release(*stored)
-            stored, earlier = [found], [F.col("hit_spans"), F.col("item_ids")]
+            stored, earlier = [found], map(F.col, ("hit_spans", "item_ids", "longest_match"))
         search = partial(_search_shard, item_ids.cast(pa.string()), items, window)
         inputs = [column(text), *earlier]
         found = with_computed(found, inputs, search, _FINDINGS, chunk_bytes=shard_bytes)
@@ -130,12 +130,13 @@ def _search_shard(
     texts: pa.Array,
     earlier_spans: pa.Array,
     earlier_ids: pa.Array,
+    earlier_longest: pa.Array,
 ) -> tuple:
     """The findings for one shard, merged with those of the earlier parts of the benchmark."""
     words = _words(texts)
     index = SuffixArray(words)
     text_of, item_of = words.owners(), items.owners()
-    longest = np.zeros(len(texts), np.int64)
+    longest = earlier_longest.to_numpy().astype(np.int64)
     found = [set(ids) for ids in earlier_ids.to_pylist()]
     origins = np.repeat(words.bounds[:-1], pc.list_value_length(earlier_spans).to_numpy())
     starts, ends = ([origins + side.to_numpy()] for side in earlier_spans.flatten().flatten())
