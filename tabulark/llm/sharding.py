@@ -40,19 +40,20 @@ class SlotMap:
     def rebalanced(self, sizes: Sequence[int], shards: int, tolerance: float = 0.02) -> SlotMap:
         """The next version, for slots of these sizes; this one if no slot has to move.
 
-        Slots leave only shards that were removed or exceed an even share by over ``tolerance``.
-        They go, largest first, to whichever shard is then the lightest.
+        Slots leave only shards that were removed or exceed an even share: by over ``tolerance``,
+        unless there are new shards to fill. They go, largest first, to the lightest shard.
         """
         if not 1 <= shards <= len(self.owners):
             raise ValueError(f"{len(self.owners)} slots cannot fill {shards} shards")
         owners = [None if owner is None or owner >= shards else owner for owner in self.owners]
-        largest_first = sorted(range(len(owners)), key=lambda slot: -sizes[slot])
         share, loads = sum(sizes) / shards, _loads(owners, sizes)
-        heavy = {shard for shard in range(shards) if loads[shard] > share * (1 + tolerance)}
-        for slot in largest_first:
-            if owners[slot] in heavy and 0 < sizes[slot] <= loads[owners[slot]] - share:
-                loads[owners[slot]] -= sizes[slot]
+        allowed = share if shards > self.shards else share * (1 + tolerance)
+        heavy = {shard for shard in range(shards) if loads[shard] > allowed}
+        for slot, size in enumerate(sizes):
+            if owners[slot] in heavy and 0 < size <= loads[owners[slot]] - share:
+                loads[owners[slot]] -= size
                 owners[slot] = None
+        largest_first = sorted(range(len(owners)), key=lambda slot: -sizes[slot])
         _deal([slot for slot in largest_first if sizes[slot]], sizes, owners, shards)
         # Slots that are empty today are dealt by count, so that later records spread evenly.
         _deal(largest_first, [1] * len(owners), owners, shards)
