@@ -12,7 +12,7 @@ reaches its bucket once for each block, not once for each copy.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 from typing import NamedTuple
@@ -21,15 +21,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tabulark.functions.columns import column
-from tabulark.llm.batches import CHUNK_BYTES, ROW_BYTES, as_bytes
+from tabulark.llm.batches import CHUNK_BYTES, as_bytes
+from tabulark.llm.blocks import Blocks, per_block
 from tabulark.llm.words import SPANS, Spans, Words, window_hashes
 from tabulark.session import shuffle_partitions
 from tabulark.sources.literal import from_rows
-from tabulark.storage import materialize, materialize_bucketed, release
+from tabulark.storage import materialize, release
 
 # Most windows of this many words are unique in prose, so shorter ones would rule out little.
 _FIRST_LENGTH = 8
@@ -65,9 +64,8 @@ def with_repeats_removed(
         raise ValueError("A window has at least one word")
     added = StructType.fromDDL(_RESULTS)
     names = [name for name in documents.columns if name.lower() not in added.names]
-    stored = ["text" if name == text else f"_{place}" for place, name in enumerate(names)]
-    others = {alias: name for alias, name in zip(stored, names) if name != text}
-    blocks = _store_in_blocks(documents, text, others, block_bytes)
+    blocks = Blocks.store(documents, text, names, block_bytes)
+    stored = blocks.carried.names
     for level in _levels(blocks, window, block_bytes):
         if level.length == window:
             break
@@ -81,8 +79,8 @@ def with_repeats_removed(
         kept = pa.array(_without_spans(texts, words, spans), pa.binary()).view(pa.string())
         return [*block.select(stored).columns, words.counts, words.spans_by_text(spans), kept]
 
-    schema = StructType([*blocks.select(stored).schema, *added])
-    return _per_block(blocks, level.answers, cut, schema).toDF(*names, *added.names)
+    schema = StructType([*blocks.carried, *added])
+    return per_block(blocks.table, level.answers, cut, schema).toDF(*names, *added.names)
 
 
 def repeat_lengths(
@@ -93,7 +91,7 @@ def repeat_lengths(
     Returns:
         ``length`` and ``repeated_windows``, to choose the window of ``with_repeats_removed`` from.
     """
-    blocks = _store_in_blocks(documents, text, {}, block_bytes)
+    blocks = Blocks.store(documents, text, [], block_bytes)
     schema = StructType.fromDDL("length bigint, repeated_windows bigint")
     totals = [from_rows(documents.sparkSession, [], schema)]
     for length, answers in _levels(blocks, shortest, block_bytes):
@@ -103,7 +101,7 @@ def repeat_lengths(
             return [[length], [len(_repeated_starts(hashes, length, answers))]]
 
         if length >= shortest:
-            totals.append(materialize(_per_block(blocks, answers, tally, schema)))
+            totals.append(materialize(per_block(blocks.texts, answers, tally, schema)))
     return (
         reduce(DataFrame.union, totals)
         .where(F.col("repeated_windows") > 0)
@@ -112,42 +110,17 @@ def repeat_lengths(
     )
 
 
-def _store_in_blocks(
-    documents: DataFrame, text: str, others: dict[str, str], block_bytes: int
-) -> DataFrame:
-    """Fix each row's block and place in it, so that every pass and retry sees the same blocks."""
-
-    def bytes_before(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        total = 0
-        for batch in batches:
-            sizes = batch.to_numpy()
-            yield pa.array(total + np.cumsum(sizes) - sizes)
-            total += sizes.sum()
-
-    size = F.coalesce(F.octet_length(column(text)), F.lit(0)).cast("bigint") + ROW_BYTES
-    rows = documents.select(
-        column(text).alias("text"),
-        size.alias("size"),
-        F.arrow_udf(bytes_before, "bigint").asNondeterministic()(size).alias("place"),
-        *(column(name).alias(alias) for alias, name in others.items()),
-    )
-    partition = F.shiftleft(F.spark_partition_id().cast("bigint"), 32)
-    block = partition + F.floor(F.col("place") / block_bytes)
-    return materialize_bucketed(rows.withColumn("block", block), "block")
-
-
-def _levels(blocks: DataFrame, window: int, block_bytes: int) -> Iterator[_Level]:
+def _levels(blocks: Blocks, window: int, block_bytes: int) -> Iterator[_Level]:
     """Double the length, by way of ``window``, up to the first level without candidates.
 
     A level's answers are deleted once the next level has been asked for.
     """
-    spark = blocks.sparkSession
-    total_bytes = blocks.agg(F.sum("size")).first()[0] or 0
+    spark = blocks.table.sparkSession
+    total_bytes = blocks.table.agg(F.sum("size")).first()[0] or 0
     buckets = max(shuffle_partitions(spark), total_bytes // (2 * block_bytes))
-    texts = blocks.select("block", "place", "text")
     level = _Level(0, from_rows(spark, [], _MESSAGES))
     for length in _lengths(window):
-        questions = _questions(texts, level, length, buckets, decisive=length >= window)
+        questions = _questions(blocks.texts, level, length, buckets, decisive=length >= window)
         answers = materialize(questions.groupBy("bucket").applyInArrow(_answer, _MESSAGES))
         release(level.answers)
         yield (level := _Level(length, answers))
@@ -161,22 +134,6 @@ def _lengths(window: int) -> Iterator[int]:
     return (-((-window << step) >> halvings) for step in count())
 
 
-def _per_block(
-    blocks: DataFrame,
-    answers: DataFrame,
-    compute: Callable[[pa.Table, pa.Table], list],
-    schema: StructType,
-) -> DataFrame:
-    """Make columns of each block's rows and the answers to it, both in a fixed order."""
-    arrow_schema = to_arrow_schema(schema)
-
-    def evaluate(block: pa.Table, answers: pa.Table) -> pa.Table:
-        columns = compute(block.sort_by("place"), answers.sort_by("bucket"))
-        return pa.table(columns, schema=arrow_schema)
-
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(evaluate, schema)
-
-
 def _questions(
     blocks: DataFrame, previous: _Level, length: int, buckets: int, *, decisive: bool
 ) -> DataFrame:
@@ -211,7 +168,7 @@ def _questions(
         addresses = [-1 - number, *bucket_of_key[firsts].tolist()]
         return [[number] * len(addresses), addresses, [note, *payloads]]
 
-    return _per_block(blocks, previous.answers, ask, StructType.fromDDL(_MESSAGES))
+    return per_block(blocks, previous.answers, ask, StructType.fromDDL(_MESSAGES))
 
 
 def _answer(questions: pa.Table) -> pa.Table:
@@ -230,7 +187,7 @@ def _repeated_starts(hashes: np.ndarray, length: int, answers: pa.Table) -> np.n
     """The candidates of a block that occur twice in it or, by the answers, in another block."""
     if not answers.num_rows:
         return np.empty(0, np.int64)
-    note, *replies = as_bytes(answers["payload"])
+    note, *replies = as_bytes(answers.sort_by("bucket")["payload"])
     starts = np.flatnonzero(_unpacked(note))
     _, key, copies = np.unique(
         window_hashes(hashes, length)[starts], return_inverse=True, return_counts=True
