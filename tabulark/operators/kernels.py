@@ -37,13 +37,13 @@ def sparse_block(probes: pa.Table, lists: pa.Table, decimals: int) -> pa.Table:
     """Multiply the probe entries of a block with the lists of target entries that they touch.
 
     Args:
-        probes: ``id``, ``dim``, ``segment``, ``weight`` and ``keep``: the number of best partners
-            to return for that id, or 0 for all.
-        lists: ``dim``, ``segment``, the ids of its targets as ``keys``, and their ``weights``.
+        probes: ``id``, ``dim``, ``weight`` and ``keep``: the number of best partners to return for
+            that id, or 0 for all.
+        lists: ``dim``, the ids of its targets as ``keys``, and their ``weights``.
     """
     targets = _unpacked(lists)
-    places = lists.select(["dim", "segment"]).append_column("list", [np.arange(len(lists))])
-    probes = probes.join(places, ["dim", "segment"], join_type="inner", use_threads=False)
+    places = lists.select(["dim"]).append_column("list", [np.arange(len(lists))])
+    probes = probes.join(places, "dim", join_type="inner", use_threads=False)
     probes = probes.sort_by([("id", "ascending"), ("dim", "ascending")])
     ids, weights, keeps, touched = (probes[n].to_numpy() for n in ("id", "weight", "keep", "list"))
 
@@ -152,9 +152,9 @@ def _unpacked(lists: pa.Table) -> _Lists:
 
 
 def _runs(values: np.ndarray) -> list[slice]:
-    """The stretches of equal values in an array that is not empty."""
+    """The stretches of equal values in an array."""
     edges = [0, *np.flatnonzero(values[1:] != values[:-1]) + 1, len(values)]
-    return [slice(start, stop) for start, stop in pairwise(edges)]
+    return [slice(start, stop) for start, stop in pairwise(edges) if start < stop]
 
 
 def _largest(values: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:

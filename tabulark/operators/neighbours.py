@@ -7,17 +7,19 @@ after which a similarity is a dot product.
 from __future__ import annotations
 
 import logging
-import math
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.functions.numbers import dot_product, in_steps
-from tabulark.operators.dense_products import largest_dense_products
+from tabulark.functions.numbers import in_steps
 from tabulark.operators.joins import with_group_values
 from tabulark.operators.ordering import top_per_group
-from tabulark.operators.sparse_products import largest_sparse_products, products_of_pairs
+from tabulark.operators.sparse_products import (
+    ENTRIES_PER_BLOCK,
+    largest_sparse_products,
+    products_of_pairs,
+)
 from tabulark.session import run_together
 from tabulark.storage import materialize
 
@@ -32,9 +34,6 @@ DEPTH = 256
 
 _ENTRY = ("id", "dim", "weight")
 
-# Which crowded dimensions a vector has is held in the bits of one bigint.
-_MOST_CROWDED = 64
-
 
 def unit_vectors(entries: DataFrame) -> DataFrame:
     """Scale each vector to length 1 and store the result. Zero vectors have no direction and go."""
@@ -43,24 +42,21 @@ def unit_vectors(entries: DataFrame) -> DataFrame:
     return materialize(measured.where(F.col("length") > 0).select("id", "dim", scaled))
 
 
-def nearest_neighbours(vectors: DataFrame, count: int, *, crowded_work: float = 4096) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, count: int, *, entries_per_block: int = ENTRIES_PER_BLOCK
+) -> DataFrame:
     """Each unit vector's ``count`` most similar others, exactly.
 
-    A dimension shared by n vectors gives n*n products. One that would cost more than
-    ``crowded_work`` products for each entry of the whole table is *crowded*: its products are not
-    enumerated but searched with a bound that proves which of them cannot matter. That search has
-    to turn the vectors' other partners into rows, so it pays only for very large dimensions.
+    A dimension shared by n vectors costs n*n multiplications. They are spread over tiles of a
+    bounded size, and only each vector's best partners leave a tile.
 
     Returns:
         ``id``, ``other``, ``similarity``, ``n_common`` dimensions and ``rank``, counted from 1.
     """
-    sizes = vectors.groupBy("dim").count()
-    too_large = F.col("count") > math.sqrt(crowded_work * vectors.count())
-    largest = sizes.where(too_large).orderBy(F.desc("count")).limit(_MOST_CROWDED)
-    crowded = [row.dim for row in largest.collect()]
-    if crowded:
-        return _best(_candidates_with_crowds(vectors, crowded, count), count)
-    return _best(largest_sparse_products(vectors, vectors, count, decimals=DECIMALS), count)
+    products = largest_sparse_products(
+        vectors, vectors, count, decimals=DECIMALS, entries_per_block=entries_per_block
+    )
+    return _best(products, count)
 
 
 def approximate_neighbours(
@@ -71,24 +67,14 @@ def approximate_neighbours(
     A vector is compared only with the ``depth`` most promising entries of each of its dimensions,
     and its best partners then get their exact similarity. The result is audited against an exact
     search for ``audited`` random vectors. The depth grows until their similarities sum to
-    ``quality`` times the best possible, at worst up to a complete search. That is made at once
-    where it costs no more than a first attempt and its audit would.
+    ``quality`` times the best possible, at worst up to a complete search.
 
     Returns:
         ``id``, ``other``, ``similarity`` and ``rank``, counted from 1.
     """
     vectors = vectors.where(F.col("weight") != 0)
-    sizes = materialize(vectors.groupBy("dim").agg(F.count("*").cast("double").alias("size")))
-    size = F.col("size")
-    longest, products, entries = sizes.agg(F.max(size), F.sum(size * size), F.sum(size)).first()
-
-    def exact(probes: DataFrame) -> DataFrame:
-        found = largest_sparse_products(probes, vectors, count, decimals=DECIMALS)
-        return _best(found.drop("n_common"), count)
-
-    if not entries or products <= 2 * depth * entries:
-        return exact(vectors)
-    offered = _with_promise(vectors.join(sizes, "dim"))
+    sized = with_group_values(vectors, "dim", size=F.count("*"))
+    offered = materialize(_with_promise(sized))
     audit = materialize(vectors.select("id").distinct().orderBy(F.xxhash64("id")).limit(audited))
 
     def of_audit(rows: DataFrame) -> DataFrame:
@@ -97,10 +83,13 @@ def approximate_neighbours(
     def total(neighbours: DataFrame) -> float:
         return of_audit(neighbours).agg(F.sum("similarity")).first()[0] or 0.0
 
+    def best_possible() -> float:
+        exact = largest_sparse_products(of_audit(vectors), vectors, count, decimals=DECIMALS)
+        return total(_best(exact, count))
+
     search = partial(_search_to_depth, vectors, offered, count)
-    found, possible = run_together(
-        vectors.sparkSession, [partial(search, depth), lambda: total(exact(of_audit(vectors)))]
-    )
+    steps = [partial(search, depth), best_possible, offered.agg(F.zeroifnull(F.max("size"))).first]
+    found, possible, [longest] = run_together(vectors.sparkSession, steps)
     while (reached := total(found)) < quality * possible and depth < longest:
         depth *= 4
         found = search(depth)
@@ -121,7 +110,7 @@ def _with_promise(sized_entries: DataFrame) -> DataFrame:
     """
     reach = F.sum(F.col("weight") ** 2 * F.col("size"))
     promise = (F.abs("weight") * F.col("reach")).alias("promise")
-    return with_group_values(sized_entries, "id", reach=reach).select(*_ENTRY, promise)
+    return with_group_values(sized_entries, "id", reach=reach).select(*_ENTRY, "size", promise)
 
 
 def _search_to_depth(vectors: DataFrame, offered: DataFrame, count: int, depth: int) -> DataFrame:
@@ -130,52 +119,3 @@ def _search_to_depth(vectors: DataFrame, offered: DataFrame, count: int, depth:
     estimates = largest_sparse_products(vectors, materialize(targets), places, decimals=DECIMALS)
     shortlist = top_per_group(estimates, ["id"], [F.desc("dot"), "other"], places)
     return materialize(_best(products_of_pairs(materialize(shortlist), vectors), count))
-
-
-def _candidates_with_crowds(vectors: DataFrame, crowded: list[int], count: int) -> DataFrame:
-    """Exact products for a set of pairs that includes each vector's best ``count``.
-
-    Pairs that share an ordinary dimension come from the sparse product. Any other pair's
-    similarity lies wholly in the few crowded dimensions, where a dense search finds the best.
-    """
-    is_crowded = F.col("dim").isin(crowded)
-    sparse = vectors.where(~is_crowded)
-    dense = materialize(_dense_parts(vectors.where(is_crowded), crowded))
-
-    probes = sparse.join(dense.select("id", "dims"), "id", "left")
-    keep = F.when(F.col("dims").isNull(), count).otherwise(0)
-    linked = materialize(largest_sparse_products(probes, sparse, keep, decimals=DECIMALS))
-
-    # Of vectors that are equal throughout, only the lowest ids can win the tie for a place.
-    mixed = sparse.where(F.col("weight") != 0).select("id").distinct()
-    copies = top_per_group(dense.join(mixed, "id", "left_anti"), ["vector"], ["id"], count + 1)
-    targets = dense.join(mixed, "id", "left_semi").unionByName(copies.drop("rank"))
-    known = linked.select("id", "other").union(dense.select("id", "id"))
-    queries = dense.where(F.exists("vector", lambda weight: weight != 0))
-    unlinked = largest_dense_products(queries, targets, known, count, decimals=DECIMALS)
-
-    pairs = linked.unionByName(
-        materialize(unlinked.select("id", "other")), allowMissingColumns=True
-    )
-    pairs = pairs.join(dense, "id", "left")
-    pairs = pairs.join(dense.toDF("other", "other_vector", "other_dims"), "other", "left")
-    shared = F.bit_count(F.col("dims").bitwiseAND(F.col("other_dims")))
-    return pairs.select(
-        "id",
-        "other",
-        (F.zeroifnull("dot") + F.zeroifnull(dot_product("vector", "other_vector"))).alias("dot"),
-        (F.zeroifnull("n_common") + F.zeroifnull(shared)).alias("n_common"),
-    )
-
-
-def _dense_parts(entries: DataFrame, dims: list[int]) -> DataFrame:
-    """Each id's weights in ``dims`` as a ``vector``, and as bits the ``dims`` it has entries in."""
-    weights = F.map_from_entries(F.collect_list(F.struct("dim", "weight")))
-    bits = F.create_map(
-        *(part for n, dim in enumerate(dims) for part in (F.lit(dim), F.expr(f"1L << {n}")))
-    )
-    gathered = entries.groupBy("id").agg(
-        weights.alias("weights"), F.bit_or(bits[F.col("dim")]).alias("dims")
-    )
-    vector = F.array(*(F.zeroifnull(F.col("weights")[dim]) for dim in dims))
-    return gathered.select("id", vector.alias("vector"), "dims")

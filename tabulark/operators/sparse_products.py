@@ -8,32 +8,37 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.operators.joins import tiled_join
+from tabulark.operators.joins import salted_join, tiled_join
 from tabulark.operators.kernels import pair_block, sparse_block
-from tabulark.session import shuffle_partitions
+from tabulark.session import run_together, shuffle_partitions
 from tabulark.storage import materialize
 
-# A block receives at most about one 16-byte entry for each product: 128 MB.
-PRODUCTS_PER_BLOCK = 2**23
+# The 16-byte entries that one task works on at a time: 64 MB.
+ENTRIES_PER_BLOCK = 2**22
+
+# A block of probes is this much smaller, which leaves room for the lists that they touch.
+_PROBE_SHARE = 128
 
 
 def largest_sparse_products(
     probes: DataFrame,
     targets: DataFrame,
-    keep: Column | int,
+    keep: int,
     *,
     decimals: int,
-    products_per_block: int = PRODUCTS_PER_BLOCK,
+    entries_per_block: int = ENTRIES_PER_BLOCK,
 ) -> DataFrame:
     """For each probe vector, the other target vectors with the largest dot products.
 
-    A block holds some probes and the target entries in the dimensions that they touch, and returns
-    only each probe's best partners. A probe that is too much work for one block is split over
-    several, whose partial sums are then added up.
+    The product is tiled in both directions. Probes are dealt into groups, and targets into as many
+    parts as it takes for the lists that a group touches to fit a block, however long some of them
+    are. A block multiplies one group with one part and returns only each probe's best partners. A
+    probe that is too long for a group is split over several, whose partial sums are added up.
 
     Args:
         keep: How many partners a probe needs, or 0 for all that share a dimension with it.
@@ -41,29 +46,39 @@ def largest_sparse_products(
 
     Returns:
         ``id``, ``other``, their exact ``dot`` and ``n_common``, the dimensions that both have.
-        A split probe can have more than ``keep`` rows.
+        A probe can have more than ``keep`` rows.
     """
-    sizes = materialize(targets.groupBy("dim").agg(F.count("*").alias("size")))
-    segments = F.ceil(F.col("size") / max(products_per_block // 128, 1))
-    segment = F.pmod(F.xxhash64("id"), segments)
-    segmented = targets.join(sizes, "dim").withColumn("segment", segment)
-    lists = _packed(segmented, ["dim", "segment"], "id")
-
-    probes = probes.join(sizes, "dim")
-    placed, any_split = _dealt_into_blocks(
-        probes.withColumn("segment", F.explode(F.sequence(F.lit(0), segments - 1))),
-        work=probes.groupBy("id").agg(F.sum("size").alias("products")),
-        split_by=["dim", "segment"],
-        products_per_block=products_per_block,
+    spark, group_size = probes.sparkSession, max(entries_per_block // _PROBE_SHARE, 1)
+    sizes, lengths = run_together(
+        spark,
+        [
+            partial(materialize, _sizes_and_demands(probes, targets)),
+            partial(materialize, probes.groupBy("id").agg(F.count("*").alias("length"))),
+        ],
+    )
+    entries, longest = (n or 0 for n in lengths.agg(F.sum("length"), F.max("length")).first())
+    groups = max(shuffle_partitions(spark), math.ceil(entries / group_size))
+    copies = F.least("demand", F.lit(groups))
+    needs = sizes.agg(F.sum(F.col("size") * copies / groups), F.max("size")).first()
+    parts = math.ceil(max(need or 1 for need in needs) / entries_per_block)
+    sizes = sizes.withColumn("salts", _salts(F.col("size") / parts, copies, entries_per_block))
+
+    listed = salted_join(targets, sizes, "dim", "size")
+    lists = _packed(listed.withColumn("part", _hashed(parts, "id")), ["dim", "part", "salts"], "id")
+    shards = F.ceil(F.col("length") / group_size)
+    placed = (
+        salted_join(salted_join(probes, lengths, "id", "length"), sizes, "dim", "demand")
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        .withColumn("block", _hashed(groups, "id", _hashed(shards, "dim")) * parts + F.col("part"))
+        .withColumn("keep", F.when(shards == 1, keep).otherwise(0))
     )
-    keep = F.when(F.col("shards") == 1, keep).otherwise(0).alias("keep")
     products = _on_each_block(
-        placed.select("block", "id", "dim", "segment", "weight", keep),
-        placed.select("block", "dim", "segment").distinct().join(lists, ["dim", "segment"]),
+        placed.select("block", "id", "dim", "weight", "keep"),
+        _delivered(placed, lists, ["dim", "part"]),
         lambda its_probes, its_lists: sparse_block(its_probes, its_lists, decimals),
         "id bigint, other bigint, dot double, n_common bigint",
     )
-    if not any_split:
+    if longest <= group_size:
         return products
     return products.groupBy("id", "other").agg(
         F.sum("dot").alias("dot"), F.sum("n_common").alias("n_common")
@@ -71,7 +86,7 @@ def largest_sparse_products(
 
 
 def products_of_pairs(
-    pairs: DataFrame, entries: DataFrame, *, products_per_block: int = PRODUCTS_PER_BLOCK
+    pairs: DataFrame, entries: DataFrame, *, entries_per_block: int = ENTRIES_PER_BLOCK
 ) -> DataFrame:
     """The exact ``dot`` of given distinct pairs of ``id`` and ``other`` that share a dimension.
 
@@ -83,9 +98,9 @@ def products_of_pairs(
     lengths = materialize(entries.groupBy("id").agg(F.count("*").alias("length")))
     pairs = materialize(_shorter_first(pairs, lengths))
 
-    fits = F.col("length") <= products_per_block // 32
+    fits = F.col("length") <= entries_per_block // 16
     packable, long = (entries.join(lengths.where(side), "id") for side in (fits, ~fits))
-    products = _products_in_blocks(pairs.where(fits), packable, products_per_block)
+    products = _products_in_blocks(pairs.where(fits), packable, entries_per_block)
     if not lengths.where(~fits).isEmpty():
         products = products.unionByName(_products_by_join(pairs.where(~fits), entries, long))
     return products.select(
@@ -110,17 +125,27 @@ def _shorter_first(pairs: DataFrame, lengths: DataFrame) -> DataFrame:
     )
 
 
-def _products_in_blocks(pairs: DataFrame, entries: DataFrame, products_per_block: int) -> DataFrame:
-    placed, _ = _dealt_into_blocks(
-        pairs,
-        work=pairs.groupBy("longer").agg((F.sum("lookups") + F.max("length")).alias("products")),
-        split_by=["shorter"],
-        products_per_block=products_per_block,
-    )
-    needed = placed.select("block", F.explode(F.array("shorter", "longer")).alias("id")).distinct()
+def _products_in_blocks(pairs: DataFrame, entries: DataFrame, entries_per_block: int) -> DataFrame:
+    """Deal pairs by their longer vector. One that needs over a quarter of a block is split."""
+    tasks = shuffle_partitions(pairs.sparkSession)
+    cost = (F.sum("lookups") + F.max("length")).alias("cost")
+    work = materialize(pairs.groupBy("longer").agg(cost, F.count("*").alias("n_pairs")))
+    total = work.agg(F.sum("cost")).first()[0] or 1
+    blocks = tasks * math.ceil(total / entries_per_block / tasks)
+    shard = _hashed(F.ceil(F.col("cost") * 4 / entries_per_block), "shorter")
+    dealt = salted_join(pairs, work, "longer", "n_pairs")
+    placed = dealt.withColumn("block", _hashed(blocks, "longer", shard))
+
+    def salts(length: str) -> Column:
+        # A vector is in about as many pairs as it has entries.
+        copies = F.least(length, F.lit(blocks))
+        return _salts(F.col(length), copies, entries_per_block).alias("salts")
+
+    ends = F.stack(F.lit(2), "shorter", salts("lookups"), "longer", salts("length"))
+    vectors = _packed(entries.select("*", salts("length")), ["id", "salts"], "dim")
     return _on_each_block(
         placed.select("block", "shorter", "longer", "swapped"),
-        needed.join(_packed(entries, ["id"], "dim"), "id"),
+        _delivered(placed.select("block", ends.alias("id", "salts")), vectors, ["id"]),
         pair_block,
         "shorter bigint, longer bigint, swapped boolean, dot double",
     )
@@ -142,29 +167,40 @@ def _packed(entries: DataFrame, by: Sequence[str], key: str) -> DataFrame:
     return entries.groupBy(*by).agg(members[key].alias("keys"), members["weight"].alias("weights"))
 
 
-def _dealt_into_blocks(
-    rows: DataFrame, *, work: DataFrame, split_by: Sequence[str], products_per_block: int
-) -> tuple[DataFrame, bool]:
-    """Add each row's ``block``, and tell whether the rows of any owner had to be split.
+def _sizes_and_demands(probes: DataFrame, targets: DataFrame) -> DataFrame:
+    """For each ``dim`` that both have, its targets as ``size`` and its probes as ``demand``."""
+    sides = targets.select("dim", F.lit(True).alias("is_target")).union(
+        probes.select("dim", F.lit(False))
+    )
+    counts = sides.groupBy("dim").agg(
+        F.count_if("is_target").alias("size"), F.count_if(~F.col("is_target")).alias("demand")
+    )
+    return counts.where("size > 0 AND demand > 0")
 
-    Args:
-        work: Each owner, a column of ``rows``, and the ``products`` that its rows cost.
-        split_by: The columns that cut an owner of over a quarter of a block into ``shards``.
+
+def _salts(size: Column, copies: Column, entries_per_block: int) -> Column:
+    """Over how many tasks to spread the copying of a packed array.
+
+    One task hands it to these, so there are no more of them than each makes copies.
     """
-    tasks, owner = shuffle_partitions(rows.sparkSession), work.columns[0]
-    shards = F.ceil(F.col("products") * 4 / products_per_block)
-    work = materialize(work.withColumn("shards", shards))
-    total, most_shards = (n or 0 for n in work.agg(F.sum("products"), F.max("shards")).first())
-    blocks = tasks * max(math.ceil(total / products_per_block / tasks), 1)
-    shard = F.pmod(F.xxhash64(*split_by), F.col("shards"))
-    block = F.pmod(F.xxhash64(owner, shard), F.lit(blocks)).cast("int")
-    placed = rows.join(work.drop("products"), owner).withColumn("block", block)
-    return placed, most_shards > 1
+    return F.ceil(F.least(size / entries_per_block * copies, F.sqrt(copies)))
+
+
+def _delivered(wanted: DataFrame, packed: DataFrame, keys: list[str]) -> DataFrame:
+    """A copy of each packed array for every ``block`` that wants it, salted by that block."""
+    requests = wanted.select("block", *keys, _hashed(F.col("salts"), "block").alias("salt"))
+    offers = packed.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    return requests.distinct().join(offers, [*keys, "salt"]).drop("salt", "salts")
+
+
+def _hashed(count: Column | int, *values: Column | str) -> Column:
+    return F.pmod(F.xxhash64(*values), count)
 
 
 def _on_each_block(work: DataFrame, packed: DataFrame, kernel: Callable, schema: str) -> DataFrame:
     tasks = shuffle_partitions(work.sparkSession)
+    task = (F.col("block") % tasks).cast("int")
     # Named anew, the columns that both sides derive from one table are told apart in the cogroup.
-    sides = (side.toDF(*side.columns) for side in (work, packed))
-    left, right = (side.repartitionById(tasks, "block").groupBy("block") for side in sides)
+    sides = (side.toDF(*side.columns).withColumn("task", task) for side in (work, packed))
+    left, right = (side.repartitionById(tasks, "task").groupBy("task", "block") for side in sides)
     return left.cogroup(right).applyInArrow(kernel, schema)

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from tabulark.operators import dense_products
 from tabulark.operators.dense_products import largest_dense_products
-from tabulark.operators.neighbours import approximate_neighbours, nearest_neighbours, unit_vectors
+from tabulark.operators.neighbours import (
+    DEPTH,
+    approximate_neighbours,
+    nearest_neighbours,
+    unit_vectors,
+)
 from tabulark.operators.sparse_products import largest_sparse_products, products_of_pairs
 from tabulark.sources.literal import from_rows
 from tests.support import assert_same_rows, best_of_each_row, cosines, rows_of
@@ -41,8 +46,8 @@ def vectors_of(spark, matrix):
     return from_rows(spark, enumerate(matrix.tolist()), "id bigint, vector array<double>")
 
 
-@pytest.mark.parametrize("products_per_block", [2**23, 512])
-def test_sparse_products_are_exact_however_probes_and_lists_are_split(spark, products_per_block):
+@pytest.mark.parametrize("entries_per_block", [2**23, 1024, 64])
+def test_sparse_products_are_exact_however_probes_and_lists_are_split(spark, entries_per_block):
     matrix = sparse_matrix(1)
     entries = entries_of(spark, matrix)
     dots, common = np.nan_to_num(matrix) @ np.nan_to_num(matrix).T, common_dimensions(matrix)
@@ -50,7 +55,7 @@ def test_sparse_products_are_exact_however_probes_and_lists_are_split(spark, pro
     def products(keep):
         return rows_of(
             largest_sparse_products(
-                entries, entries, keep, decimals=6, products_per_block=products_per_block
+                entries, entries, keep, decimals=6, entries_per_block=entries_per_block
             )
         )
 
@@ -63,25 +68,27 @@ def test_sparse_products_are_exact_however_probes_and_lists_are_split(spark, pro
 
 
 @pytest.mark.usefixtures("no_broadcast")
-@pytest.mark.parametrize("products_per_block", [2**23, 160], ids=["all packed", "some too long"])
-def test_products_of_given_pairs(spark, products_per_block):
+@pytest.mark.parametrize("entries_per_block", [2**23, 80], ids=["all packed", "some too long"])
+def test_products_of_given_pairs(spark, entries_per_block):
     matrix = sparse_matrix(2)[:, 1:]
     dots, common = np.nan_to_num(matrix) @ np.nan_to_num(matrix).T, common_dimensions(matrix)
     wanted = [(i, j) for i in range(70) for j in range(70) if (i + j) % 3 == 0]
     pairs = from_rows(spark, [*wanted, (1, 999)], "id bigint, other bigint")
     expected = [(i, j, float(dots[i, j])) for i, j in wanted if common[i, j]]
     entries = entries_of(spark, matrix)
-    found = products_of_pairs(pairs, entries, products_per_block=products_per_block)
+    found = products_of_pairs(pairs, entries, entries_per_block=entries_per_block)
     assert_same_rows(rows_of(found), expected)
 
 
-@pytest.mark.parametrize("crowded_work", [64, 2, 0.01], ids=["none", "two", "all crowded"])
-def test_nearest_neighbours_are_exact(spark, crowded_work):
+@pytest.mark.parametrize("entries_per_block, full_dimensions", [(2**22, 0), (2**11, 70)])
+def test_nearest_neighbours_are_exact(spark, entries_per_block, full_dimensions):
     only_in_a_crowd = np.full((30, 40), np.nan)
     only_in_a_crowd[:, 0] = [-1, 2, 1] * 10
     matrix = np.vstack([sparse_matrix(3), only_in_a_crowd, np.zeros((1, 40))])
+    shared_by_all = np.random.default_rng(6).integers(-2, 3, (len(matrix), full_dimensions))
+    matrix = np.hstack([matrix, shared_by_all])
     vectors = unit_vectors(entries_of(spark, matrix))
-    found = nearest_neighbours(vectors, 5, crowded_work=crowded_work)
+    found = nearest_neighbours(vectors, 5, entries_per_block=entries_per_block)
     common = common_dimensions(matrix)
     expected = [
         (i, j, similarity, int(common[i, j]), rank)
@@ -90,6 +97,19 @@ def test_nearest_neighbours_are_exact(spark, crowded_work):
     assert_same_rows(rows_of(found), expected)
 
 
+def test_only_the_best_partners_leave_the_tiles_of_a_dimension_that_all_share(spark):
+    entries = entries_of(spark, np.random.default_rng(7).normal(size=(1000, 1)))
+    products = largest_sparse_products(entries, entries, 2, decimals=6, entries_per_block=256)
+    assert products.count() == 1000 * 2 * 4
+
+
+def test_the_default_search_is_good_enough_where_dimensions_exceed_its_depth(spark):
+    matrix = sparse_matrix(8, ids=5 * DEPTH, dims=30, density=0.3)[1:]
+    found = approximate_neighbours(unit_vectors(entries_of(spark, matrix)), 10)
+    best = best_of_each_row(cosines(matrix), 10, above=1e-6)
+    assert found.agg(F.sum("similarity")).first()[0] >= 0.8 * sum(row[2] for row in best)
+
+
 def test_an_approximate_search_deepens_until_it_passes_its_audit(spark, caplog):
     matrix = sparse_matrix(4, ids=300, dims=12, density=0.8)
     similarities = cosines(matrix)
