@@ -58,13 +58,13 @@ def alternate(
 
     messages = stored = from_rows(spark, [], _MESSAGES)
     for step in range(2 * iterations - 1, 0, -1):
-        messages = solver.half_step(by_user if step % 2 else by_item, messages)
+        messages = _half_step(solver, by_user if step % 2 else by_item, messages)
         if step % _STEPS_BETWEEN_STORES == 1:
             messages = materialize(messages)
             release(stored)
             stored = messages
-    last_steps = ((by_user, solver.half_step(by_item, messages)), (by_item, messages))
-    factors = run_together(spark, [partial(solver.factors, *step) for step in last_steps])
+    last_steps = ((by_user, _half_step(solver, by_item, messages)), (by_item, messages))
+    factors = run_together(spark, [partial(_factors, solver, *step) for step in last_steps])
     release(stored)
     return factors
 
@@ -101,6 +101,19 @@ def _layouts(ratings: DataFrame, blocks: int, ratings_per_block: int) -> list[Da
     return layouts
 
 
+def _half_step(
+    solver: _Solver, layout: DataFrame, messages: DataFrame, last: bool = False
+) -> DataFrame:
+    """One side's messages, given the other side's. Without any, it sends a random start."""
+    grouped = layout.groupBy("block").cogroup(messages.groupBy("block"))
+    return grouped.applyInArrow(lambda ratings, inbox: solver.step(ratings, inbox, last), _MESSAGES)
+
+
+def _factors(solver: _Solver, layout: DataFrame, messages: DataFrame) -> DataFrame:
+    sent = _half_step(solver, layout, messages, last=True).groupBy("block")
+    return materialize(sent.applyInArrow(lambda inbox: solver.table(inbox), _FACTORS))
+
+
 class _Solver(NamedTuple):
     """The arithmetic of one block. A record is an ``id``, its ``n_ratings`` and some ``values``."""
 
@@ -109,24 +122,15 @@ class _Solver(NamedTuple):
     seed: int
     blocks: int
 
-    def half_step(self, layout: DataFrame, messages: DataFrame, last: bool = False) -> DataFrame:
-        """One side's messages, given the other side's. Without any, it sends a random start."""
-        grouped = layout.groupBy("block").cogroup(messages.groupBy("block"))
-        return grouped.applyInArrow(lambda own, inbox: self._step(own, inbox, last), _MESSAGES)
-
-    def factors(self, layout: DataFrame, messages: DataFrame) -> DataFrame:
-        """A half-step whose result is stored with one row for each id."""
-
-        def unpack(inbox: pa.Table) -> pa.Table:
-            found = self._received(inbox)
-            vectors = pa.FixedSizeListArray.from_arrays(found["values"].ravel(), self.rank)
-            columns = [found["id"], found["n_ratings"], vectors.cast(pa.list_(pa.float64()))]
-            return pa.table(columns, ["id", "n_ratings", "vector"])
-
-        sent = self.half_step(layout, messages, last=True)
-        return materialize(sent.groupBy("block").applyInArrow(unpack, _FACTORS))
+    def table(self, inbox: pa.Table) -> pa.Table:
+        """The vectors in some messages, with one row for each id."""
+        found = self._received(inbox)
+        vectors = pa.FixedSizeListArray.from_arrays(found["values"].ravel(), self.rank)
+        columns = [found["id"], found["n_ratings"], vectors.cast(pa.list_(pa.float64()))]
+        return pa.table(columns, ["id", "n_ratings", "vector"])
 
-    def _step(self, ratings: pa.Table, inbox: pa.Table, last: bool) -> pa.Table:
+    def step(self, ratings: pa.Table, inbox: pa.Table, last: bool) -> pa.Table:
+        """The block's messages. In the ``last`` step each id goes to a single receiver."""
         ratings = ratings.sort_by([(name, "ascending") for name in ("id", "other", "rating")])
         ids, firsts, counts = np.unique(ratings["id"], return_index=True, return_counts=True)
         if inbox.num_rows:
