@@ -54,9 +54,9 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
-    moved = F.when(F.col("component") == F.col("lowest"), F.col("node")).otherwise(F.col("component"))
-    stars = _with_lowest(links, "node").select(moved.alias("node"), F.col("lowest").alias("component"))
-    return stars.distinct()
+    node, neighbour, lowest = map(F.col, ("node", "component", "lowest"))
+    moved = F.when(neighbour == lowest, node).otherwise(neighbour).alias("node")
+    return _with_lowest(links, "node").select(moved, lowest.alias("component")).distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -89,7 +89,9 @@ def scan_licences(
         .distinct()
     )
     texts = documents.select(
-        column(key).alias("key"), F.xxhash64(column(text)).alias("variant"), column(text).alias("text")
+        column(key).alias("key"),
+        F.xxhash64(column(text)).alias("variant"),
+        column(text).alias("text"),
     )
     canonical = F.col("canonical")
     paragraphs = F.when(canonical.contains("\n\n"), F.split(canonical, "\n\n")).otherwise(F.array())
@@ -98,12 +100,15 @@ def scan_licences(
         "key", "variant", F.posexplode(F.concat(F.array(canonical), parts)).alias("place", "unit")
     )
     digests = units.select(
-        "key", "variant", (F.col("place") == 0).alias("entire"), _digest(F.col("unit")).alias("digest")
+        "key",
+        "variant",
+        (F.col("place") == 0).alias("entire"),
+        _digest(F.col("unit")).alias("digest"),
     )
     entire, matched = F.col("entire"), F.col("licence").isNotNull()
     # Terms that a caller's catalogue adds count as the most restrictive.
-    rank = F.coalesce(F.nullif(F.array_position(F.lit(list(TERMS)), F.col("terms")), F.lit(0)), F.lit(99))
-    strictest = F.max(F.when(F.col("terms").isNotNull(), F.struct(rank, "terms")))
+    leniency = F.array_position(F.lit(list(reversed(TERMS))), F.col("terms"))
+    strictest = F.max(F.when(F.col("terms").isNotNull(), F.struct(-leniency, "terms")))
     return (
         digests.join(known, "digest", "left")
         .where(entire | matched)

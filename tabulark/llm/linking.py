@@ -60,7 +60,8 @@ def components_within_groups(
     labelled = (
         nodes.where(F.array_max("groups.total") > block_members)
         .join(components, "node", "left")
-        .select("node", "payload", F.coalesce("component", "node").alias("label"), F.inline("groups"))
+        .withColumn("label", F.coalesce("component", "node"))
+        .select("node", "payload", "label", F.inline("groups"))
         .where(blocks > 1)
     )
     unsettled = materialize(_unsettled_groups(labelled, block_members))

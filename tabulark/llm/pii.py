@@ -208,10 +208,11 @@ def _date(cipher: Feistel, value: Column) -> Column:
     """Days are permuted, so a date is linked with itself in any other layout."""
 
     def in_own_layout(function: Callable[[Column, str], Column], argument: Column) -> Column:
-        layouts = _DATE_LAYOUTS.items()
-        return F.coalesce(
-            *(F.when(value.rlike(f"^{shape}$"), function(argument, name)) for name, shape in layouts)
-        )
+        options = [
+            F.when(value.rlike(f"^{shape}$"), function(argument, layout))
+            for layout, shape in _DATE_LAYOUTS.items()
+        ]
+        return F.coalesce(*options)
 
     def written(new: Column) -> Column:
         day = F.date_add(F.lit(_FIRST_DAY), (new[0] * _DAYS_IN_ERA + new[1]).cast("int"))

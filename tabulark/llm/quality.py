@@ -138,8 +138,9 @@ def with_quality(
         return [*chances, flawless, flawless >= threshold]
 
     outputs = "".join(f"`{fault}_probability` double, " for fault in model.detectors)
+    outputs += "quality_score double, accepted boolean"
     inputs = [column(text), _metadata_tokens(model.metadata)]
-    return with_computed(documents, inputs, score, outputs + "quality_score double, accepted boolean")
+    return with_computed(documents, inputs, score, outputs)
 
 
 def without_rejected(

@@ -140,7 +140,8 @@ def _content_measures(texts: list[bytes], words: Words) -> list[np.ndarray]:
     ordinary = bytes(code for code in range(256) if kind_of_byte[code] == 255)
     marked = [text.translate(kind_of_byte, ordinary) for text in texts]
     sizes = np.maximum([len(text) for text in texts], 1)
-    shares = [[kinds.count(kind) for kinds in marked] / sizes for kind in range(len(_CHARACTER_KINDS))]
+    kinds = range(len(_CHARACTER_KINDS))
+    shares = [[marks.count(kind) for marks in marked] / sizes for kind in kinds]
 
     owners, counts = words.owners(), np.maximum(words.counts, 1)
     keys = (owners << 40) | (words.hashes() >> np.uint64(24)).view(np.int64)

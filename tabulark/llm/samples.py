@@ -20,7 +20,7 @@ def stratified_sample(
     The rows and their order depend only on the keys and the seed, not on the layout of the files.
     Rows without a stratum are left out.
     """
-    counts = rows.where(F.col(stratum).isNotNull()).groupBy(stratum).agg(F.count("*").alias("_rows"))
+    counts = rows.where(F.isnotnull(stratum)).groupBy(stratum).agg(F.count("*").alias("_rows"))
     strata = counts.limit(limit + 1).collect()
     if len(strata) > limit:
         raise ValueError(f"A sample of {limit} rows cannot hold every value of {stratum}")

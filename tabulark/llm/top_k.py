@@ -52,11 +52,12 @@ class _Vectors(NamedTuple):
         values = _matrix(rows["vector"], len(directions))
         lengths, leading = np.asarray(rows["length"]), values.astype(float) @ directions
         rest = np.maximum(lengths**2 - (leading**2).sum(axis=1), 0) + _SLACK * lengths**2
-        return cls(np.asarray(rows["id"]), values, lengths, np.column_stack([leading, np.sqrt(rest)]))
+        sketches = np.column_stack([leading, np.sqrt(rest)])
+        return cls(np.asarray(rows["id"]), values, lengths, sketches)
 
 
 def quantized(vector: Column, scale: int) -> Column:
-    """``floor(scale * x)`` of each component; null for one that is null, not finite or too large."""
+    """``floor(scale * x)`` of each component; null if that is null, not finite or too large."""
 
     def whole(component: Column) -> Column:
         scaled = component.cast("double") * scale
@@ -105,7 +106,8 @@ def top_inner_products(
     band = F.greatest(F.floor((F.col("place") - first_band) / rows_per_block) + 1, F.lit(0))
     bands = ordered.select("id", "vector", "length", band.alias("band"))
     band_count = 1 + math.ceil(max(count - first_band, 0) / rows_per_block)
-    blocks = queries.withColumn("block", F.pmod(F.xxhash64("id"), query_count // rows_per_block + 1))
+    block_count = query_count // rows_per_block + 1
+    blocks = queries.withColumn("block", F.pmod(F.xxhash64("id"), block_count))
 
     search = partial(_search, bands=bands, directions=directions, k=k)
     opening = blocks.withColumns({"floor": F.lit(-math.inf), "band": F.lit(0).cast("bigint")})
@@ -126,7 +128,9 @@ def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     values = column(vector).cast("array<bigint>")
     squared = F.aggregate(values, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     vectors = rows.select(
-        column(key).cast("bigint").alias("id"), values.alias("vector"), F.sqrt(squared).alias("length")
+        column(key).cast("bigint").alias("id"),
+        values.alias("vector"),
+        F.sqrt(squared).alias("length"),
     )
     return vectors.where(F.col("id").isNotNull() & (F.col("length") <= _LONGEST)).distinct()
 

@@ -110,4 +110,4 @@ def library_encoding(ranks):
     if not isinstance(ranks, dict):
         lines = map(bytes.split, ranks.read_bytes().splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})

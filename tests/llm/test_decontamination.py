@@ -34,7 +34,7 @@ ROWS = [
 
 def findings(rows):
     return [
-        (row.doc_id, row.n_words, [at for span in row.hit_spans for at in range(*span)], row.item_ids)
+        (row.doc_id, row.n_words, [n for span in row.hit_spans for n in range(*span)], row.item_ids)
         for row in rows
     ]
 

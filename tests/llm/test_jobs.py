@@ -46,7 +46,7 @@ def test_benchmark_overlap_equals_that_of_all_windows(spark, medium_dir):
 def test_every_licence_line_is_found(spark, medium_dir):
     texts = dict(table_rows(medium_dir, "documents", "doc_id", "text"))
     for row in jobs.licence_scan(spark, medium_dir).collect():
-        lines = re.findall(r"(?m)^(?:Released|Licensed|This work is|All rights).*\.$", texts[row[0]])
+        lines = re.findall(r"(?m)^(?:Released|Licensed|This work|All rights).*\.$", texts[row[0]])
         assert len(row.licences) == len(set(lines))
 
 

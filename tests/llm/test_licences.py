@@ -59,7 +59,7 @@ def test_notices_and_headers_are_found_inside_other_text(spark):
 
 
 def test_a_catalogue_of_ones_own(spark):
-    entries = [("House", "secret", "Keep it quiet!"), ("Blank", "secret", "..."), ("None", None, None)]
+    entries = [("House", "secret", "Keep it quiet!"), ("Blank", "secret", "..."), (None,) * 3]
     catalogue = from_rows(spark, entries, "licence string, terms string, text string")
     found = scan(spark, ["keep it\nquiet", "", wording("MIT")], catalogue)
     assert [row[-2:] for row in found] == [(["House"], "secret"), ([], None), ([], None)]

@@ -34,7 +34,8 @@ def test_signatures_agree_as_often_as_sets_overlap():
         texts = prose(seed, 200), edited(prose(seed, 200), seed, seed % 12)
         sets = list(minhash.shingle_sets([text.encode() for text in texts]))
         first, second = (np.frombuffer(each, "<u2") for each in minhash.signatures(sets))
-        errors.append((first == second).mean() - len(np.intersect1d(*sets)) / len(np.union1d(*sets)))
+        similarity = len(np.intersect1d(*sets)) / len(np.union1d(*sets))
+        errors.append((first == second).mean() - similarity)
     assert abs(np.mean(errors)) < 0.01 and np.std(errors) < 0.04
 
 

@@ -67,7 +67,8 @@ def test_versions_are_stored_and_records_follow_the_map(spark, tmp_path):
     assert_gapless(after)
     for version, rows in ((1, before), (2, after)):
         owners = SlotMap.load(spark, root, version).owners
-        assert all((row.shard, row.map_version) == (owners[row.virtual_slot], version) for row in rows)
+        assert all(row.shard == owners[row.virtual_slot] for row in rows)
+        assert {row.map_version for row in rows} == {version}
     assert {new.shard for old, new in zip(before, after) if old.shard != new.shard} == {4}
 
     write_shards(second, tmp_path / "shards")

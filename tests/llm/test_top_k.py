@@ -44,9 +44,12 @@ def test_most_pairs_are_never_multiplied(monkeypatch):
     queries, candidates = (top_k._Vectors.of(rows, directions) for rows in (table[::80], table))
 
     multiplied, multiply = [], top_k._exact_products
-    monkeypatch.setattr(
-        top_k, "_exact_products", lambda *pairs: multiplied.append(len(pairs[1])) or multiply(*pairs)
-    )
+
+    def counting(left, rows, right, places):
+        multiplied.append(len(rows))
+        return multiply(left, rows, right, places)
+
+    monkeypatch.setattr(top_k, "_exact_products", counting)
     found = top_k._scan(queries, np.full(100, -np.inf), candidates, 1)
     scores = np.where(queries.ids[:, None] == candidates.ids, -(2**62), queries.values @ values.T)
     assert found["score"].to_pylist() == scores.max(axis=1).tolist()
@@ -57,7 +60,8 @@ def test_odd_rows_and_clashing_columns(spark):
     usable = [(1, [1, 2]), (2, []), (3, [-5]), (-4, [0, 0, 9])]
     odd = [(1, [1, 2]), (None, [9, 9]), (5, None), (6, [7, None]), (7, [2**40])]
     vectors = with_clashes(from_rows(spark, usable + odd, COLUMNS), "rank", "score", "id", "length")
-    assert_same_rows(rows_of(top_inner_products(vectors, vectors, 5)), best_products(usable, usable, 5))
+    found = top_inner_products(vectors, vectors, 5)
+    assert_same_rows(rows_of(found), best_products(usable, usable, 5))
 
 
 def test_components_are_rounded_down_or_become_null(spark):
