@@ -96,7 +96,8 @@ def _search_blocks(
     kernel: Callable,
 ) -> DataFrame:
     """Run the kernel on each shard of the queries with each block of one wave."""
-    skips = excluded.select("id", F.col("other").alias("skip")).join(targets.select(F.col("id").alias("skip"), "block"), "skip")
+    homes = targets.select(F.col("id").alias("skip"), "block")
+    skips = excluded.select("id", F.col("other").alias("skip")).join(homes, "skip")
     each_block = F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1]))).alias("block")
     left = (
         queries.select("id", "vector", "bar", each_block)

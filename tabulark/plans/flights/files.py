@@ -84,7 +84,7 @@ def flights_gzip_import(
 ) -> DataFrame:
     """Import the compressed files that match a pattern into the typed table ``output/flights``.
 
-    The schema is declared, so no types are inferred. Each file is one task, as gzip cannot be split.
+    The schema is declared, not inferred. Each file is one task, as gzip cannot be split.
     """
     files = FLIGHTS.own_location(data_dir) or filesystem.join(data_dir, pattern)
     flights = read_delimited(spark, files, dialect, schema=FLIGHTS.schema)
