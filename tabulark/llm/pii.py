@@ -59,6 +59,8 @@ _DATE_LAYOUTS = {
 _FIRST_DAY = datetime.date(1900, 1, 1)
 _ERAS, _DAYS_IN_ERA = 17, 4297
 
+_CLOUD_KEY_PREFIX = "AKIA"
+_ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']? ?[=:] ?["']?"""
 _OCTET = r"(?:0|[1-9]\d{0,2})"
 _CALLING_CODE = r"^(?:\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}))?"
 
@@ -78,8 +80,8 @@ def with_pseudonyms(
 
     The kinds are card numbers that pass the Luhn test, bank accounts with right check digits, US
     social security numbers that can be issued, phone numbers, IPv4 addresses, real dates from 1900
-    to 2099, and e-mail addresses. Anything that fails its test, and all other text, is unchanged.
-    A null text stays null.
+    to 2099, e-mail addresses, and passwords and access keys. Anything that fails its test, and all
+    other text, is unchanged. A null text stays null.
 
     Returns:
         The documents with their new text, and ``pii_kinds``: the kind of each value replaced.
@@ -100,8 +102,9 @@ def with_pseudonyms(
         return F.coalesce(*options, _replaced(None, value))
 
     original, found = column(text), unused_name(documents, "_found")
-    # Every kind holds a digit or an at sign, and looking for those alone is much faster.
-    candidates = F.when(original.rlike("[0-9@]"), F.regexp_extract_all(original, F.lit(pattern), 0))
+    # Every value holds one of these, and looking for them alone is much faster.
+    worth_a_look = original.rlike("[0-9@]") | original.contains(_CLOUD_KEY_PREFIX)
+    candidates = F.when(worth_a_look, F.regexp_extract_all(original, F.lit(pattern), 0))
     rewritten = interleaved(F.split(original, pattern), F.col(found)["value"])
     return (
         documents.withColumn(found, F.transform(candidates.otherwise(F.array()), replacement))
@@ -126,6 +129,13 @@ def _email(cipher: Feistel, value: Column) -> Column:
     return F.concat(cipher.permute_characters(name, "email"), F.substring_index(value, ".", -1))
 
 
+def _credential(cipher: Feistel, value: Column) -> Column:
+    """The name that a password or token is assigned to stays, as does the prefix of a cloud key."""
+    lead = f"^(?:{_CLOUD_KEY_PREFIX}|{_ASSIGNMENT})"
+    hidden = cipher.permute_characters(F.regexp_replace(value, lead, ""), "credential")
+    return F.concat(F.regexp_extract(value, lead, 0), hidden)
+
+
 def _card(cipher: Feistel, value: Column) -> Column:
     """The first digit, which names the industry, stays, and the check digit is made anew."""
 
@@ -232,6 +242,11 @@ _KINDS = (
         r"[0-9A-Za-z][\w.%+-]{0,63}+@(?:[0-9A-Za-z-]{1,63}+\.){1,8}[A-Za-z]{2,24}",
         _email,
     ),
+    _Kind(
+        "credential",
+        rf"{_CLOUD_KEY_PREFIX}[0-9A-Z]{{16}}|{_ASSIGNMENT}(?=[A-Za-z_+/-]*+\d)[\w+/-]{{8,256}}+",
+        _credential,
+    ),
     _Kind(
         "card",
         r"\d{4}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}|\d{16}|[2-6]\d{12,18}",
