@@ -136,7 +136,7 @@ def _search_shard(
     words = _words(texts)
     index = SuffixArray(words)
     text_of, item_of = words.owners(), items.owners()
-    longest = earlier_longest.to_numpy().astype(np.int64)
+    longest = np.zeros(len(texts), np.int64)
     found = [set(ids) for ids in earlier_ids.to_pylist()]
     origins = np.repeat(words.bounds[:-1], pc.list_value_length(earlier_spans).to_numpy())
     starts, ends = ([origins + side.to_numpy()] for side in earlier_spans.flatten().flatten())
@@ -160,6 +160,7 @@ def _search_shard(
                 found[number].update(item_ids.take(sources).drop_null().to_pylist())
 
     spans = words.cover(np.concatenate(starts), np.concatenate(ends))
+    longest = np.maximum(longest, earlier_longest.to_numpy())
     return words.counts, words.spans_by_text(spans), [sorted(ids) for ids in found], longest
 
 
