@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.filesystem import PathLike
@@ -26,14 +26,12 @@ _RECORD_OVERHEAD = 16
 def substring_dedup(spark: SparkSession, data_dir: PathLike, *, window: int = 35) -> DataFrame:
     """For each document, how many words lie in repeated passages, and a digest of the others."""
     documents = DOCUMENTS.load(spark, data_dir).select("doc_id", "text")
-    kept_words = F.trim(F.regexp_replace("kept_text", r"[ \t-\r]{2,}+|[\t-\r]", " "))
-    removed = F.aggregate(
-        "removed_spans", F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start
-    )
+    kept = F.coalesce("kept_text", F.lit(""))
+    kept_words = F.trim(F.regexp_replace(kept, r"[ \t-\r]{2,}+|[\t-\r]", " "))
     return with_repeats_removed(documents, window).select(
         "doc_id",
         "n_words",
-        removed.alias("n_removed"),
+        _words_in("removed_spans").alias("n_removed"),
         F.sha2(kept_words, 256).alias("kept_sha256"),
     )
 
@@ -99,13 +97,10 @@ def shard_assignment(
 def benchmark_overlap(spark: SparkSession, data_dir: PathLike, *, window: int = 10) -> DataFrame:
     """For each document, how many of its words come from benchmark items, and from which."""
     documents = DOCUMENTS.load(spark, data_dir).select("doc_id", "text")
-    hit = F.aggregate(
-        "hit_spans", F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start
-    )
     return with_contamination(documents, BENCHMARK.load(spark, data_dir), window).select(
         "doc_id",
         "n_words",
-        hit.alias("n_hit"),
+        _words_in("hit_spans").alias("n_hit"),
         F.size("item_ids").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.size("hit_spans") > 0).alias("contaminated"),
@@ -143,3 +138,8 @@ def bpe_round_trip(
         "ids_sha256",
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def _words_in(spans: str) -> Column:
+    none = F.lit(0).cast("bigint")
+    return F.aggregate(spans, none, lambda total, span: total + span["end"] - span["start"])

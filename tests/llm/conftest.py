@@ -1,6 +1,8 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tabulark.llm.bpe import DEFAULT_RANKS
@@ -33,3 +35,16 @@ def odd_corpus(spark, tmp_path_factory):
     write_dataset(folder, EMBEDDINGS, [(50 * n, vector, None) for n, vector in enumerate(vectors)])
     write_dataset(folder, LABELS, [(1, None, 1), (None, 0, None), (6, 1, 0), (6, 0, 0)])
     return folder
+
+
+@pytest.fixture(scope="session")
+def patchy_dir(medium_dir, tmp_path_factory):
+    """The realistic tables, with a null in every 25th text and vector."""
+    folder = tmp_path_factory.mktemp("patchy")
+    for name, column in (("documents", "text"), ("benchmark", "text"), ("embeddings", "embedding")):
+        table = pq.read_table(medium_dir / f"{name}.parquet")
+        rows = table.to_pylist()
+        for row in rows[7::25]:
+            row[column] = None
+        pq.write_table(pa.Table.from_pylist(rows, table.schema), folder / f"{name}.parquet")
+    return folder

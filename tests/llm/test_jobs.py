@@ -21,8 +21,8 @@ ODD_ROW_COUNTS = {"exact_top_k": 12, "licence_scan": len(set(ODD_ROWS))}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_against_sql(spark, medium_dir, name):
-    assert_matches_sql(JOBS[name](spark, medium_dir), sql_file(JOBS[name]).read_text(), medium_dir)
+def test_against_sql(spark, patchy_dir, name):
+    assert_matches_sql(JOBS[name](spark, patchy_dir), sql_file(JOBS[name]).read_text(), patchy_dir)
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -32,14 +32,14 @@ def test_odd_and_empty_tables_give_the_same_columns(spark, odd_corpus, empty_cor
     assert (empty.collect(), empty.dtypes) == ([], odd.dtypes)
 
 
-def test_benchmark_overlap_equals_that_of_all_windows(spark, medium_dir):
-    keys, texts = zip(*table_rows(medium_dir, "documents", "doc_id", "text"))
-    hits = benchmark_hits(texts, table_rows(medium_dir, "benchmark", "item_id", "text"), 10)
+def test_benchmark_overlap_equals_that_of_all_windows(spark, patchy_dir):
+    keys, texts = zip(*table_rows(patchy_dir, "documents", "doc_id", "text"))
+    hits = benchmark_hits(texts, table_rows(patchy_dir, "benchmark", "item_id", "text"), 10)
     expected = [
         (key, words, len(hit), len(ids), sha256(",".join(ids)), bool(hit), min(hit, default=None))
         for key, (words, hit, ids) in zip(keys, hits)
     ]
-    found = jobs.benchmark_overlap(spark, medium_dir)
+    found = jobs.benchmark_overlap(spark, patchy_dir)
     assert_same_rows(rows_of(found.drop("longest_match")), expected)
 
 
@@ -72,10 +72,11 @@ def test_no_address_or_phone_number_survives_and_other_texts_are_unchanged(spark
         assert jobs.pii_pseudonyms(spark, medium_dir).collect() != rows
 
 
-def test_shards_have_near_equal_bytes(spark, medium_dir):
-    found = jobs.shard_assignment(spark, medium_dir).toPandas()
-    texts = table_rows(medium_dir, "documents", "doc_id", "text")
-    expected = [[key, len(text.encode()) + 16, zlib.crc32(text.encode())] for key, text in texts]
+def test_shards_have_near_equal_bytes(spark, patchy_dir):
+    found = jobs.shard_assignment(spark, patchy_dir).toPandas()
+    texts = table_rows(patchy_dir, "documents", "doc_id", "text")
+    encoded = [(key, (text or "").encode()) for key, text in texts]
+    expected = [[key, len(data) + 16, zlib.crc32(data)] for key, data in encoded]
     assert sorted(found[["doc_id", "size", "text_crc32"]].values.tolist()) == expected
     sizes = found.groupby("shard")["size"].sum()
     assert list(sizes.index) == list(range(40)) and sizes.max() < 1.01 * sizes.min()
@@ -94,9 +95,9 @@ def test_held_out_languages_are_right_and_play_no_part(spark, medium_dir, tmp_pa
     assert_same_rows(rows_of(again.drop("score")), rows_of(found.drop("score")))
 
 
-def test_the_round_trip_equals_that_of_tiktoken(spark, medium_dir, encoding):
+def test_the_round_trip_equals_that_of_tiktoken(spark, patchy_dir, encoding):
     expected = []
-    for key, text in table_rows(medium_dir, "documents", "doc_id", "text"):
-        ids = np.array(encoding.encode_ordinary(text), "<u4")
-        expected.append((key, len(ids), sha256(ids), sha256(text)))
-    assert_same_rows(rows_of(jobs.bpe_round_trip(spark, medium_dir)), expected)
+    for key, text in table_rows(patchy_dir, "documents", "doc_id", "text"):
+        ids = np.array(encoding.encode_ordinary(text or ""), "<u4")
+        expected.append((key, len(ids), sha256(ids), sha256(text or "")))
+    assert_same_rows(rows_of(jobs.bpe_round_trip(spark, patchy_dir)), expected)
