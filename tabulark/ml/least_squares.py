@@ -65,7 +65,7 @@ def alternate(
             stored = messages
     last_steps = ((by_user, _half_step(solver, by_item, messages)), (by_item, messages))
     factors = run_together(spark, [partial(_factors, solver, *step) for step in last_steps])
-    release(stored)
+    release(stored, by_user, by_item)
     return factors
 
 

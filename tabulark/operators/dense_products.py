@@ -18,7 +18,7 @@ from tabulark.operators.kernels import dense_block
 from tabulark.operators.ordering import top_per_group, with_position
 from tabulark.session import shuffle_partitions
 from tabulark.sources.literal import from_rows
-from tabulark.storage import materialize
+from tabulark.storage import materialize, release
 
 _PRODUCTS = "id bigint, other bigint, dot double"
 
@@ -58,7 +58,7 @@ def largest_dense_products(
     )
 
     searching = queries.select("id", "vector", length, F.lit(None).cast("double").alias("bar"))
-    best = from_rows(spark, [], _PRODUCTS)
+    best, last_wave = from_rows(spark, [], _PRODUCTS), ()
     for _, first, last, longest in sorted(waves.collect()):
         if first > 0:
             best = materialize(top_per_group(best, ["id"], order, keep))
@@ -66,6 +66,7 @@ def largest_dense_products(
             reach = in_steps(F.col("length") * (longest * _BOUND_MARGIN), decimals)
             hopeful = F.col("bar").isNull() | (reach >= in_steps("bar", decimals))
             searching = materialize(searching.drop("bar").join(bars, "id", "left").where(hopeful))
+            release(*last_wave)
         remaining = searching.count()
         if remaining == 0:
             break
@@ -75,9 +76,11 @@ def largest_dense_products(
             math.ceil(remaining / (4 * vectors_per_block)),
             math.ceil(4 * shuffle_partitions(spark) / len(blocks)),
         )
+        wave = materialize(by_length.where(F.col("block").between(first, last)))
+        last_wave = best, searching, wave
         found = _search_blocks(
             searching,
-            materialize(by_length.where(F.col("block").between(first, last))),
+            wave,
             excluded,
             blocks,
             min(shards, remaining),

@@ -21,7 +21,7 @@ from tabulark.operators.sparse_products import (
     products_of_pairs,
 )
 from tabulark.session import run_together
-from tabulark.storage import materialize
+from tabulark.storage import materialize, release
 
 log = logging.getLogger(__name__)
 
@@ -91,9 +91,11 @@ def approximate_neighbours(
     steps = [partial(search, depth), best_possible, offered.agg(F.zeroifnull(F.max("size"))).first]
     found, possible, [longest] = run_together(vectors.sparkSession, steps)
     while (reached := total(found)) < quality * possible and depth < longest:
+        release(found)
         depth *= 4
         found = search(depth)
     log.info("At depth %d the audited similarities sum to %.3f of %.3f", depth, reached, possible)
+    release(offered, audit)
     return found
 
 
@@ -114,8 +116,10 @@ def _with_promise(sized_entries: DataFrame) -> DataFrame:
 
 
 def _search_to_depth(vectors: DataFrame, offered: DataFrame, count: int, depth: int) -> DataFrame:
-    targets = top_per_group(offered, ["dim"], [F.desc("promise"), "id"], depth).select(*_ENTRY)
-    places = 3 * count
-    estimates = largest_sparse_products(vectors, materialize(targets), places, decimals=DECIMALS)
-    shortlist = top_per_group(estimates, ["id"], [F.desc("dot"), "other"], places)
-    return materialize(_best(products_of_pairs(materialize(shortlist), vectors), count))
+    promising = top_per_group(offered, ["dim"], [F.desc("promise"), "id"], depth)
+    targets, places = materialize(promising.select(*_ENTRY)), 3 * count
+    estimates = largest_sparse_products(vectors, targets, places, decimals=DECIMALS)
+    shortlist = materialize(top_per_group(estimates, ["id"], [F.desc("dot"), "other"], places))
+    found = materialize(_best(products_of_pairs(shortlist, vectors), count))
+    release(targets, shortlist)
+    return found

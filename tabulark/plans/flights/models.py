@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from decimal import Decimal
-from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +25,6 @@ from tabulark.operators.frequencies import category_dictionary
 from tabulark.operators.profiling import as_rows
 from tabulark.operators.sampling import held_out_part, training_part, with_folds, with_holdout
 from tabulark.plans.flights.inputs import TIMINGS, flights_and_planes
-from tabulark.session import run_together
 from tabulark.sources.datasets import FLIGHTS
 from tabulark.sources.literal import from_rows
 from tabulark.sources.tables import write_report
@@ -48,15 +46,7 @@ def category_indexes(spark: SparkSession, data_dir: PathLike) -> DataFrame:
 
 def late_arrival_table_shape(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """The rows and columns of the joined table before and after incomplete flights are dropped."""
-    joined = flights_and_planes(spark, data_dir)
-    counts = {"before": F.count("*"), "after": F.count_if(all_present(*TIMINGS, *FEATURES))}
-    return as_rows(
-        joined,
-        [
-            {"stage": F.lit(stage), "n_rows": count, "n_columns": F.lit(len(joined.columns))}
-            for stage, count in counts.items()
-        ],
-    )
+    return _shapes(*_marked_flights(spark, data_dir))
 
 
 def late_arrival_features(
@@ -89,11 +79,12 @@ def late_arrival_model(
     incomplete flights is logged. Given an ``output`` folder, that ``report`` and the ``model`` are
     stored there.
     """
-    measure = late_arrival_table_shape(spark, data_dir).collect
-    shapes, complete = run_together(spark, [measure, partial(_complete_flights, spark, data_dir)])
+    marked, n_columns = _marked_flights(spark, data_dir)
+    marked = materialize(marked)
+    shapes = _shapes(marked, n_columns).collect()
     log.info("Rows and columns: %s joined, %s complete", *(shape[1:] for shape in shapes))
     write_report(spark, output, shapes, "stage string, n_rows bigint, n_columns int")
-    flights = with_holdout(complete, _KEY, train_share, seed)
+    flights = with_holdout(marked.where("is_complete"), _KEY, train_share, seed)
     training = collapse_equal_rows(training_part(flights), [*FEATURES, "label"])
     model = fit_classifier(materialize(training), _encoder(), LogisticRegression())
     if output is not None:
@@ -153,6 +144,24 @@ def late_arrival_grid_search(
     )
 
 
+def _marked_flights(spark: SparkSession, data_dir: PathLike) -> tuple[DataFrame, int]:
+    """What models need of all flights, with ``is_complete``, and the width of the joined table."""
+    joined = flights_and_planes(spark, data_dir)
+    is_complete = all_present(*TIMINGS, *FEATURES).alias("is_complete")
+    return joined.select(*_KEY, "label", *FEATURES, is_complete), len(joined.columns)
+
+
+def _shapes(marked: DataFrame, n_columns: int) -> DataFrame:
+    counts = {"before": F.count("*"), "after": F.count_if("is_complete")}
+    return as_rows(
+        marked,
+        [
+            {"stage": F.lit(stage), "n_rows": count, "n_columns": F.lit(n_columns)}
+            for stage, count in counts.items()
+        ],
+    )
+
+
 def _complete_flights(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """The flights fit for modelling, stored so that the join and the parsing happen once."""
     joined = flights_and_planes(spark, data_dir, required=TIMINGS)

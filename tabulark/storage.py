@@ -82,22 +82,21 @@ def materialize_bucketed(rows: DataFrame, key: str, buckets: int | None = None)
     A task writes one file for each bucket that it meets, so each should hold few keys.
     """
     spark = rows.sparkSession
-    name = f"tabulark_{uuid.uuid4().hex}"
+    name, folder = f"tabulark_{uuid.uuid4().hex}", scratch_folder(spark)
     rows.write.bucketBy(buckets or shuffle_partitions(spark), key).saveAsTable(
-        name,
-        format="parquet",
-        path=filesystem.join(scratch_folder(spark), "rows"),
-        compression=_SCRATCH_CODEC,
+        name, format="parquet", path=filesystem.join(folder, "rows"), compression=_SCRATCH_CODEC
     )
     try:
-        return spark.table(name)
+        table = spark.table(name)
     finally:
         # The catalog entry only tells Spark the layout. The files outlast it.
         spark.sql(f"DROP TABLE {name}")
+    _scratch_tables[table] = folder
+    return table
 
 
 def release(*tables: DataFrame) -> None:
-    """Delete scratch tables that ``materialize`` returned. Any other DataFrame is left alone."""
+    """Delete scratch tables that this module returned. Any other DataFrame is left alone."""
     for table in tables:
         if (folder := _scratch_tables.pop(table, None)) is not None:
             filesystem.remove_if_own(table.sparkSession, folder)

@@ -8,12 +8,17 @@ import pytest
 
 from tabulark.session import build_session
 from tests import odd_tables
-from tests.support import session_setting, write_dataset
+from tests.support import plan_of, session_setting, write_dataset
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": 8, "spark.driver.memory": "6g"}
+    settings = {
+        "spark.sql.shuffle.partitions": 8,
+        "spark.driver.memory": "6g",
+        # As on a cluster, tasks cannot import the package from the working directory.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     logging.getLogger("tabulark").setLevel(logging.INFO)
@@ -70,3 +75,20 @@ def many_partitions(spark):
     """Keeps Spark from merging the tiny partitions of a test into one."""
     with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         yield
+
+
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The plans of all that is written or checkpointed, which a result's own plan does not show."""
+    plans, frame = [], type(spark.range(0))
+
+    def recording(method):
+        def call(rows):
+            plans.append(plan_of(rows))
+            return method(rows)
+
+        return call
+
+    monkeypatch.setattr(frame, "write", property(recording(frame.write.fget)))
+    monkeypatch.setattr(frame, "checkpoint", recording(frame.checkpoint))
+    return plans

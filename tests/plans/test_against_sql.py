@@ -3,18 +3,17 @@
 import pytest
 
 from tabulark.jobs import all_jobs
-from tests.support import assert_matches_sql, plan_of, sql_file
+from tests.support import assert_matches_sql, assert_no_pairs_or_row_by_row, plan_of, sql_file
 
 JOBS = {name: job for name, job in all_jobs().items() if sql_file(job).exists()}
-ALL_PAIRS_OR_ROW_BY_ROW = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 each_job = pytest.mark.parametrize("job", JOBS.values(), ids=JOBS)
 
 
 @each_job
-def test_on_realistic_tables(spark, medium_dir, job):
+def test_on_realistic_tables(spark, medium_dir, stored_plans, job):
     result = job(spark, medium_dir)
-    assert not [node for node in ALL_PAIRS_OR_ROW_BY_ROW if node in plan_of(result)]
+    assert_no_pairs_or_row_by_row(plan_of(result), *stored_plans)
     assert_matches_sql(result, sql_file(job).read_text(), medium_dir)
 
 

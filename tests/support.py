@@ -137,6 +137,11 @@ def plan_of(frame):
     )
 
 
+def assert_no_pairs_or_row_by_row(*plans):
+    nodes = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+    assert not [node for node in nodes for plan in plans if node in plan]
+
+
 @contextmanager
 def session_setting(spark, key, value):
     before = spark.conf.get(key, None)
