@@ -13,7 +13,15 @@ from tabulark.llm import jobs
 from tabulark.llm.inputs import DOCUMENTS, SECRET_SETTING
 from tests.llm.brute_force import benchmark_hits, sha256
 from tests.llm.support import ODD_ROWS, table_rows
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, session_setting, sql_file
+from tests.support import (
+    assert_matches_sql,
+    assert_no_pairs_or_row_by_row,
+    assert_same_rows,
+    plan_of,
+    rows_of,
+    session_setting,
+    sql_file,
+)
 
 JOBS = jobs_in(jobs)
 WITH_SQL = [name for name, job in JOBS.items() if sql_file(job).exists()]
@@ -26,8 +34,9 @@ def test_against_sql(spark, patchy_dir, name):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_odd_and_empty_tables_give_the_same_columns(spark, odd_corpus, empty_corpus, name):
+def test_odd_and_empty_tables(spark, odd_corpus, empty_corpus, stored_plans, name):
     odd, empty = (JOBS[name](spark, folder) for folder in (odd_corpus, empty_corpus))
+    assert_no_pairs_or_row_by_row(plan_of(odd), *stored_plans)
     assert len(odd.collect()) == ODD_ROW_COUNTS.get(name, len(ODD_ROWS))
     assert (empty.collect(), empty.dtypes) == ([], odd.dtypes)
 
