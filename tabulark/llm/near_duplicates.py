@@ -6,6 +6,7 @@
 4. Within clusters, links are confirmed on the full shingle sets and joined into groups.
 
 Steps 3 and 4 both use ``linking``, so a bucket or cluster of any size is spread over many tasks.
+The texts stay in their ``blocks`` throughout, and only members of a cluster send out their sets.
 """
 
 from __future__ import annotations
@@ -14,12 +15,14 @@ import hashlib
 from fractions import Fraction
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tabulark.functions.columns import column
-from tabulark.llm.batches import as_bytes, unused_name, with_computed
+from tabulark.llm.batches import as_bytes, with_computed
+from tabulark.llm.blocks import Blocks, per_block
 from tabulark.llm.linking import BLOCK_MEMBERS, components_within_groups, weight_of
 from tabulark.llm.minhash import MINIMUM_BYTES, MinHash, agreeing, overlapping
 from tabulark.storage import materialize, release
@@ -43,13 +46,12 @@ def duplicate_groups(
         The key, ``n_shingles``, ``component_id`` (the smallest key of the group) and ``kept``
         (whether that is the document's own).
     """
-    grouped = _with_first_of_group(documents, minhash, key, text, block_members)
-    own, first = F.col("identity.key"), F.col("first.key")
-    return grouped.select(
-        own.alias(key),
+    blocks = Blocks.store(documents, text, [key])
+    return _with_first_of_group(blocks, key, minhash, block_members).select(
+        F.col("own.key").alias(key),
         "n_shingles",
-        first.alias("component_id"),
-        own.eqNullSafe(first).alias("kept"),
+        F.col("first.key").alias("component_id"),
+        F.col("own.key").eqNullSafe(F.col("first.key")).alias("kept"),
     )
 
 
@@ -63,51 +65,43 @@ def without_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the ``duplicate_groups``: one with the smallest key.
 
-    Of rows that agree in both key and text, any one stays.
+    Of several rows with that key, the one that was read first stays.
     """
-    grouped = _with_first_of_group(documents, minhash, key, text, block_members)
-    name = unused_name(documents, "_identity")
-    surplus = grouped.where(F.col("identity") != F.col("first")).select(F.col("identity").alias(name))
-    identified = documents.withColumn(name, _identity(key, text))
-    return identified.join(surplus.hint("merge"), name, "left_anti").dropDuplicates([name]).drop(name)
-
-
-def _identity(key: str, text: str) -> Column:
-    """Tells documents apart even if their keys are null or equal, and sorts null keys last."""
-    return F.struct(
-        column(key).isNull().alias("keyless"),
-        column(key).alias("key"),
-        F.xxhash64(column(text)).alias("text"),
-    )
+    blocks = Blocks.store(documents, text, documents.columns)
+    grouped = _with_first_of_group(blocks, key, minhash, block_members)
+    surplus = grouped.where(F.col("own") != F.col("first")).select("own.block", "own.place")
+    carried = blocks.carried
+
+    def keep(block: pa.Table, dropped: pa.Table) -> list:
+        stays = np.isin(block["place"], dropped["place"], invert=True)
+        return block.select(carried.names).filter(stays).columns
+
+    return per_block(blocks.table, surplus, keep, carried).toDF(*documents.columns)
 
 
 def _with_first_of_group(
-    documents: DataFrame, minhash: MinHash, key: str, text: str, block_members: int
+    blocks: Blocks, key: str, minhash: MinHash, block_members: int
 ) -> DataFrame:
-    """Each row's ``identity`` and ``n_shingles``, and the smallest identity of its group."""
-    texts = documents.select(_identity(key, text).alias("identity"), column(text).alias("text"))
-    sketches = materialize(_sketches(texts, minhash))
+    """Each row's ``n_shingles``, its ``own`` key and address, and its group's ``first`` ones."""
+    name = F.col(blocks.aliases[key])
+    own = F.struct(name.isNull().alias("keyless"), name.alias("key"), "block", "place")
+    sketches = materialize(_sketches(blocks.table.select(own.alias("own"), "text"), minhash))
     sets = materialize(
         sketches.where(F.col("n_shingles") > 0)
         .groupBy("digest", "n_shingles", "signature")
-        .agg(F.min("identity").alias("identity"))
+        .agg(F.min("own").alias("own"))
         .withColumn("node", F.monotonically_increasing_id())
     )
     clusters = _clusters(sets, minhash, block_members)
-    groups = _confirmed_groups(texts, sets, clusters, minhash, block_members)
+    groups = _confirmed_groups(blocks, sets, clusters, minhash, block_members)
 
-    linked = sets.join(_with_roots(groups), "node").select("digest", "identity", "component")
-    firsts = materialize(linked.groupBy("component").agg(F.min("identity").alias("first")))
+    linked = sets.join(_with_roots(groups), "node").select("digest", "own", "component")
+    firsts = materialize(linked.groupBy("component").agg(F.min("own").alias("first")))
     merged = linked.join(firsts, "component").select("digest", "first")
-    by_digest = materialize(
-        sets.join(merged, "digest", "left").select(
-            "digest", F.coalesce("first", "identity").alias("first")
-        )
-    )
+    first = F.coalesce("first", "own").alias("first")
+    by_digest = materialize(sets.join(merged, "digest", "left").select("digest", first))
     release(sets, clusters, groups, firsts)
-    return sketches.join(by_digest, "digest", "left").select(
-        "identity", "n_shingles", F.coalesce("first", "identity").alias("first")
-    )
+    return sketches.join(by_digest, "digest", "left").select("own", "n_shingles", first)
 
 
 def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -137,9 +131,9 @@ def _clusters(sets: DataFrame, minhash: MinHash, block_members: int) -> DataFram
         .agg(F.min("group").alias("group"))
         .drop("members")
     )
-    # A node has at most one bucket for each band.
+    # A node has at most one bucket for each band. The buckets grow with the corpus.
     memberships = (
-        entries.join(buckets, "group")
+        entries.join(buckets.hint("merge"), "group")
         .groupBy("node")
         .agg(F.collect_list(F.struct("group", "total")).alias("groups"))
     )
@@ -152,27 +146,26 @@ def _clusters(sets: DataFrame, minhash: MinHash, block_members: int) -> DataFram
 
 
 def _confirmed_groups(
-    texts: DataFrame, sets: DataFrame, clusters: DataFrame, minhash: MinHash, block_members: int
+    blocks: Blocks, sets: DataFrame, clusters: DataFrame, minhash: MinHash, block_members: int
 ) -> DataFrame:
     """The components of the nodes that share a cluster and pass the test on full shingle sets."""
 
-    def shingle(values: pa.Array) -> list:
-        return [[shingles.tobytes() for shingles in minhash.shingle_sets(as_bytes(values))]]
+    def shingle(block: pa.Table, wanted: pa.Table) -> list:
+        texts = block["text"].take(np.searchsorted(block["place"], wanted["place"]))
+        payloads = [shingles.tobytes() for shingles in minhash.shingle_sets(as_bytes(texts))]
+        return [wanted["node"], wanted["groups"], payloads]
 
     members = sets.join(_with_roots(clusters).withColumnRenamed("component", "group"), "node")
     total = F.sum(weight_of(8 * F.col("n_shingles"))).alias("total")
     totals = materialize(members.groupBy("group").agg(total))
-    wanted = materialize(
-        members.join(totals, "group").select(
-            "identity", "node", F.array(F.struct("group", "total")).alias("groups")
-        )
+    wanted = members.join(totals, "group").select(
+        "own.block", "own.place", "node", F.array(F.struct("group", "total")).alias("groups")
     )
-    fetched = texts.join(wanted, "identity").dropDuplicates(["identity"])
-    shingled = with_computed(fetched, [F.col("text")], shingle, "payload binary")
-    nodes = materialize(shingled.select("node", "groups", "payload"))
+    schema = StructType([*wanted.select("node", "groups").schema]).add("payload", "binary")
+    nodes = materialize(per_block(blocks.texts, wanted, shingle, schema))
     similar = partial(overlapping, Fraction(minhash.threshold).limit_denominator(10**6))
     groups = components_within_groups(nodes, similar, block_members)
-    release(totals, wanted, nodes)
+    release(totals, nodes)
     return groups
 
 
