@@ -1,8 +1,9 @@
 """Documents stored in blocks, for operators that return to their texts without shuffling them.
 
 Each row gets a ``block`` of a few megabytes and a ``place`` in it. Both are written down, so every
-pass and every retried task sees the same blocks. The table is bucketed by block, so whatever is
-addressed to a block travels to it and the documents stay where they are.
+pass and every retried task sees the same blocks. The table is bucketed, so whatever is addressed
+to a block travels to it and the documents stay where they are. Up to sixteen blocks of a task share
+a ``shelf``, which is what is bucketed, so that files do not get too small.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -21,9 +23,13 @@ from tabulark.functions.columns import column
 from tabulark.llm.batches import CHUNK_BYTES, ROW_BYTES
 from tabulark.storage import materialize_bucketed
 
+# Blocks whose numbers differ only in these bits share a shelf. Neighbouring blocks do not, so even
+# the blocks of a small input are spread over several tasks.
+_PLACE_ON_SHELF = 0b1111000
+
 
 class Blocks(NamedTuple):
-    """A table of ``block``, ``place``, ``size``, ``text`` and the columns that were carried along.
+    """A table of ``shelf``, ``block``, ``place``, ``size``, ``text`` and the carried columns.
 
     Attributes:
         aliases: For each carried column, its name in the table, which cannot clash with any other.
@@ -46,11 +52,12 @@ class Blocks(NamedTuple):
         )
         partition = F.shiftleft(F.spark_partition_id().cast("bigint"), 32)
         block = partition + F.floor(F.col("place") / block_bytes)
-        return cls(materialize_bucketed(rows.withColumn("block", block), "block"), aliases)
+        shelved = _with_shelf(rows.withColumn("block", block))
+        return cls(materialize_bucketed(shelved, "shelf"), aliases)
 
     @property
     def texts(self) -> DataFrame:
-        return self.table.select("block", "place", "text")
+        return self.table.select("shelf", "block", "place", "text")
 
     @property
     def carried(self) -> StructType:
@@ -66,10 +73,19 @@ def per_block(
     """Make columns of each block's rows, in order of place, and the messages to that ``block``."""
     arrow_schema = to_arrow_schema(schema)
 
-    def evaluate(block: pa.Table, inbox: pa.Table) -> pa.Table:
-        return pa.table(compute(block.sort_by("place"), inbox), schema=arrow_schema)
+    def evaluate(shelf: pa.Table, inbox: pa.Table) -> pa.Table:
+        results = []
+        for number in pc.unique(shelf["block"]):
+            block, own = (rows.filter(pc.equal(rows["block"], number)) for rows in (shelf, inbox))
+            results.append(pa.table(compute(block.sort_by("place"), own), schema=arrow_schema))
+        return pa.concat_tables(results)
+
+    shelves = blocks.groupBy("shelf").cogroup(_with_shelf(messages).groupBy("shelf"))
+    return shelves.applyInArrow(evaluate, schema)
+
 
-    return blocks.groupBy("block").cogroup(messages.groupBy("block")).applyInArrow(evaluate, schema)
+def _with_shelf(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("shelf", F.col("block").bitwiseAND(~_PLACE_ON_SHELF))
 
 
 def _bytes_before(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

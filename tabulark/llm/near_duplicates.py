@@ -40,14 +40,17 @@ def duplicate_groups(
 
     A document without words is linked with nothing. Rows that share a key are judged each by its
     own text, and a repeated row is returned as often as it occurs. A null key names a group only
-    if the group has no other.
+    if the group has no other. Texts count whole, other columns are not read, and an empty table
+    gives no rows.
 
     Returns:
         The key, ``n_shingles``, ``component_id`` (the smallest key of the group) and ``kept``
         (whether that is the document's own).
     """
     blocks = Blocks.store(documents, text, [key])
-    return _with_first_of_group(blocks, key, minhash, block_members).select(
+    grouped = _with_first_of_group(blocks, key, minhash, block_members)
+    release(blocks.table)
+    return grouped.select(
         F.col("own.key").alias(key),
         "n_shingles",
         F.col("first.key").alias("component_id"),
@@ -65,7 +68,7 @@ def without_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the ``duplicate_groups``: one with the smallest key.
 
-    Of several rows with that key, the one that was read first stays.
+    Of several rows with that key, the one that was read first stays. All columns are unchanged.
     """
     blocks = Blocks.store(documents, text, documents.columns)
     grouped = _with_first_of_group(blocks, key, minhash, block_members)
