@@ -3,7 +3,8 @@
 Each stage takes a session, the documents that the stage before it kept, and the input folder. Its
 result is written as Parquet to shared storage and read back, so no stage is computed twice and a
 lost executor costs only its own tasks. All stages but the last return the columns they were given.
-Null, empty, long and repeated rows are treated as each stage's operator describes.
+Further columns pass through whatever they are called, texts of any length are processed whole, and
+no documents in give none out.
 """
 
 from __future__ import annotations
@@ -26,23 +27,36 @@ BENCHMARK_WINDOW = 10
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: PathLike) -> DataFrame:
-    """Drop junk and toxic documents, as learned from the labelled corpus of the input folder."""
+    """Drop junk and toxic documents, as learned from the labelled corpus of the input folder.
+
+    A null text is judged as an empty one, null metadata is a category of its own, and repeated rows
+    share their fate. Without enough labels every document stays.
+    """
     model = train_quality_model(DOCUMENTS.load(spark, sf_dir), faults(spark, sf_dir))
     return without_rejected(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: PathLike) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    A null id ranks last, and of repeated rows one stays. Rows without words all stay.
+    """
     return without_near_duplicates(docs, NEAR_DUPLICATES)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: PathLike) -> DataFrame:
-    """Drop the documents that share ten consecutive words with a benchmark item."""
+    """Drop the documents that share ten consecutive words with a benchmark item.
+
+    A shorter item must occur whole. A null text stays, and repeated rows share their fate.
+    """
     return without_contamination(docs, BENCHMARK.load(spark, sf_dir), BENCHMARK_WINDOW)
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: PathLike) -> DataFrame:
-    """Replace personal data in every text, and count the characters of a changed text anew."""
+    """Replace personal data in every text, and count the characters of a changed text anew.
+
+    A null text stays null, and repeated rows stay equal.
+    """
     rows = with_pseudonyms(docs.select(F.struct("*").alias("row"), "text"), pii_secret(spark))
     length = F.when(F.size("pii_kinds") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", length)
@@ -50,7 +64,10 @@ def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: PathLike) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: PathLike) -> DataFrame:
-    """Encode every text, and decode it again: ``round_trip`` says that no byte was lost."""
+    """Encode every text, and decode it again: ``round_trip`` says that no byte was lost.
+
+    There is one row for each document, repeated or not. A null text has no tokens.
+    """
     encoded = with_tokens(docs.select("doc_id", "text"), Tokenizer.from_file(), decode=True)
     return encoded.select(
         "doc_id",

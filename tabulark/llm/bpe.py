@@ -168,6 +168,9 @@ def with_tokens(
 ) -> DataFrame:
     """Encode every text. A null text has no tokens, and invalid UTF-8 is read as U+FFFD.
 
+    Every row is encoded whole and on its own, repeated or not. Columns with the names of the
+    results are replaced.
+
     Returns:
         The documents with ``token_ids`` and their checksum ``ids_sha256``, taken over
         little-endian 32-bit integers. With ``decode`` also ``decoded``: the bytes of those ids,

@@ -44,6 +44,9 @@ def with_contamination(
     An item of fewer words must occur whole, and one without words matches nothing. Benchmark rows
     with the same ``item_id`` are one item. An item without an id is found, but not listed.
 
+    Every row is searched whole and on its own, repeated or not, and a null text has no words. An
+    empty benchmark hits nothing. Columns with the names of the results are replaced.
+
     Args:
         benchmark: ``item_id`` and ``text``.
 

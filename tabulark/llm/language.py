@@ -66,7 +66,8 @@ def with_language(documents: DataFrame, model: LanguageModel, *, text: str = "te
     """Add ``lang_pred`` and its probability ``score``, from all windows of each text.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model
-    had nothing to learn from. Of equally likely languages the first by name is taken.
+    had nothing to learn from. Of equally likely languages the first by name is taken. Repeated rows
+    stay, and columns with the names of the results are replaced.
     """
     names = np.array(model.languages, object)
 

@@ -83,6 +83,9 @@ def with_pseudonyms(
     to 2099, e-mail addresses, and passwords and access keys. Anything that fails its test, and all
     other text, is unchanged. A null text stays null.
 
+    Every row is rewritten whole and on its own, so repeated rows stay equal. A column called
+    ``pii_kinds`` is replaced.
+
     Returns:
         The documents with their new text, and ``pii_kinds``: the kind of each value replaced.
     """

@@ -122,6 +122,9 @@ def with_quality(
 ) -> DataFrame:
     """Score every document. A null text is judged as an empty one.
 
+    Every row is scored on its whole text, repeated or not. Columns with the names of the results
+    are replaced.
+
     Returns:
         The documents with ``<fault>_probability`` for each fault (0 if it was not learned),
         ``quality_score``: the probability of having none, and ``accepted``: whether that reaches

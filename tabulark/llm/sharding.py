@@ -93,7 +93,8 @@ def with_shards(
     ``slots`` slots. The records are read twice, so they must not change in between.
 
     Null keys hash like any others, and a null size is 0. Records that agree in all keys share a
-    slot and get consecutive positions, so choose keys that tell the records apart.
+    slot and get consecutive positions, so choose keys that tell the records apart. Without records
+    the slots are dealt evenly. Columns with the names of the results are replaced.
 
     Returns:
         The records with ``virtual_slot``, ``shard``, ``position`` (from 0 and without gaps in each
