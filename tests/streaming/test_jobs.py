@@ -145,3 +145,9 @@ def test_messages_are_scored_by_one_saved_model(spark, large_dir, tmp_path):
 def test_before_anything_arrives_the_table_is_empty(spark, empty_dir, tmp_path, job, dataset):
     assert Feed(spark, empty_dir, dataset, tmp_path).run(job).isEmpty()
     assert not spark.streams.active
+
+
+@pytest.mark.parametrize("job", [stream_route_counts, stream_sms_spam_scores])
+def test_the_output_folder_may_look_like_a_pattern(spark, small_dir, tmp_path, job):
+    counts = [job(spark, small_dir, output=tmp_path / name).count() for name in ("out[1]", "out")]
+    assert counts[0] == counts[1] > 0
