@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 from tabulark.functions.columns import column
 from tabulark.llm.batches import flat_values
 from tabulark.operators.ordering import top_per_group, with_position
+from tabulark.session import shuffle_partitions
 from tabulark.storage import materialize, release
 
 _FIRST_BAND = 256
@@ -100,18 +100,22 @@ def top_inner_products(
     directions = _leading_directions(useful, dimensions)
 
     rows_per_block = max(block_cells // dimensions, 1)
+    block_count = query_count // rows_per_block + 1
     first_band = max(min(_FIRST_BAND, rows_per_block), k + 1)
+    # Bands fit a task's memory, and are narrow enough to give every task a tile.
+    per_task = count * block_count // shuffle_partitions(queries.sparkSession)
+    band_size = max(min(rows_per_block, per_task), first_band)
     ordered = with_position(useful, [F.desc("length"), "id", "vector"], "place", start=0)
     release(useful)
-    band = F.greatest(F.floor((F.col("place") - first_band) / rows_per_block) + 1, F.lit(0))
+    band = F.greatest(F.floor((F.col("place") - first_band) / band_size) + 1, F.lit(0))
     bands = ordered.select("id", "vector", "length", band.alias("band"))
-    band_count = 1 + math.ceil(max(count - first_band, 0) / rows_per_block)
-    block_count = query_count // rows_per_block + 1
+    band_count = 1 + math.ceil(max(count - first_band, 0) / band_size)
     blocks = queries.withColumn("block", F.pmod(F.xxhash64("id"), block_count))
 
-    search = partial(_search, bands=bands, directions=directions, k=k)
+    each_block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(block_count - 1)))
+    longest = bands.where(F.col("band") == 0).withColumn("block", each_block)
     opening = blocks.withColumns({"floor": F.lit(-math.inf), "band": F.lit(0).cast("bigint")})
-    early = materialize(_best(search(opening), k))
+    early = materialize(_best(_search(opening, longest, directions, k), k))
     floors = early.where(F.col("rank") == k).select(F.col("query_id").alias("id"), "score")
     floor = F.coalesce(F.col("score").cast("double"), F.lit(-math.inf))
     later = (
@@ -121,7 +125,8 @@ def top_inner_products(
         .where(F.col("reach") > 1)
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.col("reach") - 1)))
     )
-    return _best(early.drop("rank").union(search(later)), k)
+    wanted = bands.join(later.select("block", "band").distinct(), "band")
+    return _best(early.drop("rank").union(_search(later, wanted, directions, k)), k)
 
 
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
@@ -171,24 +176,22 @@ def _best(matches: DataFrame, k: int) -> DataFrame:
 
 
 def _search(queries: DataFrame, bands: DataFrame, directions: np.ndarray, k: int) -> DataFrame:
-    """The best matches of each query in the band that it names."""
+    """The best matches of each query among the candidates with its ``block`` and ``band``."""
 
     def search_tile(block: pa.Table, band: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("id", "ascending")]
         candidates = _Vectors.of(band.sort_by(order), directions)
-        parts = (block.slice(first, _STEP) for first in range(0, len(block), _STEP))
+        parts = (block.slice(first, _STEP) for first in range(0, len(block) or 1, _STEP))
         return pa.concat_tables(
             _scan(_Vectors.of(part, directions), np.asarray(part["floor"]).copy(), candidates, k)
             for part in parts
         )
 
     tile = ["block", "band"]
-    queries = queries.select(*tile, "id", "vector", "length", "floor")
-    wanted = queries.select(tile).distinct().toDF("for_block", "band")
-    copies = bands.join(wanted, "band").select(
-        F.col("for_block").alias("block"), "band", "id", "vector", "length"
-    )
-    return queries.groupBy(tile).cogroup(copies.groupBy(tile)).applyInArrow(search_tile, _MATCHES)
+    columns = [*tile, "id", "vector", "length"]
+    # Named anew, the columns that both sides derive from one table are told apart in the cogroup.
+    left, right = queries.select(*columns, "floor"), bands.select(columns).toDF(*columns)
+    return left.groupBy(tile).cogroup(right.groupBy(tile)).applyInArrow(search_tile, _MATCHES)
 
 
 def _scan(queries: _Vectors, floors: np.ndarray, candidates: _Vectors, k: int) -> pa.Table:
