@@ -117,11 +117,14 @@ def _levels(blocks: Blocks, window: int, block_bytes: int) -> Iterator[_Level]:
     """
     spark = blocks.table.sparkSession
     total_bytes = blocks.table.agg(F.sum("size")).first()[0] or 0
-    buckets = max(shuffle_partitions(spark), total_bytes // (2 * block_bytes))
+    tasks = shuffle_partitions(spark)
+    buckets = tasks * (total_bytes // (2 * block_bytes * tasks) + 1)
+    task = F.pmod("bucket", F.lit(tasks)).cast("int")
     level = _Level(0, from_rows(spark, [], _MESSAGES))
     for length in _lengths(window):
         questions = _questions(blocks.texts, level, length, buckets, decisive=length >= window)
-        answers = materialize(questions.groupBy("bucket").applyInArrow(_answer, _MESSAGES))
+        dealt = questions.withColumn("task", task).repartitionById(tasks, "task")
+        answers = materialize(dealt.groupBy("task", "bucket").applyInArrow(_answer, _MESSAGES))
         release(level.answers)
         yield (level := _Level(length, answers))
         if answers.isEmpty():
@@ -173,6 +176,7 @@ def _questions(
 
 def _answer(questions: pa.Table) -> pa.Table:
     """Replace each fingerprint by a bit: whether another block sent it too. Notes pass as is."""
+    questions = questions.drop_columns("task")
     if questions["bucket"][0].as_py() < 0:
         return questions
     payloads = as_bytes(questions["payload"])
