@@ -6,7 +6,7 @@ found repeated, until no candidates survive or the wanted length is reached.
 
 The documents are stored once in blocks of a few megabytes and are never shuffled. On each level a
 block sends the distinct fingerprints of its candidates to hash buckets, packed into one row for
-each bucket, and gets one bit back for each. A passage that fills a third of the corpus thus
+each bucket, and gets a flag back for each. A passage that fills a third of the corpus thus
 reaches its bucket once for each block, not once for each copy.
 """
 
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabulark.llm.batches import CHUNK_BYTES, as_bytes
+from tabulark.llm.batches import CHUNK_BYTES, as_bytes, binary_array, offsets_of
 from tabulark.llm.blocks import Blocks, per_block
 from tabulark.llm.words import SPANS, Spans, Words, window_hashes
 from tabulark.session import shuffle_partitions
@@ -51,7 +51,8 @@ def with_repeats_removed(
 
     Words are separated by ASCII white space and compared unchanged. Every occurrence is cut,
     within one document as well, and all are judged on the input. A repeated row is a second
-    occurrence. A text shorter than the window is kept whole, and a null text stays null.
+    occurrence. A text shorter than the window is kept whole, and a null text stays null. Columns
+    with the names of the results are replaced.
 
     Windows are compared by fingerprints. The chance that a candidate is taken for a repeat by
     mistake is below 1e-12, whatever the size of the corpus.
@@ -119,12 +120,12 @@ def _levels(blocks: Blocks, window: int, block_bytes: int) -> Iterator[_Level]:
     total_bytes = blocks.table.agg(F.sum("size")).first()[0] or 0
     tasks = shuffle_partitions(spark)
     buckets = tasks * (total_bytes // (2 * block_bytes * tasks) + 1)
-    task = F.pmod("bucket", F.lit(tasks)).cast("int")
     level = _Level(0, from_rows(spark, [], _MESSAGES))
     for length in _lengths(window):
-        questions = _questions(blocks.texts, level, length, buckets, decisive=length >= window)
-        dealt = questions.withColumn("task", task).repartitionById(tasks, "task")
-        answers = materialize(dealt.groupBy("task", "bucket").applyInArrow(_answer, _MESSAGES))
+        # Before the wanted length a false match only adds a candidate, so 32 bits are enough.
+        width = np.uint32 if length < window else np.uint64
+        questions = _questions(blocks.texts, level, length, buckets, width)
+        answers = materialize(_answers(questions, width, tasks))
         release(level.answers)
         yield (level := _Level(length, answers))
         if answers.isEmpty():
@@ -138,12 +139,9 @@ def _lengths(window: int) -> Iterator[int]:
 
 
 def _questions(
-    blocks: DataFrame, previous: _Level, length: int, buckets: int, *, decisive: bool
+    blocks: DataFrame, previous: _Level, length: int, buckets: int, width: type
 ) -> DataFrame:
-    """Each block's fingerprints by bucket, and a note to itself of the windows that it asks about.
-
-    Before the wanted length a false match only adds a candidate, so 32 bits are enough.
-    """
+    """Each block's fingerprints by bucket, and a note to itself of the windows it asks about."""
     half = previous.length
 
     def ask(block: pa.Table, answers: pa.Table) -> list:
@@ -156,35 +154,41 @@ def _questions(
             return [[], [], []]
 
         keys, key_of_start = np.unique(window_hashes(hashes, length)[starts], return_inverse=True)
-        if decisive:
+        if width is np.uint64:
             fingerprints = np.empty_like(keys)
             fingerprints[key_of_start] = window_hashes(hashes, length, seed=1)[starts]
         else:
             fingerprints = keys.astype(np.uint32)
-        bucket_of_key = ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-        firsts = np.flatnonzero(np.diff(bucket_of_key.view(np.int64), prepend=-1))
-        width = bytes([fingerprints.itemsize])
-        payloads = [width + part.tobytes() for part in np.split(fingerprints, firsts[1:])]
+        bucket_of_key = (keys >> np.uint64(32)).view(np.int64) * buckets >> 32
+        firsts = np.flatnonzero(np.diff(bucket_of_key, prepend=-1))
+        note = _flags(starts, len(words)).view(np.uint8)
+        edges = np.append(0, len(note) + np.append(firsts, len(keys)) * fingerprints.itemsize)
+        payloads = binary_array(np.append(note, fingerprints.view(np.uint8)), edges)
 
         number = block["block"][0].as_py()
-        note = _packed(_flags(starts, len(words)))
-        addresses = [-1 - number, *bucket_of_key[firsts].tolist()]
-        return [[number] * len(addresses), addresses, [note, *payloads]]
+        addresses = np.append(-1 - number, bucket_of_key[firsts])
+        return [np.full(len(addresses), number), addresses, payloads]
 
     return per_block(blocks, previous.answers, ask, StructType.fromDDL(_MESSAGES))
 
 
-def _answer(questions: pa.Table) -> pa.Table:
-    """Replace each fingerprint by a bit: whether another block sent it too. Notes pass as is."""
-    questions = questions.drop_columns("task")
+def _answers(questions: DataFrame, width: type, tasks: int) -> DataFrame:
+    """Deal the buckets evenly to the tasks, and answer the questions to each."""
+    dealt = questions.withColumn("task", F.pmod("bucket", F.lit(tasks)).cast("int"))
+    buckets = dealt.repartitionById(tasks, "task").groupBy("task", "bucket")
+    return buckets.applyInArrow(lambda asked: _answer(asked, width), _MESSAGES)
+
+
+def _answer(questions: pa.Table, width: type) -> pa.Table:
+    """Replace each fingerprint by a flag: whether another block sent it too. Notes pass as is."""
     if questions["bucket"][0].as_py() < 0:
-        return questions
+        return questions.drop_columns("task")
     payloads = as_bytes(questions["payload"])
-    parts = [np.frombuffer(payload, f"u{payload[0]}", offset=1) for payload in payloads]
-    _, key, senders = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
-    shared = np.split((senders > 1)[key], np.cumsum([len(part) for part in parts[:-1]], dtype=int))
-    bits = pa.array([_packed(flags) for flags in shared], pa.binary())
-    return questions.drop_columns("payload").append_column("payload", bits)
+    fingerprints = np.frombuffer(b"".join(payloads), width)
+    _, key, senders = np.unique(fingerprints, return_inverse=True, return_counts=True)
+    offsets = offsets_of([len(payload) for payload in payloads]) // fingerprints.itemsize
+    flags = binary_array((senders > 1)[key], offsets).cast(pa.binary())
+    return questions.select(["block", "bucket"]).append_column("payload", flags)
 
 
 def _repeated_starts(hashes: np.ndarray, length: int, answers: pa.Table) -> np.ndarray:
@@ -192,11 +196,11 @@ def _repeated_starts(hashes: np.ndarray, length: int, answers: pa.Table) -> np.n
     if not answers.num_rows:
         return np.empty(0, np.int64)
     note, *replies = as_bytes(answers.sort_by("bucket")["payload"])
-    starts = np.flatnonzero(_unpacked(note))
+    starts = np.flatnonzero(np.frombuffer(note, bool))
     _, key, copies = np.unique(
         window_hashes(hashes, length)[starts], return_inverse=True, return_counts=True
     )
-    elsewhere = np.concatenate([_unpacked(reply) for reply in replies])
+    elsewhere = np.frombuffer(b"".join(replies), bool)
     return starts[(elsewhere | (copies > 1))[key]]
 
 
@@ -220,13 +224,3 @@ def _flags(places: np.ndarray, size: int) -> np.ndarray:
     flags = np.zeros(size, bool)
     flags[places] = True
     return flags
-
-
-def _packed(flags: np.ndarray) -> bytes:
-    """Flags as bits, after a byte that says how many bits at the end are unused."""
-    return bytes([-len(flags) % 8]) + np.packbits(flags).tobytes()
-
-
-def _unpacked(bits: bytes) -> np.ndarray:
-    size = 8 * (len(bits) - 1) - bits[0]
-    return np.unpackbits(np.frombuffer(bits, np.uint8, offset=1), count=size).view(bool)
