@@ -24,6 +24,7 @@ def salted_join(
     counts: str,
     how: Literal["inner", "left"] = "inner",
     *,
+    highest_count: int | None = None,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Join a large table to a stored one that has a single row for each key and knows its count.
@@ -34,10 +35,13 @@ def salted_join(
 
     Args:
         counts: The column of ``lookup`` that says how many of the rows have its key.
+        highest_count: The highest of them, if known. When no key is hot, it saves the salting.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup is joined 'inner' or 'left', not {how!r}")
     keys, tasks = _as_list(on), shuffle_partitions(rows.sparkSession)
+    if highest_count is not None and highest_count <= rows_per_task:
+        return rows.join(lookup, keys, how)
     # Any key beyond one for each task has less than a task's share of the rows.
     largest = lookup.where(column(counts) > rows_per_task).orderBy(column(counts).desc(), *keys)
     salts = F.least(F.ceil(column(counts) / rows_per_task), F.lit(tasks)).cast("int")

@@ -59,15 +59,17 @@ def largest_sparse_products(
     entries, longest = (n or 0 for n in lengths.agg(F.sum("length"), F.max("length")).first())
     groups = max(shuffle_partitions(spark), math.ceil(entries / group_size))
     copies = F.least("demand", F.lit(groups))
-    needs = sizes.agg(F.sum(F.col("size") * copies / groups), F.max("size")).first()
-    parts = math.ceil(max(need or 1 for need in needs) / entries_per_block)
+    needs = sizes.agg(F.sum(F.col("size") * copies / groups), F.max("size"), F.max("demand"))
+    touched, top_size, top_demand = (need or 1 for need in needs.first())
+    parts = math.ceil(max(touched, top_size) / entries_per_block)
     sizes = sizes.withColumn("salts", _salts(F.col("size") / parts, copies, entries_per_block))
 
-    listed = salted_join(targets, sizes, "dim", "size")
+    listed = salted_join(targets, sizes, "dim", "size", highest_count=top_size)
     lists = _packed(listed.withColumn("part", _hashed(parts, "id")), ["dim", "part", "salts"], "id")
     shards = F.ceil(F.col("length") / group_size)
+    measured = salted_join(probes, lengths, "id", "length", highest_count=longest)
     placed = (
-        salted_join(salted_join(probes, lengths, "id", "length"), sizes, "dim", "demand")
+        salted_join(measured, sizes, "dim", "demand", highest_count=top_demand)
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
         .withColumn("block", _hashed(groups, "id", _hashed(shards, "dim")) * parts + F.col("part"))
         .withColumn("keep", F.when(shards == 1, keep).otherwise(0))
@@ -130,10 +132,10 @@ def _products_in_blocks(pairs: DataFrame, entries: DataFrame, entries_per_block:
     tasks = shuffle_partitions(pairs.sparkSession)
     cost = (F.sum("lookups") + F.max("length")).alias("cost")
     work = materialize(pairs.groupBy("longer").agg(cost, F.count("*").alias("n_pairs")))
-    total = work.agg(F.sum("cost")).first()[0] or 1
+    total, most_pairs = (n or 1 for n in work.agg(F.sum("cost"), F.max("n_pairs")).first())
     blocks = tasks * math.ceil(total / entries_per_block / tasks)
     shard = _hashed(F.ceil(F.col("cost") * 4 / entries_per_block), "shorter")
-    dealt = salted_join(pairs, work, "longer", "n_pairs")
+    dealt = salted_join(pairs, work, "longer", "n_pairs", highest_count=most_pairs)
     placed = dealt.withColumn("block", _hashed(blocks, "longer", shard))
 
     def salts(length: str) -> Column:
