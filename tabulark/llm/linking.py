@@ -28,8 +28,8 @@ Similarity = Callable[[list[bytes], np.ndarray, np.ndarray], np.ndarray]
 
 
 def weight_of(payload_bytes: Column) -> Column:
-    """How many members of a block one payload counts as."""
-    return 1 + F.floor(payload_bytes / _MEMBER_BYTES)
+    """How many members of a block one payload counts as. None can fill more than one block."""
+    return F.least(1 + F.floor(payload_bytes / _MEMBER_BYTES), F.lit(BLOCK_MEMBERS))
 
 
 def components_within_groups(
