@@ -30,7 +30,7 @@ from tabulark.llm.quality_views import (
     logistic_regression,
     sigmoid,
 )
-from tabulark.llm.samples import stratified_sample
+from tabulark.llm.samples import stratified_sample, uniform_sample
 from tabulark.storage import materialize, release
 
 # One in this many labelled documents of each class is held back for calibration.
@@ -171,8 +171,8 @@ def _label_sample(
     labels = faults.groupBy(column(key).alias("key")).agg(F.array(*verdicts).alias("labels"))
     matched = corpus.select("key", "identity").distinct().join(labels, "key")
     rows = matched.where(F.array_max("labels") >= 0).select("identity", "labels")
-    sample = stratified_sample(rows.withColumn("all", F.lit(0)), "all", ["identity"], limit, seed)
-    return corpus.sparkSession.createDataFrame(sample.select(rows.columns), rows.schema)
+    sample = uniform_sample(rows, ["identity"], limit, seed)
+    return corpus.sparkSession.createDataFrame(sample, rows.schema)
 
 
 def _lesson(fault: int, teacher: int, label: int) -> int:

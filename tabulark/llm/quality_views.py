@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tabulark.llm.batches import as_bytes, flat_values, list_array
+from tabulark.llm.batches import as_bytes, flat_values, list_array, offsets_of
 from tabulark.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, Words
 
 VIEWS = ("content", "page")
@@ -25,6 +25,9 @@ _SELECTED_TOKENS = 256
 # Twice the log-likelihood ratio that a token needs; chance exceeds it about once in 100,000.
 _SIGNIFICANT = 19.5
 _PENALTY = 0.3
+_NEWTON_STEPS = 50
+_NEGLIGIBLE_GAIN = 1e-3
+_ROWS_AT_ONCE = 1024
 
 _PROSE_MARKS = b".,;:'\"()-"
 _CHARACTER_KINDS = (
@@ -37,17 +40,16 @@ _CHARACTER_KINDS = (
 
 
 class Features(NamedTuple):
-    """One view of several documents: a matrix of measures, and all tokens with their rows."""
+    """One view of several documents: a matrix of measures, and all tokens end to end."""
 
     measures: np.ndarray
     tokens: np.ndarray
-    rows: np.ndarray
+    offsets: np.ndarray
 
     @classmethod
     def of(cls, view: pa.Array | pa.ChunkedArray) -> Features:
         (measures, _), (tokens, counts) = map(flat_values, view.flatten())
-        rows = np.repeat(np.arange(len(view), dtype=np.int32), counts)
-        return cls(measures.reshape(len(view), -1).astype(float), tokens, rows)
+        return cls(measures.reshape(len(view), -1).astype(float), tokens, offsets_of(counts))
 
 
 class ViewClassifier(NamedTuple):
@@ -63,9 +65,9 @@ class ViewClassifier(NamedTuple):
         measures = features.measures
         tokens = _telling_tokens(features, labels, weights)
         centre, spread = measures.mean(axis=0), np.maximum(measures.std(axis=0), 0.01)
-        present = np.zeros((len(labels), len(tokens)))
-        present[_occurrences(features, tokens)] = 1
-        design = np.hstack([present, (measures - centre) / spread])
+        design = np.zeros((len(labels), len(tokens) + len(centre)), np.float32)
+        design[_occurrences(features, tokens)] = 1
+        design[:, len(tokens) :] = (measures - centre) / spread
         slopes, intercept = logistic_regression(design, labels, weights, _PENALTY)
         scaled = slopes[len(tokens) :] / spread
         return cls(tokens, slopes[: len(tokens)], scaled, intercept - scaled @ centre)
@@ -98,25 +100,31 @@ def logistic_regression(
     design: np.ndarray, targets: np.ndarray, weights: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, float]:
     """Ridge-penalised slopes and intercept, by Newton steps that are halved until they help."""
-    design = np.column_stack([design, np.ones(len(design))])
-
-    def loss(coefficients: np.ndarray) -> float:
-        scores = design @ coefficients
-        fit = weights @ (np.logaddexp(0, scores) - targets * scores)
-        return fit + penalty / 2 * coefficients @ coefficients
-
-    best = np.zeros(design.shape[1])
-    for _ in range(50):
-        chances = sigmoid(design @ best)
-        gradient = design.T @ (weights * (chances - targets)) + penalty * best
-        weighted = design * np.sqrt(weights * chances * (1 - chances))[:, None]
-        step = np.linalg.solve(weighted.T @ weighted + penalty * np.eye(len(best)), gradient)
-        if gradient @ step < 1e-3:
+    parts = [slice(first, first + _ROWS_AT_ONCE) for first in range(0, len(design), _ROWS_AT_ONCE)]
+
+    def objective(coefficients: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The loss with its first and second derivatives."""
+        gradient, curvature = penalty * coefficients, penalty * np.eye(len(coefficients))
+        loss = gradient @ coefficients / 2
+        for part in parts:
+            rows = np.column_stack([design[part], np.ones(len(design[part]))])
+            scores = rows @ coefficients
+            chances = sigmoid(scores)
+            loss += weights[part] @ (np.logaddexp(0, scores) - targets[part] * scores)
+            gradient += rows.T @ (weights[part] * (chances - targets[part]))
+            rows *= np.sqrt(weights[part] * chances * (1 - chances))[:, None]
+            curvature += rows.T @ rows
+        return loss, gradient, curvature
+
+    best = np.zeros(design.shape[1] + 1)
+    loss, gradient, curvature = objective(best)
+    for _ in range(_NEWTON_STEPS):
+        step = np.linalg.solve(curvature, gradient)
+        if gradient @ step < _NEGLIGIBLE_GAIN:
             break
-        before = loss(best)
-        while loss(best - step) > before:
+        while (trial := objective(best - step))[0] > loss:
             step /= 2
-        best -= step
+        best, (loss, gradient, curvature) = best - step, trial
     return best[:-1], best[-1]
 
 
@@ -180,21 +188,21 @@ def _page_measures(texts: list[bytes], words: Words) -> list[np.ndarray]:
 
 def _occurrences(features: Features, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The row of each occurrence of some sorted tokens, and that token's place among them."""
-    found = np.isin(features.tokens, tokens, kind="table")
-    return features.rows[found], np.searchsorted(tokens, features.tokens[found])
+    is_wanted = np.zeros(2**TOKEN_BITS, bool)
+    is_wanted[tokens] = True
+    found = np.flatnonzero(is_wanted[features.tokens])
+    rows = np.searchsorted(features.offsets, found, "right") - 1
+    return rows, np.searchsorted(tokens, features.tokens[found])
 
 
 def _telling_tokens(features: Features, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The tokens that are most clearly more common among positive rows, by the G-test."""
-    positive = labels[features.rows]
-    tokens = np.flatnonzero(np.bincount(features.tokens[positive]) > 1)
+    counts = np.zeros((2, 2**TOKEN_BITS), np.float32)
+    for label, weight, own in zip(labels, weights, np.split(features.tokens, features.offsets[1:])):
+        counts[0 if label else 1][own] += weight
+    tokens = np.flatnonzero(counts[0] > 1)
     totals = np.array([[weights[labels].sum()], [weights[~labels].sum()]])
-    having = np.array(
-        [
-            np.bincount(features.tokens[side], weights[features.rows[side]], 2**TOKEN_BITS)[tokens]
-            for side in (positive, ~positive)
-        ]
-    )
+    having = counts[:, tokens]
     observed = np.maximum([having, totals - having], 1e-9)
     expected = observed.sum(axis=1, keepdims=True) * totals / totals.sum()
     evidence = 2 * (observed * np.log(observed / expected)).sum(axis=(0, 1))

@@ -5,27 +5,38 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulark.operators.sampling import uniform_by_key
 from tabulark.sources.literal import from_rows
 
 
+def uniform_sample(rows: DataFrame, keys: Sequence[str], limit: int, seed: int) -> pa.Table:
+    """At most ``limit`` rows, each with the same chance.
+
+    The rows and their order depend only on the keys and the seed, not on the layout of the files.
+    """
+    return _first(rows, uniform_by_key(keys, seed, "training") * rows.count(), limit)
+
+
 def stratified_sample(
     rows: DataFrame, stratum: str, keys: Sequence[str], limit: int, seed: int
 ) -> pa.Table:
     """At most ``limit`` rows, about equally many of each stratum that has enough of them.
 
-    The rows and their order depend only on the keys and the seed, not on the layout of the files.
-    Rows without a stratum are left out.
+    It is as repeatable as ``uniform_sample``. Rows without a stratum are left out.
     """
     counts = rows.where(F.isnotnull(stratum)).groupBy(stratum).agg(F.count("*").alias("_rows"))
     strata = counts.limit(limit + 1).collect()
     if len(strata) > limit:
         raise ValueError(f"A sample of {limit} rows cannot hold every value of {stratum}")
     sizes = F.broadcast(from_rows(rows.sparkSession, strata, counts.schema))
-    turn = uniform_by_key([stratum, *keys], seed, "training") * F.col("_rows")
-    drawn = rows.join(sizes, stratum).withColumn("_turn", turn)
-    chosen = drawn.where(F.col("_turn") * len(strata) < limit).orderBy("_turn").limit(limit)
-    return chosen.drop("_rows", "_turn").toArrow()
+    turn = uniform_by_key([stratum, *keys], seed, "training") * F.col("_rows") * len(strata)
+    return _first(rows.join(sizes, stratum), turn, limit).drop_columns("_rows")
+
+
+def _first(rows: DataFrame, turn: Column, limit: int) -> pa.Table:
+    """About one row falls on each whole ``turn``, so the filter leaves hardly any to be cut."""
+    drawn = rows.withColumn("_turn", turn).where(F.col("_turn") < limit)
+    return drawn.orderBy("_turn").limit(limit).drop("_turn").toArrow()
