@@ -5,7 +5,8 @@ again. In each half-step a block solves for its ids and sends their vectors, pac
 message, to each block of the other side that needs them.
 
 The equations that determine a vector are sums over ratings. An id with too many ratings for one
-block is therefore cut into shards, which send their partial sums for the receivers to add up.
+block is therefore cut into shards, whose partial sums meet in one place. Its vector is forwarded
+from there.
 """
 
 from __future__ import annotations
@@ -54,22 +55,35 @@ def alternate(
     spark, total = ratings.sparkSession, ratings.count()
     busy = min(shuffle_partitions(spark), total // _FEWEST_RATINGS_PER_BLOCK + 1)
     solver = _Solver(rank, regularization, seed, max(busy, math.ceil(total / ratings_per_block)))
-    by_user, by_item = _layouts(ratings, solver.blocks, ratings_per_block)
-
-    messages = stored = from_rows(spark, [], _MESSAGES)
-    for step in range(2 * iterations - 1, 0, -1):
-        messages = _half_step(solver, by_user if step % 2 else by_item, messages)
-        if step % _STEPS_BETWEEN_STORES == 1:
-            messages = materialize(messages)
-            release(stored)
-            stored = messages
-    last_steps = ((by_user, _half_step(solver, by_item, messages)), (by_item, messages))
+    users, items = _layouts(ratings, solver.blocks, ratings_per_block)
+    stored = []
+
+    def half_step(side: _Side, inbox: DataFrame, store: bool = False) -> DataFrame:
+        sent = _messages(solver, side, inbox)
+        if store or side.has_split_ids:
+            stored.append(sent := materialize(sent))
+            release(*stored[:-2])
+        return _forwarded(solver, side, sent) if side.has_split_ids else sent
+
+    inbox = from_rows(spark, [], _MESSAGES)
+    for remaining in range(2 * iterations - 1, 0, -1):
+        side = users if remaining % 2 else items
+        inbox = half_step(side, inbox, store=remaining % _STEPS_BETWEEN_STORES == 1)
+    last_steps = ((users, half_step(items, inbox)), (items, inbox))
     factors = run_together(spark, [partial(_factors, solver, *step) for step in last_steps])
-    release(stored, by_user, by_item)
+    release(*stored, users.ratings, users.routes, items.ratings, items.routes)
     return factors
 
 
-def _layouts(ratings: DataFrame, blocks: int, ratings_per_block: int) -> list[DataFrame]:
+class _Side(NamedTuple):
+    """One layout of the ratings, and each ``block`` of the other that needs a split ``id``."""
+
+    ratings: DataFrame
+    routes: DataFrame
+    has_split_ids: bool
+
+
+def _layouts(ratings: DataFrame, blocks: int, ratings_per_block: int) -> list[_Side]:
     """The ratings by user and by item. Each knows its ``block`` and that of the other layout."""
     counted = ratings.select("user_id", "item_id", F.col("rating").cast("double"))
     for side in ("user", "item"):
@@ -84,7 +98,7 @@ def _layouts(ratings: DataFrame, blocks: int, ratings_per_block: int) -> list[Da
         shard = F.pmod(F.xxhash64(f"{other}_id", "rating"), shards(side))
         return F.pmod(F.xxhash64(f"{side}_id", shard), F.lit(blocks)).cast("int")
 
-    def layout(side: str, other: str) -> DataFrame:
+    def layout(side: str, other: str) -> _Side:
         placed = counted.select(
             F.col(f"{side}_id").cast("bigint").alias("id"),
             F.col(f"{other}_id").cast("bigint").alias("other"),
@@ -93,7 +107,11 @@ def _layouts(ratings: DataFrame, blocks: int, ratings_per_block: int) -> list[Da
             block(side, other).alias("block"),
             block(other, side).alias("needed_in"),
         )
-        return materialize_bucketed(placed.repartitionById(tasks, "block"), "block", 2 * tasks)
+        in_blocks = materialize_bucketed(placed.repartitionById(tasks, "block"), "block", 2 * tasks)
+        routes = placed.where("is_split").select("id", F.col("needed_in").alias("block"))
+        if routes.isEmpty():
+            return _Side(in_blocks, routes, has_split_ids=False)
+        return _Side(in_blocks, materialize(routes.distinct()), has_split_ids=True)
 
     sides = [partial(layout, "user", "item"), partial(layout, "item", "user")]
     layouts = run_together(ratings.sparkSession, sides)
@@ -101,17 +119,24 @@ def _layouts(ratings: DataFrame, blocks: int, ratings_per_block: int) -> list[Da
     return layouts
 
 
-def _half_step(
-    solver: _Solver, layout: DataFrame, messages: DataFrame, last: bool = False
-) -> DataFrame:
+def _messages(solver: _Solver, side: _Side, inbox: DataFrame, last: bool = False) -> DataFrame:
     """One side's messages, given the other side's. Without any, it sends a random start."""
-    grouped = layout.groupBy("block").cogroup(messages.groupBy("block"))
-    return grouped.applyInArrow(lambda ratings, inbox: solver.step(ratings, inbox, last), _MESSAGES)
+    grouped = side.ratings.groupBy("block").cogroup(inbox.groupBy("block"))
+    return grouped.applyInArrow(lambda ratings, own: solver.step(ratings, own, last), _MESSAGES)
+
 
+def _forwarded(solver: _Solver, side: _Side, sent: DataFrame) -> DataFrame:
+    """Replace the partial sums of split ids by their vectors, sent to where they are needed."""
+    nothing = F.lit(b"")
+    sums = sent.where(F.length("equations") > 0).withColumn("vectors", nothing).groupBy("block")
+    solved = sums.applyInArrow(lambda inbox: solver.one_by_one(inbox), "id bigint, vectors binary")
+    routed = side.routes.join(solved, "id").select("block", "vectors")
+    return sent.select("block", "vectors").union(routed).withColumn("equations", nothing)
 
-def _factors(solver: _Solver, layout: DataFrame, messages: DataFrame) -> DataFrame:
-    sent = _half_step(solver, layout, messages, last=True).groupBy("block")
-    return materialize(sent.applyInArrow(lambda inbox: solver.table(inbox), _FACTORS))
+
+def _factors(solver: _Solver, side: _Side, inbox: DataFrame) -> DataFrame:
+    sent = _messages(solver, side, inbox, last=True).groupBy("block")
+    return materialize(sent.applyInArrow(lambda own: solver.table(own), _FACTORS))
 
 
 class _Solver(NamedTuple):
@@ -129,8 +154,13 @@ class _Solver(NamedTuple):
         columns = [found["id"], found["n_ratings"], vectors.cast(pa.list_(pa.float64()))]
         return pa.table(columns, ["id", "n_ratings", "vector"])
 
+    def one_by_one(self, inbox: pa.Table) -> pa.Table:
+        """The vectors in some messages, each packed as a message of its own."""
+        found = self._received(inbox)
+        return pa.table({"id": found["id"], "vectors": [record.tobytes() for record in found]})
+
     def step(self, ratings: pa.Table, inbox: pa.Table, last: bool) -> pa.Table:
-        """The block's messages. In the ``last`` step each id goes to a single receiver."""
+        """The block's messages. A split id, and any in the ``last`` step, goes to one receiver."""
         ratings = ratings.sort_by([(name, "ascending") for name in ("id", "other", "rating")])
         ids, firsts, counts = np.unique(ratings["id"], return_index=True, return_counts=True)
         if inbox.num_rows:
@@ -141,14 +171,9 @@ class _Solver(NamedTuple):
             vectors = equations = _records(ids, counts, self._random_start(ids))
             split = np.zeros(len(ids), bool)
 
-        if last:
-            routes = ids % self.blocks * len(ids) + np.arange(len(ids))
-        else:
-            owners = np.repeat(np.arange(len(ids)), counts)
-            needed = np.asarray(ratings["needed_in"], np.int64) * len(ids) + owners
-            everywhere = np.arange(self.blocks)[:, None] * len(ids) + np.flatnonzero(split)
-            routes = np.append(needed, everywhere)
-        destinations, sent = np.divmod(np.unique(routes), len(ids))
+        owners = np.repeat(np.arange(len(ids)), counts)
+        receivers = np.where(split[owners] | last, ids[owners] % self.blocks, ratings["needed_in"])
+        destinations, sent = np.divmod(np.unique(receivers * len(ids) + owners), len(ids))
         blocks, starts = np.unique(destinations, return_index=True)
         parts = np.split(sent, starts[1:])
         return pa.table(

@@ -49,5 +49,5 @@ def test_splitting_hot_ids_does_not_change_the_model(ratings, split_model):
 
 
 def test_no_block_holds_the_hot_item_whole(ratings):
-    _, by_item = least_squares._layouts(ratings, blocks=15, ratings_per_block=60)
-    assert max(row["count"] for row in by_item.groupBy("block").count().collect()) < 200
+    _, items = least_squares._layouts(ratings, blocks=15, ratings_per_block=60)
+    assert max(row["count"] for row in items.ratings.groupBy("block").count().collect()) < 200
