@@ -33,8 +33,9 @@ from tabulark.llm.pieces import character_classes, split
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
-_MEMO_ENTRIES = 2**18
-_MEMO_KEY_LENGTH = 48
+# A memo holds arguments of this total length, each counted with a fixed overhead: some 50 MB.
+_MEMO_SIZE = 2**23
+_MEMO_OVERHEAD = 20
 _DECODED_LEAF = 512
 
 Tokens = tuple[int, ...]
@@ -149,17 +150,19 @@ class Tokenizer:
 
 
 class _Memo(dict):
-    """Remembers a function's results for short arguments, and starts afresh when it is full."""
+    """Remembers a function's results, and starts afresh when it is full."""
 
     def __init__(self, function: Callable) -> None:
         self._function = function
+        self._room = _MEMO_SIZE
 
     def __missing__(self, argument):
         result = self._function(argument)
-        if len(argument) <= _MEMO_KEY_LENGTH:
-            if len(self) >= _MEMO_ENTRIES:
-                self.clear()
-            self[argument] = result
+        if self._room <= 0:
+            self.clear()
+            self._room = _MEMO_SIZE
+        self._room -= len(argument) + _MEMO_OVERHEAD
+        self[argument] = result
         return result
 
 
