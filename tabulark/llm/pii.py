@@ -242,7 +242,7 @@ def _date(cipher: Feistel, value: Column) -> Column:
 _KINDS = (
     _Kind(
         "email",
-        r"[0-9A-Za-z][\w.%+-]{0,63}+@(?:[0-9A-Za-z-]{1,63}+\.){1,8}[A-Za-z]{2,24}",
+        r"[0-9A-Za-z][\w\p{L}.%+-]{0,63}+@(?:[0-9A-Za-z-]{1,63}+\.){1,8}[A-Za-z]{2,24}",
         _email,
     ),
     _Kind(
