@@ -49,6 +49,9 @@ def with_contamination(
 
     Args:
         benchmark: ``item_id`` and ``text``.
+        shard_bytes: The text in one suffix array. Larger shards need more memory, but fewer
+            searches, which pays for a large benchmark.
+        part_bytes: About how much of the benchmark is sent to the tasks at a time.
 
     Returns:
         The documents with ``n_words``, ``hit_spans`` (word numbers from 0, the end excluded),
