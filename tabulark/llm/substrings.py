@@ -33,6 +33,7 @@ from tabulark.storage import materialize, release
 # Most windows of this many words are unique in prose, so shorter ones would rule out little.
 _FIRST_LENGTH = 8
 
+# A block's note to itself goes to a negative bucket of its own.
 _MESSAGES = "block bigint, bucket bigint, payload binary"
 _RESULTS = f"n_words bigint, removed_spans {SPANS}, kept_text string"
 
@@ -174,7 +175,9 @@ def _questions(
 
 def _answers(questions: DataFrame, width: type, tasks: int) -> DataFrame:
     """Deal the buckets evenly to the tasks, and answer the questions to each."""
-    dealt = questions.withColumn("task", F.pmod("bucket", F.lit(tasks)).cast("int"))
+    bucket = F.col("bucket")
+    turn = F.when(bucket < 0, F.xxhash64(bucket)).otherwise(bucket)
+    dealt = questions.withColumn("task", F.pmod(turn, tasks).cast("int"))
     buckets = dealt.repartitionById(tasks, "task").groupBy("task", "bucket")
     return buckets.applyInArrow(lambda asked: _answer(asked, width), _MESSAGES)
 
