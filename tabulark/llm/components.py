@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.storage import materialize, release
+from tabulark.storage import in_worthwhile_partitions, materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,24 +27,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.greatest(first, second).alias("node"), F.least(first, second).alias("component")
     )
     links = materialize(downward.distinct())
-    while not _are_stars(links):
-        earlier, links = links, materialize(_small_star(_large_star(links)))
+    while True:
+        count, are_stars = _progress(links)
+        if are_stars:
+            return links
+        contracted = in_worthwhile_partitions(_small_star(_large_star(links)), count)
+        earlier, links = links, materialize(contracted)
         release(earlier)
-    return links
 
 
-def _lowest(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("component").alias("lowest"))
+def join_totals(rows: DataFrame, key: str, totals: DataFrame) -> DataFrame:
+    """Left-join an aggregate whose first column is the key, such that Spark can split hot keys.
+
+    Spark splits a join only if both sides have just been shuffled for it. Wrapping the key makes
+    it shuffle the aggregate once more, which costs less than storing it.
+    """
+    group, *values = totals.columns
+    wrapped = totals.select(F.struct(F.col(group).alias("key")).alias("_key"), *values)
+    keyed = rows.withColumn("_key", F.struct(F.col(key).alias("key")))
+    return keyed.join(wrapped, "_key", "left").drop("_key")
 
 
 def _with_lowest(links: DataFrame, end: str) -> DataFrame:
     """Add the smallest of one end of each link and that end's neighbours."""
-    # Joined on a derived key, the minima are shuffled anew. Only then can Spark split a hot node.
-    lowest = _lowest(links).select(F.struct("node").alias("centre"), "lowest")
-    joined = links.withColumn("centre", F.struct(F.col(end).alias("node"))).join(
-        lowest, "centre", "left"
-    )
-    return joined.select("node", "component", F.coalesce("lowest", end).alias("lowest"))
+    lowest = links.groupBy("node").agg(F.min("component").alias("lowest"))
+    return join_totals(links, end, lowest).withColumn("lowest", F.coalesce("lowest", end))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -59,8 +66,10 @@ def _small_star(links: DataFrame) -> DataFrame:
     return _with_lowest(links, "node").select(moved, lowest.alias("component")).distinct()
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether no node that points at another one has any further link."""
+def _progress(links: DataFrame) -> tuple[int, bool]:
+    """The number of links, and whether no node that points at another has any further one."""
     ends = links.select(F.posexplode(F.array("node", "component")).alias("side", "end"))
     uses = ends.groupBy("end").agg(F.min("side").alias("side"), F.count("*").alias("links"))
-    return uses.where((F.col("side") == 0) & (F.col("links") > 1)).count() == 0
+    unsettled = F.count_if((F.col("side") == 0) & (F.col("links") > 1))
+    all_ends, are_stars = uses.agg(F.zeroifnull(F.sum("links")), unsettled == 0).first()
+    return all_ends // 2, are_stars

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from tabulark.llm.batches import as_bytes, with_computed
 from tabulark.llm.blocks import Blocks, per_block
+from tabulark.llm.components import join_totals
 from tabulark.llm.linking import BLOCK_MEMBERS, components_within_groups, weight_of
 from tabulark.llm.minhash import MINIMUM_BYTES, MinHash, agreeing, overlapping
 from tabulark.storage import materialize, release
@@ -99,11 +100,11 @@ def _with_first_of_group(
     groups = _confirmed_groups(blocks, sets, clusters, minhash, block_members)
 
     linked = sets.join(_with_roots(groups), "node").select("digest", "own", "component")
-    firsts = materialize(linked.groupBy("component").agg(F.min("own").alias("first")))
-    merged = linked.join(firsts, "component").select("digest", "first")
+    firsts = linked.groupBy("component").agg(F.min("own").alias("first"))
+    merged = join_totals(linked, "component", firsts).select("digest", "first")
     first = F.coalesce("first", "own").alias("first")
     by_digest = materialize(sets.join(merged, "digest", "left").select("digest", first))
-    release(sets, clusters, groups, firsts)
+    release(sets, clusters, groups)
     return sketches.join(by_digest, "digest", "left").select("own", "n_shingles", first)
 
 
@@ -126,7 +127,7 @@ def _clusters(sets: DataFrame, minhash: MinHash, block_members: int) -> DataFram
     entries = banded.select("node", F.xxhash64("band", minima).alias("group"))
 
     # Near copies meet in many bands. Of buckets with the very same members, one is enough.
-    buckets = materialize(
+    buckets = (
         entries.groupBy("group")
         .agg(F.count("*").alias("total"), F.bit_xor(F.xxhash64("node")).alias("members"))
         .where(F.col("total") > 1)
@@ -144,7 +145,7 @@ def _clusters(sets: DataFrame, minhash: MinHash, block_members: int) -> DataFram
     nodes = materialize(memberships.join(signatures, "node"))
     similar = partial(agreeing, minhash.least_agreement)
     clusters = components_within_groups(nodes, similar, block_members)
-    release(buckets, nodes)
+    release(nodes)
     return clusters
 
 
@@ -160,15 +161,14 @@ def _confirmed_groups(
 
     members = sets.join(_with_roots(clusters).withColumnRenamed("component", "group"), "node")
     total = F.sum(weight_of(8 * F.col("n_shingles"))).alias("total")
-    totals = materialize(members.groupBy("group").agg(total))
-    wanted = members.join(totals, "group").select(
+    wanted = join_totals(members, "group", members.groupBy("group").agg(total)).select(
         "own.block", "own.place", "node", F.array(F.struct("group", "total")).alias("groups")
     )
     schema = StructType([*wanted.select("node", "groups").schema]).add("payload", "binary")
     nodes = materialize(per_block(blocks.texts, wanted, shingle, schema))
     similar = partial(overlapping, Fraction(minhash.threshold).limit_denominator(10**6))
     groups = components_within_groups(nodes, similar, block_members)
-    release(totals, nodes)
+    release(nodes)
     return groups
 
 

@@ -1,10 +1,12 @@
 import random
+from contextlib import ExitStack
 from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tabulark.llm.components import connected_components
+from tabulark.llm.components import connected_components, join_totals
 from tabulark.llm.minhash import MinHash, overlapping
 from tabulark.llm.near_duplicates import duplicate_groups, without_near_duplicates
 from tabulark.sources.literal import from_rows
@@ -17,7 +19,7 @@ from tests.llm.support import (
     texts_of,
     with_clashes,
 )
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, largest_partition_share, rows_of, session_setting
 
 
 def test_components_of_a_path_a_hub_and_odd_edges(spark):
@@ -28,6 +30,23 @@ def test_components_of_a_path_a_hub_and_odd_edges(spark):
     assert_same_rows(rows_of(found), [pair for pair in expected.items() if pair[0] != pair[1]])
 
 
+@pytest.mark.usefixtures("no_broadcast", "many_partitions")
+def test_the_neighbours_of_a_hub_are_spread_over_tasks_in_any_session(spark):
+    hub = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("of")
+    links = spark.range(90_000, numPartitions=16).select(F.xxhash64("id").alias("end"), hub)
+    settings = {
+        "forceOptimizeSkewedJoin": "false",
+        "advisoryPartitionSizeInBytes": "16k",
+        "skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "skewJoin.skewedPartitionFactor": "2",
+    }
+    with ExitStack() as stack:
+        for name, value in settings.items():
+            stack.enter_context(session_setting(spark, f"spark.sql.adaptive.{name}", value))
+        joined = join_totals(links, "of", links.groupBy("of").agg(F.min("end").alias("lowest")))
+        assert largest_partition_share(joined.where("lowest IS NULL OR lowest <= end")) < 0.15
+
+
 def test_signatures_agree_as_often_as_sets_overlap():
     minhash, errors = MinHash(), []
     for seed in range(200):
