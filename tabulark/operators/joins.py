@@ -31,19 +31,21 @@ def salted_join(
 
     Spark's adaptive execution splits a hot key of a plain join only along the partitions that it
     came from. Here its rows are salted by a hash of their columns, wherever they are, and each salt
-    gets a copy of the lookup row. Nothing is run to build the join.
+    gets a copy of the lookup row. Only the lookup is read to build the join, and without a hot key
+    that is a plain one.
 
     Args:
         counts: The column of ``lookup`` that says how many of the rows have its key.
-        highest_count: The highest of them, if known. When no key is hot, it saves the salting.
+        highest_count: The highest of them, if known, which saves that read.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup is joined 'inner' or 'left', not {how!r}")
     keys, tasks = _as_list(on), shuffle_partitions(rows.sparkSession)
-    if highest_count is not None and highest_count <= rows_per_task:
+    crowded = lookup.where(column(counts) > rows_per_task)
+    if crowded.isEmpty() if highest_count is None else highest_count <= rows_per_task:
         return rows.join(lookup, keys, how)
     # Any key beyond one for each task has less than a task's share of the rows.
-    largest = lookup.where(column(counts) > rows_per_task).orderBy(column(counts).desc(), *keys)
+    largest = crowded.orderBy(column(counts).desc(), *keys)
     salts = F.least(F.ceil(column(counts) / rows_per_task), F.lit(tasks)).cast("int")
     hot = F.broadcast(largest.limit(tasks).select(*keys, salts.alias("_salts")))
     salt = F.pmod(F.xxhash64(*map(column, rows.columns)), _or_one("_salts")).cast("int")

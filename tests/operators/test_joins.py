@@ -42,12 +42,12 @@ def test_a_hot_key_from_a_single_partition_is_split_and_nothing_is_lost(spark, h
 
 
 @pytest.mark.usefixtures("no_broadcast")
-def test_building_a_join_runs_nothing_and_filters_reach_the_scan(spark):
+def test_building_a_join_never_runs_its_input_and_filters_reach_the_scan(spark):
     stored = materialize(skewed(spark, 90))
     lookup = counted_names(spark, stored)
     unreadable = stored.where(F.assert_true(F.col("id") < 0).isNull())
-    salted_join(unreadable, lookup, "key", "count")
-    filtered = salted_join(stored, lookup, "key", "count").where("id > 50")
+    salted_join(unreadable, lookup, "key", "count", rows_per_task=5)
+    filtered = salted_join(stored, lookup, "key", "count", rows_per_task=5).where("id > 50")
     assert "GreaterThan(id,50)" in plan_of(filtered)
 
 
