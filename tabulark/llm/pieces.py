@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 
 from tabulark.llm.batches import binary_array, offsets_of
 
@@ -22,12 +22,21 @@ _OTHER, _LETTER, _NUMBER, _WHITE = range(4)
 
 
 def character_classes() -> np.ndarray:
-    """The class that the pattern gives each code point, by the Unicode version of ``regex``."""
-    every = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "replace")
-    classes = np.full(len(every), _OTHER, np.uint8)
-    for kind, runs in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_WHITE, r"\s+")):
-        for run in regex.finditer(runs, every):
-            classes[run.start() : run.end()] = kind
+    """The class that the pattern gives each code point when tiktoken runs it.
+
+    Pattern engines follow different versions of Unicode and disagree on thousands of letters, so
+    the classes are taken from the engine that the vocabularies are made for. With single bytes as
+    its only tokens, it returns just the bytes that a pattern matches.
+    """
+    every = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    single_bytes = {bytes([code]): code for code in range(256)}
+    classes = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
+    for kind, pattern in ((_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}"), (_WHITE, r"\s")):
+        sieve = tiktoken.Encoding(
+            "sieve", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={}
+        )
+        members = bytes(sieve.encode_ordinary(every)).decode()
+        classes[np.frombuffer(members.encode("utf-32-le"), "<u4")] = kind
     return classes
 
 

@@ -1,4 +1,5 @@
 import random
+import sys
 
 import numpy as np
 import pytest
@@ -38,6 +39,13 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(tokenizer, encoding, t
         assert tokenizer.decode(ids) == text.encode()
 
 
+def test_characters_of_every_plane_are_split_as_tiktoken_splits_them(tokenizer, encoding):
+    # After a letter or a number the contraction is a token. After any other sign it is not.
+    codes = [code for code in range(0, sys.maxunicode, 17) if not 0xD800 <= code < 0xE000]
+    text = "".join(f"{chr(code)}'s " for code in codes)
+    assert np.array_equal(tokenizer.encode([text])[0], encoding.encode_ordinary(text))
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("aeinrst", max_size=20), min_size=3, max_size=3))
 def test_joining_is_associative_and_equals_encoding_the_whole(tokenizer, parts):
