@@ -7,7 +7,8 @@ found repeated, until no candidates survive or the wanted length is reached.
 The documents are stored once in blocks of a few megabytes and are never shuffled. On each level a
 block sends the distinct fingerprints of its candidates to hash buckets, packed into one row for
 each bucket, and gets a flag back for each. A passage that fills a third of the corpus thus
-reaches its bucket once for each block, not once for each copy.
+reaches its bucket once for each block, not once for each copy. A bucket reads its rows as a stream
+and holds only those with a fingerprint that is still unique, so such a passage takes no memory.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ from tabulark.storage import materialize, release
 # Most windows of this many words are unique in prose, so shorter ones would rule out little.
 _FIRST_LENGTH = 8
 
+# A bucket reads at least this many new rows before it answers those that it can.
+_ROWS_BETWEEN_ANSWERS = 2**16
+
 # A block's note to itself goes to a negative bucket of its own.
 _MESSAGES = "block bigint, bucket bigint, payload binary"
 _RESULTS = f"n_words bigint, removed_spans {SPANS}, kept_text string"
@@ -174,24 +178,52 @@ def _questions(
 
 
 def _answers(questions: DataFrame, width: type, tasks: int) -> DataFrame:
-    """Deal the buckets evenly to the tasks, and answer the questions to each."""
+    """Deal the buckets evenly to the tasks, and answer the questions to each. Notes pass as is."""
+
+    def answer(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        messages = (batch.drop_columns("task") for batch in batches)
+        yield from messages if key[1].as_py() < 0 else _replies(messages, width)
+
     bucket = F.col("bucket")
     turn = F.when(bucket < 0, F.xxhash64(bucket)).otherwise(bucket)
     dealt = questions.withColumn("task", F.pmod(turn, tasks).cast("int"))
     buckets = dealt.repartitionById(tasks, "task").groupBy("task", "bucket")
-    return buckets.applyInArrow(lambda asked: _answer(asked, width), _MESSAGES)
-
-
-def _answer(questions: pa.Table, width: type) -> pa.Table:
-    """Replace each fingerprint by a flag: whether another block sent it too. Notes pass as is."""
-    if questions["bucket"][0].as_py() < 0:
-        return questions.drop_columns("task")
-    payloads = as_bytes(questions["payload"])
-    fingerprints = np.frombuffer(b"".join(payloads), width)
-    _, key, senders = np.unique(fingerprints, return_inverse=True, return_counts=True)
-    offsets = offsets_of([len(payload) for payload in payloads]) // fingerprints.itemsize
-    flags = binary_array((senders > 1)[key], offsets).cast(pa.binary())
-    return questions.select(["block", "bucket"]).append_column("payload", flags)
+    return buckets.applyInArrow(answer, _MESSAGES)
+
+
+def _replies(questions: Iterator[pa.RecordBatch], width: type) -> Iterator[pa.RecordBatch]:
+    """Replace each fingerprint sent to one bucket by a flag: whether another block sent it too.
+
+    No later row can change the reply to a row whose fingerprints all repeat, so it need not wait.
+    """
+    repeated, held, limit = np.empty(0, width), [], _ROWS_BETWEEN_ANSWERS
+    for batch in questions:
+        if sum(map(len, held)) >= limit:
+            asked = pa.Table.from_batches(held)
+            replies, final, repeated = _flagged(asked, repeated)
+            yield from replies.filter(final).to_batches()
+            waiting = asked.filter(~final).combine_chunks()
+            held, limit = waiting.to_batches(), 2 * len(waiting) + _ROWS_BETWEEN_ANSWERS
+        held.append(batch)
+    replies, _, _ = _flagged(pa.Table.from_batches(held), repeated)
+    yield from replies.to_batches()
+
+
+def _flagged(asked: pa.Table, repeated: np.ndarray) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """The replies so far, which of them are final, and all fingerprints now known to repeat."""
+    payloads = as_bytes(asked["payload"])
+    offsets = offsets_of([len(payload) for payload in payloads]) // repeated.itemsize
+    sent = np.frombuffer(b"".join(payloads), repeated.dtype)
+    fingerprints, key, senders = np.unique(
+        np.concatenate([sent, repeated, repeated]), return_inverse=True, return_counts=True
+    )
+    flags = (senders > 1)[key[: len(sent)]]
+    replies = asked.drop_columns("payload").append_column(
+        "payload", binary_array(flags, offsets).cast(pa.binary())
+    )
+    return replies, np.logical_and.reduceat(flags, offsets[:-1]), fingerprints[senders > 1]
 
 
 def _repeated_starts(hashes: np.ndarray, length: int, answers: pa.Table) -> np.ndarray:

@@ -1,5 +1,7 @@
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,3 +62,22 @@ def test_every_length_is_covered_by_two_of_the_one_before():
         lengths = [length for length, _ in zip(substrings._lengths(window), range(9))]
         assert window in lengths
         assert all(half < full <= 2 * half for half, full in zip(lengths, lengths[1:]))
+
+
+def test_a_bucket_answers_a_passage_of_every_block_without_holding_its_rows(monkeypatch):
+    monkeypatch.setattr(substrings, "_ROWS_BETWEEN_ANSWERS", 8)
+    sent = [[7] for _ in range(500)]
+    sent[0], sent[1], sent[250], sent[-1] = [1, 2, 7], [3], [3, 4], [2, 3, 5]
+    replies, unanswered = [], []
+
+    def questions():
+        for block, fingerprints in enumerate(sent):
+            unanswered.append(block - len(replies))
+            payload = np.array(fingerprints, np.uint32).tobytes()
+            yield pa.record_batch({"block": [block], "bucket": [0], "payload": [payload]})
+
+    for batch in substrings._replies(questions(), np.uint32):
+        replies += [(row["block"], list(row["payload"])) for row in batch.to_pylist()]
+    senders = Counter(fingerprint for row in sent for fingerprint in row)
+    assert sorted(replies) == list(enumerate([senders[f] > 1 for f in row] for row in sent))
+    assert max(unanswered) < 20
