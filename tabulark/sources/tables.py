@@ -81,7 +81,7 @@ def write_table(rows: DataFrame, root: PathLike) -> DataFrame:
     for name in filesystem.names_in(spark, path):
         if name.startswith("part-"):
             filesystem.move(spark, filesystem.join(path, name), f"{prefix}-{name}")
-    return spark.read.schema(rows.schema).parquet(filesystem.escape(prefix) + "-part-*")
+    return spark.read.schema(rows.schema).parquet(*_files_of(spark, root, path))
 
 
 def write_tables(output: PathLike | None, **tables: DataFrame) -> list[DataFrame]:
@@ -105,6 +105,15 @@ def write_report(
 def read_table(spark: SparkSession, root: PathLike, version: int | None = None) -> DataFrame:
     """The rows last stored at ``root`` by ``write_table``, or those of an earlier version."""
     path = current_path(spark, root) if version is None else dict(versions(spark, root))[version]
-    places = (f"{path}/", filesystem.join(root, f"{posixpath.basename(path)}-"))
-    patterns = (f"{filesystem.escape(place)}part-*" for place in places)
-    return spark.read.parquet(*(files for files in patterns if filesystem.matches(spark, files)))
+    return spark.read.parquet(*_files_of(spark, root, path))
+
+
+def _files_of(spark: SparkSession, root: PathLike, version_path: str) -> list[str]:
+    """A version's files, wherever they are. Given a pattern instead, Spark logs a stack trace."""
+    places = ((version_path, "part-"), (root, f"{posixpath.basename(version_path)}-part-"))
+    return [
+        filesystem.escape(filesystem.join(folder, name))
+        for folder, prefix in places
+        for name in filesystem.names_in(spark, folder)
+        if name.startswith(prefix)
+    ]
