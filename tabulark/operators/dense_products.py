@@ -2,7 +2,8 @@
 
 A dot product is at most the product of the two lengths. Targets are therefore searched longest
 first, in waves of doubling size, and a query leaves the search once no remaining target is long
-enough to beat what it has (Teflioudi, Gemulla and Mykytiuk, SIGMOD 2015).
+enough to beat what it has (Teflioudi, Gemulla and Mykytiuk, SIGMOD 2015). Within a block, queries
+are grouped by direction, and a group skips the targets that are too short or point too far away.
 """
 
 from __future__ import annotations

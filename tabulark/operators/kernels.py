@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import sys
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -14,7 +16,11 @@ from pyspark import cloudpickle
 # These functions travel with the tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_CELLS_IN_CACHE = 2**16
+_QUERIES_IN_GROUP = 32
+# Of the targets of a block, the longest one in this many are multiplied first, to raise the floors.
+_LEADING_PART = 8
+# Added to a cosine, it keeps a bound above any product, although both are rounded.
+_COSINE_MARGIN = 1e-9
 
 
 class _Lists(NamedTuple):
@@ -28,9 +34,7 @@ class _Lists(NamedTuple):
 
     def entries_of(self, chosen: np.ndarray) -> np.ndarray:
         """The places of all entries of the chosen lists, one list after the other."""
-        sizes = self.sizes[chosen]
-        ends = np.cumsum(sizes)
-        return np.arange(ends[-1]) + np.repeat(self.starts[chosen] - (ends - sizes), sizes)
+        return _ranges(self.starts[chosen], self.sizes[chosen])
 
 
 def sparse_block(probes: pa.Table, lists: pa.Table, decimals: int) -> pa.Table:
@@ -93,7 +97,10 @@ def pair_block(pairs: pa.Table, packed: pa.Table) -> pa.Table:
 
 
 def dense_block(queries: pa.Table, targets: pa.Table, keep: int, decimals: int) -> pa.Table:
-    """The ``keep`` largest dot products of each query with a block's targets, ties to the lower id.
+    """Each query's ``keep`` largest products with a block's targets, and at most as many others.
+
+    Ties go to the lower id. The longest targets are searched first, and what a query finds among
+    them is the floor that the rest must be able to reach.
 
     Args:
         queries: Rows of ``id``, ``vector`` and ``bar``, the product below which none is needed,
@@ -102,30 +109,83 @@ def dense_block(queries: pa.Table, targets: pa.Table, keep: int, decimals: int)
     """
     queries, targets = queries.sort_by("id"), targets.sort_by("id")
     skips, queries = (queries.filter(test(queries["skip"])) for test in (pc.is_valid, pc.is_null))
-    skips = skips.filter(pc.is_in(skips["id"], queries["id"]))
-    skip_rows = pc.index_in(skips["id"], queries["id"]).to_numpy()
+    if not len(queries) or not len(targets):
+        return _table([], id=np.int64, other=np.int64, dot=np.float64)
+    skip_starts, skip_ends = (
+        np.searchsorted(skips["id"], queries["id"], side) for side in ("left", "right")
+    )
+    skip_counts = skip_ends - skip_starts
     skip_columns = pc.index_in(skips["skip"], targets["id"]).to_numpy()
     left, right = _matrix(queries), _matrix(targets)
-    scaled = np.ascontiguousarray(right.T * 10.0**decimals)
+    scaled = right * 10.0**decimals
     floors = queries["bar"].fill_null(-np.inf).to_numpy() * 10.0**decimals
 
     found = []
-    step = max(_CELLS_IN_CACHE // len(right), 32)
-    buffer = np.empty((step, len(right)))
-    for first in range(0, len(left), step):
-        own = slice(first, first + step)
-        scores = np.matmul(left[own], scaled, out=buffer[: len(left[own])])
-        skipped = slice(*np.searchsorted(skip_rows, [own.start, own.stop]))
-        scores[skip_rows[skipped] - first, skip_columns[skipped]] = -np.inf
-        rows, columns = _largest_cells(scores, floors[own], keep)
-        found.append((first + rows, columns))
+    longest_first = np.argsort(-np.linalg.norm(right, axis=1))
+    for part in map(np.sort, np.split(longest_first, [len(right) // _LEADING_PART])):
+        for group, places in _within_reach(left, scaled[part], _with_slack(floors)):
+            reached = part[places]
+            scores = left[group] @ scaled.take(reached, axis=0).T
+            skipped = skip_columns[_ranges(skip_starts[group], skip_counts[group])]
+            rows = np.repeat(np.arange(len(group)), skip_counts[group])
+            columns = np.searchsorted(reached[:-1], skipped)
+            among_reached = reached[columns] == skipped
+            scores[rows[among_reached], columns[among_reached]] = -np.inf
+
+            rows, columns = _largest_cells(scores, floors[group], keep)
+            last = np.arange(len(rows)) - np.searchsorted(rows, rows) == keep - 1
+            floors[group[rows[last]]] = scores[rows[last], columns[last]]
+            found.append((group[rows], reached[columns]))
     rows, columns = (c.to_numpy() for c in _table(found, row=np.intp, column=np.intp).columns)
     # Summed pair by pair, equal vectors get equal scores wherever they stand in a block.
-    dots = (left[rows] * right[columns]).sum(axis=1) if len(rows) else np.empty(0)
+    dots = (left[rows] * right[columns]).sum(axis=1)
     ids, others = queries["id"].take(rows), targets["id"].take(columns)
     return pa.table({"id": ids, "other": others, "dot": dots})
 
 
+def _within_reach(
+    queries: np.ndarray, targets: np.ndarray, floors: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Groups of queries, each with the targets that may lift one of them to its floor.
+
+    The angle between two vectors is at least the difference of their angles to any axis. With the
+    mean direction of the queries as that axis, queries at about the same angle form a ring and
+    share one bound for each target. A ring is cut into groups that need about the same of a target.
+    """
+    lengths = np.linalg.norm(queries, axis=1)
+    # The products of a zero vector are all 0, so every target ties for it.
+    needs = np.divide(floors, lengths, out=np.full(len(floors), -np.inf), where=lengths > 0)
+    target_lengths = np.linalg.norm(targets, axis=1)
+    hopeful = np.flatnonzero(needs <= target_lengths.max(initial=0) * (1 + _COSINE_MARGIN))
+
+    axis = (queries[lengths > 0] / lengths[lengths > 0, None]).sum(axis=0)
+    angles, target_angles = _angles_to(axis, queries), _angles_to(axis, targets)
+    ring_size = _QUERIES_IN_GROUP * (math.isqrt(len(hopeful) // _QUERIES_IN_GROUP) + 1)
+    for ring in _sorted_pieces(hopeful, angles, ring_size):
+        gaps = target_angles - np.clip(target_angles, angles[ring[0]], angles[ring[-1]])
+        reach = target_lengths * (np.cos(gaps) + _COSINE_MARGIN)
+        for group in _sorted_pieces(ring, needs, _QUERIES_IN_GROUP):
+            if len(reached := np.flatnonzero(reach >= needs[group[0]])):
+                yield group, reached
+
+
+def _angles_to(axis: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Accurate near 0 too, unlike an arc cosine. All angles to a zero axis are right angles."""
+    unit = axis / (np.linalg.norm(axis) or 1)
+    along = vectors @ unit
+    return np.arctan2(np.linalg.norm(vectors - np.outer(along, unit), axis=1), along)
+
+
+def _sorted_pieces(places: np.ndarray, keys: np.ndarray, size: int) -> list[np.ndarray]:
+    ordered = places[np.argsort(keys[places])]
+    return [ordered[first : first + size] for first in range(0, len(ordered), size)]
+
+
+def _with_slack(floors: np.ndarray) -> np.ndarray:
+    """Low enough to let through every score that may tie with its floor once both are rounded."""
+    return floors - 2 - np.abs(floors) * 1e-14
+
+
 def _largest_cells(
     scores: np.ndarray, floors: np.ndarray, count: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -135,9 +195,7 @@ def _largest_cells(
         # If that many stretches of a row each reach some value, nothing below it is among the best.
         peaks = np.maximum.reduceat(scores, range(0, width, max(width // count // 4, 1)), axis=1)
         floors = np.maximum(floors, np.partition(peaks, -count, axis=1)[:, -count])
-    # The slack lets through every score that may tie with the floor once it is rounded.
-    slack = 2 + np.abs(floors) * 1e-14
-    rows, columns = np.divmod(np.flatnonzero(scores > (floors - slack)[:, None]), width)
+    rows, columns = np.divmod(np.flatnonzero(scores > _with_slack(floors)[:, None]), width)
     order = np.lexsort((columns, -np.rint(scores[rows, columns]), rows))
     best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < count]
     return rows[best], columns[best]
@@ -151,6 +209,12 @@ def _unpacked(lists: pa.Table) -> _Lists:
     return _Lists(starts, sizes, codes, weights.to_numpy(), keys.dictionary.to_numpy())
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The integers of one or more ranges, one range after the other."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1]) + np.repeat(starts - (ends - sizes), sizes)
+
+
 def _runs(values: np.ndarray) -> list[slice]:
     """The stretches of equal values in an array."""
     edges = [0, *np.flatnonzero(values[1:] != values[:-1]) + 1, len(values)]
@@ -165,7 +229,7 @@ def _largest(values: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
 
 def _matrix(vectors: pa.Table) -> np.ndarray:
     values = pc.list_flatten(vectors["vector"]).to_numpy()
-    return values.reshape(len(vectors), len(values) // (len(vectors) or 1))
+    return values.reshape(len(vectors), len(values) // len(vectors))
 
 
 def _table(pieces: list[tuple[np.ndarray, ...]], **columns: type) -> pa.Table:

@@ -3,10 +3,11 @@
 import logging
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tabulark.operators import dense_products
+from tabulark.operators import dense_products, kernels
 from tabulark.operators.dense_products import largest_dense_products
 from tabulark.operators.neighbours import (
     DEPTH,
@@ -154,3 +155,45 @@ def test_targets_too_short_to_matter_are_never_multiplied(spark, monkeypatch):
     found = largest_dense_products(queries, targets, nothing, 2, vectors_per_block=10)
     assert {row.other for row in found.collect()} == {1, 2}
     assert searched == [10]
+
+
+def best_in_one_block(queries, targets, excluded, keep):
+    rows, columns = np.nonzero(excluded)
+    ids, bars = np.arange(len(queries)), pa.nulls(len(queries), pa.float64())
+    vectors = pa.table({"id": ids, "vector": list(queries), "bar": bars})
+    skips = pa.table({"id": rows, "skip": columns})
+    left = pa.concat_tables([vectors, skips], promote_options="default")
+    right = pa.table({"id": np.arange(len(targets)), "vector": list(targets)})
+    found = kernels.dense_block(left, right, keep, 6)
+    scores = np.full(excluded.shape, -np.inf)
+    scores[found["id"], found["other"]] = found["dot"]
+    return best_of_each_row(scores, keep)
+
+
+@pytest.mark.parametrize("dimensions", [1, 2, 6])
+@pytest.mark.parametrize("offset", [0, 3])
+def test_the_angle_bound_loses_no_product_and_no_tie(dimensions, offset):
+    draw = np.random.default_rng(dimensions)
+    half, targets = (draw.integers(-3, 4, (n, dimensions)).astype(float) for n in (200, 300))
+    queries = np.concatenate([half, -half]) + offset
+    excluded = draw.random((400, 300)) < draw.random((400, 1))
+    for shifted in (targets, targets - 4):
+        expected = best_of_each_row(np.where(excluded, -np.inf, queries @ shifted.T), 5)
+        assert best_in_one_block(queries, shifted, excluded, 5) == expected
+
+
+def test_targets_that_point_away_are_skipped_although_all_are_equally_long(monkeypatch):
+    computed = []
+    largest = kernels._largest_cells
+
+    def spy(scores, *others):
+        computed.append(scores.size)
+        return largest(scores, *others)
+
+    monkeypatch.setattr(kernels, "_largest_cells", spy)
+    draw = np.random.default_rng(2)
+    queries, targets = draw.normal(1, 0.2, (500, 4)), draw.normal(size=(2000, 4))
+    targets /= np.linalg.norm(targets, axis=1, keepdims=True)
+    found = best_in_one_block(queries, targets, np.zeros((500, 2000), bool), 3)
+    assert_same_rows(found, best_of_each_row(queries @ targets.T, 3))
+    assert sum(computed) < 500 * 2000 / 4
