@@ -3,7 +3,8 @@
 For each kind of fault, each view gets a classifier of its own from the labelled documents. In every
 round both then judge all other documents, and each is fitted again with the pseudo-labels that the
 *other* view is confident of. Labelled documents that were held back calibrate the two classifiers
-and decide how much each counts in the final score.
+and decide how much each counts in the final score. After that they join the fit, so that a rare word
+which only they show is learned too.
 """
 
 from __future__ import annotations
@@ -52,7 +53,8 @@ class Detector(NamedTuple):
     pseudo_labels: list[int]
 
     def probability(self, views: Sequence[Features]) -> np.ndarray:
-        weighted = _log_odds(self.classifiers, views) * self.view_weights
+        log_odds = [each.log_odds(view) for each, view in zip(self.classifiers, views)]
+        weighted = np.column_stack(log_odds) * self.view_weights
         return sigmoid(weighted.sum(axis=1) + self.intercept)
 
 
@@ -207,33 +209,41 @@ def _fit_detector(fault: int, labelled: pa.Table, lessons: pa.Table) -> Detector
     if min(map(len, classes)) < _HELD_BACK:
         return None
     held = np.concatenate([rows[::_HELD_BACK] for rows in classes])
-    fitted = np.setdiff1d(np.concatenate(classes), held)
-    held_views = [Features.of(labelled[view].take(held)) for view in VIEWS]
+    known = np.flatnonzero(labels >= 0)
+    fitted = np.setdiff1d(known, held)
 
-    classifiers, taken = [], []
+    classifiers, held_log_odds, taken = [], [], []
     for view, name in enumerate(VIEWS):
         offered = np.asarray(lessons["lesson"]) - _lesson(fault, 1 - view, 0)
         taught = np.flatnonzero((offered == 0) | (offered == 1))
-        true_counts, pseudo_counts = np.bincount(labels[fitted]), np.bincount(offered[taught])
-        shares = _PSEUDO_SHARE * true_counts[offered[taught]] / pseudo_counts[offered[taught]]
-        examples = labelled[name].take(fitted).chunks + lessons[name].take(taught).chunks
-        raw = ViewClassifier.fit(
-            Features.of(pa.chunked_array(examples)),
-            np.concatenate([labels[fitted], offered[taught]]) == 1,
-            np.concatenate([np.ones(len(fitted)), np.minimum(shares, _PSEUDO_SHARE)]),
-        )
-        [slope], shift = _calibration(raw.log_odds(held_views[view])[:, None], labels[held])
-        classifiers.append(raw.rescaled(slope, shift))
+        pseudo = lessons[name].take(taught), offered[taught]
+        trial = _fit_view(labelled[name].take(fitted), labels[fitted], *pseudo)
+        scores = trial.log_odds(Features.of(labelled[name].take(held)))
+        [slope], shift = _calibration(scores[:, None], labels[held])
+        held_log_odds.append(slope * scores + shift)
+        final = _fit_view(labelled[name].take(known), labels[known], *pseudo)
+        classifiers.append(final.rescaled(slope, shift))
         taken.append(len(taught))
-    weights, intercept = _calibration(_log_odds(classifiers, held_views), labels[held])
+    weights, intercept = _calibration(np.column_stack(held_log_odds), labels[held])
     return Detector(classifiers, weights, intercept, taken)
 
 
+def _fit_view(
+    examples: pa.ChunkedArray,
+    labels: np.ndarray,
+    pseudo_examples: pa.ChunkedArray,
+    pseudo_labels: np.ndarray,
+) -> ViewClassifier:
+    true_counts, pseudo_counts = np.bincount(labels), np.bincount(pseudo_labels)
+    shares = _PSEUDO_SHARE * true_counts[pseudo_labels] / pseudo_counts[pseudo_labels]
+    return ViewClassifier.fit(
+        Features.of(pa.chunked_array(examples.chunks + pseudo_examples.chunks)),
+        np.concatenate([labels, pseudo_labels]) == 1,
+        np.concatenate([np.ones(len(labels)), np.minimum(shares, _PSEUDO_SHARE)]),
+    )
+
+
 def _calibration(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
     """Platt scaling, whose softened targets keep a few examples from giving certainty."""
     doubt = 1 / (np.bincount(labels)[labels] + 2)
     return logistic_regression(scores, np.abs(labels - doubt), np.ones(len(labels)), penalty=0.1)
-
-
-def _log_odds(classifiers: Sequence[ViewClassifier], views: Sequence[Features]) -> np.ndarray:
-    return np.column_stack([each.log_odds(view) for each, view in zip(classifiers, views)])

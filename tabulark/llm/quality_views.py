@@ -53,7 +53,11 @@ class Features(NamedTuple):
 
 
 class ViewClassifier(NamedTuple):
-    """Logistic regression on a view's measures and its most telling tokens."""
+    """Logistic regression on a view's measures and its most telling tokens.
+
+    Each token is scaled by its log-count ratio (Wang and Manning, ACL 2012), so the penalty holds
+    back a rare token of one class less than a common one of both.
+    """
 
     tokens: np.ndarray
     token_weights: np.ndarray
@@ -63,14 +67,15 @@ class ViewClassifier(NamedTuple):
     @classmethod
     def fit(cls, features: Features, labels: np.ndarray, weights: np.ndarray) -> ViewClassifier:
         measures = features.measures
-        tokens = _telling_tokens(features, labels, weights)
+        tokens, ratios = _telling_tokens(features, labels, weights)
         centre, spread = measures.mean(axis=0), np.maximum(measures.std(axis=0), 0.01)
         design = np.zeros((len(labels), len(tokens) + len(centre)), np.float32)
-        design[_occurrences(features, tokens)] = 1
+        rows, places = _occurrences(features, tokens)
+        design[rows, places] = ratios[places]
         design[:, len(tokens) :] = (measures - centre) / spread
         slopes, intercept = logistic_regression(design, labels, weights, _PENALTY)
         scaled = slopes[len(tokens) :] / spread
-        return cls(tokens, slopes[: len(tokens)], scaled, intercept - scaled @ centre)
+        return cls(tokens, slopes[: len(tokens)] * ratios, scaled, intercept - scaled @ centre)
 
     def log_odds(self, features: Features) -> np.ndarray:
         rows, places = _occurrences(features, self.tokens)
@@ -195,8 +200,10 @@ def _occurrences(features: Features, tokens: np.ndarray) -> tuple[np.ndarray, np
     return rows, np.searchsorted(tokens, features.tokens[found])
 
 
-def _telling_tokens(features: Features, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The tokens that are most clearly more common among positive rows, by the G-test."""
+def _telling_tokens(
+    features: Features, labels: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens most clearly more common among positive rows, by the G-test, and log ratios."""
     counts = np.zeros((2, 2**TOKEN_BITS), np.float32)
     for label, weight, own in zip(labels, weights, np.split(features.tokens, features.offsets[1:])):
         counts[0 if label else 1][own] += weight
@@ -208,4 +215,6 @@ def _telling_tokens(features: Features, labels: np.ndarray, weights: np.ndarray)
     evidence = 2 * (observed * np.log(observed / expected)).sum(axis=(0, 1))
     evidence[observed[0, 0] < expected[0, 0]] = 0
     best = np.argsort(-evidence, kind="stable")[:_SELECTED_TOKENS]
-    return np.sort(tokens[best[evidence[best] > _SIGNIFICANT]])
+    chosen = np.sort(best[evidence[best] > _SIGNIFICANT])
+    rates = having[:, chosen] / totals + 1 / totals.sum()
+    return tokens[chosen], np.log(rates[0] / rates[1])
