@@ -87,15 +87,6 @@ def tiled_join(
     return left.join(right, [*keys, *tile]).drop(*tile)
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys with more than one task's share of the rows: fewer than there are tasks."""
-    tasks = shuffle_partitions(rows.sparkSession)
-    counts = rows.select(keys).sample(fraction=_PROBE_FRACTION, seed=0).groupBy(keys).count()
-    shares = F.col("count") * tasks / counts.agg(F.sum("count")).scalar()
-    salts = counts.select(*keys, F.ceil(shares).cast("int").alias("_salts"))
-    return checkpoint(salts.where(F.col("_salts") > 1))
-
-
 def _grids(left: DataFrame, right: DataFrame, keys: list[str], pairs_per_tile: int) -> DataFrame:
     """The grid size of each key that needs one: at most four keys for each task.
 
