@@ -3,8 +3,8 @@
 For each kind of fault, each view gets a classifier of its own from the labelled documents. In every
 round both then judge all other documents, and each is fitted again with the pseudo-labels that the
 *other* view is confident of. Labelled documents that were held back calibrate the two classifiers
-and decide how much each counts in the final score. After that they join the fit, so that a rare word
-which only they show is learned too.
+and decide how much each counts in the final score. After that they join the fit, so that a rare
+word which only they show is learned too.
 """
 
 from __future__ import annotations
