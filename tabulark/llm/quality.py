@@ -116,6 +116,8 @@ def train_quality_model(
         lessons = stratified_sample(opinions, "lesson", ["identity"], limit, seed)
         detectors = [_fit_detector(fault, labelled, lessons) for fault in range(len(names))]
     release(corpus)
+    del labelled, lessons
+    pa.default_memory_pool().release_unused()
     return QualityModel(dict(zip(names, detectors)), metadata)
 
 
@@ -234,6 +236,8 @@ def _fit_view(
     pseudo_examples: pa.ChunkedArray,
     pseudo_labels: np.ndarray,
 ) -> ViewClassifier:
+    # Arrow keeps the memory of the earlier copies of the sample, where NumPy cannot reuse it.
+    pa.default_memory_pool().release_unused()
     true_counts, pseudo_counts = np.bincount(labels), np.bincount(pseudo_labels)
     shares = _PSEUDO_SHARE * true_counts[pseudo_labels] / pseudo_counts[pseudo_labels]
     return ViewClassifier.fit(
