@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tabulark.functions.columns import column
 from tabulark.llm.batches import as_bytes, with_computed
 from tabulark.llm.blocks import Blocks, per_block
 from tabulark.llm.components import join_totals
@@ -83,6 +84,29 @@ def without_near_duplicates(
     return per_block(blocks.table, surplus, keep, carried).toDF(*documents.columns)
 
 
+def likely_copies(
+    documents: DataFrame, minhash: MinHash = MinHash(), *, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """The documents that have an exact or near copy, judged by their signatures alone.
+
+    No text is stored or shuffled. Each of the ``duplicate_groups`` lies within one cluster, which
+    may also hold texts that are somewhat less similar. Texts without words are one cluster.
+
+    Returns:
+        A scratch table of the key and ``cluster``: the smallest key of the cluster.
+    """
+    texts = documents.select(column(key).alias("key"), column(text).alias("text"))
+    node = F.monotonically_increasing_id().alias("node")
+    sketches = materialize(_sketches(texts, minhash).select("key", "signature", node))
+    clusters = _clusters(sketches, minhash, BLOCK_MEMBERS)
+    linked = sketches.join(_with_roots(clusters), "node").select("key", "component").distinct()
+    firsts = linked.groupBy("component").agg(F.min("key").alias("cluster"))
+    named = join_totals(linked, "component", firsts)
+    copies = materialize(named.select(F.col("key").alias(key), "cluster"))
+    release(sketches, clusters)
+    return copies
+
+
 def _with_first_of_group(
     blocks: Blocks, key: str, minhash: MinHash, block_members: int
 ) -> DataFrame:

@@ -5,6 +5,8 @@ round both then judge all other documents, and each is fitted again with the pse
 *other* view is confident of. Labelled documents that were held back calibrate the two classifiers
 and decide how much each counts in the final score. After that they join the fit, so that a rare
 word which only they show is learned too.
+
+A cluster of exact or near copies counts once, so that its ordinary words do not pass for evidence.
 """
 
 from __future__ import annotations
@@ -20,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulark.functions.columns import column
-from tabulark.llm.batches import list_array, with_computed
+from tabulark.llm.batches import flat_values, list_array, with_computed
+from tabulark.llm.near_duplicates import likely_copies
 from tabulark.llm.quality_views import (
     TOKEN_BITS,
     VIEW_TYPE,
@@ -29,9 +32,9 @@ from tabulark.llm.quality_views import (
     ViewClassifier,
     extract_views,
     logistic_regression,
-    sigmoid,
 )
 from tabulark.llm.samples import stratified_sample, uniform_sample
+from tabulark.llm.sparse_logistic import sigmoid
 from tabulark.storage import materialize, release
 
 # One in this many labelled documents of each class is held back for calibration.
@@ -81,7 +84,8 @@ def train_quality_model(
     """Co-train a detector for each fault.
 
     A null label is unknown, and a key that is labelled several times has a fault if any label says
-    so. A fault is learned only from at least three documents with it and three without.
+    so. A fault is learned only from at least three documents with it and three without, copies not
+    counted. Copies whose labels disagree count once for each label.
 
     Args:
         faults: The key of some documents, and a boolean column for each kind of fault.
@@ -99,14 +103,13 @@ def train_quality_model(
         column(text).alias("text"),
         _metadata_tokens(metadata).alias("metadata"),
     )
-    outputs = ", ".join(f"{view} {VIEW_TYPE}" for view in VIEWS)
-    viewed = with_computed(inputs, [F.col("text"), F.col("metadata")], extract_views, outputs)
-    corpus = materialize(viewed.drop("text", "metadata"))
-
-    known = F.broadcast(_label_sample(corpus, faults, key, names, max_labelled, seed))
-    labelled = corpus.join(known, "identity").drop("key").dropDuplicates(["identity"])
-    labelled = labelled.toArrow().sort_by("identity")
-    unlabelled = corpus.join(known, "identity", "left_anti").drop("key")
+    copies = likely_copies(inputs, key="identity")
+    known = _label_sample(inputs, copies, faults, key, names, max_labelled, seed)
+    chosen = inputs.join(F.broadcast(known), "identity").dropDuplicates(["identity"])
+    labelled = _viewed(chosen, "identity", "labels").toArrow().sort_by("identity")
+    taken = F.broadcast(known.select(F.col("cluster").alias("identity")))
+    others = _one_of_each(inputs, copies).join(taken, "identity", "left_anti")
+    unlabelled = materialize(_viewed(others, "identity"))
 
     lessons = labelled.select(VIEWS).slice(0, 0).append_column("lesson", pa.array([], pa.int32()))
     detectors = [_fit_detector(fault, labelled, lessons) for fault in range(len(names))]
@@ -115,7 +118,7 @@ def train_quality_model(
         limit = number * pseudo_labels_per_round
         lessons = stratified_sample(opinions, "lesson", ["identity"], limit, seed)
         detectors = [_fit_detector(fault, labelled, lessons) for fault in range(len(names))]
-    release(corpus)
+    release(copies, unlabelled)
     del labelled, lessons
     pa.default_memory_pool().release_unused()
     return QualityModel(dict(zip(names, detectors)), metadata)
@@ -164,19 +167,52 @@ def _metadata_tokens(metadata: Sequence[str]) -> Column:
     return F.array(*(F.pmod(value, 2**TOKEN_BITS) for value in hashes)).cast("array<int>")
 
 
+def _viewed(inputs: DataFrame, *kept: str) -> DataFrame:
+    outputs = ", ".join(f"{view} {VIEW_TYPE}" for view in VIEWS)
+    viewed = with_computed(inputs, [F.col("text"), F.col("metadata")], extract_views, outputs)
+    return viewed.select(*kept, *VIEWS)
+
+
+def _one_of_each(inputs: DataFrame, copies: DataFrame) -> DataFrame:
+    """The documents without a copy, and of each cluster the one that it is named after."""
+    firsts = copies.where(F.col("identity") == F.col("cluster"))
+    chosen = inputs.join(firsts, "identity", "left_semi").dropDuplicates(["identity"])
+    return inputs.join(copies, "identity", "left_anti").unionByName(chosen)
+
+
 def _label_sample(
-    corpus: DataFrame, faults: DataFrame, key: str, names: list[str], limit: int, seed: int
+    inputs: DataFrame,
+    copies: DataFrame,
+    faults: DataFrame,
+    key: str,
+    names: list[str],
+    limit: int,
+    seed: int,
 ) -> DataFrame:
-    """At most ``limit`` documents, with 1, 0 or -1 (unknown) for each fault.
+    """At most ``limit`` documents, with 1, 0 or -1 (unknown, or said by a copy) for each fault.
 
-    The sample is uniform, so that the calibrated probabilities hold for the corpus.
+    The sample is uniform over clusters, so the calibrated probabilities hold for distinct texts.
     """
     verdicts = (F.coalesce(F.max(column(name).cast("int")), F.lit(-1)) for name in names)
     labels = faults.groupBy(column(key).alias("key")).agg(F.array(*verdicts).alias("labels"))
-    matched = corpus.select("key", "identity").distinct().join(labels, "key")
-    rows = matched.where(F.array_max("labels") >= 0).select("identity", "labels")
-    sample = uniform_sample(rows, ["identity"], limit, seed)
-    return corpus.sparkSession.createDataFrame(sample, rows.schema)
+    matched = inputs.select("key", "identity").join(labels, "key").join(copies, "identity", "left")
+    rows = materialize(
+        matched.where(F.array_max("labels") >= 0)
+        .groupBy(F.coalesce("cluster", "identity").alias("cluster"), "labels")
+        .agg(F.min("identity").alias("identity"))
+    )
+    sample = uniform_sample(rows, ["identity"], limit, seed).sort_by("identity")
+    release(rows)
+
+    given = flat_values(sample["labels"])[0].reshape(len(sample), len(names))
+    counted, clusters = np.full(given.shape, -1, np.int32), np.asarray(sample["cluster"])
+    for fault, label in product(range(len(names)), (0, 1)):
+        members = np.flatnonzero(given[:, fault] == label)
+        firsts = np.sort(members[np.unique(clusters[members], return_index=True)[1]])
+        counted[firsts, fault] = label
+    lists = list_array(counted.ravel(), np.full(len(sample), len(names)))
+    known = sample.select(["identity", "cluster"]).append_column("labels", lists)
+    return inputs.sparkSession.createDataFrame(known)
 
 
 def _lesson(fault: int, teacher: int, label: int) -> int:

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 from tabulark.llm.batches import as_bytes, flat_values, list_array, offsets_of
+from tabulark.llm.sparse_logistic import Examples, fit, sigmoid
 from tabulark.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, Words
 
 VIEWS = ("content", "page")
@@ -21,10 +22,8 @@ VIEW_TYPE = "struct<measures: array<float>, tokens: array<int>>"
 TOKEN_BITS = 22
 
 _STEM_BYTES = (5, 8)
-_SELECTED_TOKENS = 256
 # Twice the log-likelihood ratio that a token needs; chance exceeds it about once in 100,000.
 _SIGNIFICANT = 19.5
-_PENALTY = 0.3
 _NEWTON_STEPS = 50
 _NEGLIGIBLE_GAIN = 1e-3
 _ROWS_AT_ONCE = 1024
@@ -53,7 +52,7 @@ class Features(NamedTuple):
 
 
 class ViewClassifier(NamedTuple):
-    """Logistic regression on a view's measures and its most telling tokens.
+    """Logistic regression on a view's measures and all its significant tokens.
 
     Each token is scaled by its log-count ratio (Wang and Manning, ACL 2012), so the penalty holds
     back a rare token of one class less than a common one of both.
@@ -69,11 +68,9 @@ class ViewClassifier(NamedTuple):
         measures = features.measures
         tokens, ratios = _telling_tokens(features, labels, weights)
         centre, spread = measures.mean(axis=0), np.maximum(measures.std(axis=0), 0.01)
-        design = np.zeros((len(labels), len(tokens) + len(centre)), np.float32)
-        rows, places = _occurrences(features, tokens)
-        design[rows, places] = ratios[places]
-        design[:, len(tokens) :] = (measures - centre) / spread
-        slopes, intercept = logistic_regression(design, labels, weights, _PENALTY)
+        dense = np.column_stack([(measures - centre) / spread, np.ones(len(labels))])
+        best = fit(Examples(*_occurrences(features, tokens), ratios, dense, labels, weights))
+        slopes, intercept = best[:-1], best[-1]
         scaled = slopes[len(tokens) :] / spread
         return cls(tokens, slopes[: len(tokens)] * ratios, scaled, intercept - scaled @ centre)
 
@@ -133,11 +130,6 @@ def logistic_regression(
     return best[:-1], best[-1]
 
 
-def sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    """The probability that belongs to log-odds."""
-    return np.exp(-np.logaddexp(0, -log_odds))
-
-
 def _view(measures: Sequence[np.ndarray], tokens: pa.Array) -> pa.Array:
     matrix = np.column_stack(measures).astype(np.float32)
     rows = list_array(matrix.ravel(), np.full(len(matrix), len(measures)))
@@ -203,7 +195,7 @@ def _occurrences(features: Features, tokens: np.ndarray) -> tuple[np.ndarray, np
 def _telling_tokens(
     features: Features, labels: np.ndarray, weights: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens most clearly more common among positive rows, by the G-test, and log ratios."""
+    """All tokens significantly more common among positive rows, by the G-test, and log ratios."""
     counts = np.zeros((2, 2**TOKEN_BITS), np.float32)
     for label, weight, own in zip(labels, weights, np.split(features.tokens, features.offsets[1:])):
         counts[0 if label else 1][own] += weight
@@ -214,7 +206,6 @@ def _telling_tokens(
     expected = observed.sum(axis=1, keepdims=True) * totals / totals.sum()
     evidence = 2 * (observed * np.log(observed / expected)).sum(axis=(0, 1))
     evidence[observed[0, 0] < expected[0, 0]] = 0
-    best = np.argsort(-evidence, kind="stable")[:_SELECTED_TOKENS]
-    chosen = np.sort(best[evidence[best] > _SIGNIFICANT])
+    chosen = np.flatnonzero(evidence > _SIGNIFICANT)
     rates = having[:, chosen] / totals + 1 / totals.sum()
     return tokens[chosen], np.log(rates[0] / rates[1])

@@ -1,10 +1,17 @@
-"""The spam in these tests is made up."""
+"""The spam and the toxic words in these tests are made up."""
 
 import pytest
 
 from tabulark.llm.quality import train_quality_model, with_quality, without_rejected
 from tabulark.sources.literal import from_rows
-from tests.llm.support import ODD_ROWS, assert_clashes_survive, documents_of, prose, with_clashes
+from tests.llm.support import (
+    ODD_ROWS,
+    assert_clashes_survive,
+    documents_of,
+    edited,
+    prose,
+    with_clashes,
+)
 
 COLUMNS = "doc_id bigint, text string, source string, lang string"
 
@@ -43,6 +50,47 @@ def test_one_view_teaches_the_other_what_no_label_shows(spark, corpus, model):
     assert min(model.detectors["spam"].pseudo_labels) > 0
 
 
+def toxic_model(spark, toxic, harmless, **options):
+    texts = list(enumerate([*toxic, *harmless]))
+    labels = [(key, key < len(toxic)) for key, _ in texts]
+    faults = from_rows(spark, labels, "doc_id bigint, toxic boolean")
+    return train_quality_model(documents_of(spark, texts), faults, **options)
+
+
+def rejected_share(spark, model, texts):
+    rows = with_quality(documents_of(spark, enumerate(texts)), model).collect()
+    return sum(not row.accepted for row in rows) / len(rows)
+
+
+def texts_with(letter, words, seeds):
+    return [f"{prose(seed, 20, vocabulary=50)} {letter}{seed % words}" for seed in seeds]
+
+
+def test_every_significant_stem_gets_a_weight(spark):
+    toxic, harmless = texts_with("t", 300, range(2400)), texts_with("h", 300, range(2400, 12_000))
+    model = toxic_model(spark, toxic, harmless, rounds=0)
+    assert len(model.detectors["toxic"].classifiers[0].tokens) == 300
+
+
+def test_a_large_labelled_group_of_copies_does_not_lower_recall(spark):
+    original = f"{prose(-1, 400)} t0"
+    copies = [original] * 200 + [edited(original, seed, 2) for seed in range(200)]
+    toxic, harmless = texts_with("t", 10, range(150)), texts_with("h", 10, range(150, 1500))
+    model = toxic_model(spark, toxic + copies, harmless)
+    assert rejected_share(spark, model, texts_with("t", 10, range(2000, 2100))) == 1
+    assert rejected_share(spark, model, texts_with("h", 10, range(2100, 2200))) == 0
+    assert len(model.detectors["toxic"].classifiers[0].tokens) == 10
+
+
+def test_copies_give_one_pseudo_label_and_copies_of_labelled_texts_none(spark, corpus):
+    documents, faults = corpus
+    new, labelled = page(5000, "winner", "farm"), page(0, "casino", "farm")
+    near = [(6000 + n, f"{new[1]} n{n}", "farm", None) for n in range(50)]
+    rows = [new] * 50 + near + [(7000 + n, *labelled[1:]) for n in range(50)]
+    grown = train_quality_model(documents.union(from_rows(spark, rows, COLUMNS)), faults)
+    assert max(grown.detectors["spam"].pseudo_labels) == 600 + 1
+
+
 def test_a_fault_without_labels_is_never_found(corpus, model):
     assert model.detectors["unknown"] is None
     rows = with_quality(corpus[0], model).collect()
