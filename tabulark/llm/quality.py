@@ -1,7 +1,7 @@
 """A quality classifier, co-trained on the content and the page view of documents.
 
 For each kind of fault, each view gets a classifier of its own from the labelled documents. In every
-round both then judge all other documents, and each is fitted again with the pseudo-labels that the
+round both then judge all other documents, and each is fitted again with all pseudo-labels that the
 *other* view is confident of. Labelled documents that were held back calibrate the two classifiers
 and decide how much each counts in the final score. After that they join the fit, so that a rare
 word which only they show is learned too.
@@ -12,18 +12,19 @@ A cluster of exact or near copies counts once, so that its ordinary words do not
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulark.functions.columns import column
 from tabulark.llm.batches import flat_values, list_array, with_computed
 from tabulark.llm.near_duplicates import likely_copies
+from tabulark.llm.quality_fit import FITTED, HELD, TAUGHT, UNUSED, ViewFit, fit_views
 from tabulark.llm.quality_views import (
     TOKEN_BITS,
     VIEW_TYPE,
@@ -33,14 +34,14 @@ from tabulark.llm.quality_views import (
     extract_views,
     logistic_regression,
 )
-from tabulark.llm.samples import stratified_sample, uniform_sample
+from tabulark.llm.samples import uniform_sample
 from tabulark.llm.sparse_logistic import sigmoid
-from tabulark.storage import materialize, release
+from tabulark.storage import materialize, materialize_bucketed, release
 
 # One in this many labelled documents of each class is held back for calibration.
 _HELD_BACK = 3
-# All pseudo-labels of a class together weigh at most this share of its true labels.
-_PSEUDO_SHARE = 0.5
+# Stored rows whose places differ only in so many low bits are one block.
+_BLOCK_BITS = 12
 
 
 class Detector(NamedTuple):
@@ -78,7 +79,6 @@ def train_quality_model(
     rounds: int = 2,
     confidence: float = 0.98,
     max_labelled: int = 15_000,
-    pseudo_labels_per_round: int = 2_000,
     seed: int = 0,
 ) -> QualityModel:
     """Co-train a detector for each fault.
@@ -92,8 +92,6 @@ def train_quality_model(
         metadata: The categorical columns of the page view. Null is a category like any other.
         confidence: The calibrated probability from which a view passes on its opinion.
         max_labelled: The most labelled documents to fit on.
-        pseudo_labels_per_round: By how many the pseudo-labels may grow with each round. They are
-            drawn from the confident opinions on all other documents.
     """
     names = [name for name in faults.columns if name != key]
     identity = F.xxhash64(*map(column, [key, text, *metadata]))
@@ -104,24 +102,24 @@ def train_quality_model(
         _metadata_tokens(metadata).alias("metadata"),
     )
     copies = likely_copies(inputs, key="identity")
-    known = _label_sample(inputs, copies, faults, key, names, max_labelled, seed)
-    chosen = inputs.join(F.broadcast(known), "identity").dropDuplicates(["identity"])
-    labelled = _viewed(chosen, "identity", "labels").toArrow().sort_by("identity")
-    taken = F.broadcast(known.select(F.col("cluster").alias("identity")))
-    others = _one_of_each(inputs, copies).join(taken, "identity", "left_anti")
-    unlabelled = materialize(_viewed(others, "identity"))
-
-    lessons = labelled.select(VIEWS).slice(0, 0).append_column("lesson", pa.array([], pa.int32()))
-    detectors = [_fit_detector(fault, labelled, lessons) for fault in range(len(names))]
-    for number in range(1, rounds + 1):
-        opinions = _confident_opinions(unlabelled, detectors, confidence)
-        limit = number * pseudo_labels_per_round
-        lessons = stratified_sample(opinions, "lesson", ["identity"], limit, seed)
-        detectors = [_fit_detector(fault, labelled, lessons) for fault in range(len(names))]
-    release(copies, unlabelled)
-    del labelled, lessons
+    stored = _stored_views(inputs)
+    known = F.broadcast(_label_sample(stored, copies, faults, key, names, max_labelled, seed))
+    labelled = materialize(stored.join(known, "place").select("identity", *VIEWS, "roles"))
+    spent = materialize(_spent_places(stored, copies, known))
+    unlabelled = (
+        stored.join(spent.hint("shuffle_hash"), "block", "left")
+        .where(F.isnull("places") | ~F.array_contains("places", F.col("place")))
+        .select("identity", *VIEWS)
+    )
+    corpus = labelled.unionByName(unlabelled, allowMissingColumns=True)
+
+    detectors = _calibrated(fit_views(labelled))
+    for _ in range(rounds if detectors else 0):
+        teacher = partial(_confident_opinions, detectors, len(names), confidence)
+        detectors = _calibrated(fit_views(corpus, teacher))
+    release(copies, stored, labelled, spent)
     pa.default_memory_pool().release_unused()
-    return QualityModel(dict(zip(names, detectors)), metadata)
+    return QualityModel({name: detectors.get(fault) for fault, name in enumerate(names)}, metadata)
 
 
 def with_quality(
@@ -167,21 +165,27 @@ def _metadata_tokens(metadata: Sequence[str]) -> Column:
     return F.array(*(F.pmod(value, 2**TOKEN_BITS) for value in hashes)).cast("array<int>")
 
 
-def _viewed(inputs: DataFrame, *kept: str) -> DataFrame:
+def _stored_views(inputs: DataFrame) -> DataFrame:
+    """Both views with a unique ``place``, bucketed by ``block`` so that no join shuffles them."""
     outputs = ", ".join(f"{view} {VIEW_TYPE}" for view in VIEWS)
     viewed = with_computed(inputs, [F.col("text"), F.col("metadata")], extract_views, outputs)
-    return viewed.select(*kept, *VIEWS)
+    placed = viewed.drop("text", "metadata").withColumn("place", F.monotonically_increasing_id())
+    blocks = placed.withColumn("block", F.shiftright("place", _BLOCK_BITS))
+    return materialize_bucketed(blocks, "block", inputs.rdd.getNumPartitions())
 
 
-def _one_of_each(inputs: DataFrame, copies: DataFrame) -> DataFrame:
-    """The documents without a copy, and of each cluster the one that it is named after."""
-    firsts = copies.where(F.col("identity") == F.col("cluster"))
-    chosen = inputs.join(firsts, "identity", "left_semi").dropDuplicates(["identity"])
-    return inputs.join(copies, "identity", "left_anti").unionByName(chosen)
+def _spent_places(stored: DataFrame, copies: DataFrame, known: DataFrame) -> DataFrame:
+    """Each block's ``places`` that get no pseudo-label: a label or a copy stands for them."""
+    members = stored.select("identity", "place").join(copies, "identity")
+    firsts = members.groupBy("cluster").agg(F.min_by("place", "identity").alias("place"))
+    surplus = members.join(firsts.join(known, "cluster", "left_anti"), "place", "left_anti")
+    places = surplus.select("place").union(known.select("place"))
+    block = F.shiftright("place", _BLOCK_BITS).alias("block")
+    return places.groupBy(block).agg(F.collect_set("place").alias("places"))
 
 
 def _label_sample(
-    inputs: DataFrame,
+    stored: DataFrame,
     copies: DataFrame,
     faults: DataFrame,
     key: str,
@@ -189,98 +193,60 @@ def _label_sample(
     limit: int,
     seed: int,
 ) -> DataFrame:
-    """At most ``limit`` documents, with 1, 0 or -1 (unknown, or said by a copy) for each fault.
+    """At most ``limit`` documents: their ``place``, ``cluster`` and ``roles`` in the fits.
 
     The sample is uniform over clusters, so the calibrated probabilities hold for distinct texts.
     """
     verdicts = (F.coalesce(F.max(column(name).cast("int")), F.lit(-1)) for name in names)
     labels = faults.groupBy(column(key).alias("key")).agg(F.array(*verdicts).alias("labels"))
-    matched = inputs.select("key", "identity").join(labels, "key").join(copies, "identity", "left")
+    matched = stored.drop(*VIEWS).join(labels, "key").join(copies, "identity", "left")
     rows = materialize(
         matched.where(F.array_max("labels") >= 0)
         .groupBy(F.coalesce("cluster", "identity").alias("cluster"), "labels")
-        .agg(F.min("identity").alias("identity"))
+        .agg(F.min("identity").alias("identity"), F.min_by("place", "identity").alias("place"))
     )
     sample = uniform_sample(rows, ["identity"], limit, seed).sort_by("identity")
     release(rows)
 
     given = flat_values(sample["labels"])[0].reshape(len(sample), len(names))
-    counted, clusters = np.full(given.shape, -1, np.int32), np.asarray(sample["cluster"])
-    for fault, label in product(range(len(names)), (0, 1)):
-        members = np.flatnonzero(given[:, fault] == label)
-        firsts = np.sort(members[np.unique(clusters[members], return_index=True)[1]])
-        counted[firsts, fault] = label
-    lists = list_array(counted.ravel(), np.full(len(sample), len(names)))
-    known = sample.select(["identity", "cluster"]).append_column("labels", lists)
-    return inputs.sparkSession.createDataFrame(known)
-
-
-def _lesson(fault: int, teacher: int, label: int) -> int:
-    """The number of a kind of pseudo-label: which view says what about which fault."""
-    return (fault * len(VIEWS) + teacher) * 2 + label
+    roles, clusters = np.full(given.shape, UNUSED, np.int32), np.asarray(sample["cluster"])
+    for fault in range(len(names)):
+        classes = [np.flatnonzero(given[:, fault] == label) for label in (0, 1)]
+        firsts = [rows[np.unique(clusters[rows], return_index=True)[1]] for rows in classes]
+        if min(map(len, firsts)) >= _HELD_BACK:
+            for label, rows in enumerate(map(np.sort, firsts)):
+                roles[rows, fault] = FITTED + label
+                roles[rows[::_HELD_BACK], fault] = HELD + label
+    lists = list_array(roles.repeat(len(VIEWS)), np.full(len(sample), len(names) * len(VIEWS)))
+    known = sample.select(["place", "cluster"]).append_column("roles", lists)
+    return stored.sparkSession.createDataFrame(known)
 
 
 def _confident_opinions(
-    unlabelled: DataFrame, detectors: list[Detector | None], confidence: float
-) -> DataFrame:
-    """A row for each document and ``lesson`` that one of its views is confident of."""
-
-    def judge(_: pa.Array, *views: pa.Array) -> list:
-        features = [Features.of(view) for view in views]
-        confident = np.zeros((len(views[0]), _lesson(len(detectors), 0, 0)), bool)
-        for (fault, detector), view in product(enumerate(detectors), range(len(VIEWS))):
-            if detector is not None:
-                chance = sigmoid(detector.classifiers[view].log_odds(features[view]))
-                confident[:, _lesson(fault, view, 0)] = 1 - chance >= confidence
-                confident[:, _lesson(fault, view, 1)] = chance >= confidence
-        return [list_array(confident.nonzero()[1].astype(np.int32), confident.sum(axis=1))]
-
-    inputs = [F.col("content.tokens"), *map(F.col, VIEWS)]
-    judged = with_computed(unlabelled, inputs, judge, "lesson array<int>")
-    return judged.withColumn("lesson", F.explode("lesson"))
-
-
-def _fit_detector(fault: int, labelled: pa.Table, lessons: pa.Table) -> Detector | None:
-    """Fit each view on the labels and the other view's lessons, then calibrate and combine them."""
-    labels = np.asarray(pc.list_element(labelled["labels"], fault))
-    classes = [np.flatnonzero(labels == label) for label in (0, 1)]
-    if min(map(len, classes)) < _HELD_BACK:
-        return None
-    held = np.concatenate([rows[::_HELD_BACK] for rows in classes])
-    known = np.flatnonzero(labels >= 0)
-    fitted = np.setdiff1d(known, held)
-
-    classifiers, held_log_odds, taken = [], [], []
-    for view, name in enumerate(VIEWS):
-        offered = np.asarray(lessons["lesson"]) - _lesson(fault, 1 - view, 0)
-        taught = np.flatnonzero((offered == 0) | (offered == 1))
-        pseudo = lessons[name].take(taught), offered[taught]
-        trial = _fit_view(labelled[name].take(fitted), labels[fitted], *pseudo)
-        scores = trial.log_odds(Features.of(labelled[name].take(held)))
-        [slope], shift = _calibration(scores[:, None], labels[held])
-        held_log_odds.append(slope * scores + shift)
-        final = _fit_view(labelled[name].take(known), labels[known], *pseudo)
-        classifiers.append(final.rescaled(slope, shift))
-        taken.append(len(taught))
-    weights, intercept = _calibration(np.column_stack(held_log_odds), labels[held])
-    return Detector(classifiers, weights, intercept, taken)
-
-
-def _fit_view(
-    examples: pa.ChunkedArray,
-    labels: np.ndarray,
-    pseudo_examples: pa.ChunkedArray,
-    pseudo_labels: np.ndarray,
-) -> ViewClassifier:
-    # Arrow keeps the memory of the earlier copies of the sample, where NumPy cannot reuse it.
-    pa.default_memory_pool().release_unused()
-    true_counts, pseudo_counts = np.bincount(labels), np.bincount(pseudo_labels)
-    shares = _PSEUDO_SHARE * true_counts[pseudo_labels] / pseudo_counts[pseudo_labels]
-    return ViewClassifier.fit(
-        Features.of(pa.chunked_array(examples.chunks + pseudo_examples.chunks)),
-        np.concatenate([labels, pseudo_labels]) == 1,
-        np.concatenate([np.ones(len(labels)), np.minimum(shares, _PSEUDO_SHARE)]),
-    )
+    detectors: dict[int, Detector], faults: int, confidence: float, views: list[Features]
+) -> np.ndarray:
+    """The role of each document for each fault and view: taught, if the other view is confident."""
+    roles = np.full((len(views[0].measures), faults, len(VIEWS)), UNUSED, np.int32)
+    for (fault, detector), view in product(detectors.items(), range(len(VIEWS))):
+        chance = sigmoid(detector.classifiers[view].log_odds(views[view]))
+        roles[1 - chance >= confidence, fault, 1 - view] = TAUGHT
+        roles[chance >= confidence, fault, 1 - view] = TAUGHT + 1
+    return roles.reshape(len(roles), -1)
+
+
+def _calibrated(fits: dict[int, list[ViewFit]]) -> dict[int, Detector]:
+    """Calibrate and combine the views of each fault on its held-back documents."""
+    detectors = {}
+    for fault, views in fits.items():
+        classifiers, held_log_odds = [], []
+        for view in views:
+            [slope], shift = _calibration(view.held_scores[:, None], view.held_labels)
+            held_log_odds.append(slope * view.held_scores + shift)
+            classifiers.append(view.classifier.rescaled(slope, shift))
+        weights, intercept = _calibration(np.column_stack(held_log_odds), views[0].held_labels)
+        taken = [view.pseudo_labels for view in views]
+        detectors[fault] = Detector(classifiers, weights, intercept, taken)
+    return detectors
 
 
 def _calibration(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:

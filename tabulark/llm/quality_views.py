@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 from tabulark.llm.batches import as_bytes, flat_values, list_array, offsets_of
-from tabulark.llm.sparse_logistic import Examples, fit, sigmoid
+from tabulark.llm.sparse_logistic import Examples, sigmoid
 from tabulark.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, Words
 
 VIEWS = ("content", "page")
@@ -50,6 +50,12 @@ class Features(NamedTuple):
         (measures, _), (tokens, counts) = map(flat_values, view.flatten())
         return cls(measures.reshape(len(view), -1).astype(float), tokens, offsets_of(counts))
 
+    def restricted_to(self, tokens: np.ndarray) -> pa.Array:
+        """The view as Arrow values again, with none but some sorted tokens."""
+        rows, places = _occurrences(self, tokens)
+        counts = np.bincount(rows, minlength=len(self.measures))
+        return _view(list(self.measures.T), list_array(tokens[places], counts))
+
 
 class ViewClassifier(NamedTuple):
     """Logistic regression on a view's measures and all its significant tokens.
@@ -63,17 +69,6 @@ class ViewClassifier(NamedTuple):
     measure_weights: np.ndarray
     intercept: float
 
-    @classmethod
-    def fit(cls, features: Features, labels: np.ndarray, weights: np.ndarray) -> ViewClassifier:
-        measures = features.measures
-        tokens, ratios = _telling_tokens(features, labels, weights)
-        centre, spread = measures.mean(axis=0), np.maximum(measures.std(axis=0), 0.01)
-        dense = np.column_stack([(measures - centre) / spread, np.ones(len(labels))])
-        best = fit(Examples(*_occurrences(features, tokens), ratios, dense, labels, weights))
-        slopes, intercept = best[:-1], best[-1]
-        scaled = slopes[len(tokens) :] / spread
-        return cls(tokens, slopes[: len(tokens)] * ratios, scaled, intercept - scaled @ centre)
-
     def log_odds(self, features: Features) -> np.ndarray:
         rows, places = _occurrences(features, self.tokens)
         from_tokens = np.bincount(rows, self.token_weights[places], len(features.measures))
@@ -88,6 +83,29 @@ class ViewClassifier(NamedTuple):
         )
 
 
+class Basis(NamedTuple):
+    """The terms of a regression: sorted tokens with their log ratios, and standardised measures."""
+
+    tokens: np.ndarray
+    ratios: np.ndarray
+    centre: np.ndarray
+    spread: np.ndarray
+
+    @classmethod
+    def of(cls, tokens: np.ndarray, ratios: np.ndarray, measures: np.ndarray) -> Basis:
+        return cls(tokens, ratios, measures.mean(axis=0), np.maximum(measures.std(axis=0), 0.01))
+
+    def examples(self, features: Features, labels: np.ndarray, weights: np.ndarray) -> Examples:
+        standard = (features.measures - self.centre) / self.spread
+        dense = np.column_stack([standard, np.ones(len(labels))])
+        return Examples(*_occurrences(features, self.tokens), self.ratios, dense, labels, weights)
+
+    def classifier(self, slopes: np.ndarray) -> ViewClassifier:
+        token_weights = slopes[: len(self.tokens)] * self.ratios
+        scaled = slopes[len(self.tokens) : -1] / self.spread
+        return ViewClassifier(self.tokens, token_weights, scaled, slopes[-1] - scaled @ self.centre)
+
+
 def extract_views(texts: pa.Array, metadata_tokens: pa.Array) -> tuple[pa.Array, pa.Array]:
     """Both views of each whole text, in the order of ``VIEWS``."""
     data = as_bytes(texts)
@@ -98,6 +116,21 @@ def extract_views(texts: pa.Array, metadata_tokens: pa.Array) -> tuple[pa.Array,
     )
 
 
+def token_evidence(having: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which tokens are significantly more common among positive rows (G-test), and log ratios.
+
+    Args:
+        having: The weight of the positive and of the negative rows with each token, in two rows.
+        totals: The same for all rows, in one column.
+    """
+    observed = np.maximum([having, totals - having], 1e-9)
+    expected = observed.sum(axis=1, keepdims=True) * totals / totals.sum()
+    evidence = 2 * (observed * np.log(observed / expected)).sum(axis=(0, 1))
+    significant = (having[0] > 1) & (observed[0, 0] > expected[0, 0]) & (evidence > _SIGNIFICANT)
+    rates = having / totals + 1 / totals.sum()
+    return significant, np.log(rates[0] / rates[1])
+
+
 def logistic_regression(
     design: np.ndarray, targets: np.ndarray, weights: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, float]:
@@ -190,22 +223,3 @@ def _occurrences(features: Features, tokens: np.ndarray) -> tuple[np.ndarray, np
     found = np.flatnonzero(is_wanted[features.tokens])
     rows = np.searchsorted(features.offsets, found, "right") - 1
     return rows, np.searchsorted(tokens, features.tokens[found])
-
-
-def _telling_tokens(
-    features: Features, labels: np.ndarray, weights: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """All tokens significantly more common among positive rows, by the G-test, and log ratios."""
-    counts = np.zeros((2, 2**TOKEN_BITS), np.float32)
-    for label, weight, own in zip(labels, weights, np.split(features.tokens, features.offsets[1:])):
-        counts[0 if label else 1][own] += weight
-    tokens = np.flatnonzero(counts[0] > 1)
-    totals = np.array([[weights[labels].sum()], [weights[~labels].sum()]])
-    having = counts[:, tokens]
-    observed = np.maximum([having, totals - having], 1e-9)
-    expected = observed.sum(axis=1, keepdims=True) * totals / totals.sum()
-    evidence = 2 * (observed * np.log(observed / expected)).sum(axis=(0, 1))
-    evidence[observed[0, 0] < expected[0, 0]] = 0
-    chosen = np.flatnonzero(evidence > _SIGNIFICANT)
-    rates = having[:, chosen] / totals + 1 / totals.sum()
-    return tokens[chosen], np.log(rates[0] / rates[1])

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Callable, Generator
 from typing import NamedTuple
 
 import numpy as np
 
 _PENALTY = 0.3
 _NEGLIGIBLE_GAIN = 1e-3
-_RESIDUAL_SHARE = 1e-8
+# A step need not be exact, as the next one corrects it.
+_RESIDUAL_SHARE = 1e-4
+_REMEMBERED_MOVES = 10
 
 
 class Examples(NamedTuple):
@@ -33,7 +37,8 @@ class Examples(NamedTuple):
 
     def column_sums(self, factors: np.ndarray, power: int = 1) -> np.ndarray:
         sparse = np.bincount(self.places, factors[self.rows], len(self.scales))
-        return np.append(sparse * self.scales**power, np.einsum("i,ij", factors, self.dense**power))
+        dense = np.einsum("i,ij", factors, self.dense if power == 1 else self.dense**power)
+        return np.append(sparse * self.scales**power, dense)
 
     def loss(self, slopes: np.ndarray) -> np.ndarray:
         """The loss, its gradient and its second derivative by each slope, end to end."""
@@ -56,6 +61,24 @@ def fit(examples: Examples) -> np.ndarray:
     return best
 
 
+def fit_with_remote_rows(local: dict, remote_losses: Callable[[dict], dict]) -> dict:
+    """The best slopes of several named regressions, each on its local and its remote rows.
+
+    Args:
+        local: The ``Examples`` of each name.
+        remote_losses: Takes slopes by name, and returns ``Examples.loss`` of their remote rows.
+    """
+    searches = {name: _search(examples) for name, examples in local.items()}
+    points, best = {name: next(search) for name, search in searches.items()}, {}
+    while points:
+        for name, loss in remote_losses(points).items():
+            try:
+                points[name] = searches[name].send(loss)
+            except StopIteration:
+                best[name] = points.pop(name)
+    return best
+
+
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     """The probability that belongs to log-odds."""
     return np.exp(-np.logaddexp(0, -log_odds))
@@ -67,6 +90,35 @@ def _penalised(loss: np.ndarray, slopes: np.ndarray) -> tuple[float, np.ndarray,
     return loss[0] + pull @ slopes / 2, gradient + pull, diagonal + _PENALTY
 
 
+def _search(examples: Examples) -> Generator[np.ndarray, np.ndarray, None]:
+    """L-BFGS, with the curvature of the local rows as its first guess for that of all rows.
+
+    It yields slopes and is sent the remote loss of each. The last ones are the best.
+    """
+    best, moves = fit(examples), deque(maxlen=_REMEMBERED_MOVES)
+    loss, gradient, diagonal = _penalised(examples.loss(best) + (yield best), best)
+    while True:
+        rest, shares = gradient, []
+        for move, change in reversed(moves):
+            shares.append(move @ rest / (move @ change))
+            rest = rest - shares[-1] * change
+        local_diagonal = _penalised(examples.loss(best), best)[2]
+        scale = np.sqrt(local_diagonal / diagonal)
+        step = scale * _newton_step(examples, best, scale * rest, local_diagonal)
+        for (move, change), share in zip(moves, reversed(shares)):
+            step += (share - change @ step / (move @ change)) * move
+        if gradient @ step <= _NEGLIGIBLE_GAIN:
+            return
+        while True:
+            point = best - step
+            trial = _penalised(examples.loss(point) + (yield point), point)
+            if trial[0] <= loss:
+                break
+            step /= 2
+        moves.append((step, gradient - trial[1]))
+        best, (loss, gradient, diagonal) = point, trial
+
+
 def _newton_step(
     examples: Examples, slopes: np.ndarray, gradient: np.ndarray, diagonal: np.ndarray
 ) -> np.ndarray:

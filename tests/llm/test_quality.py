@@ -1,8 +1,11 @@
 """The spam and the toxic words in these tests are made up."""
 
+import numpy as np
 import pytest
 
 from tabulark.llm.quality import train_quality_model, with_quality, without_rejected
+from tabulark.llm.quality_views import logistic_regression
+from tabulark.llm.sparse_logistic import Examples, fit, fit_with_remote_rows
 from tabulark.sources.literal import from_rows
 from tests.llm.support import (
     ODD_ROWS,
@@ -50,6 +53,28 @@ def test_one_view_teaches_the_other_what_no_label_shows(spark, corpus, model):
     assert min(model.detectors["spam"].pseudo_labels) > 0
 
 
+def test_every_confident_opinion_is_passed_on(spark, corpus):
+    documents, faults = corpus
+    kinds = [("casino", "farm"), ("garden", "press")]
+    more = from_rows(spark, [page(key, *kinds[key % 2]) for key in range(2000, 8000)], COLUMNS)
+    model = train_quality_model(documents.where("doc_id < 600").union(more), faults, rounds=1)
+    assert model.detectors["spam"].pseudo_labels == [6000, 6000]
+
+
+def test_sparse_fits_on_local_and_remote_rows_equal_the_dense_fit():
+    draw = np.random.default_rng(0)
+    has, scales = draw.random((3000, 30)) < 0.1, draw.uniform(1, 3, 30)
+    labels, weights = draw.random(3000) < 0.1 + 0.5 * has[:, 0], draw.uniform(0.1, 1, 3000)
+    whole, near, far = (
+        Examples(*has[rows].nonzero(), scales, np.ones((len(rows), 1)), labels[rows], weights[rows])
+        for rows in (np.arange(3000), np.arange(200), np.arange(200, 3000))
+    )
+    dense = np.append(*logistic_regression(has * scales, labels, weights, penalty=0.3))
+    split = fit_with_remote_rows({"a": near}, lambda points: {"a": far.loss(points["a"])})
+    assert fit(whole) == pytest.approx(dense, abs=0.01)
+    assert split["a"] == pytest.approx(dense, abs=0.01)
+
+
 def toxic_model(spark, toxic, harmless, **options):
     texts = list(enumerate([*toxic, *harmless]))
     labels = [(key, key < len(toxic)) for key, _ in texts]
