@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from importlib.resources import files
 from itertools import product
 
 # What a licence asks of its users, from the least to the most restrictive.
@@ -171,10 +172,22 @@ def known_texts() -> Iterator[tuple[str, str, str]]:
             texts += [f"{title}\n\n{wording}" for title in titles]
             if openings.count(opening := wording.partition("\n\n")[0]) == 1:
                 texts.append(opening)
-        yield from ((licence, terms, text) for text in texts)
+        yield from ((licence, terms, text) for text in [*texts, *_entire_texts(licence)])
     yield "LicenseRef-All-Rights-Reserved", "proprietary", "All rights reserved."
 
 
+def _entire_texts(licence: str) -> Iterator[str]:
+    """The text in ``licence_texts``, if there is one, with and without its title and appendix."""
+    file = files("tabulark.llm") / "licence_texts" / f"{licence}.txt"
+    if file.is_file():
+        entire = file.read_text(encoding="utf-8")
+        for text in (entire, entire.partition("\n\n")[2]):
+            yield text
+            conditions, end, appendix = text.partition("END OF TERMS AND CONDITIONS")
+            if appendix:
+                yield conditions + end
+
+
 def _licences() -> Iterator[tuple[str, str, list[str]]]:
     for licence, (terms, names) in _NAMES.items():
         yield licence, terms, [licence, *names]

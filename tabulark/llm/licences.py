@@ -79,7 +79,8 @@ def scan_licences(
     Returns:
         The key, ``canonical_sha256`` of the entire text, ``is_licence_text`` (whether that is a
         known one), the sorted ``licences`` found anywhere in it, and the most restrictive of their
-        ``terms``, which is null if there are none.
+        ``terms``, which is null if there are none. A known text counts only as itself, not as the
+        sample notices that it quotes.
     """
     catalogue = default_catalogue(documents.sparkSession) if catalogue is None else catalogue
     known = materialize(
@@ -108,15 +109,18 @@ def scan_licences(
     entire, matched = F.col("entire"), F.col("licence").isNotNull()
     # Terms that a caller's catalogue adds count as the most restrictive.
     leniency = F.array_position(F.lit(list(reversed(TERMS))), F.col("terms"))
-    strictest = F.max(F.when(F.col("terms").isNotNull(), F.struct(-leniency, "terms")))
+    strictest = F.max(F.when(F.col("terms").isNotNull(), F.struct(entire, -leniency, "terms")))
+    is_known = F.bool_or(entire & matched)
+    own = F.collect_set(F.when(entire, F.col("licence")))
+    found = F.when(is_known, own).otherwise(F.collect_set("licence"))
     return (
         digests.join(known, "digest", "left")
         .where(entire | matched)
         .groupBy("key", "variant")
         .agg(
             F.max(F.when(entire, F.col("digest"))).alias("canonical_sha256"),
-            F.bool_or(entire & matched).alias("is_licence_text"),
-            F.sort_array(F.collect_set("licence")).alias("licences"),
+            is_known.alias("is_licence_text"),
+            F.sort_array(found).alias("licences"),
             strictest["terms"].alias("terms"),
         )
         .drop("variant")

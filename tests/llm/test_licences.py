@@ -1,6 +1,7 @@
 """The copyright holders named here are made up."""
 
 import textwrap
+from importlib.resources import files
 
 from tabulark.llm.licence_catalogue import known_texts
 from tabulark.llm.licences import scan_licences
@@ -41,6 +42,18 @@ def test_layout_case_copyright_lines_and_spelling_do_not_matter_but_words_do(spa
     assert (first.is_licence_text, first.licences, second.is_licence_text) == (False, [], False)
 
 
+def test_the_entire_text_of_a_long_licence_is_that_licence(spark):
+    licences = """Apache-2.0 MPL-2.0 EPL-2.0 GPL-2.0-only GPL-3.0-only LGPL-2.1-only LGPL-3.0-only
+    Zlib BSL-1.0 CC0-1.0 CC-BY-3.0 CC-BY-4.0 CC-BY-SA-3.0 CC-BY-SA-4.0""".split()
+    folder = files("tabulark.llm") / "licence_texts"
+    texts = [(folder / f"{licence}.txt").read_text(encoding="utf-8") for licence in licences]
+    signed = [f"Copyright 2020 Jo Doe\n\n{textwrap.indent(text, '# ')}" for text in texts]
+    apache = texts[0].partition("APPENDIX")[0]
+    *found, changed = scan(spark, [*signed, apache, apache.replace("no-charge", "paid")])
+    assert [row.licences for row in found] == [[name] for name in [*licences, "Apache-2.0"]]
+    assert all(row.is_licence_text for row in found) and not changed.is_licence_text
+
+
 def test_notices_and_headers_are_found_inside_other_text(spark):
     header = textwrap.indent(wording("Apache-2.0"), "# ", lambda line: True)
     expected = {
