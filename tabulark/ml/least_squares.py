@@ -2,7 +2,8 @@
 
 The ratings are stored twice, once in blocks of users and once in blocks of items, and never move
 again. In each half-step a block solves for its ids and sends their vectors, packed into one
-message, to each block of the other side that needs them.
+message, to each block of the other side that needs them. Every further block means further
+copies of the vectors, so there are only as many as it takes to use all cores and to bound a task.
 
 The equations that determine a vector are sums over ratings. An id with too many ratings for one
 block is therefore cut into shards, whose partial sums meet in one place. Its vector is forwarded
@@ -14,6 +15,7 @@ from __future__ import annotations
 import math
 import sys
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,16 +25,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulark.operators.joins import with_group_values
-from tabulark.session import run_together, shuffle_partitions
+from tabulark.session import cores, run_together, shuffle_partitions
 from tabulark.sources.literal import from_rows
 from tabulark.storage import materialize, materialize_bucketed, release
 
 # These functions travel with the tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-RATINGS_PER_BLOCK = 500_000
+RATINGS_PER_BLOCK = 2_500_000
 
 _FEWEST_RATINGS_PER_BLOCK = 25_000
+_RATINGS_AT_ONCE = 2**15
 _STEPS_BETWEEN_STORES = 5
 _FACTORS = "id bigint, n_ratings bigint, vector array<double>"
 _MESSAGES = "block int, vectors binary, equations binary"
@@ -53,7 +56,7 @@ def alternate(
     if iterations < 1:
         raise ValueError("At least one iteration is needed")
     spark, total = ratings.sparkSession, ratings.count()
-    busy = min(shuffle_partitions(spark), total // _FEWEST_RATINGS_PER_BLOCK + 1)
+    busy = min(cores(spark), total // _FEWEST_RATINGS_PER_BLOCK + 1)
     solver = _Solver(rank, regularization, seed, max(busy, math.ceil(total / ratings_per_block)))
     users, items = _layouts(ratings, solver.blocks, ratings_per_block)
     stored = []
@@ -164,13 +167,13 @@ class _Solver(NamedTuple):
         ratings = ratings.sort_by([(name, "ascending") for name in ("id", "other", "rating")])
         ids, firsts, counts = np.unique(ratings["id"], return_index=True, return_counts=True)
         if inbox.num_rows:
-            equations = _records(ids, counts, self._sums(ratings, firsts, self._received(inbox)))
             split = np.asarray(ratings["is_split"])[firsts]
-            vectors = self._solved(equations)
+            vectors, equations = self._fitted(ratings, firsts, split, self._received(inbox))
         else:
-            vectors = equations = _records(ids, counts, self._random_start(ids))
             split = np.zeros(len(ids), bool)
+            vectors = equations = _records(ids, counts, self._random_start(ids))
 
+        among_split = np.cumsum(split) - 1
         owners = np.repeat(np.arange(len(ids)), counts)
         receivers = np.where(split[owners] | last, ids[owners] % self.blocks, ratings["needed_in"])
         destinations, sent = np.divmod(np.unique(receivers * len(ids) + owners), len(ids))
@@ -180,14 +183,33 @@ class _Solver(NamedTuple):
             {
                 "block": blocks.astype(np.int32),
                 "vectors": [vectors[part[~split[part]]].tobytes() for part in parts],
-                "equations": [equations[part[split[part]]].tobytes() for part in parts],
+                "equations": [
+                    equations[among_split[part[split[part]]]].tobytes() for part in parts
+                ],
             }
         )
 
-    def _sums(self, ratings: pa.Table, firsts: np.ndarray, fixed: np.ndarray) -> np.ndarray:
+    def _fitted(
+        self, ratings: pa.Table, firsts: np.ndarray, split: np.ndarray, fixed: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each id's vector and each split id's equations, working through a few ids at a time."""
+        ids, values = np.asarray(ratings["id"])[firsts], np.asarray(ratings["rating"])
+        others = np.searchsorted(fixed["id"].copy(), ratings["other"])
+        bounds = np.append(firsts, len(ratings))
+        cuts = np.unique(firsts // _RATINGS_AT_ONCE, return_index=True)[1]
+        vectors, shards = [], []
+        for first, last in pairwise([*cuts, len(ids)]):
+            own, rated = slice(first, last), slice(bounds[first], bounds[last])
+            known = fixed["values"][others[rated]]
+            sums = self._sums(known, values[rated], firsts[own] - rated.start)
+            equations = _records(ids[own], np.diff(bounds[first : last + 1]), sums)
+            vectors.append(self._solved(equations))
+            shards.append(equations[split[own]])
+        return np.concatenate(vectors), np.concatenate(shards)
+
+    def _sums(self, known: np.ndarray, ratings: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         """Each id's normal equations: the upper triangle of the matrix with its right side."""
-        known = fixed["values"][np.searchsorted(fixed["id"].copy(), ratings["other"])]
-        terms = np.ascontiguousarray(np.vstack([known.T, ratings["rating"]]))
+        terms = np.ascontiguousarray(np.vstack([known.T, ratings]))
         cells = zip(*self._triangle())
         return np.column_stack([np.add.reduceat(terms[a] * terms[b], firsts) for a, b in cells])
 

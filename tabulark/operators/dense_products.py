@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulark.functions.numbers import dot_product, in_steps
-from tabulark.operators.kernels import dense_block
+from tabulark.operators.kernels import dense_strip
 from tabulark.operators.ordering import top_per_group, with_position
-from tabulark.session import shuffle_partitions
+from tabulark.session import cores, shuffle_partitions
 from tabulark.sources.literal import from_rows
 from tabulark.storage import materialize, release
 
@@ -26,6 +26,9 @@ _PRODUCTS = "id bigint, other bigint, dot double"
 # Keeps the bound above any product, although both are computed in floating point.
 _BOUND_MARGIN = 1 + 1e-9
 
+# One copy of a query serves this many blocks of targets.
+_BLOCKS_PER_STRIP = 16
+
 
 def largest_dense_products(
     queries: DataFrame,
@@ -72,10 +75,11 @@ def largest_dense_products(
         if remaining == 0:
             break
         blocks = range(first, last + 1)
-        # Shards are small enough for memory, and so many that every task gets several.
+        strips = math.ceil(len(blocks) / _BLOCKS_PER_STRIP)
+        # Shards are small enough for memory, and so many that every core gets several.
         shards = max(
             math.ceil(remaining / (4 * vectors_per_block)),
-            math.ceil(4 * shuffle_partitions(spark) / len(blocks)),
+            math.ceil(4 * cores(spark) / strips),
         )
         wave = materialize(by_length.where(F.col("block").between(first, last)))
         last_wave = best, searching, wave
@@ -85,7 +89,7 @@ def largest_dense_products(
             excluded,
             blocks,
             min(shards, remaining),
-            lambda left, right: dense_block(left, right, keep, decimals),
+            lambda left, right: dense_strip(left, right, keep, decimals),
         )
         best = best.drop("rank").unionByName(found)
     return top_per_group(best.drop("rank"), ["id"], order, keep)
@@ -99,20 +103,22 @@ def _search_blocks(
     shards: int,
     kernel: Callable,
 ) -> DataFrame:
-    """Run the kernel on each shard of the queries with each block of one wave."""
-    homes = targets.select(F.col("id").alias("skip"), "block")
+    """Run the kernel on each shard of the queries with each strip of one wave's blocks."""
+    strips = math.ceil(len(blocks) / _BLOCKS_PER_STRIP)
+    targets = targets.withColumn("strip", F.col("block") % strips)
+    homes = targets.select(F.col("id").alias("skip"), "block", "strip")
     skips = excluded.select("id", F.col("other").alias("skip")).join(homes, "skip")
-    each_block = F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1]))).alias("block")
+    each_strip = F.explode(F.sequence(F.lit(0), F.lit(strips - 1))).alias("strip")
     left = (
-        queries.select("id", "vector", "bar", each_block)
+        queries.select("id", "vector", "bar", each_strip)
         .unionByName(skips, allowMissingColumns=True)
         .withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
     )
     each_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")
-    right = targets.select("id", "vector", "block", each_shard)
+    right = targets.select("id", "vector", "block", "strip", each_shard)
 
     tasks = shuffle_partitions(queries.sparkSession)
-    task = ((F.col("block").cast("bigint") * shards + F.col("shard")) % tasks).cast("int")
+    task = ((F.col("strip").cast("bigint") * shards + F.col("shard")) % tasks).cast("int")
     dealt = (side.withColumn("task", task).repartitionById(tasks, "task") for side in (left, right))
-    left, right = (side.groupBy("task", "block", "shard") for side in dealt)
+    left, right = (side.groupBy("task", "strip", "shard") for side in dealt)
     return left.cogroup(right).applyInArrow(kernel, _PRODUCTS)

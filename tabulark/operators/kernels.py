@@ -96,6 +96,19 @@ def pair_block(pairs: pa.Table, packed: pa.Table) -> pa.Table:
     return pairs.append_column("dot", [dots]).filter(overlap)
 
 
+def dense_strip(queries: pa.Table, targets: pa.Table, keep: int, decimals: int) -> pa.Table:
+    """``dense_block`` for each ``block`` of the targets. A ``skip`` names its target's block."""
+    found = [_table([], id=np.int64, other=np.int64, dot=np.float64)]
+    queries = queries.sort_by("id")
+    for block in pc.unique(targets["block"]):
+        left, right = (
+            side.filter(pc.equal(side["block"], block).fill_null(True))
+            for side in (queries, targets)
+        )
+        found.append(dense_block(left, right, keep, decimals))
+    return pa.concat_tables(found)
+
+
 def dense_block(queries: pa.Table, targets: pa.Table, keep: int, decimals: int) -> pa.Table:
     """Each query's ``keep`` largest products with a block's targets, and at most as many others.
 

@@ -3,7 +3,9 @@ import pytest
 
 from tabulark.ml import least_squares
 from tabulark.ml.factorization import factorize
+from tabulark.session import cores
 from tabulark.sources.literal import from_rows
+from tests.support import session_setting
 
 HOT_ITEM = 2**40
 SETTINGS = {"seed": 1, "rank": 3, "iterations": 2, "regularization": 0.1}
@@ -51,3 +53,27 @@ def test_splitting_hot_ids_does_not_change_the_model(ratings, split_model):
 def test_no_block_holds_the_hot_item_whole(ratings):
     _, items = least_squares._layouts(ratings, blocks=15, ratings_per_block=60)
     assert max(row["count"] for row in items.ratings.groupBy("block").count().collect()) < 200
+
+
+def test_more_shuffle_partitions_do_not_mean_more_copies_of_a_vector(spark, monkeypatch):
+    class Planned(Exception):
+        pass
+
+    def stop(ratings, blocks, ratings_per_block):
+        raise Planned(blocks)
+
+    monkeypatch.setattr(least_squares, "_layouts", stop)
+    many = spark.range(10**7).selectExpr("id AS user_id", "id % 9 AS item_id", "1D AS rating")
+    with session_setting(spark, "spark.sql.shuffle.partitions", "400"):
+        with pytest.raises(Planned) as planned:
+            factorize(many, **SETTINGS)
+    assert planned.value.args[0] <= max(cores(spark), 4)
+
+
+def test_solving_a_few_ids_at_a_time_does_not_change_the_model(ratings, split_model, monkeypatch):
+    monkeypatch.setattr(least_squares, "_RATINGS_AT_ONCE", 7)
+    pieced = factorize(ratings, ratings_per_block=60, **SETTINGS)
+    for side in ("users", "items"):
+        found, expected = (vectors(getattr(model, side)) for model in (pieced, split_model))
+        assert found.keys() == expected.keys()
+        assert all(np.allclose(found[key], expected[key]) for key in found)

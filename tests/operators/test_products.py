@@ -157,6 +157,29 @@ def test_targets_too_short_to_matter_are_never_multiplied(spark, monkeypatch):
     assert searched == [10]
 
 
+def test_one_copy_of_a_query_serves_many_blocks_of_targets(spark):
+    targets = spark.range(64).selectExpr("id", "array(1D) AS vector", "int(31 + id / 2) AS block")
+    queries = vectors_of(spark, np.ones((5, 1))).withColumn("bar", F.lit(0.0))
+    nothing = from_rows(spark, [], "id bigint, other bigint")
+
+    def met(left, right):
+        ones = np.ones(len(left), np.int64)
+        return pa.table({"id": left["id"], "other": ones * len(right), "dot": ones * 0.0})
+
+    copies = dense_products._search_blocks(queries, targets, nothing, range(31, 63), 1, met)
+    assert_same_rows(rows_of(copies), [(query, 32, 0.0) for query in range(5)] * 2)
+
+
+def test_a_strip_finds_the_best_of_each_block_outside_its_skips():
+    bars = pa.nulls(1, pa.float64())
+    query = pa.table({"id": [7], "vector": [[1.0]], "bar": bars})
+    skips = pa.table({"id": [7], "skip": [3], "block": [1]})
+    left = pa.concat_tables([query, skips], promote_options="default")
+    vectors = [[1.0], [2.0], [3.0], [4.0]]
+    right = pa.table({"id": range(4), "vector": vectors, "block": [0, 0, 1, 1]})
+    assert kernels.dense_strip(left, right, 1, 6)["other"].to_pylist() == [1, 2]
+
+
 def best_in_one_block(queries, targets, excluded, keep):
     rows, columns = np.nonzero(excluded)
     ids, bars = np.arange(len(queries)), pa.nulls(len(queries), pa.float64())
