@@ -14,6 +14,7 @@ from tabulark.filesystem import PathLike
 from tabulark.functions.columns import column
 
 MULTILINE_SETTING = "spark.tabulark.csv.multiline"
+ROWS_PER_FILE = 500_000
 
 
 @dataclass(frozen=True)
@@ -86,10 +87,21 @@ def read_delimited(
 
 
 def write_delimited(
-    rows: DataFrame, path: PathLike, dialect: Dialect = Dialect(), *, compression: str | None = None
+    rows: DataFrame,
+    path: PathLike,
+    dialect: Dialect = Dialect(),
+    *,
+    compression: str | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> None:
-    """Write a new folder of UTF-8 delimited files, one for each partition."""
-    rows.write.options(**dialect.options()).csv(os.fspath(path), compression=compression)
+    """Write a new folder of UTF-8 delimited files, one or more for each partition.
+
+    Args:
+        rows_per_file: After so many rows the next file begins; never if 0. A file that is
+            compressed or has line breaks in its values is later read whole by one task.
+    """
+    writer = rows.write.options(**dialect.options(), maxRecordsPerFile=rows_per_file)
+    writer.csv(os.fspath(path), compression=compression)
 
 
 def with_declared_types(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -57,3 +57,12 @@ def test_a_pattern_selects_compressed_files(spark, tmp_path):
 def test_a_schema_excludes_inference(spark, tmp_path):
     with pytest.raises(ValueError, match="not both"):
         read_delimited(spark, tmp_path, schema="a int", infer_types=True)
+
+
+def test_a_large_partition_is_written_as_several_files_of_whole_records(spark, tmp_path):
+    dialect, folder = Dialect(multiline=True), tmp_path / "notes"
+    rows = spark.range(600_000, numPartitions=1).selectExpr("id", "'two\\nlines' AS note")
+    write_delimited(rows, folder, dialect)
+    found = read_delimited(spark, folder, dialect).groupBy("_metadata.file_name", "note").count()
+    expected = [("two\nlines", 500_000), ("two\nlines", 100_000)]
+    assert_same_rows(rows_of(found.select("note", "count")), expected)
