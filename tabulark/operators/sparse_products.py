@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tabulark.operators.joins import salted_join, tiled_join
 from tabulark.operators.kernels import pair_block, sparse_block
-from tabulark.session import run_together, shuffle_partitions
+from tabulark.session import cores, run_together, shuffle_partitions
 from tabulark.storage import materialize
 
 # The 16-byte entries that one task works on at a time: 64 MB.
@@ -102,7 +102,8 @@ def products_of_pairs(
 
     fits = F.col("length") <= entries_per_block // 16
     packable, long = (entries.join(lengths.where(side), "id") for side in (fits, ~fits))
-    products = _products_in_blocks(pairs.where(fits), packable, entries_per_block)
+    [total] = lengths.where(fits).agg(F.zeroifnull(F.sum("length"))).first()
+    products = _products_in_blocks(pairs.where(fits), packable, total, entries_per_block)
     if not lengths.where(~fits).isEmpty():
         products = products.unionByName(_products_by_join(pairs.where(~fits), entries, long))
     return products.select(
@@ -127,20 +128,23 @@ def _shorter_first(pairs: DataFrame, lengths: DataFrame) -> DataFrame:
     )
 
 
-def _products_in_blocks(pairs: DataFrame, entries: DataFrame, entries_per_block: int) -> DataFrame:
-    """Deal pairs by their longer vector. One that needs over a quarter of a block is split."""
-    tasks = shuffle_partitions(pairs.sparkSession)
-    cost = (F.sum("lookups") + F.max("length")).alias("cost")
-    work = materialize(pairs.groupBy("longer").agg(cost, F.count("*").alias("n_pairs")))
-    total, most_pairs = (n or 1 for n in work.agg(F.sum("cost"), F.max("n_pairs")).first())
-    blocks = tasks * math.ceil(total / entries_per_block / tasks)
-    shard = _hashed(F.ceil(F.col("cost") * 4 / entries_per_block), "shorter")
-    dealt = salted_join(pairs, work, "longer", "n_pairs", highest_count=most_pairs)
-    placed = dealt.withColumn("block", _hashed(blocks, "longer", shard))
+def _products_in_blocks(
+    pairs: DataFrame, entries: DataFrame, n_entries: int, entries_per_block: int
+) -> DataFrame:
+    """Deal the vectors into groups, and give a block the pairs between two groups.
+
+    However many partners a vector has, it is copied at most once for each group. There are just
+    enough groups for a block's entries and pairs to fit, and for every core to get a block.
+    """
+    blocks = max(cores(pairs.sparkSession), 4 * pairs.count() / entries_per_block)
+    groups = math.ceil(max(2 * n_entries / entries_per_block, math.sqrt(2 * blocks)))
+    both = _hashed(groups, "shorter"), _hashed(groups, "longer")
+    low, high = F.least(*both), F.greatest(*both)
+    placed = pairs.withColumn("block", F.shiftright(high * (high + 1), 1) + low)
 
     def salts(length: str) -> Column:
         # A vector is in about as many pairs as it has entries.
-        copies = F.least(length, F.lit(blocks))
+        copies = F.least(length, F.lit(groups))
         return _salts(F.col(length), copies, entries_per_block).alias("salts")
 
     ends = F.stack(F.lit(2), "shorter", salts("lookups"), "longer", salts("length"))

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tabulark.operators import dense_products, kernels
+from tabulark.operators import dense_products, kernels, sparse_products
 from tabulark.operators.dense_products import largest_dense_products
 from tabulark.operators.neighbours import (
     DEPTH,
@@ -81,6 +81,22 @@ def test_products_of_given_pairs(spark, entries_per_block):
     assert_same_rows(rows_of(found), expected)
 
 
+def test_a_vector_is_not_copied_for_each_of_its_partners(spark, monkeypatch):
+    copies = []
+    on_each_block = sparse_products._on_each_block
+
+    def spy(work, packed, *others):
+        copies.extend(row["count"] for row in packed.groupBy("id").count().collect())
+        return on_each_block(work, packed, *others)
+
+    monkeypatch.setattr(sparse_products, "_on_each_block", spy)
+    entries = entries_of(spark, np.ones((120, 60)))
+    pairs = spark.range(120).crossJoin(spark.range(120).toDF("other"))
+    found = products_of_pairs(pairs, entries, entries_per_block=2**12)
+    assert found.where("dot = 60").count() == 120**2
+    assert len(copies) == 120 and max(copies) <= 20
+
+
 @pytest.mark.parametrize("entries_per_block, full_dimensions", [(2**22, 0), (2**11, 70)])
 def test_nearest_neighbours_are_exact(spark, entries_per_block, full_dimensions):
     only_in_a_crowd = np.full((30, 40), np.nan)
