@@ -96,14 +96,26 @@ def likely_copies(
         A scratch table of the key and ``cluster``: the smallest key of the cluster.
     """
     texts = documents.select(column(key).alias("key"), column(text).alias("text"))
-    node = F.monotonically_increasing_id().alias("node")
-    sketches = materialize(_sketches(texts, minhash).select("key", "signature", node))
-    clusters = _clusters(sketches, minhash, BLOCK_MEMBERS)
-    linked = sketches.join(_with_roots(clusters), "node").select("key", "component").distinct()
+    digest = F.unhex(F.sha1("signature")).alias("digest")
+    sketches = materialize(_sketches(texts, minhash).select("key", "signature", digest))
+    # Equal signatures meet in every band. As one node, they need not be linked in each of them.
+    distinct = materialize(
+        sketches.groupBy("signature")
+        .agg(F.count("*").alias("n_texts"))
+        .select("*", digest, F.monotonically_increasing_id().alias("node"))
+    )
+    clusters = _clusters(distinct, minhash, BLOCK_MEMBERS)
+    copied = (
+        distinct.join(_with_roots(clusters), "node", "left")
+        .where(F.col("component").isNotNull() | (F.col("n_texts") > 1))
+        .select("digest", F.coalesce("component", "node").alias("component"))
+    )
+    linked = materialize(sketches.join(copied, "digest").select("key", "component").distinct())
+    release(sketches, distinct, clusters)
     firsts = linked.groupBy("component").agg(F.min("key").alias("cluster"))
     named = join_totals(linked, "component", firsts)
     copies = materialize(named.select(F.col("key").alias(key), "cluster"))
-    release(sketches, clusters)
+    release(linked)
     return copies
 
 

@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabulark.llm import linking
 from tabulark.llm.components import connected_components, join_totals
 from tabulark.llm.minhash import MinHash, overlapping
-from tabulark.llm.near_duplicates import duplicate_groups, without_near_duplicates
+from tabulark.llm.near_duplicates import duplicate_groups, likely_copies, without_near_duplicates
 from tabulark.sources.literal import from_rows
 from tests.llm import brute_force
 from tests.llm.support import (
@@ -96,3 +97,20 @@ def test_one_row_of_each_group_stays_among_odd_rows_and_clashing_columns(spark):
     assert kept.dtypes == documents.dtypes
     assert_clashes_survive(rows)
     assert_same_rows(zip(row.doc_id for row in rows), zip([1, 2, 3, 4, 5, 6, 6, None, -7, 9, 11]))
+
+
+def test_exact_copies_are_clustered_without_a_link_for_each(spark, monkeypatch):
+    edges = []
+    forests = linking._forests
+
+    def spy(tiles, similar):
+        edges.append((found := forests(tiles, similar)).count())
+        return found
+
+    monkeypatch.setattr(linking, "_forests", spy)
+    common, twice = prose(1, 300), prose(2, 300)
+    texts = [*[common] * 600, edited(common, 3, 1), twice, twice, prose(4, 300), None, " "]
+    copies = likely_copies(texts_of(spark, list(enumerate(texts))))
+    expected = [*((key, 0) for key in range(601)), (601, 601), (602, 601), (604, 604), (605, 604)]
+    assert_same_rows(rows_of(copies), expected)
+    assert sum(edges) == 1
