@@ -8,6 +8,7 @@ from tests.support import numbered, session_setting, write_dataset
 JOBS = [
     factor_models.ratings_als_factors,
     factor_models.ratings_als_holdout,
+    factor_models.ratings_saved_model_predictions,
 ]
 
 
