@@ -1,19 +1,23 @@
 """Alternating least squares on blocks of ratings, however many of them one user or item has.
 
 The ratings are stored twice, once in blocks of users and once in blocks of items, and never move
-again. In each half-step a block solves for its ids and sends their vectors, packed into one
-message, to each block of the other side that needs them. Every further block means further
-copies of the vectors, so there are only as many as it takes to use all cores and to bound a task.
+again. Those that a block shares with one ``partner`` block of the other side are packed as a tile.
+In each half-step a block solves for its ids and sends each partner one message: the bare vectors
+that their tile needs, in an order that both know.
 
-The equations that determine a vector are sums over ratings. An id with too many ratings for one
-block is therefore cut into shards, whose partial sums meet in one place. Its vector is forwarded
-from there.
+Every further block means further copies of the vectors. But the equations that determine a vector
+are sums over ratings, so a block adds up one tile at a time and keeps only the sums of its own ids.
+More ratings thus make the tiles fuller, not the blocks more, until a tile or the sums get too big.
+
+An id with very many ratings is cut into shards, whose partial sums meet in one place. Its vector
+is forwarded from there.
 """
 
 from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -24,8 +28,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.operators.joins import with_group_values
-from tabulark.session import cores, run_together, shuffle_partitions
+from tabulark.session import cores, fallback_settings, run_together
 from tabulark.sources.literal import from_rows
 from tabulark.storage import materialize, materialize_bucketed, release
 
@@ -35,10 +38,22 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 RATINGS_PER_BLOCK = 2_500_000
 
 _FEWEST_RATINGS_PER_BLOCK = 25_000
+_IDS_PER_BLOCK = 250_000
 _RATINGS_AT_ONCE = 2**15
 _STEPS_BETWEEN_STORES = 5
+# Lets a join on block and partner leave the tiles in the buckets of their blocks.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+_TILE_KEY = ["block", "partner"]
+_OWNER = np.dtype([("id", np.int64), ("n_ratings", np.int32), ("is_split", bool)])
+_TILES = "block int, partner int, owners binary, other_ids binary, others binary, ratings binary"
+_SOLUTIONS = (
+    "block int, vectors binary, wanted array<struct<partner int, places binary>>, "
+    "shards array<struct<id bigint, equations binary>>"
+)
+_MESSAGES = "block int, partner int, vectors binary"
 _FACTORS = "id bigint, n_ratings bigint, vector array<double>"
-_MESSAGES = "block int, vectors binary, equations binary"
+
+_Batches = Iterator[pa.RecordBatch]
 
 
 def alternate(
@@ -51,95 +66,151 @@ def alternate(
 ) -> list[DataFrame]:
     """``id``, ``n_ratings`` and ``vector`` of users and of items, each fitted to the other in turn.
 
-    Apart from rounding, the result does not depend on the blocks.
+    A block works on about ``ratings_per_block`` of its ratings at a time. Apart from rounding, the
+    result does not depend on the blocks.
     """
     if iterations < 1:
         raise ValueError("At least one iteration is needed")
+    ids = (F.col(name).cast("bigint") for name in ("user_id", "item_id"))
+    ratings = materialize(ratings.select(*ids, F.col("rating").cast("double")))
     spark, total = ratings.sparkSession, ratings.count()
     busy = min(cores(spark), total // _FEWEST_RATINGS_PER_BLOCK + 1)
-    solver = _Solver(rank, regularization, seed, max(busy, math.ceil(total / ratings_per_block)))
-    users, items = _layouts(ratings, solver.blocks, ratings_per_block)
-    stored = []
-
-    def half_step(side: _Side, inbox: DataFrame, store: bool = False) -> DataFrame:
-        sent = _messages(solver, side, inbox)
-        if store or side.has_split_ids:
-            stored.append(sent := materialize(sent))
-            release(*stored[:-2])
-        return _forwarded(solver, side, sent) if side.has_split_ids else sent
-
-    inbox = from_rows(spark, [], _MESSAGES)
-    for remaining in range(2 * iterations - 1, 0, -1):
-        side = users if remaining % 2 else items
-        inbox = half_step(side, inbox, store=remaining % _STEPS_BETWEEN_STORES == 1)
-    last_steps = ((users, half_step(items, inbox)), (items, inbox))
+    blocks = max(busy, math.ceil(math.sqrt(total / ratings_per_block)))
+    users, items = _layouts(ratings, blocks, ratings_per_block)
+    release(ratings)
+
+    solver, tiles, stored = _Solver(rank, regularization, seed), items.tiles, []
+
+    def solve(batches: _Batches) -> _Batches:
+        yield solver.solution(batches)
+
+    def send(batches: _Batches) -> _Batches:
+        return solver.messages(batches)
+
+    def solve_and_send(batches: _Batches) -> _Batches:
+        return send(solve(batches))
+
+    with fallback_settings(spark, _JOIN_IN_PLACE):
+        for remaining in reversed(range(2 * iterations)):
+            side, other = (items, users) if remaining % 2 else (users, items)
+            by_block = tiles.groupBy("block")
+            if remaining < 2 or remaining % _STEPS_BETWEEN_STORES == 0 or side.has_split_ids:
+                stored.append(materialize(by_block.applyInArrow(solve, _SOLUTIONS)))
+                release(*stored[:-2])
+                sent = stored[-1].mapInArrow(send, _MESSAGES)
+            else:
+                sent = by_block.applyInArrow(solve_and_send, _MESSAGES)
+            tiles = other.tiles.drop("other_ids").join(sent.hint("merge"), _TILE_KEY)
+            if side.has_split_ids:
+                tiles = tiles.join(_forwarded(solver, side, stored[-1]), _TILE_KEY, "left")
+    last_steps = ((users, stored[-1]), (items, stored[-2]))
     factors = run_together(spark, [partial(_factors, solver, *step) for step in last_steps])
-    release(*stored, users.ratings, users.routes, items.ratings, items.routes)
+    release(*stored, users.tiles, users.routes, items.tiles, items.routes)
     return factors
 
 
 class _Side(NamedTuple):
-    """One layout of the ratings, and each ``block`` of the other that needs a split ``id``."""
+    """One layout of the ratings, as rows and as stored tiles.
+
+    ``routes`` names, for each split ``id``, the tiles of the other layout that need its vector.
+    """
 
     ratings: DataFrame
+    tiles: DataFrame
     routes: DataFrame
     has_split_ids: bool
 
 
 def _layouts(ratings: DataFrame, blocks: int, ratings_per_block: int) -> list[_Side]:
-    """The ratings by user and by item. Each knows its ``block`` and that of the other layout."""
-    counted = ratings.select("user_id", "item_id", F.col("rating").cast("double"))
-    for side in ("user", "item"):
-        counted = with_group_values(counted, f"{side}_id", **{f"{side}_ratings": F.count("*")})
-    counted = materialize(counted)
-    tasks = min(blocks, shuffle_partitions(ratings.sparkSession))
+    """The ratings by user and by item. A side gets more than ``blocks`` if its ids need them."""
+    spark, total = ratings.sparkSession, ratings.count()
+
+    def census(side: str) -> tuple[int, list]:
+        """The side's number of blocks, and its few split ids with their numbers of shards."""
+        shards = F.ceil(F.count("*") * 4 / ratings_per_block).alias("shards")
+        split = F.when(F.col("shards") > 1, F.struct(f"{side}_id", "shards"))
+        per_id = ratings.groupBy(f"{side}_id").agg(shards)
+        ids, split_ids = per_id.agg(F.count("*"), F.collect_list(split)).first()
+        return max(blocks, math.ceil(ids / _IDS_PER_BLOCK)), split_ids
+
+    names = ("user", "item")
+    counted = run_together(spark, [partial(census, side) for side in names])
+    sizes, split_ids = (dict(zip(names, values)) for values in zip(*counted))
+    sharded = ratings
+    for side in names:
+        if split_ids[side]:
+            hot = from_rows(spark, split_ids[side], f"{side}_id bigint, {side}_shards bigint")
+            sharded = sharded.join(F.broadcast(hot), f"{side}_id", "left")
 
     def shards(side: str) -> Column:
-        return F.ceil(F.col(f"{side}_ratings") * 4 / ratings_per_block)
+        return F.coalesce(f"{side}_shards", F.lit(1)) if split_ids[side] else F.lit(1)
 
     def block(side: str, other: str) -> Column:
         shard = F.pmod(F.xxhash64(f"{other}_id", "rating"), shards(side))
-        return F.pmod(F.xxhash64(f"{side}_id", shard), F.lit(blocks)).cast("int")
+        return F.pmod(F.xxhash64(f"{side}_id", shard), F.lit(sizes[side])).cast("int")
 
     def layout(side: str, other: str) -> _Side:
-        placed = counted.select(
-            F.col(f"{side}_id").cast("bigint").alias("id"),
-            F.col(f"{other}_id").cast("bigint").alias("other"),
+        placed = sharded.select(
+            F.col(f"{side}_id").alias("id"),
+            F.col(f"{other}_id").alias("other"),
             "rating",
             (shards(side) > 1).alias("is_split"),
+            (shards(other) > 1).alias("other_is_split"),
             block(side, other).alias("block"),
-            block(other, side).alias("needed_in"),
+            block(other, side).alias("partner"),
+        )
+        by_tile = placed.repartitionById(sizes[side], "block").groupBy(_TILE_KEY)
+        tiles = materialize_bucketed(
+            by_tile.applyInArrow(_tile, _TILES),
+            "block",
+            2 * sizes[side],
+            rows_per_file=max(sizes[side] * sizes[other] * ratings_per_block // (total + 1), 1),
         )
-        in_blocks = materialize_bucketed(placed.repartitionById(tasks, "block"), "block", 2 * tasks)
-        routes = placed.where("is_split").select("id", F.col("needed_in").alias("block"))
-        if routes.isEmpty():
-            return _Side(in_blocks, routes, has_split_ids=False)
-        return _Side(in_blocks, materialize(routes.distinct()), has_split_ids=True)
+        routes = placed.where("is_split").select("id", "partner", "block").toDF("id", *_TILE_KEY)
+        if not split_ids[side]:
+            return _Side(placed, tiles, routes, has_split_ids=False)
+        return _Side(placed, tiles, materialize(routes.distinct()), has_split_ids=True)
 
-    sides = [partial(layout, "user", "item"), partial(layout, "item", "user")]
-    layouts = run_together(ratings.sparkSession, sides)
-    release(counted)
-    return layouts
+    return run_together(spark, [partial(layout, "user", "item"), partial(layout, "item", "user")])
 
 
-def _messages(solver: _Solver, side: _Side, inbox: DataFrame, last: bool = False) -> DataFrame:
-    """One side's messages, given the other side's. Without any, it sends a random start."""
-    grouped = side.ratings.groupBy("block").cogroup(inbox.groupBy("block"))
-    return grouped.applyInArrow(lambda ratings, own: solver.step(ratings, own, last), _MESSAGES)
+def _tile(ratings: pa.Table) -> pa.Table:
+    """Ratings as one row, by ascending owner.
 
+    ``others`` has each rating's place in ``other_ids``. Those are in the order in which their
+    vectors arrive: ascending, but split ids last.
+    """
+    ratings = ratings.sort_by([(name, "ascending") for name in ("id", "other", "rating")])
+    ids, firsts, counts = np.unique(ratings["id"], return_index=True, return_counts=True)
+    other_ids, seen, others = np.unique(ratings["other"], return_index=True, return_inverse=True)
+    arrival = np.argsort(np.asarray(ratings["other_is_split"])[seen], kind="stable")
+    arrays = {
+        "owners": np.rec.fromarrays([ids, counts, np.asarray(ratings["is_split"])[firsts]], _OWNER),
+        "other_ids": other_ids[arrival],
+        "others": np.argsort(arrival).astype(np.int32)[others],
+        "ratings": np.asarray(ratings["rating"]),
+    }
+    key = {name: ratings[name][:1] for name in _TILE_KEY}
+    return pa.table(key | {name: [values.tobytes()] for name, values in arrays.items()})
+
+
+def _split_factors(solver: _Solver, solutions: DataFrame) -> DataFrame:
+    shards = solutions.select("block", F.inline("shards")).groupBy("id")
+    return shards.applyInArrow(lambda own: solver.joined(own), _FACTORS)
 
-def _forwarded(solver: _Solver, side: _Side, sent: DataFrame) -> DataFrame:
-    """Replace the partial sums of split ids by their vectors, sent to where they are needed."""
-    nothing = F.lit(b"")
-    sums = sent.where(F.length("equations") > 0).withColumn("vectors", nothing).groupBy("block")
-    solved = sums.applyInArrow(lambda inbox: solver.one_by_one(inbox), "id bigint, vectors binary")
-    routed = side.routes.join(solved, "id").select("block", "vectors")
-    return sent.select("block", "vectors").union(routed).withColumn("equations", nothing)
 
+def _forwarded(solver: _Solver, side: _Side, solutions: DataFrame) -> DataFrame:
+    """For each tile of the other side that has split ids, their vectors by ascending id."""
+    routed = side.routes.join(_split_factors(solver, solutions), "id")
+    by_id = F.sort_array(F.collect_list(F.struct("id", "vector")))
+    return routed.groupBy(_TILE_KEY).agg(F.flatten(by_id["vector"]).alias("forwarded"))
 
-def _factors(solver: _Solver, side: _Side, inbox: DataFrame) -> DataFrame:
-    sent = _messages(solver, side, inbox, last=True).groupBy("block")
-    return materialize(sent.applyInArrow(lambda own: solver.table(own), _FACTORS))
+
+def _factors(solver: _Solver, side: _Side, solutions: DataFrame) -> DataFrame:
+    factors = solutions.select("vectors").mapInArrow(lambda own: solver.factors(own), _FACTORS)
+    if side.has_split_ids:
+        factors = factors.union(_split_factors(solver, solutions))
+    return materialize(factors)
 
 
 class _Solver(NamedTuple):
@@ -148,64 +219,72 @@ class _Solver(NamedTuple):
     rank: int
     regularization: float
     seed: int
-    blocks: int
-
-    def table(self, inbox: pa.Table) -> pa.Table:
-        """The vectors in some messages, with one row for each id."""
-        found = self._received(inbox)
-        vectors = pa.FixedSizeListArray.from_arrays(found["values"].ravel(), self.rank)
-        columns = [found["id"], found["n_ratings"], vectors.cast(pa.list_(pa.float64()))]
-        return pa.table(columns, ["id", "n_ratings", "vector"])
 
-    def one_by_one(self, inbox: pa.Table) -> pa.Table:
-        """The vectors in some messages, each packed as a message of its own."""
-        found = self._received(inbox)
-        return pa.table({"id": found["id"], "vectors": [record.tobytes() for record in found]})
-
-    def step(self, ratings: pa.Table, inbox: pa.Table, last: bool) -> pa.Table:
-        """The block's messages. A split id, and any in the ``last`` step, goes to one receiver."""
-        ratings = ratings.sort_by([(name, "ascending") for name in ("id", "other", "rating")])
-        ids, firsts, counts = np.unique(ratings["id"], return_index=True, return_counts=True)
-        if inbox.num_rows:
-            split = np.asarray(ratings["is_split"])[firsts]
-            vectors, equations = self._fitted(ratings, firsts, split, self._received(inbox))
-        else:
-            split = np.zeros(len(ids), bool)
-            vectors = equations = _records(ids, counts, self._random_start(ids))
-
-        among_split = np.cumsum(split) - 1
-        owners = np.repeat(np.arange(len(ids)), counts)
-        receivers = np.where(split[owners] | last, ids[owners] % self.blocks, ratings["needed_in"])
-        destinations, sent = np.divmod(np.unique(receivers * len(ids) + owners), len(ids))
-        blocks, starts = np.unique(destinations, return_index=True)
-        parts = np.split(sent, starts[1:])
-        return pa.table(
+    def solution(self, tiles: _Batches) -> pa.RecordBatch:
+        """One row: the block's vectors, which of them each partner wants, and its shards' sums."""
+        equations = np.zeros(0, _record_type(len(self._triangle()[0])))
+        split, wanted = np.zeros(0, bool), {}
+        for tile in _rows(tiles):
+            owners = _unpacked(tile["owners"], _OWNER)
+            new = owners[~np.isin(owners["id"], equations["id"], assume_unique=True)]
+            ids, split = np.append(equations["id"], new["id"]), np.append(split, new["is_split"])
+            equations.resize(len(ids), refcheck=False)
+            equations["id"], order = ids, np.argsort(ids, kind="stable")
+            places = order[np.searchsorted(ids[order], owners["id"])].astype(np.int32)
+            equations["n_ratings"][places] += owners["n_ratings"]
+            for own, sums in self._tile_sums(tile, owners["n_ratings"]):
+                equations["values"][places[own]] += sums
+            wanted[tile["partner"].as_py()] = places[~owners["is_split"]]
+
+        pieces = np.array_split(np.flatnonzero(~split), len(split) // _RATINGS_AT_ONCE + 1)
+        among_whole = np.cumsum(~split, dtype=np.int32) - 1
+        wanted = [(partner, among_whole[places].tobytes()) for partner, places in wanted.items()]
+        shards = [(shard["id"], shard.tobytes()) for shard in equations[split]]
+        return pa.record_batch(
             {
-                "block": blocks.astype(np.int32),
-                "vectors": [vectors[part[~split[part]]].tobytes() for part in parts],
-                "equations": [
-                    equations[among_split[part[split[part]]]].tobytes() for part in parts
-                ],
+                "block": pa.array([tile["block"]]),
+                "vectors": [b"".join(self._solved(equations[own]).tobytes() for own in pieces)],
+                "wanted": _nested(wanted, partner=pa.int32(), places=pa.binary()),
+                "shards": _nested(shards, id=pa.int64(), equations=pa.binary()),
             }
         )
 
-    def _fitted(
-        self, ratings: pa.Table, firsts: np.ndarray, split: np.ndarray, fixed: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each id's vector and each split id's equations, working through a few ids at a time."""
-        ids, values = np.asarray(ratings["id"])[firsts], np.asarray(ratings["rating"])
-        others = np.searchsorted(fixed["id"].copy(), ratings["other"])
-        bounds = np.append(firsts, len(ratings))
-        cuts = np.unique(firsts // _RATINGS_AT_ONCE, return_index=True)[1]
-        vectors, shards = [], []
-        for first, last in pairwise([*cuts, len(ids)]):
+    def messages(self, solutions: _Batches) -> _Batches:
+        """The vectors that each partner wants, addressed to its tile."""
+        for solution in _rows(solutions):
+            vectors = _unpacked(solution["vectors"], _record_type(self.rank))["values"]
+            for wanted in solution["wanted"]:
+                sent = vectors[_unpacked(wanted["places"], np.int32)].tobytes()
+                address = pa.array([wanted["partner"]]), pa.array([solution["block"]])
+                yield pa.record_batch([*address, [sent]], [*_TILE_KEY, "vectors"])
+
+    def factors(self, solutions: _Batches) -> _Batches:
+        """The vectors of some blocks, with one row for each id."""
+        for solution in _rows(solutions):
+            found = _unpacked(solution["vectors"], _record_type(self.rank))
+            yield from self._table(found).to_batches()
+
+    def joined(self, shards: pa.Table) -> pa.Table:
+        """The row of one split id, given the sums of its shards."""
+        packed = b"".join(shards.sort_by("block")["equations"].to_pylist())
+        parts = np.frombuffer(packed, _record_type(len(self._triangle()[0])))
+        totals = (parts[name].sum(axis=0, keepdims=True) for name in ("n_ratings", "values"))
+        return self._table(self._solved(_records(parts["id"][:1], *totals)))
+
+    def _table(self, found: np.ndarray) -> pa.Table:
+        vectors = pa.FixedSizeListArray.from_arrays(found["values"].ravel(), self.rank)
+        columns = [found["id"], found["n_ratings"], vectors.cast(pa.list_(pa.float64()))]
+        return pa.table(columns, ["id", "n_ratings", "vector"])
+
+    def _tile_sums(self, tile: dict, counts: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """What a tile adds to the equations of its owners, for a few of them at a time."""
+        fixed = self._received(tile)
+        others, values = _unpacked(tile["others"], np.int32), _unpacked(tile["ratings"], float)
+        bounds = np.append(0, np.cumsum(counts))
+        cuts = np.unique(bounds[:-1] // _RATINGS_AT_ONCE, return_index=True)[1]
+        for first, last in pairwise([*cuts, len(counts)]):
             own, rated = slice(first, last), slice(bounds[first], bounds[last])
-            known = fixed["values"][others[rated]]
-            sums = self._sums(known, values[rated], firsts[own] - rated.start)
-            equations = _records(ids[own], np.diff(bounds[first : last + 1]), sums)
-            vectors.append(self._solved(equations))
-            shards.append(equations[split[own]])
-        return np.concatenate(vectors), np.concatenate(shards)
+            yield own, self._sums(fixed[others[rated]], values[rated], bounds[own] - rated.start)
 
     def _sums(self, known: np.ndarray, ratings: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         """Each id's normal equations: the upper triangle of the matrix with its right side."""
@@ -221,17 +300,14 @@ class _Solver(NamedTuple):
         vectors = np.linalg.solve(system[:, :-1, :-1] + penalties, system[:, :-1, -1:])
         return _records(equations["id"], equations["n_ratings"], vectors[..., 0])
 
-    def _received(self, inbox: pa.Table) -> np.ndarray:
-        """The vectors in some messages by ascending id, those of split ids solved here."""
-        vectors, shards = (
-            np.frombuffer(b"".join(inbox[name].to_pylist()), _record_type(width))
-            for name, width in (("vectors", self.rank), ("equations", len(self._triangle()[0])))
-        )
-        shards = shards[np.lexsort((shards["values"][:, 0], shards["id"]))]
-        ids, firsts = np.unique(shards["id"], return_index=True)
-        totals = (np.add.reduceat(shards[name], firsts) for name in ("n_ratings", "values"))
-        found = np.concatenate([vectors, self._solved(_records(ids, *totals))])
-        return found[np.argsort(found["id"])]
+    def _received(self, tile: dict) -> np.ndarray:
+        """The vectors of a tile's other ids. Before the first message, they are a random start."""
+        if "vectors" not in tile:
+            return self._random_start(_unpacked(tile["other_ids"], np.int64))
+        values = _unpacked(tile["vectors"], float)
+        if "forwarded" in tile and tile["forwarded"].is_valid:
+            values = np.append(values, tile["forwarded"].values)
+        return values.reshape(-1, self.rank)
 
     def _random_start(self, ids: np.ndarray) -> np.ndarray:
         """Numbers in [0, 1) that depend only on the id and the seed, by tabulation hashing."""
@@ -250,3 +326,18 @@ def _records(ids: np.ndarray, counts: np.ndarray, values: np.ndarray) -> np.ndar
     records = np.empty(len(ids), _record_type(values.shape[1]))
     records["id"], records["n_ratings"], records["values"] = ids, counts, values
     return records
+
+
+def _rows(batches: _Batches) -> Iterator[dict[str, pa.Scalar]]:
+    for batch in batches:
+        for values in zip(*batch.columns):
+            yield dict(zip(batch.schema.names, values))
+
+
+def _unpacked(packed: pa.Scalar, kind: np.dtype | type) -> np.ndarray:
+    return np.frombuffer(packed.as_buffer(), kind)
+
+
+def _nested(rows: list[tuple], **fields: pa.DataType) -> pa.Array:
+    """A column with a single value: the rows as an array of structs."""
+    return pa.array([rows], pa.list_(pa.struct(fields)))

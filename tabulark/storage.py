@@ -76,14 +76,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return table
 
 
-def materialize_bucketed(rows: DataFrame, key: str, buckets: int | None = None) -> DataFrame:
+def materialize_bucketed(
+    rows: DataFrame, key: str, buckets: int | None = None, rows_per_file: int | None = None
+) -> DataFrame:
     """Compute ``rows`` once into a scratch table that is grouped by ``key`` without a shuffle.
 
-    A task writes one file for each bucket that it meets, so each should hold few keys.
+    A task writes one file for each bucket that it meets, so each should hold few keys. Spark
+    reads thousands of a file's rows at once, so very large rows call for ``rows_per_file``.
     """
     spark = rows.sparkSession
     name, folder = f"tabulark_{uuid.uuid4().hex}", scratch_folder(spark)
-    rows.write.bucketBy(buckets or shuffle_partitions(spark), key).saveAsTable(
+    writer = rows.write.bucketBy(buckets or shuffle_partitions(spark), key)
+    if rows_per_file is not None:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
+    writer.saveAsTable(
         name, format="parquet", path=filesystem.join(folder, "rows"), compression=_SCRATCH_CODEC
     )
     try:

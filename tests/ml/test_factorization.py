@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 
@@ -77,3 +79,41 @@ def test_solving_a_few_ids_at_a_time_does_not_change_the_model(ratings, split_mo
         found, expected = (vectors(getattr(model, side)) for model in (pieced, split_model))
         assert found.keys() == expected.keys()
         assert all(np.allclose(found[key], expected[key]) for key in found)
+
+
+def assert_same_model(model, other):
+    for side in ("users", "items"):
+        found, expected = (sorted(getattr(each, side).collect()) for each in (model, other))
+        assert [row[:2] for row in found] == [row[:2] for row in expected]
+        assert np.allclose([row.vector for row in found], [row.vector for row in expected])
+
+
+def test_only_the_side_with_many_ids_gets_more_blocks(ratings, split_model, monkeypatch):
+    monkeypatch.setattr(least_squares, "_IDS_PER_BLOCK", 40)
+    sides = least_squares._layouts(ratings, blocks=2, ratings_per_block=60)
+    assert [side.tiles.select("block").distinct().count() for side in sides] == [5, 2]
+    assert_same_model(factorize(ratings, ratings_per_block=300, **SETTINGS), split_model)
+
+
+def test_splitting_every_user_and_item_does_not_change_the_model(spark):
+    rows = [(line % 3, line % 4, line % 5 + 0.5) for line in range(120)]
+    repeated = from_rows(spark, rows, "user_id bigint, item_id bigint, rating double")
+    split = factorize(repeated, ratings_per_block=20, **SETTINGS)
+    assert_same_model(split, factorize(repeated, **SETTINGS))
+
+
+def test_a_partner_gets_each_vector_once_and_nothing_else(ratings):
+    users, _ = least_squares._layouts(ratings, blocks=3, ratings_per_block=10_000)
+    solver = least_squares._Solver(rank=3, regularization=0.1, seed=1)
+    solution = solver.solution(users.tiles.where("block = 0").toArrow().to_batches(1))
+    messages = [message.to_pylist()[0] for message in solver.messages([solution])]
+    needed = users.ratings.where("block = 0").select("partner", "id").distinct()
+    expected = {block: ids * 3 * 8 for block, ids in needed.groupBy("partner").count().collect()}
+    assert {message["block"]: len(message["vectors"]) for message in messages} == expected
+
+
+def test_only_messages_are_shuffled_between_half_steps(ratings, stored_plans):
+    factorize(ratings, **SETTINGS)
+    steps = "".join(plan for plan in stored_plans if "SortMergeJoin" in plan)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", steps)
+    assert [re.sub(r"#\d+", "", columns) for columns in shuffled] == ["block, partner, vectors"] * 3

@@ -1,10 +1,14 @@
+from functools import partial
+
 import pytest
 
 from tabulark.ml import least_squares
+from tabulark.ml.factorization import factorize
 from tabulark.plans.ratings import factor_models
 from tabulark.sources.datasets import RATING_LINES
 from tests.support import numbered, session_setting, write_dataset
 
+CORES = 12
 JOBS = [
     factor_models.ratings_als_factors,
     factor_models.ratings_als_holdout,
@@ -30,3 +34,30 @@ def test_a_vector_goes_to_no_more_blocks_than_there_are_cores(spark, tmp_path, m
         with pytest.raises(Planned) as planned:
             job(spark, tmp_path)
     assert planned.value.args == (cores,)
+
+
+@pytest.fixture
+def planned_blocks(spark, tmp_path_factory, monkeypatch):
+    """The blocks that a job plans for a multiple of what all cores work on at a time."""
+
+    def stop(ratings, blocks, ratings_per_block):
+        raise Planned(blocks)
+
+    monkeypatch.setattr(least_squares, "_FEWEST_RATINGS_PER_BLOCK", 1)
+    monkeypatch.setattr(least_squares, "_layouts", stop)
+    monkeypatch.setattr(least_squares, "cores", lambda spark: CORES)
+    monkeypatch.setattr(factor_models, "factorize", partial(factorize, ratings_per_block=50))
+
+    def plan(job, times):
+        lines = [f"{user},{item},3.5" for user in range(10 * CORES * times) for item in range(5)]
+        folder = write_dataset(tmp_path_factory.mktemp("ratings"), RATING_LINES, numbered(lines))
+        with pytest.raises(Planned) as planned:
+            job(spark, folder)
+        return planned.value.args[0]
+
+    return plan
+
+
+def test_factorising_more_ratings_makes_no_more_copies_of_a_vector(planned_blocks):
+    job = factor_models.ratings_als_factors
+    assert planned_blocks(job, times=1) == planned_blocks(job, times=6) == CORES

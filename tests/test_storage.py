@@ -83,3 +83,9 @@ def test_a_bucketed_table_is_grouped_without_a_shuffle_and_leaves_no_catalog_ent
     assert "Exchange" not in plan_of(counts)
     assert sorted(rows_of(counts)) == [(0, 30), (1, 30), (2, 30)]
     assert all(listed.isTemporary for listed in spark.catalog.listTables())
+
+
+def test_the_files_of_a_bucket_can_be_kept_short(spark):
+    rows = spark.range(10, numPartitions=1).withColumn("key", F.lit(0))
+    table = materialize_bucketed(rows, "key", rows_per_file=4)
+    assert len(table.inputFiles()) == 3 and table.count() == 10
