@@ -61,3 +61,8 @@ def planned_blocks(spark, tmp_path_factory, monkeypatch):
 def test_factorising_more_ratings_makes_no_more_copies_of_a_vector(planned_blocks):
     job = factor_models.ratings_als_factors
     assert planned_blocks(job, times=1) == planned_blocks(job, times=6) == CORES
+
+
+def test_a_larger_holdout_fit_makes_no_more_copies_of_a_vector(planned_blocks):
+    job = factor_models.ratings_als_holdout
+    assert planned_blocks(job, times=1) == planned_blocks(job, times=6) == CORES
