@@ -66,3 +66,8 @@ def test_factorising_more_ratings_makes_no_more_copies_of_a_vector(planned_block
 def test_a_larger_holdout_fit_makes_no_more_copies_of_a_vector(planned_blocks):
     job = factor_models.ratings_als_holdout
     assert planned_blocks(job, times=1) == planned_blocks(job, times=6) == CORES
+
+
+def test_a_larger_saved_model_makes_no_more_copies_of_a_vector(planned_blocks):
+    job = factor_models.ratings_saved_model_predictions
+    assert planned_blocks(job, times=1) == planned_blocks(job, times=6) == CORES
