@@ -11,7 +11,7 @@ from tabulark.filesystem import PathLike
 from tabulark.functions.numbers import dot_product
 from tabulark.ml.least_squares import RATINGS_PER_BLOCK, alternate
 from tabulark.operators.dense_products import largest_dense_products
-from tabulark.operators.joins import salted_join
+from tabulark.operators.joins import banded_join
 from tabulark.sources.tables import read_table, write_tables
 
 _TABLES = ("user_factors", "item_factors")
@@ -35,10 +35,11 @@ class Factors:
 
     def attach(self, pairs: DataFrame) -> DataFrame:
         """Add ``user_factors`` and ``item_factors``; null for an id that the model has not seen."""
-        for side, table in (("user", self.users), ("item", self.items)):
-            known = table.toDF(f"{side}_id", "_ratings", f"{side}_factors")
-            pairs = salted_join(pairs, known, f"{side}_id", "_ratings", "left").drop("_ratings")
-        return pairs
+        vectors = {
+            f"{side}_id": table.select("id", "vector").toDF(f"{side}_id", f"{side}_factors")
+            for side, table in (("user", self.users), ("item", self.items))
+        }
+        return banded_join(pairs, vectors)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the unclipped ``prediction``; null where the user or the item is unknown."""

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulark.functions.columns import all_present, column
-from tabulark.session import shuffle_partitions
-from tabulark.storage import checkpoint, materialize
+from tabulark.session import cores, run_together, shuffle_partitions
+from tabulark.sources.literal import from_rows
+from tabulark.storage import checkpoint, materialize, repeatable
 
 Keys = str | Sequence[str]
 
 ROWS_PER_TASK = 2**20
+KEYS_PER_BAND = 2**18
 
 
 def salted_join(
@@ -64,6 +68,39 @@ def with_group_values(rows: DataFrame, on: Keys, **aggregates: Column) -> DataFr
     return salted_join(rows, values, on, "_rows", "left").drop("_rows")
 
 
+def banded_join(
+    rows: DataFrame,
+    lookups: Mapping[str, DataFrame],
+    *,
+    keys_per_band: int = KEYS_PER_BAND,
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """Left-join a large table to several stored ones with wide rows, shuffling it only once.
+
+    One join after another would carry the values found so far through the next shuffle, a copy on
+    every row. Here the keys of each lookup are hashed into bands that fit in memory, and a row
+    goes to the cell where its bands cross. A lookup row is sent once to each cell that asks for it.
+
+    Args:
+        lookups: For each key column, the table that has a single row for each of its values.
+    """
+    spark, rows = rows.sparkSession, repeatable(rows)
+    sizes = dict(zip(lookups, run_together(spark, [lookup.count for lookup in lookups.values()])))
+    bands = {key: size // keys_per_band + 1 for key, size in sizes.items()}
+    # Cutting the largest lookup further keeps all cores busy, and copies only the smaller ones.
+    largest = max(sizes, key=sizes.get)
+    across = math.prod(bands.values()) // bands[largest]
+    bands[largest] = max(bands[largest], math.ceil(cores(spark) / across))
+
+    placed, cells = _into_cells(rows, bands, rows_per_task)
+    joined = placed.repartitionById(cells, "_cell")
+    for key, lookup in lookups.items():
+        asked = placed.select("_cell", key).distinct().join(lookup, key)
+        sent = asked.repartitionById(cells, "_cell")
+        joined = joined.join(sent.hint("shuffle_hash"), ["_cell", key], "left")
+    return joined.drop("_cell")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, on: Keys, *, pairs_per_tile: int = 1_000_000
 ) -> DataFrame:
@@ -87,6 +124,33 @@ def tiled_join(
     return left.join(right, [*keys, *tile]).drop(*tile)
 
 
+def _into_cells(
+    rows: DataFrame, bands: Mapping[str, int], rows_per_task: int
+) -> tuple[DataFrame, int]:
+    """The rows with their ``_cell``, and the number of cells.
+
+    The rows of a cell that hot keys crowd are dealt to further cells by a hash of their columns.
+    """
+    cell, cells = F.lit(0), math.prod(bands.values())
+    for key, count in bands.items():
+        cell = cell * count + F.pmod(F.xxhash64(F.lit(key), key), F.lit(count)).cast("int")
+    placed = rows.withColumn("_cell", cell)
+    counts = dict(placed.groupBy("_cell").count().collect())
+    share = max(rows_per_task, sum(counts.values()) / cells)
+    parts = {cell: math.ceil(count / share) for cell, count in counts.items() if count > 2 * share}
+    if not parts:
+        return placed, cells
+    *firsts, cells = accumulate(parts.values(), initial=cells)
+    crowded = from_rows(
+        rows.sparkSession, zip(parts, firsts, parts.values()), "_cell int, _first int, _parts int"
+    )
+    part = F.pmod(F.xxhash64(*map(column, rows.columns)), F.col("_parts")).cast("int")
+    dealt = placed.join(F.broadcast(crowded), "_cell", "left").withColumn(
+        "_cell", F.coalesce(F.col("_first") + part, "_cell")
+    )
+    return dealt.drop("_first", "_parts"), cells
+
+
 def _grids(left: DataFrame, right: DataFrame, keys: list[str], pairs_per_tile: int) -> DataFrame:
     """The grid size of each key that needs one: at most four keys for each task.
 

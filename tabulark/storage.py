@@ -101,6 +101,11 @@ def materialize_bucketed(
     return table
 
 
+def repeatable(rows: DataFrame) -> DataFrame:
+    """Make every read give the same rows. A scratch table does already; others are checkpointed."""
+    return rows if rows in _scratch_tables else checkpoint(rows)
+
+
 def release(*tables: DataFrame) -> None:
     """Delete scratch tables that this module returned. Any other DataFrame is left alone."""
     for table in tables:

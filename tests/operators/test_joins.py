@@ -1,7 +1,9 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from tabulark.operators.joins import salted_join, tiled_join, with_group_values
+from tabulark.operators.joins import banded_join, salted_join, tiled_join, with_group_values
 from tabulark.sources.literal import from_rows
 from tabulark.storage import materialize
 from tests.support import (
@@ -74,3 +76,33 @@ def test_the_matches_of_a_hot_key_are_made_in_many_tasks(spark):
     rows = skewed(spark, 3000)
     joined = tiled_join(rows, rows.toDF("other", "key"), "key", pairs_per_tile=10_000)
     assert largest_partition_share(joined) < 0.3
+
+
+def two_lookups(spark):
+    labels = spark.range(40).select(F.col("id").alias("other"), F.bin("id").alias("label"))
+    return {"key": names(spark), "other": labels}
+
+
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("count", [0, 3000])
+def test_a_banded_join_equals_left_joins_on_null_unknown_and_repeated_keys(spark, count):
+    rows = skewed(spark, count).coalesce(2)
+    rows = rows.selectExpr("key", "int(nullif(id % 47, 3)) AS other", "NULL AS note")
+    lookups = two_lookups(spark)
+    joined = banded_join(rows, lookups, keys_per_band=39, rows_per_task=10)
+    plain = rows.join(lookups["key"], "key", "left").join(lookups["other"], "other", "left")
+    assert joined.dtypes == plain.dtypes
+    assert sorted(rows_of(joined), key=repr) == sorted(rows_of(plain), key=repr)
+
+
+def test_a_banded_join_spreads_a_hot_pair_of_keys(spark):
+    rows = spark.range(9000).selectExpr("id", "if(id % 2 = 0, 7, id % 500) AS key", "1L AS other")
+    joined = banded_join(rows, two_lookups(spark), keys_per_band=50, rows_per_task=100)
+    assert largest_partition_share(joined) < 0.2
+
+
+def test_a_banded_join_finds_the_keys_of_rows_that_differ_from_read_to_read(spark):
+    drawn = F.udf(lambda: random.randrange(500), "bigint").asNondeterministic()
+    rows = spark.range(40, numPartitions=1).select(drawn().alias("key"), F.col("id").alias("other"))
+    joined = banded_join(rows, two_lookups(spark)).collect()
+    assert len(joined) == 40 and all(row.name == f"{row.key:X}" for row in joined)

@@ -1,3 +1,4 @@
+import re
 from functools import partial
 
 import pytest
@@ -71,3 +72,24 @@ def test_a_larger_holdout_fit_makes_no_more_copies_of_a_vector(planned_blocks):
 def test_a_larger_saved_model_makes_no_more_copies_of_a_vector(planned_blocks):
     job = factor_models.ratings_saved_model_predictions
     assert planned_blocks(job, times=1) == planned_blocks(job, times=6) == CORES
+
+
+@pytest.fixture
+def shuffled_columns(spark, tmp_path, monkeypatch, no_broadcast, stored_plans):
+    """The columns of each shuffle that a job makes when no table is small enough to broadcast."""
+    monkeypatch.setattr(factor_models, "factorize", partial(factorize, iterations=1))
+    lines = [f"{user},{(user + item) % 9},3.5" for user in range(20) for item in range(5)]
+    write_dataset(tmp_path, RATING_LINES, numbered(lines))
+
+    def run(job):
+        job(spark, tmp_path).write.format("noop").mode("append").save()
+        inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", "".join(stored_plans))
+        return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+    return run
+
+
+def test_no_vector_is_shuffled_with_each_predicted_rating(shuffled_columns):
+    shuffles = shuffled_columns(factor_models.ratings_als_holdout)
+    vectors = {"user_factors", "item_factors"}
+    assert [columns & vectors for columns in shuffles if "line_id" in columns] == [set()]
