@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulark.filesystem import PathLike
-from tabulark.operators.joins import with_group_values
+from tabulark.operators.joins import ROWS_PER_TASK, with_group_values
 from tabulark.operators.ordering import with_position
 from tabulark.sources.datasets import RATING_LINES
 from tabulark.sources.records import RATING
@@ -38,14 +38,28 @@ def hold_out_latest(ratings: DataFrame) -> DataFrame:
     return marked.withColumn("held_out", F.col("line_id") == F.col("latest")).drop("latest")
 
 
-def hold_out_recent(ratings: DataFrame, one_in: int) -> DataFrame:
+def hold_out_recent(
+    ratings: DataFrame, one_in: int, *, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Add ``held_out``, which is true on each user's last n / ``one_in`` ratings, rounded up.
 
-    Ratings are numbered in one sort of the whole table, so no user has to fit one task.
+    One shuffle both numbers and counts a user's ratings. Those of the few users with more than
+    ``rows_per_task`` are numbered in a sort across tasks, so no user has to fit one task.
     """
-    placed = with_position(ratings, ["user_id", F.desc("line_id")], "place")
-    marked = with_group_values(placed, "user_id", newest=F.min("place"), n=F.count("*"))
-    is_recent = (F.col("place") - F.col("newest")) * one_in < F.col("n")
+    counts = ratings.groupBy("user_id").count()
+    hot = F.broadcast(materialize(counts.where(F.col("count") > rows_per_task).select("user_id")))
+    by_user, newest_first = Window.partitionBy("user_id"), F.desc("line_id")
+    newer = F.row_number().over(by_user.orderBy(newest_first)).cast("bigint") - 1
+    marked = ratings.join(hot, "user_id", "anti").select(
+        *ratings.columns, newer.alias("newer"), F.count("*").over(by_user).alias("n")
+    )
+    if not hot.isEmpty():
+        of_hot = ratings.join(hot, "user_id", "semi")
+        placed = with_position(of_hot, ["user_id", newest_first], "place")
+        placed = with_group_values(placed, "user_id", newest=F.min("place"), n=F.count("*"))
+        newer = F.col("place") - F.col("newest")
+        marked = marked.union(placed.select(*ratings.columns, newer, "n"))
+    is_recent = F.col("newer") * one_in < F.col("n")
     return marked.select(*ratings.columns, is_recent.alias("held_out"))
 
 

@@ -6,8 +6,10 @@ import pytest
 from tabulark.ml import least_squares
 from tabulark.ml.factorization import factorize
 from tabulark.plans.ratings import factor_models
+from tabulark.plans.ratings.inputs import hold_out_recent
 from tabulark.sources.datasets import RATING_LINES
-from tests.support import numbered, session_setting, write_dataset
+from tabulark.sources.literal import from_rows
+from tests.support import largest_partition_share, numbered, rows_of, session_setting, write_dataset
 
 CORES = 12
 JOBS = [
@@ -93,3 +95,21 @@ def test_no_vector_is_shuffled_with_each_predicted_rating(shuffled_columns):
     shuffles = shuffled_columns(factor_models.ratings_als_holdout)
     vectors = {"user_factors", "item_factors"}
     assert [columns & vectors for columns in shuffles if "line_id" in columns] == [set()]
+
+
+def test_recent_ratings_are_marked_in_one_shuffle_and_predicted_in_another(shuffled_columns):
+    shuffles = shuffled_columns(factor_models.ratings_saved_model_predictions)
+    rating = {"user_id", "item_id", "rating"}
+    carried = [columns - rating for columns in shuffles if rating <= columns]
+    assert carried == [{"line_id"}, {"_cell"}]
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_the_latest_fifth_is_held_out_without_gathering_a_hot_user(spark):
+    sizes = {1: 1, 2: 5, 3: 6, 4: 20, 5: 21, 2**40: 903}
+    rows = [(user, item, 10 * item + user % 10) for user in sizes for item in range(sizes[user])]
+    ratings = from_rows(spark, rows, "user_id bigint, item_id bigint, line_id bigint")
+    marked = hold_out_recent(ratings, one_in=5, rows_per_task=20)
+    expected = [(user, item, line, item >= sizes[user] * 4 // 5) for user, item, line in rows]
+    assert sorted(rows_of(marked)) == expected
+    assert largest_partition_share(marked) < 0.3
